@@ -6,7 +6,7 @@ zone. These work on the epoch instead, so they give the same result in any sessi
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -53,8 +53,12 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / (unit // MICROSECOND)
 
 
-def named_zone(zone: Column) -> Column:
-    """``zone`` if it is exactly an IANA name of the form Area/Place, otherwise null."""
-    has_form = zone.rlike(r"\A(?!SystemV/)[A-Za-z]+/")
-    any_moment = [F.lit(field) for field in (2000, 1, 1, 0, 0, 0)]
-    return F.when(has_form & F.try_make_timestamp(*any_moment, zone).isNotNull(), zone)
+def named_zone(spark: SparkSession, column: str) -> Column:
+    """The column's text if it is exactly an IANA name of the form Area/Place, otherwise null.
+
+    The names come from Spark's own JVM, which raises an error for any zone that it does not know.
+    """
+    java = spark.sparkContext._jvm.java
+    known = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
+    names = ", ".join(f"'{name}'" for name in sorted(known) if "/" in name and not name.startswith("SystemV/"))
+    return F.expr(f"if({column} IN ({names}), {column}, NULL)")

@@ -1,4 +1,4 @@
-"""Strict parsing of the times and numbers that services send as text. Bad text gives null."""
+"""Strict parsing of the times and numbers that services send as text."""
 
 import sys
 
@@ -17,7 +17,7 @@ def has_offset(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant named by an ISO 8601 date or time. Text without an offset is read as UTC.
+    """The instant named by an ISO 8601 date or time, else null. Text without an offset is read as UTC.
 
     A bare cast would take ``12:00`` for today, read naive text in the session's zone and refuse an
     offset straight after the minutes, so the text is checked and completed first.
@@ -31,9 +31,13 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))
 
 
-def parse_number(text: Column) -> Column:
-    """A finite decimal number. A bare cast would also take ``NaN``, ``1d`` and hex notation."""
-    number = text.try_cast("double")
-    is_plain = text.rlike(r"\A[-+.0-9]{1,300}\z")
-    is_scientific = text.rlike(r"\A[-+.0-9eE]+\z") & (F.abs(number) <= sys.float_info.max)
-    return F.when(is_plain | is_scientific, number)
+def are_numbers(texts: Column, numbers: Column) -> Column:
+    """Whether casting ``texts`` to ``numbers`` met nothing but nulls and finite decimal numbers.
+
+    The cast alone turns bad text into null, and also takes ``NaN``, ``1d`` and hex notation.
+    """
+    return (
+        ~F.array_join(texts, "").rlike("[^-+.0-9eE]")
+        & (F.size(F.array_compact(numbers)) == F.size(F.array_compact(texts)))
+        & (F.greatest(F.array_max(numbers), -F.array_min(numbers), F.lit(0.0)) <= sys.float_info.max)
+    )

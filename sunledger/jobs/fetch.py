@@ -16,6 +16,10 @@ from sunledger.sources import plant_service, weather_service
 from sunledger.sources.web import HTTP_OK, Client, fetch_and_land
 
 FETCHED = "fetched"
+PARTLY_FETCHED = "partly_fetched"
+FETCH_FAILED = "fetch_failed"
+CONFIG_ERROR = "config_error"
+NO_DEVICES = "no_devices"
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +45,7 @@ def fetch_weather(sites: DataFrame, client: Client, landing: str, cycle: str, ta
     return settings.join(deciding_calls, "site_id", "left").select(
         "site_id",
         *weather_service.REQUEST_DEFAULTS,
-        F.when(F.isnotnull("missing"), "config_error").when(answered, FETCHED).otherwise("fetch_failed").alias("outcome"),
+        F.when(F.isnotnull("missing"), CONFIG_ERROR).when(answered, FETCHED).otherwise(FETCH_FAILED).alias("outcome"),
         F.coalesce("attempt", F.lit(0)).alias("attempts"),
         F.when(answered, F.col("fetch_id")).alias("fetch_id"),
         F.when(answered, F.col("payload")).alias("payload"),
@@ -72,11 +76,18 @@ def telemetry_outcomes(sites: DataFrame, calls: DataFrame) -> DataFrame:
         )
     )
     outcome = (
-        F.when(F.isnull("site_id"), "config_error")
-        .when(F.isnull("n_requests"), "no_devices")
+        F.when(F.isnull("site_id"), CONFIG_ERROR)
+        .when(F.isnull("n_requests"), NO_DEVICES)
         .when(F.col("n_answered") == F.col("n_requests"), FETCHED)
-        .when(F.col("n_answered") > 0, "partly_fetched")
-        .otherwise("fetch_failed")
+        .when(F.col("n_answered") > 0, PARTLY_FETCHED)
+        .otherwise(FETCH_FAILED)
     )
     counts = per_site.drop("site_id").columns
     return sites.join(per_site, "site_id", "left").select("site_id", outcome.alias("outcome"), *counts).fillna(0, counts)
+
+
+def all_fetched(outcomes: DataFrame) -> bool:
+    """Log how many sites had each outcome, and tell whether every request that was made got its answer."""
+    n_sites = dict(outcomes.groupBy("outcome").count().collect())
+    log.info("sites by outcome: %s", n_sites)
+    return not n_sites.keys() & {PARTLY_FETCHED, FETCH_FAILED}

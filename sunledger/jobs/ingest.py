@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.upsert import merge, with_serial
+from sunledger.operators.upsert import with_serial
 from sunledger.plans import payloads, readings, telemetry
 from sunledger.session import cached, in_parallel
 from sunledger.sources.tables import (
@@ -51,6 +51,14 @@ def restore_weather(warehouse: Warehouse, stored: DataFrame) -> None:
     warehouse.table(BRONZE_WEATHER).replace(stored.withColumn("fetch_id", F.lit(None)), {_LAST_ID: last_id})
 
 
+def ingest_weather(warehouse: Warehouse, calls: DataFrame | None = None, batches: DataFrame | None = None) -> None:
+    """Load whichever is given: landed calls, batches of flattened readings, or both."""
+    if calls is not None:
+        ingest_payloads(warehouse, calls)
+    if batches is not None:
+        ingest_readings(warehouse, batches)
+
+
 def ingest_payloads(warehouse: Warehouse, calls: DataFrame) -> WeatherLoad:
     """Flatten the usable answers among landed calls and upsert their readings."""
     decoded = payloads.decode(calls).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
@@ -106,13 +114,11 @@ def ingest_telemetry(warehouse: Warehouse, feed: DataFrame) -> TelemetryLoad:
 def _upsert_weather(warehouse: Warehouse, latest: DataFrame) -> int:
     """Upsert one reading per key. As with a database sequence, each draws an id that only a new key keeps."""
     bronze = warehouse.table(BRONZE_WEATHER)
-    key = BRONZE_WEATHER.key
-    numbered = with_serial(latest, "id", key, after=bronze.version.notes.get(_LAST_ID, 0))
+    numbered = with_serial(latest, "id", BRONZE_WEATHER.key, after=bronze.version.notes.get(_LAST_ID, 0))
     with cached(numbered.select(*BRONZE_WEATHER.columns)) as batch:
         n_keys, last_id, days = batch.agg(F.count("*"), F.max("id"), F.collect_set(bronze.day)).first()
         if n_keys:
-            merged = merge(bronze.read(days), batch, key, BRONZE_WEATHER.order, insert_only=["id"])
-            bronze.replace_days(merged, days, {_LAST_ID: last_id})
+            bronze.upsert(batch, days, notes={_LAST_ID: last_id})
     return n_keys
 
 

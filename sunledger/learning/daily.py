@@ -57,6 +57,5 @@ def train_and_forecast(warehouse: Warehouse, site_days: DataFrame, today: date |
     with cached(daily_examples(site_days, today)) as examples:
         if not examples.isEmpty():
             fit_blend(examples.where("is_training AND actual_kwh IS NOT NULL"), list(_ESTIMATES)).save(model_folder)
-            forecasts = with_blend(PipelineModel.load(model_folder), examples.where("NOT is_training"))
-            table.upsert(forecasts.select(*LEARNED_FORECAST.columns))
+            table.upsert(with_blend(PipelineModel.load(model_folder), examples.where("NOT is_training")))
     return table.read()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.parsing import has_offset, parse_iso_time, parse_number
+from sunledger.functions.parsing import are_numbers, has_offset, parse_iso_time
 from sunledger.operators.upsert import latest_per_key
 from sunledger.sources.tables import BRONZE_WEATHER
 from sunledger.sources.web import HTTP_OK
@@ -30,6 +30,16 @@ _ENVELOPE = """
 """
 _STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SERIES = f"""transform(variables, v -> named_struct(
+    'variable_name', v.name,
+    'unit', coalesce(body.hourly_units[v.name], '{UNKNOWN_UNIT}'),
+    'numbers', try_cast(v.texts AS ARRAY<DOUBLE>)))"""
+
+# The parser gives null both for an absent member, which is fine, and for a JSON null, which is not.
+_IS_MISSHAPEN = """body IS NULL OR exists(members, m -> m.value IS NULL)
+    OR (body.hourly IS NULL AND array_contains(json_object_keys(payload), 'hourly'))
+    OR (body.hourly_units IS NULL AND array_contains(json_object_keys(payload), 'hourly_units'))"""
+
 
 def parse_body(text: Column) -> Column:
     """The members of an answer, or null unless the text is one JSON object with rightly shaped members.
@@ -54,61 +64,49 @@ def decode(payloads: DataFrame) -> DataFrame:
     ``bad_structure``, ``bad_time`` or ``bad_value``. A usable answer has:
 
     - ``series``: per variable its ``variable_name``, ``unit`` and the ``numbers`` that have a time;
-    - ``times``: the instants that have a number, and ``is_naive``: which were written without offset;
+    - ``times``: the instants that have a number, and ``has_offset``: which were written with one;
     - ``n_times``, the length of the time array, and ``utc_offset_seconds``.
     """
-    calls = payloads.dropDuplicates(["fetch_id"])
-    parsed = calls.withColumn("body", F.when(F.col("http_status") == HTTP_OK, parse_body(F.col("payload"))))
-    texts = (
-        parsed.withColumn("members", F.expr("coalesce(map_entries(body.hourly), array())"))
-        # Where a name repeats within an object, JSON readers keep the last.
-        .withColumn(
-            "members", F.expr("filter(members, (m, i) -> NOT array_contains(slice(members.key, i + 2, size(members)), m.key))")
-        )
-        .withColumn("time_texts", F.expr("coalesce(get(filter(members, m -> m.key = 'time'), 0).value, array())"))
-        .withColumn(
-            "variables",
-            F.expr(
-                "transform(filter(members, m -> m.key <> 'time'),"
-                " m -> named_struct('name', m.key, 'texts', slice(m.value, 1, size(time_texts))))"
-            ),
-        )
-        .withColumn(
-            "paired_times", F.expr("slice(time_texts, 1, greatest(0, array_max(transform(variables.texts, t -> size(t)))))")
-        )
+    body = F.when(F.col("http_status") == HTTP_OK, parse_body(F.col("payload")))
+    typed = _with_paired_texts(payloads.dropDuplicates(["fetch_id"]).withColumn("body", body)).withColumns(
+        {"series": F.expr(_SERIES), "times": F.transform("paired_times", parse_iso_time)}
     )
-
-    def typed_series(variable: Column) -> Column:
-        unit = F.coalesce(F.try_element_at("body.hourly_units", variable["name"]), F.lit(UNKNOWN_UNIT))
-        numbers = F.transform(variable["texts"], parse_number)
-        return F.struct(variable["name"].alias("variable_name"), unit.alias("unit"), numbers.alias("numbers"))
-
-    typed = texts.withColumns(
-        {"series": F.transform("variables", typed_series), "times": F.transform("paired_times", parse_iso_time)}
+    reason = (
+        F.when(F.isnull("http_status"), "no_answer")
+        .when(F.col("http_status") != HTTP_OK, "http_error")
+        .when(F.expr(_IS_MISSHAPEN), "bad_structure")
+        .when(F.exists("times", F.isnull), "bad_time")
+        .when(~are_numbers(F.flatten("variables.texts"), F.flatten("series.numbers")), "bad_value")
     )
-    reason = f"""CASE
-        WHEN http_status IS NULL THEN 'no_answer'
-        WHEN http_status <> {HTTP_OK} THEN 'http_error'
-        WHEN body IS NULL OR exists(members, m -> m.value IS NULL)
-            OR (body.hourly IS NULL AND array_contains(json_object_keys(payload), 'hourly'))
-            OR (body.hourly_units IS NULL AND array_contains(json_object_keys(payload), 'hourly_units'))
-            THEN 'bad_structure'
-        WHEN exists(times, t -> t IS NULL) THEN 'bad_time'
-        WHEN size(array_compact(flatten(series.numbers))) < size(array_compact(flatten(variables.texts)))
-            THEN 'bad_value'
-    END"""
     verdict = F.struct(
-        F.expr(reason).alias("reason"),
+        reason.alias("reason"),
         "series",
         "times",
-        F.transform("paired_times", lambda text: ~has_offset(text)).alias("is_naive"),
+        F.transform("paired_times", has_offset).alias("has_offset"),
         F.size("time_texts").alias("n_times"),
-        F.coalesce(parse_number(F.col("body.utc_offset_seconds")).try_cast("int"), F.lit(0)).alias("utc_offset_seconds"),
+        F.expr("coalesce(try_cast(try_cast(body.utc_offset_seconds AS DOUBLE) AS INT), 0) AS utc_offset_seconds"),
     )
     # A filter cannot be pushed through a generator. Pushed down, it would parse each text many times.
     return typed.select(*payloads.columns, F.inline(F.array(verdict)))
 
 
+def _with_paired_texts(parsed: DataFrame) -> DataFrame:
+    """Split ``body.hourly`` into times and ``variables``, each cut to the entries that have a partner."""
+    steps = {
+        "entries": "coalesce(map_entries(body.hourly), array())",
+        # Where a name repeats within an object, JSON readers keep the last.
+        "members": "filter(entries, (m, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), m.key))",
+        "time_texts": "coalesce(get(filter(members, m -> m.key = 'time'), 0).value, array())",
+        "variables": """transform(
+            filter(members, m -> m.key <> 'time'),
+            m -> named_struct('name', m.key, 'texts', slice(m.value, 1, size(time_texts))))""",
+        "paired_times": "slice(time_texts, 1, greatest(0, array_max(transform(variables, v -> size(v.texts)))))",
+    }
+    for name, step in steps.items():
+        parsed = parsed.withColumn(name, F.expr(step))
+    return parsed
+
+
 def triage(decoded: DataFrame) -> DataFrame:
     """Per call its ``outcome`` and, for a usable answer, how much it holds."""
     numbers = F.flatten("series.numbers")
@@ -141,7 +139,7 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
         "latitude",
         "longitude",
         "times",
-        "is_naive",
+        "has_offset",
         "utc_offset_seconds",
         "size(array_distinct(times)) = size(times) AS times_differ",
         "inline(series)",
@@ -158,7 +156,7 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
         "value",
         "unit",
         "fetched_at",
-        "if(is_naive[position], utc_offset_seconds, 0) AS shift_seconds",
+        "if(has_offset[position], 0, utc_offset_seconds) AS shift_seconds",
         "times_differ OR NOT array_contains(slice(times, position + 2, n_pairs - position - 1), times[position]) AS is_last",
     )
 

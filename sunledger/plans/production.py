@@ -72,8 +72,9 @@ def local_daily_production(power: DataFrame, sites: DataFrame) -> DataFrame:
     """Energy by each site's own calendar day. A site without a usable zone name keeps UTC days."""
     # Devices are added up first, so that a site with thousands of them is no hot key in the join.
     moments = power.groupBy("timestamp_utc", "site_id").agg(F.sum("value").alias("watts"), F.count("*").alias("n_samples"))
+    zones = sites.select("site_id", named_zone(sites.sparkSession, "timezone").alias("zone_name"))
     return (
-        moments.join(sites.select("site_id", named_zone(F.col("timezone")).alias("zone_name")), "site_id", "left")
+        moments.join(zones, "site_id", "left")
         .fillna("UTC", "zone_name")
         .groupBy("site_id", utc_day(F.from_utc_timestamp("timestamp_utc", F.col("zone_name"))).alias("local_day"), "zone_name")
         .agg(energy_kwh("watts").alias("actual_kwh"), F.sum("n_samples").alias("n_samples"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.calendar import season
+from sunledger.functions.calendar import is_daytime, season
 from sunledger.functions.clock import HOUR, MICROSECOND, WEEK, elapsed, utc_day, utc_hour
 from sunledger.functions.keys import LOCATION_KEY
 from sunledger.operators.joins import salted_join
@@ -69,9 +69,9 @@ def keyed_daily_features(bronze: DataFrame) -> DataFrame:
     return daily_features(snap_places(known_values(bronze))).selectExpr(LOCATION_KEY, "*").drop(*PLACE)
 
 
-def daytime_summary(star: DataFrame) -> DataFrame:
-    """``DAILY_FEATURES`` over the daytime hours of fact rows that carry their dimensions' attributes."""
-    return star.where("is_daytime").groupBy(*PLACE, "date_day").agg(*daily_feature_columns(), F.count("*").alias("n_hours"))
+def daytime_features(bronze: DataFrame) -> DataFrame:
+    """``daily_features`` over daytime hours, with the star schema's locations and its notion of daytime."""
+    return daily_features(snap_places(known_values(bronze).where(is_daytime("timestamp_utc"))))
 
 
 def daily_radiation(bronze: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def stream_production_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly production beside the weather, kept current while both feeds stream in."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    stream = partial(telemetry.join_with_weather, warehouse, sites=data.sites)
+    stream = partial(telemetry.join_with_weather, warehouse, sites=lambda: data.sites)
     replay(stream, by_arrival(data.feed, "ingested_at"), by_arrival(data.payloads, "landed_at"))
     return warehouse.read(tables.PRODUCTION_WEATHER)
 
@@ -65,7 +65,7 @@ def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as days closed, for forecasts that missed by 1 kWh or more."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    replay(partial(telemetry.raise_forecast_alerts, warehouse, forecasts=data.forecasts()), by_arrival(data.feed, "ingested_at"))
+    replay(partial(telemetry.raise_forecast_alerts, warehouse, forecasts=data.forecasts), by_arrival(data.feed, "ingested_at"))
     return warehouse.read(tables.FORECAST_ALERTS)
 
 

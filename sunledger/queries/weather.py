@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans import neighbours, revisions, weather
-from sunledger.queries import models
 from sunledger.queries.dataset import Dataset
 
 
@@ -13,8 +12,8 @@ def daily_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daytime_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daytime sunshine, radiation and cloud cover per location and day, from the star schema."""
-    return weather.daytime_summary(models.star_join(spark, data_dir))
+    """Daytime sunshine, radiation and cloud cover per location and day."""
+    return weather.daytime_features(Dataset(spark, data_dir).bronze)
 
 
 def seasonal_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:

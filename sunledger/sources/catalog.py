@@ -2,14 +2,16 @@
 
 import hashlib
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from sunledger.session import in_parallel
 from sunledger.settings import SettingsError
+from sunledger.sources.tables import TableSpec
 
-DAY = "utc_day"
+# The name of the only partition of an unpartitioned table.
 WHOLE = "all"
 
 _HOME = "sunledger.home"
@@ -21,47 +23,58 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def published_version(spark: SparkSession, name: str, home: str) -> int | None:
-    """The version that the catalog shows for a table, or ``None`` if it has no such table."""
-    if not spark.catalog.tableExists(name):
-        return None
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if properties.get(_HOME) != _fingerprint(home):
-        raise SettingsError(f"{name} already names a table outside {home}; choose a prefix or namespace suffix")
-    return int(properties[_VERSION])
-
-
-def create_table(spark: SparkSession, name: str, schema: str, by_day: bool, home: str) -> None:
-    """Register an empty external table, so that the catalog never deletes its files."""
-    layout = f"({schema}, {DAY} date) USING parquet PARTITIONED BY ({DAY})" if by_day else f"({schema}) USING parquet"
-    spark.sql(
-        f"CREATE TABLE {name} {layout} LOCATION {quoted(home)}"
-        f" TBLPROPERTIES ('{_HOME}' = '{_fingerprint(home)}', '{_VERSION}' = '0')"
-    )
-
-
-def repoint(
-    spark: SparkSession, name: str, home: str, shown: Mapping[str, str], wanted: Mapping[str, str], version: int
-) -> None:
-    """Move a table from the folders ``shown`` to those ``wanted``, each given per day or as ``WHOLE``.
-
-    The version is noted last, so an interrupted call is simply made again.
-    """
-    moved = {day: quoted(f"{home}/{folder}") for day, folder in wanted.items() if shown.get(day) != folder}
-    changes = [f"SET LOCATION {moved.pop(WHOLE)}"] if WHOLE in moved else []
-    changes += [f"{_partition(day)} SET LOCATION {folder}" for day, folder in moved.items() if day in shown]
-    if added := [f"{_partition(day)} LOCATION {folder}" for day, folder in moved.items() if day not in shown]:
-        changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
-    if emptied := [_partition(day) for day in shown if day not in wanted]:
-        changes.append(f"DROP IF EXISTS {', '.join(emptied)}")
-    in_parallel(spark, *(partial(spark.sql, f"ALTER TABLE {name} {change}") for change in changes))
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
-
-
-def _partition(day: str) -> str:
-    return f"PARTITION ({DAY} = '{day}')"
-
-
-def _fingerprint(home: str) -> str:
-    """A stand-in for a path, which Spark would redact if it held "url", as "hourly" does."""
-    return hashlib.sha256(home.encode()).hexdigest()
+@dataclass(frozen=True)
+class CatalogEntry:
+    """The external catalog table that shows the warehouse table stored in ``home``."""
+
+    spark: SparkSession
+    name: str
+    spec: TableSpec
+    home: str
+
+    def version(self) -> int | None:
+        """The version that the catalog shows, or ``None`` if it has no such table."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get(_HOME) != self._fingerprint():
+            raise SettingsError(f"{self.name} names a table outside {self.home}; choose a prefix or namespace suffix")
+        return int(properties[_VERSION])
+
+    def create(self) -> None:
+        """Register the table as empty. It is external, so the catalog never deletes its files."""
+        column = self.spec.partition_column
+        self.spark.sql(
+            f"""
+            CREATE TABLE {self.name} ({self.spec.schema}) USING parquet
+            {f"PARTITIONED BY ({column} date)" if column else ""}
+            LOCATION {quoted(self.home)}
+            TBLPROPERTIES ('{_HOME}' = '{self._fingerprint()}', '{_VERSION}' = '0')
+            """
+        )
+
+    def repoint(self, shown: Mapping[str, str], wanted: Mapping[str, str], version: int) -> None:
+        """Move the table's partitions from the folders ``shown`` to those ``wanted``.
+
+        The version is noted last, so an interrupted call is simply made again.
+        """
+
+        def partition(day: str) -> str:
+            return f"PARTITION ({self.spec.partition_column} = '{day}')"
+
+        moved = {day: quoted(f"{self.home}/{folder}") for day, folder in wanted.items() if shown.get(day) != folder}
+        changes = [f"SET LOCATION {moved.pop(WHOLE)}"] if WHOLE in moved else []
+        changes += [f"{partition(day)} SET LOCATION {folder}" for day, folder in moved.items() if day in shown]
+        if added := [f"{partition(day)} LOCATION {folder}" for day, folder in moved.items() if day not in shown]:
+            changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
+        if emptied := [partition(day) for day in shown if day not in wanted]:
+            changes.append(f"DROP IF EXISTS {', '.join(emptied)}")
+        in_parallel(self.spark, *(partial(self._alter, change) for change in changes))
+        self._alter(f"SET TBLPROPERTIES ('{_VERSION}' = '{version}')")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _fingerprint(self) -> str:
+        """A stand-in for the path, which Spark would redact if it held "url", as "hourly" does."""
+        return hashlib.sha256(self.home.encode()).hexdigest()

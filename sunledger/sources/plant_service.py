@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.parsing import parse_iso_time
+from sunledger.sources.inputs import Input
 from sunledger.sources.web import HTTP_OK
 
 REQUEST_KEY = ["site_id", "device_id", "date_day"]
 
-_ANSWER = "samples array<struct<time: string, metric: string, value: double>>, corrupt string"
+# The columns of landed calls that the load needs.
+ANSWERS = Input(
+    "plant_answers",
+    "fetch_id bigint, site_id bigint, device_id bigint, fetched_at timestamp, http_status int, payload string",
+)
+
+_BODY = "samples array<struct<time: string, metric: string, value: double>>, corrupt string"
 
 
 def telemetry_requests(sites: DataFrame, devices: DataFrame, days: list[date]) -> DataFrame:
@@ -37,7 +44,7 @@ def feed_rows(calls: DataFrame) -> DataFrame:
     An answer that cannot be read gives one row without time and metric, which the load quarantines.
     """
     answers = calls.where(F.col("http_status") == HTTP_OK).withColumn(
-        "answer", F.from_json("payload", _ANSWER, {"columnNameOfCorruptRecord": "corrupt"})
+        "answer", F.from_json("payload", _BODY, {"columnNameOfCorruptRecord": "corrupt"})
     )
     samples = F.expr("if(answer.corrupt IS NULL AND answer.samples IS NOT NULL, answer.samples, array(NULL))")
     return answers.select("*", F.posexplode(samples).alias("position", "sample")).select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Literal
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -19,8 +20,9 @@ METRICS = tuple(METRIC_OF_VARIABLE.values())
 class TableSpec:
     """The definition of a table with one row per ``key``.
 
-    The table is partitioned by the UTC day of ``day_column``, which must never change for a key.
-    Without one it is small and rewritten whole. ``order`` tells which of two writes is the newer.
+    The table is partitioned by the UTC ``period`` of ``day_column``, which must never change for a key.
+    Without that column it is rewritten whole. ``order`` tells which of two writes is the newer,
+    and ``insert_only`` columns keep the value of the first.
     """
 
     layer: str
@@ -28,7 +30,14 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     day_column: str | None = None
+    period: Literal["day", "month"] = "day"
     order: tuple[str, ...] = ()
+    insert_only: tuple[str, ...] = ()
+
+    @property
+    def partition_column(self) -> str | None:
+        """The name under which SQL users see the first day of a row's period."""
+        return f"utc_{self.period}" if self.day_column else None
 
     @property
     def schema(self) -> str:
@@ -53,6 +62,7 @@ BRONZE_WEATHER = TableSpec(
     key=("timestamp_utc", "latitude", "longitude", "variable_name"),
     day_column="timestamp_utc",
     order=("ingested_at", "fetch_id"),
+    insert_only=("id",),
 )
 
 BRONZE_TELEMETRY = TableSpec(
@@ -76,6 +86,7 @@ PAYLOAD_QUARANTINE = TableSpec(
     ),
     key=("fetch_id",),
     day_column="fetched_at",
+    period="month",
 )
 
 READING_QUARANTINE = TableSpec(
@@ -87,6 +98,7 @@ READING_QUARANTINE = TableSpec(
     ),
     key=("ingest_seq",),
     day_column="ingested_at",
+    period="month",
 )
 
 TELEMETRY_QUARANTINE = TableSpec(
@@ -95,6 +107,7 @@ TELEMETRY_QUARANTINE = TableSpec(
     {**BRONZE_TELEMETRY.columns, "reason": "string"},
     key=("ingest_seq",),
     day_column="ingested_at",
+    period="month",
 )
 
 SITE_QUARTER_HOURS = TableSpec(
@@ -144,6 +157,7 @@ DAILY_PRODUCTION = TableSpec(
     _columns("site_id bigint, date_day date, actual_kwh double, n_samples bigint, last_sample_at timestamp"),
     key=("site_id", "date_day"),
     day_column="date_day",
+    period="month",
 )
 
 PRODUCTION_FORECAST = TableSpec(
@@ -152,6 +166,7 @@ PRODUCTION_FORECAST = TableSpec(
     _columns("site_id bigint, date_day date, forecast_kwh double, n_pairs int, method string"),
     key=("site_id", "date_day"),
     day_column="date_day",
+    period="month",
 )
 
 LEARNED_FORECAST = TableSpec(
@@ -160,6 +175,7 @@ LEARNED_FORECAST = TableSpec(
     _columns("site_id bigint, date_day date, actual_kwh double, forecast_kwh double"),
     key=("site_id", "date_day"),
     day_column="date_day",
+    period="month",
 )
 
 PRODUCTION_SCORES = TableSpec(
@@ -199,6 +215,7 @@ FORECAST_ALERTS = TableSpec(
     _columns("site_id bigint, date_day date, actual_kwh double, forecast_kwh double, error_kwh double, band string"),
     key=("site_id", "date_day"),
     day_column="date_day",
+    period="month",
 )
 
 # The power rows that arrived before their day's deadline, which are the ones that alerts rest on.
@@ -211,6 +228,7 @@ REPORTED_TIMES = TableSpec(
     _columns("site_id bigint, timestamp_utc timestamp, added_in bigint"),
     key=("timestamp_utc", "site_id"),
     day_column="timestamp_utc",
+    insert_only=("added_in",),
 )
 
 REPORTING_SESSIONS = TableSpec(
@@ -229,3 +247,5 @@ FETCH_HEALTH = TableSpec(
     ),
     key=("hour_start",),
 )
+
+ALL = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

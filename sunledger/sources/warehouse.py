@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, and overwriting a partition in place loses it if the job stops at
 the wrong moment. So every write goes to a new folder, and takes effect when a small version file
-appears that names the current folder of each day::
+appears that names the current folder of each partition::
 
     <root>/bronze/meteo_raw/load-7-3f2a.../utc_day=2026-10-26/part-0000.parquet
     <root>/bronze/meteo_raw/_versions/0000000007.json
@@ -24,10 +24,9 @@ from sunledger.functions.clock import utc_day
 from sunledger.operators.upsert import merge
 from sunledger.session import cached, configure, scratch_folder, unique_suffix
 from sunledger.settings import checked_name, require
-from sunledger.sources import catalog
-from sunledger.sources.catalog import DAY, WHOLE
+from sunledger.sources.catalog import WHOLE, CatalogEntry, quoted
 from sunledger.sources.files import Folder
-from sunledger.sources.tables import LAYERS, TableSpec
+from sunledger.sources.tables import ALL, LAYERS, TableSpec
 
 Notes = Mapping[str, Any]
 
@@ -66,13 +65,17 @@ class Warehouse:
     def create_namespaces(self, layers: Sequence[str] = LAYERS) -> None:
         """Create those of the layers' namespaces that the catalog lacks."""
         for layer in layers:
-            location = catalog.quoted(Folder(self.spark, f"{self.root}/{layer}").uri)
+            location = quoted(Folder(self.spark, f"{self.root}/{layer}").uri)
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
 
     def table(self, spec: TableSpec) -> "Table":
         """A table at its current version."""
         return Table(self, spec)
 
+    def stored_tables(self) -> list["Table"]:
+        """The tables that have been written."""
+        return [table for table in map(self.table, ALL) if table.exists]
+
     def read(self, spec: TableSpec, days: Collection[date] | None = None) -> DataFrame:
         """A table's current rows, of all days or of some."""
         return self.table(spec).read(days)
@@ -80,7 +83,7 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Version:
-    """A table's state: the folder of each day, and the notes that its writer stored with the rows."""
+    """A table's state: the folder of each partition, and the notes that its writer stored with the rows."""
 
     number: int = 0
     folders: Mapping[str, str] = field(default_factory=dict)
@@ -105,55 +108,48 @@ class Table:
         return self.version.number > 0
 
     @property
-    def days(self) -> list[date]:
-        """The days that hold rows, oldest first."""
-        return sorted(date.fromisoformat(day) for day in self.version.folders if day != WHOLE)
+    def partitions(self) -> list[date]:
+        """The first day of each partition that holds rows, oldest first."""
+        return sorted(date.fromisoformat(name) for name in self.version.folders if name != WHOLE)
 
     @property
     def day(self) -> Column:
-        """The day under which a row is stored."""
+        """The UTC day that decides a row's partition."""
         name = self.spec.day_column
         return F.col(name) if self.spec.columns[name] == "date" else utc_day(name)
 
     def rows_per_day(self, rows: DataFrame) -> dict[date, int]:
-        """The days that ``rows`` would be stored under, and how many fall on each."""
+        """The days that ``rows`` fall on, and how many on each."""
         return dict(rows.groupBy(self.day).count().collect())
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of all days or of some; other days' files are not even listed."""
+        """All rows, or those of the partitions that hold ``days``. Other files are not even listed."""
         folders = self.version.folders
-        chosen = folders.keys() if days is None else folders.keys() & {day.isoformat() for day in days}
+        chosen = folders.keys() if days is None else folders.keys() & self._partitions_of(days)
         if not chosen:
             nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.spec.columns.items())
             return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self._spark.read.schema(self.spec.schema).parquet(*(f"{self._home.uri}/{folders[day]}" for day in sorted(chosen)))
+        paths = (f"{self._home.uri}/{folders[name]}" for name in sorted(chosen))
+        return self._spark.read.schema(self.spec.schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._write(rows), notes)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], notes: Notes | None = None) -> None:
-        """Make ``rows`` the whole content of ``days``. Other days keep their files."""
-        replaced = {day.isoformat() for day in days}
-        written = self._write(rows) if replaced else {}
-        if strays := written.keys() - replaced:
-            raise ValueError(f"rows for {self.name} fall outside the days being replaced: {sorted(strays)}")
-        if replaced or notes:
-            kept = {day: folder for day, folder in self.version.folders.items() if day not in replaced}
-            self._commit(kept | written, notes)
-
-    def upsert(self, batch: DataFrame, days: Collection[date] | None = None) -> None:
-        """Merge in a batch that has one row per key, rewriting only the days that it falls on.
+    def upsert(self, batch: DataFrame, days: Collection[date] | None = None, notes: Notes | None = None) -> None:
+        """Merge in a batch that has one row per key, rewriting only the partitions that it falls in.
 
-        Pass those ``days`` if they are cheap to find. Otherwise the batch is cached to find them.
+        Pass the batch's ``days`` if they are cheap to find. Otherwise the batch is cached to find them.
         """
-        if not self.spec.day_column:
-            self.replace(merge(self.read(), batch, self.spec.key, self.spec.order))
+        spec = self.spec
+        batch = batch.select(*spec.columns)
+        if not spec.day_column:
+            self.replace(merge(self.read(), batch, spec.key, spec.order, spec.insert_only), notes)
         elif days is None:
             with cached(batch):
-                self.upsert(batch, self.rows_per_day(batch))
-        elif days:
-            self.replace_days(merge(self.read(days), batch, self.spec.key, self.spec.order), days)
+                self.upsert(batch, self.rows_per_day(batch), notes)
+        else:
+            self._replace_partitions(merge(self.read(days), batch, spec.key, spec.order, spec.insert_only), days, notes)
 
     def restate(self, touched: DataFrame, compute: Callable[[Collection[date]], DataFrame]) -> None:
         """Replace the rows whose keys occur in ``touched`` by what ``compute`` gives for their days.
@@ -164,17 +160,18 @@ class Table:
         with cached(touched.select(*key).distinct()) as keys:
             days = self.rows_per_day(keys)
             restated = compute(days).join(keys, key, "left_semi").select(*self.spec.columns)
-            self.replace_days(self.read(days).join(keys, key, "left_anti").unionByName(restated), days)
+            self._replace_partitions(self.read(days).join(keys, key, "left_anti").unionByName(restated), days)
 
     def publish(self) -> None:
         """Show this version in the catalog. Every write does so; call it to fill a new catalog."""
-        shown = catalog.published_version(self._spark, self.name, self._home.uri)
+        entry = CatalogEntry(self._spark, self.name, self.spec, self._home.uri)
+        shown = entry.version()
         if shown is None:
             self._warehouse.create_namespaces([self.spec.layer])
-            catalog.create_table(self._spark, self.name, self.spec.schema, bool(self.spec.day_column), self._home.uri)
-        if (shown or 0) < self.version.number:
-            before = self._load_version(shown or 0).folders
-            catalog.repoint(self._spark, self.name, self._home.uri, before, self.version.folders, self.version.number)
+            entry.create()
+            shown = 0
+        if shown < self.version.number:
+            entry.repoint(self._load_version(shown).folders, self.version.folders, self.version.number)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """The folders that earlier versions used and none of the last ``keep_versions`` does."""
@@ -183,15 +180,31 @@ class Table:
         superseded = set().union(*used) - set().union(*used[: max(keep_versions, 1)])
         return [f"{self._home.uri}/{folder}" for folder in sorted(superseded) if self._home.exists(folder)]
 
+    def _partitions_of(self, days: Collection[date]) -> set[str]:
+        return {(day if self.spec.period == "day" else day.replace(day=1)).isoformat() for day in days}
+
+    def _replace_partitions(self, rows: DataFrame, days: Collection[date], notes: Notes | None = None) -> None:
+        replaced = self._partitions_of(days)
+        written = self._write(rows) if replaced else {}
+        if strays := written.keys() - replaced:
+            raise ValueError(f"rows for {self.name} fall outside the given days: {sorted(strays)}")
+        if replaced or notes:
+            kept = {name: folder for name, folder in self.version.folders.items() if name not in replaced}
+            self._commit(kept | written, notes)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` to a new folder, and return where each partition went."""
         load = f"load-{self.version.number + 1}-{unique_suffix()}"
-        typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.spec.columns.items()))
-        if not self.spec.day_column:
-            typed.write.parquet(f"{self._home.uri}/{load}")
+        path = f"{self._home.uri}/{load}"
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+        column = self.spec.partition_column
+        if not column:
+            typed.write.parquet(path)
             return {WHOLE: load}
-        # Rebalancing splits a large day over many tasks and gives a small day a single file.
-        typed.withColumn(DAY, self.day).hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{self._home.uri}/{load}")
-        return {name.removeprefix(f"{DAY}="): f"{load}/{name}" for name in self._home.names(f"{load}/{DAY}=*")}
+        partition = self.day if self.spec.period == "day" else F.trunc(self.day, "month")
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        typed.withColumn(column, partition).hint("rebalance", column).write.partitionBy(column).parquet(path)
+        return {name.removeprefix(f"{column}="): f"{load}/{name}" for name in self._home.names(f"{load}/{column}=*")}
 
     def _commit(self, folders: Mapping[str, str], notes: Notes | None) -> None:
         version = Version(self.version.number + 1, folders, {**self.version.notes, **(notes or {})})

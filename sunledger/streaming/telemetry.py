@@ -17,7 +17,6 @@ from sunledger.functions.measures import ORANGE_FROM_KWH
 from sunledger.jobs.ingest import ingest_payloads, ingest_telemetry
 from sunledger.jobs.production import refresh_daily_production, refresh_production_weather, refresh_quarter_hours
 from sunledger.operators.sequences import extend_sessions
-from sunledger.operators.upsert import merge
 from sunledger.plans import accuracy, payloads, production, telemetry
 from sunledger.session import in_parallel
 from sunledger.sources.inputs import PAYLOADS, TELEMETRY
@@ -26,6 +25,8 @@ from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.runner import start
 
 Refresh = Callable[[Warehouse, DataFrame], None]
+# Reads a side table. It is called for each batch, so a stream that runs for months sees new rows.
+Lookup = Callable[[], DataFrame]
 
 _CLOSED_THROUGH = "closed_through"
 _TIMES_VERSION = "reported_times_version"
@@ -47,7 +48,7 @@ def keep_telemetry_current(
 
 
 def join_with_weather(
-    warehouse: Warehouse, telemetry_folder: str, payload_folder: str, sites: DataFrame, every: str | None = None
+    warehouse: Warehouse, telemetry_folder: str, payload_folder: str, sites: Lookup, every: str | None = None
 ) -> StreamingQuery:
     """Load both feeds into bronze and keep their join per site and hour current.
 
@@ -60,13 +61,13 @@ def join_with_weather(
     def on_batch(both: DataFrame) -> None:
         feed, landed = (both.where(F.isnotnull(side)).select(f"{side}.*") for side in ("sample", "call"))
         in_parallel(warehouse.spark, partial(ingest_telemetry, warehouse, feed), partial(ingest_payloads, warehouse, landed))
-        refresh_production_weather(warehouse, sites, feed, payloads.covered_times(payloads.decode(landed)))
+        refresh_production_weather(warehouse, sites(), feed, payloads.covered_times(payloads.decode(landed)))
 
     return start(warehouse, "production_weather", samples.unionByName(calls, allowMissingColumns=True), on_batch, every)
 
 
 def raise_forecast_alerts(
-    warehouse: Warehouse, folder: str, forecasts: DataFrame, every: str | None = None, grace: timedelta = timedelta(hours=6)
+    warehouse: Warehouse, folder: str, forecasts: Lookup, every: str | None = None, grace: timedelta = timedelta(hours=6)
 ) -> StreamingQuery:
     """Close each UTC day ``grace`` after its end, and add an alert for each site whose forecast missed.
 
@@ -84,9 +85,10 @@ def raise_forecast_alerts(
         closed = date.fromisoformat(alerts.version.notes.get(_CLOSED_THROUGH, date.min.isoformat()))
         due = feed.agg(utc_day(plus(F.max("ingested_at"), -(DAY + grace)))).first()[0] or closed
         if due > closed:
-            days = [day for day in power.days if closed < day <= due]
-            errors = accuracy.daily_errors(production.daily_actuals(telemetry.stored_samples(power.read(days))), forecasts)
-            alerts.replace_days(errors.where(F.abs("error_kwh") >= ORANGE_FROM_KWH), days, {_CLOSED_THROUGH: due.isoformat()})
+            days = [day for day in power.partitions if closed < day <= due]
+            errors = accuracy.daily_errors(production.daily_actuals(telemetry.stored_samples(power.read(days))), forecasts())
+            misses = errors.where(F.abs("error_kwh") >= ORANGE_FROM_KWH)
+            alerts.upsert(misses, days, notes={_CLOSED_THROUGH: due.isoformat()})
 
     return start(warehouse, "forecast_alerts", TELEMETRY.stream(warehouse.spark, folder), on_batch, every)
 
@@ -105,7 +107,7 @@ def track_reporting_sessions(
         reported = feed.select(*REPORTED_TIMES.key).dropna()
         days = times.rows_per_day(reported)
         offered = reported.distinct().withColumn("added_in", F.lit(times.version.number + 1))
-        times.replace_days(merge(times.read(days), offered, REPORTED_TIMES.key, insert_only=["added_in"]), days)
+        times.upsert(offered, days)
 
         sessions = warehouse.table(REPORTING_SESSIONS)
         unseen = times.read(days).where(F.col("added_in") > sessions.version.notes.get(_TIMES_VERSION, 0))
