@@ -18,6 +18,7 @@ from sunledger.plans.forecast import DEFAULT_HISTORY_DAYS
 from sunledger.plans.star import DEFAULT_LOOKBACK
 from sunledger.plans.telemetry import latest_arrival_day
 from sunledger.queries.index import QUERIES
+from sunledger.session import checkpoint
 from sunledger.settings import SettingsError, require
 from sunledger.sources import inputs, plant_service, tables
 from sunledger.sources.database import CONNECTIONS, Database
@@ -97,6 +98,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix, args.namespace_suffix)
 
 
+def _database(args: Arguments, epoch_micros: bool = False) -> Database:
+    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), epoch_micros)
+
+
 def _weather_feeds(spark: SparkSession, args: Arguments) -> tuple[DataFrame | None, DataFrame | None]:
     require(payloads_or_readings=args.payloads or args.readings)
     return (
@@ -163,6 +168,13 @@ def restore_weather(spark: SparkSession, args: Arguments) -> None:
     ingest.restore_weather(_warehouse(spark, args), inputs.STORED_WEATHER.read(spark, args.stored))
 
 
+@_command("warehouse url source", "user connections")
+def import_weather(spark: SparkSession, args: Arguments) -> None:
+    """Make a database's bronze weather table the warehouse's."""
+    stored = transfer.import_bronze(spark, _database(args), args.source, args.connections)
+    ingest.restore_weather(_warehouse(spark, args), checkpoint(stored))
+
+
 @_command("warehouse", "select full-refresh lookback-hours")
 def build(spark: SparkSession, args: Arguments) -> bool:
     """Build silver and gold from bronze weather, then run the checks."""
@@ -218,8 +230,7 @@ def smoke_test(spark: SparkSession, args: Arguments) -> bool:
 @_command("url source target", "user connections epoch-micros")
 def transfer_hourly(spark: SparkSession, args: Arguments) -> None:
     """Model a database's bronze weather and export the hourly rows to that database."""
-    database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.epoch_micros)
-    transfer.transfer_hourly(spark, database, args.source, args.target, args.connections)
+    transfer.transfer_hourly(spark, _database(args, args.epoch_micros), args.source, args.target, args.connections)
 
 
 @_command("warehouse payloads", "every")

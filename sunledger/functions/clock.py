@@ -4,11 +4,12 @@ Spark's ``to_date``, ``hour``, ``date_trunc`` and interval addition all follow t
 zone. These work on the epoch instead, so they give the same result in any session.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)

@@ -13,7 +13,7 @@ _MINUTE_LENGTH = len("2026-05-24T12:00")
 
 def has_offset(text: Column) -> Column:
     """Whether an ISO 8601 time ends in ``Z`` or an offset such as ``+03:00``."""
-    return text.endswith("Z") | ((F.length(text) > _MINUTE_LENGTH) & F.substring(text, -6, 1).isin("+", "-"))
+    return (F.octet_length(text) > _MINUTE_LENGTH) & text.rlike(rf"{_ZONE}\z")
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -22,22 +22,23 @@ def parse_iso_time(text: Column) -> Column:
     A bare cast would take ``12:00`` for today, read naive text in the session's zone and refuse an
     offset straight after the minutes, so the text is checked and completed first.
     """
-    zoned = F.when(has_offset(text), text).otherwise(F.concat(text, F.lit("Z")))
     complete = (
-        F.when(F.length(text) == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00Z")))
-        .when(F.substring(text, _MINUTE_LENGTH + 1, 1) == ":", zoned)
-        .otherwise(F.overlay(zoned, F.lit(":00"), _MINUTE_LENGTH + 1, 0))
+        F.when(F.octet_length(text) == _MINUTE_LENGTH, F.concat(text, F.lit(":00Z")))
+        .when(F.octet_length(text) == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00Z")))
+        .when(~has_offset(text), F.concat(text, F.lit("Z")))
+        .when(F.substring(text, _MINUTE_LENGTH + 1, 1) != ":", F.overlay(text, F.lit(":00"), _MINUTE_LENGTH + 1, 0))
+        .otherwise(text)
     )
     return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))
 
 
 def are_numbers(texts: Column, numbers: Column) -> Column:
-    """Whether casting ``texts`` to ``numbers`` met nothing but nulls and finite decimal numbers.
+    """Whether casting the array ``texts`` to ``numbers`` met nothing but nulls and finite decimal numbers.
 
     The cast alone turns bad text into null, and also takes ``NaN``, ``1d`` and hex notation.
     """
-    return (
-        ~F.array_join(texts, "").rlike("[^-+.0-9eE]")
-        & (F.size(F.array_compact(numbers)) == F.size(F.array_compact(texts)))
-        & (F.greatest(F.array_max(numbers), -F.array_min(numbers), F.lit(0.0)) <= sys.float_info.max)
-    )
+
+    def was_lost(number: Column, index: Column) -> Column:
+        return F.coalesce(F.abs(number) > sys.float_info.max, texts[index].isNotNull())
+
+    return F.array_join(texts, "").rlike(r"\A[-+.0-9eE]*+\z") & (F.size(F.filter(numbers, was_lost)) == 0)

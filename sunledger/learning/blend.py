@@ -6,26 +6,36 @@ in units of each site's mean production, ``scale_kwh``, and is fitted with a rob
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.measures import at_least_zero
-from sunledger.session import cached
 
 HELD_OUT_DAYS = 7
 
+_PASSES = 4
+# Errors below this share of a site's mean production all get the same, greatest weight.
+_SMALL_ERROR = 0.05
+
 
 def fit_blend(examples: DataFrame, estimates: Sequence[str]) -> PipelineModel:
-    """Learn the weights of the ``estimates`` columns, which like ``actual_kwh`` are in kWh."""
-    stages = [
-        VectorAssembler(inputCols=list(estimates), outputCol="features"),
-        LinearRegression(labelCol="actual_kwh", loss="huber", epsilon=1.1, regParam=1e-4, maxIter=40, tol=1e-4),
-    ]
-    with cached(_in_site_units(examples, [*estimates, "actual_kwh"]).select(*estimates, "actual_kwh")) as training:
-        return Pipeline(stages=stages).fit(training)
+    """Learn the weights of the ``estimates`` columns, which like ``actual_kwh`` are in kWh.
+
+    Each pass is one scan: a least-squares fit in which an example counts inversely to its last error.
+    That approaches the least absolute error. The first estimate, the most trusted, gives the start.
+    """
+    assembler = VectorAssembler(inputCols=list(estimates), outputCol="features")
+    regression = LinearRegression(labelCol="actual_kwh", weightCol="weight", solver="normal", regParam=1e-4)
+    scaled = assembler.transform(_in_site_units(examples, [*estimates, "actual_kwh"]))
+    predicted = scaled.withColumn("prediction", F.col(estimates[0]))
+    for _ in range(_PASSES):
+        weight = f"1 / greatest(abs(actual_kwh - prediction), {_SMALL_ERROR}) AS weight"
+        model = regression.fit(predicted.selectExpr("features", "actual_kwh", weight))
+        predicted = model.transform(scaled)
+    return PipelineModel([assembler, model])
 
 
 def with_blend(model: PipelineModel, examples: DataFrame) -> DataFrame:

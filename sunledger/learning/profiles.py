@@ -43,7 +43,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     # K-means can leave a cluster empty. That is rare, and another start mends it.
     for seed in range(_MAX_RESTARTS):
         if k > 1:
-            labelled = KMeans(k=k, weightCol="n_sites", maxIter=_MAX_ITERATIONS, tol=1e-12, seed=seed).fit(shapes).transform(points)
+            k_means = KMeans(k=k, weightCol="n_sites", initSteps=k, maxIter=_MAX_ITERATIONS, tol=1e-12, seed=seed)
+            labelled = k_means.fit(shapes).transform(points)
         else:
             labelled = points.withColumn("prediction", F.lit(0))
         clusters = labelled.groupBy("prediction").agg(F.min("site_id").alias("first_site"), mean_profile.alias("mean")).collect()

@@ -52,30 +52,21 @@ def stretch_if_long(
     return None if rows.groupBy(*key).count().where(F.col("count") > max_rows).isEmpty() else stretch
 
 
-def with_previous(rows: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
-    """Add column ``name``: the last non-null ``value`` strictly before each row in its series."""
+def with_previous(rows: DataFrame, series: Series, values: Mapping[str, Column]) -> DataFrame:
+    """Add a column for each of ``values``: its last non-null strictly before the row in its series."""
     cut = series.cut(rows)
     before = series.within_stretch().rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(value, ignorenulls=True).over(before)
+    previous = {name: F.last(value, ignorenulls=True).over(before) for name, value in values.items()}
     if series.stretch:
-        tail = F.max(F.when(value.isNotNull(), F.struct(series.time, *series.tiebreak, value.alias("carried"))))
-        tails = cut.groupBy(*series.key, "stretch").agg(tail["carried"].alias("carried"))
-        carried = tails.withColumn("carried", F.last("carried", ignorenulls=True).over(series.earlier_stretches()))
-        cut = cut.join(carried, [*series.key, "stretch"], "left")
-        previous = F.coalesce(previous, "carried")
-    return cut.select(*rows.columns, previous.alias(name))
-
-
-def with_row_number(rows: DataFrame, series: Series, name: str) -> DataFrame:
-    """Add column ``name``: each row's place in its series, counted from 1."""
-    cut = series.cut(rows)
-    number = F.row_number().over(series.within_stretch()).cast("long")
-    if series.stretch:
-        sizes = cut.groupBy(*series.key, "stretch").agg(F.count("*").alias("carried"))
-        carried = sizes.withColumn("carried", F.sum("carried").over(series.earlier_stretches()))
+        place = F.struct(series.time, *series.tiebreak) if series.tiebreak else F.col(series.time)
+        tails = cut.groupBy(*series.key, "stretch").agg(
+            *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in values.items())
+        )
+        earlier = series.earlier_stretches()
+        carried = tails.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in values})
         cut = cut.join(carried, [*series.key, "stretch"], "left")
-        number = number + F.coalesce("carried", F.lit(0))
-    return cut.select(*rows.columns, number.alias(name))
+        previous = {name: F.coalesce(value, name) for name, value in previous.items()}
+    return cut.select(*rows.columns, *(value.alias(name) for name, value in previous.items()))
 
 
 def consecutive_runs(
@@ -90,11 +81,11 @@ def consecutive_runs(
     A run has its series' key, the state, ``started_at``, ``ended_at``, ``n_rows`` and ``next_at``,
     the time of the row that follows it. ``measures`` maps further columns to an aggregate that can
     be applied in steps, such as ``min``, ``max`` or ``sum``. ``wanted`` filters the finished runs,
-    as early as possible.
+    as early as possible. ``piece`` orders runs that start at the same time.
     """
     wanted = F.lit(True) if wanted is None else wanted
     measured = [aggregate(name).alias(name) for name, aggregate in (measures or {}).items()]
-    columns = [*series.key, state, "started_at", "ended_at", "n_rows", "next_at", *(measures or {})]
+    columns = [*series.key, state, "started_at", "ended_at", "n_rows", "next_at", *(measures or {}), "piece"]
 
     local = series.within_stretch()
     pieces = (
@@ -131,6 +122,7 @@ def consecutive_runs(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("n_rows").alias("n_rows"),
+            F.min_by("piece", "stretch").alias("piece"),
             _max_unless_null("next_at"),
             *measured,
         )
@@ -139,6 +131,22 @@ def consecutive_runs(
     )
 
 
+def numbered_runs(rows: DataFrame, series: Series, state: str) -> DataFrame:
+    """All ``consecutive_runs``, each with its ``number`` in its series, counted from 1."""
+    runs = consecutive_runs(rows, series, state)
+    if not series.stretch:
+        return runs.withColumnRenamed("piece", "number")
+    starts = Series(series.key, "started_at", series.stretch, ["piece"])
+    cut = starts.cut(runs)
+    offsets = (
+        cut.groupBy(*starts.key, "stretch")
+        .count()
+        .withColumn("offset", F.coalesce(F.sum("count").over(starts.earlier_stretches()), F.lit(0)))
+    )
+    number = F.col("offset") + F.row_number().over(starts.within_stretch())
+    return cut.join(offsets, [*starts.key, "stretch"]).select(*runs.drop("piece").columns, number.alias("number"))
+
+
 def _opens_run(state: str, window: WindowSpec) -> Column:
     return (F.row_number().over(window) == 1) | ~F.col(state).eqNullSafe(F.lag(state).over(window))
 

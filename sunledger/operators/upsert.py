@@ -15,12 +15,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     per task before the shuffle. Ties fall to the remaining columns, which keeps retries repeatable.
     """
     rest = [*order, *(name for name in rows.columns if name not in key and name not in order)]
-    if not rest:
-        return rows.distinct()
     latest = rows.groupBy(*key).agg(F.max(F.struct(*rest)).alias("latest"))
     return latest.selectExpr(*(name if name in key else f"latest.{name}" for name in rows.columns))
 
 
+def latest_value(rows: DataFrame, key: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """A lighter ``latest_per_key`` that keeps only the key and one column. Tied rows must be copies."""
+    return rows.groupBy(*key).agg(F.max_by(column, F.struct(*order)).alias(column))
+
+
 def merge(
     stored: DataFrame,
     batch: DataFrame,

@@ -48,6 +48,25 @@ def site_scores(errors: DataFrame) -> DataFrame:
     )
 
 
+def head_to_head(own_days: DataFrame, outside: DataFrame) -> DataFrame:
+    """Per site, the mean absolute error of two forecasters and of their average, on the days that have both.
+
+    ``own_days`` holds the actuals together with this library's forecasts.
+    """
+    return (
+        own_days.join(outside.withColumnRenamed("forecast_kwh", "outside_kwh"), SITE_DAY)
+        .selectExpr("site_id", "actual_kwh - forecast_kwh AS own", "actual_kwh - outside_kwh AS outside")
+        .dropna()
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.expr("avg(abs(own)) AS own_mae_kwh"),
+            F.expr("avg(abs(outside)) AS outside_mae_kwh"),
+            F.expr("avg(abs(own + outside) / 2) AS averaged_mae_kwh"),
+        )
+    )
+
+
 def _days_after(today: date | None, first: int, last: int) -> Column:
     return F.col("date_day").between(F.date_add(F.lit(today), first), F.date_add(F.lit(today), last))
 

@@ -75,7 +75,7 @@ def hourly_call_health(payloads: DataFrame, late_after: timedelta = HOUR) -> Dat
     )
 
 
-def arrival_delays(feed: DataFrame, accuracy: int = 5000) -> DataFrame:
+def arrival_delays(feed: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quantiles of how late rows arrive, per arrival day and for ``all``, to a rank error of 1/``accuracy``."""
     delays = feed.where("timestamp_utc IS NOT NULL").select(
         utc_day("ingested_at").alias("day"), elapsed("timestamp_utc", "ingested_at", SECOND).alias("delay_s")

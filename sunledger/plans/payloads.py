@@ -76,7 +76,7 @@ def decode(payloads: DataFrame) -> DataFrame:
         .when(F.col("http_status") != HTTP_OK, "http_error")
         .when(F.expr(_IS_MISSHAPEN), "bad_structure")
         .when(F.exists("times", F.isnull), "bad_time")
-        .when(~are_numbers(F.flatten("variables.texts"), F.flatten("series.numbers")), "bad_value")
+        .when(F.array_contains(F.zip_with("variables.texts", "series.numbers", are_numbers), False), "bad_value")
     )
     verdict = F.struct(
         reason.alias("reason"),
@@ -99,7 +99,9 @@ def _with_paired_texts(parsed: DataFrame) -> DataFrame:
         "time_texts": "coalesce(get(filter(members, m -> m.key = 'time'), 0).value, array())",
         "variables": """transform(
             filter(members, m -> m.key <> 'time'),
-            m -> named_struct('name', m.key, 'texts', slice(m.value, 1, size(time_texts))))""",
+            m -> named_struct(
+                'name', m.key,
+                'texts', if(size(m.value) > size(time_texts), slice(m.value, 1, size(time_texts)), m.value)))""",
         "paired_times": "slice(time_texts, 1, greatest(0, array_max(transform(variables, v -> size(v.texts)))))",
     }
     for name, step in steps.items():
@@ -127,6 +129,18 @@ def triage(decoded: DataFrame) -> DataFrame:
     )
 
 
+def contents(decoded: DataFrame) -> DataFrame:
+    """Per call, the ``reason`` why its answer is unusable, or else its variables and the times they cover."""
+    described = {
+        "variables": "array_join(sort_array(series.variable_name), ',')",
+        "first_time": "array_min(times)",
+        "last_time": "array_max(times)",
+        "utc_offset_seconds": "utc_offset_seconds",
+    }
+    if_any = (f"if(reason IS NULL AND size(times) > 0, {value}, NULL) AS {name}" for name, value in described.items())
+    return decoded.selectExpr("fetch_id", "reason", *if_any)
+
+
 def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
     """One reading per usable answer, variable and array position, at the requested coordinates.
 

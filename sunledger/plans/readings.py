@@ -1,9 +1,13 @@
 """Batches of flattened readings on their way into bronze. A batch is written whole or not at all."""
 
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import MINUTE
+from sunledger.functions.clock import MINUTE, utc_day
+from sunledger.functions.parsing import parse_iso_time
 from sunledger.operators.sequences import Series, stretch_if_long, with_previous
 from sunledger.operators.upsert import latest_per_key, merge
 from sunledger.plans.payloads import READING_KEY
@@ -14,6 +18,24 @@ WRITE_ORDER = ("ingested_at", "ingest_seq")
 _IS_INVALID = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
 
 
+def as_batch(rows: DataFrame, batch_id: int, written_at: datetime | None = None) -> DataFrame:
+    """Make plain readings one typed batch, stamped now unless told otherwise. Of equal keys the last row wins.
+
+    Times may be ISO 8601 text. Text that is no time becomes null, which rejects the batch.
+    """
+    time = F.col("timestamp_utc")
+    return rows.select(
+        F.monotonically_increasing_id().alias("ingest_seq"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        (parse_iso_time(time) if dict(rows.dtypes)["timestamp_utc"] == "string" else time).alias("timestamp_utc"),
+        *(F.col(name).cast("double") for name in ("latitude", "longitude")),
+        "variable_name",
+        F.col("value").cast("double"),
+        "unit",
+        F.lit(written_at or datetime.now(timezone.utc)).alias("ingested_at"),
+    )
+
+
 def batch_report(readings: DataFrame) -> DataFrame:
     """Per batch: its size, which required columns hold nulls, and whether it is accepted."""
     lacking = [F.when(F.bool_or(F.isnull(name)), name) for name in sorted(REQUIRED_COLUMNS)]
@@ -45,9 +67,22 @@ def last_writes(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings.select(*READING_KEY, *WRITE_ORDER, "value", "unit"), READING_KEY, WRITE_ORDER)
 
 
-def after_upsert(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """What bronze would hold, ids aside, once the acceptable batches were written to it."""
-    return merge(stored.drop("id"), last_writes(accepted_rows(readings)), READING_KEY, order=["ingested_at"])
+@dataclass(frozen=True)
+class UpsertPreview:
+    """Bronze weather, ids aside: its ``untouched`` days, and the others ``before`` and ``after`` an upsert."""
+
+    untouched: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
+def preview_upsert(stored: DataFrame, readings: DataFrame) -> UpsertPreview:
+    """What writing the acceptable batches would do. They are about a few days, and only those are shuffled."""
+    day = utc_day("timestamp_utc")
+    is_touched = day.isin(readings.agg(F.collect_set(day)).first()[0])
+    untouched, before = (stored.drop("id").where(condition) for condition in (~is_touched, is_touched))
+    after = merge(before, last_writes(accepted_rows(readings)), READING_KEY, order=["ingested_at"])
+    return UpsertPreview(untouched, before, after)
 
 
 def upsert_effects(stored: DataFrame, readings: DataFrame) -> DataFrame:
@@ -56,7 +91,7 @@ def upsert_effects(stored: DataFrame, readings: DataFrame) -> DataFrame:
     In that order a reading can only be overtaken by the stored row, never by another reading. So each
     of the others replaces its predecessor in the key's series, or the stored row if it is the first.
     """
-    before = stored.select(*READING_KEY, F.col("ingested_at").alias("stored_at"), F.struct("value").alias("stored"))
+    before = preview_upsert(stored, readings).before.select(*READING_KEY, F.col("ingested_at").alias("stored_at"), F.struct("value").alias("stored"))
     writes = (
         accepted_rows(readings)
         .drop("unit")
@@ -76,7 +111,7 @@ def upsert_effects(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
     effects = ("inserted", "outdated", "unchanged", "nulled", "revised")
     return (
-        with_previous(writes, series, "previous", F.when(~F.col("is_outdated"), F.struct("value")))
+        with_previous(writes, series, {"previous": F.when(~F.col("is_outdated"), F.struct("value"))})
         .select("batch_id", effect.alias("effect"))
         .groupBy("batch_id")
         .agg(*(F.count_if(F.col("effect") == name).alias(f"n_{name}") for name in effects))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import DAY, HOUR, MINUTE, elapsed, floor_time
-from sunledger.operators.sequences import Series, consecutive_runs, stretch_if_long, with_row_number
+from sunledger.operators.sequences import Series, numbered_runs, stretch_if_long
 from sunledger.operators.spatial import PLACE
-from sunledger.plans.payloads import READING_KEY, latest_readings
+from sunledger.plans.payloads import READING_KEY, flatten, latest_readings
 from sunledger.plans.weather import daily_features
 
 
@@ -19,16 +19,10 @@ def call_stretch(payloads: DataFrame) -> timedelta | None:
 
 def revision_history(readings: DataFrame, stretch: timedelta | None = MINUTE) -> DataFrame:
     """Each successive value of a time, location and variable, with the period in which it was current."""
-    fetches = readings.where("is_last").select(*READING_KEY, "value", "fetched_at", "fetch_id")
-    versions = consecutive_runs(
-        fetches.withColumn("first_fetch", F.struct("fetched_at", "fetch_id")),
-        Series(READING_KEY, "fetched_at", stretch, ["fetch_id"]),
-        "value",
-        {"first_fetch": F.min},
-    )
-    return with_row_number(versions, Series(READING_KEY, "started_at", stretch, ["first_fetch"]), "version").selectExpr(
+    fetches = Series(READING_KEY, "fetched_at", stretch, ["fetch_id"])
+    return numbered_runs(readings.where("is_last"), fetches, "value").selectExpr(
         *READING_KEY,
-        "CAST(version AS INT) AS version",
+        "CAST(number AS INT) AS version",
         "value",
         "started_at AS valid_from",
         "next_at AS valid_to",
@@ -43,9 +37,11 @@ def day_ahead_features(readings: DataFrame) -> DataFrame:
     return daily_features(known, F.max("fetched_at").alias("known_at"))
 
 
-def skill_by_lead(readings: DataFrame, variables: DataFrame) -> DataFrame:
+def skill_by_lead(decoded: DataFrame, variables: DataFrame) -> DataFrame:
     """The error of the service's forecasts against its own last word, by variable and hours of lead."""
-    listed = readings.where("is_last").join(variables.select("variable_name"), "variable_name", "left_semi")
+    # Both sides of the join below read this one shuffle, so the answers are not parsed twice.
+    readings = flatten(decoded.where("reason IS NULL").repartition("fetched_at", "fetch_id"))
+    listed = readings.where("is_last").join(variables, "variable_name", "left_semi")
     finals = latest_readings(listed.where("fetched_at >= timestamp_utc"), "value").select(*READING_KEY, F.col("value").alias("final"))
     forecasts = listed.where("fetched_at < timestamp_utc AND value IS NOT NULL").select(
         *READING_KEY, "value", F.ceil(elapsed("fetched_at", "timestamp_utc", HOUR)).cast("int").alias("lead_hours")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import SEASONS, calendar_parts, is_daytime, season
-from sunledger.functions.clock import HOUR, elapsed, plus
+from sunledger.functions.clock import plus
 from sunledger.functions.keys import HOURLY_KEY, LOCATION_KEY, TIME_KEY, snapped
 from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relationship, Unique
 from sunledger.operators.spatial import PLACE
@@ -103,35 +103,3 @@ def high_water_mark(fact: DataFrame, lookback: timedelta = DEFAULT_LOOKBACK) ->
 def lookback_slice(bronze: DataFrame, cutoff: Column) -> DataFrame:
     """The fact rows that an incremental run takes up: those strictly after the cutoff."""
     return fact_hourly(stage_hourly(bronze.where(F.col("timestamp_utc") > cutoff)))
-
-
-def orphans(fact: DataFrame, times: DataFrame, locations: DataFrame) -> DataFrame:
-    """The fact rows whose time or location is not in its dimension, and which of the two is missing."""
-    return (
-        fact.join(times.selectExpr("time_key", "true AS has_time"), "time_key", "left")
-        .join(locations.selectExpr("location_key", "true AS has_location"), "location_key", "left")
-        .selectExpr(
-            "meteo_hourly_key",
-            "timestamp_utc",
-            "location_key",
-            "has_time IS NULL AS missing_time",
-            "has_location IS NULL AS missing_location",
-        )
-        .where("missing_time OR missing_location")
-    )
-
-
-def missed_changes(old_bronze: DataFrame, new_bronze: DataFrame, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
-    """The silver rows that changed too far back for an incremental run to take them up."""
-
-    def metrics_as(name: str, bronze: DataFrame) -> DataFrame:
-        return stage_hourly(bronze).select(*GRAIN, F.struct(*METRICS).alias(name))
-
-    mark = high_water_mark(known_values(old_bronze)).select("mark").scalar()
-    difference = F.when(F.isnull("old"), "missing").when(F.isnull("new"), "withdrawn").otherwise("stale")
-    return (
-        metrics_as("old", old_bronze)
-        .join(metrics_as("new", new_bronze), list(GRAIN), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")) & (plus("timestamp_utc", lookback) <= mark))
-        .select(*GRAIN, difference.alias("difference"), elapsed("timestamp_utc", mark, HOUR).alias("hours_behind"))
-    )

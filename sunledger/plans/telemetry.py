@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import DAY, QUARTER_HOUR, WEEK, day_start, floor_time, period_number, utc_day
 from sunledger.functions.measures import null_names
 from sunledger.operators.sequences import Series, consecutive_runs, with_previous
-from sunledger.operators.upsert import latest_per_key
+from sunledger.operators.upsert import latest_per_key, latest_value
 from sunledger.sources.tables import BRONZE_TELEMETRY
 
 PV_POWER = "pv_power_w"
@@ -48,14 +48,14 @@ def stored_samples(revisions: DataFrame, metrics: Sequence[str] | None = None) -
 
 def current_samples(feed: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """The samples that stand after all repeats, revisions and withdrawals in the raw feed."""
-    return stored_samples(last_revisions(_of_metrics(feed, metrics)))
+    rows = keyed_rows(feed, metrics)
+    return stored_samples(latest_value(rows, BRONZE_TELEMETRY.key, BRONZE_TELEMETRY.order, "value"))
 
 
 def samples_of(feed: DataFrame, metric: str) -> DataFrame:
     """``current_samples`` of one metric. Its name is left out, which makes the shuffle much lighter."""
-    rows = keyed_rows(feed, [metric]).drop("metric")
     key = [name for name in BRONZE_TELEMETRY.key if name != "metric"]
-    return latest_per_key(rows, key, BRONZE_TELEMETRY.order).where("value IS NOT NULL").select(*DEVICE, "timestamp_utc", "value")
+    return latest_value(keyed_rows(feed, [metric]), key, BRONZE_TELEMETRY.order, "value").where("value IS NOT NULL")
 
 
 def _of_metrics(rows: DataFrame, metrics: Sequence[str] | None) -> DataFrame:
@@ -156,7 +156,7 @@ def low_battery_episodes(charge: DataFrame, low_pct: float = 20, recovered_pct:
     hovers near the limit gives one episode and not many.
     """
     verdict = F.when(F.col("value") < low_pct, True).when(F.col("value") >= recovered_pct, False)
-    states = with_previous(charge, _DEVICE_SERIES, "was_low", verdict).withColumn(
+    states = with_previous(charge, _DEVICE_SERIES, {"was_low": verdict}).withColumn(
         "is_low", F.coalesce(verdict, "was_low", F.lit(False))
     )
     return consecutive_runs(states, _DEVICE_SERIES, "is_low", {"value": F.min}, wanted=F.col("is_low")).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import is_daytime, season
-from sunledger.functions.clock import HOUR, MICROSECOND, WEEK, elapsed, utc_day, utc_hour
+from sunledger.functions.clock import DAY, HOUR, MICROSECOND, WEEK, elapsed, utc_day, utc_hour
 from sunledger.functions.keys import LOCATION_KEY
 from sunledger.operators.joins import salted_join
 from sunledger.operators.sequences import Series, with_previous
@@ -76,7 +76,16 @@ def daytime_features(bronze: DataFrame) -> DataFrame:
 
 def daily_radiation(bronze: DataFrame) -> DataFrame:
     """``radiation_kwh_m2`` per exact location and UTC day that has any, and the ``n_hours`` behind it."""
-    return daily_features(values_of(bronze, [RADIATION])).selectExpr(*PLACE, "date_day", "shortwave_kwh_m2 AS radiation_kwh_m2", "n_hours")
+    return radiation_per_day(with_metrics(values_of(bronze, [RADIATION])), PLACE)
+
+
+def radiation_per_day(hourly: DataFrame, place: Sequence[str]) -> DataFrame:
+    """``daily_radiation`` from wide rows, whose location is named by the ``place`` columns."""
+    return (
+        with_day(hourly.where("shortwave_radiation_wm2 IS NOT NULL"))
+        .groupBy(*place, "date_day")
+        .agg(F.expr(DAILY_FEATURES["shortwave_kwh_m2"]).alias("radiation_kwh_m2"), F.count("*").alias("n_hours"))
+    )
 
 
 def at_sites(weather: DataFrame, sites: DataFrame, time: str = "date_day") -> DataFrame:
@@ -105,19 +114,17 @@ def seasonal_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _after_last_value(readings: DataFrame, variables: DataFrame) -> DataFrame:
-    """Readings of the listed variables with ``before``: time and value of the last one that had a value."""
-    listed = readings.join(variables.select("variable_name"), "variable_name", "left_semi")
-    point = F.when(F.isnotnull("value"), F.struct("timestamp_utc", "value"))
-    return with_previous(listed.select(*_SERIES.key, "timestamp_utc", "value"), _SERIES, "before", point)
+def _listed(readings: DataFrame, variables: DataFrame) -> DataFrame:
+    return readings.join(variables, "variable_name", "left_semi").select(*_SERIES.key, "timestamp_utc", "value")
 
 
 def gaps(bronze: DataFrame, variables: DataFrame) -> DataFrame:
     """The holes of over an hour inside each series, with the number of stored nulls in them."""
+    time_of_value = F.when(F.isnotnull("value"), F.col("timestamp_utc"))
     hours = elapsed("last_before", "first_after", HOUR)
     return (
-        _after_last_value(bronze, variables)
-        .selectExpr(*_SERIES.key, "before.timestamp_utc AS last_before", "if(value IS NULL, NULL, timestamp_utc) AS first_after")
+        with_previous(_listed(bronze, variables), _SERIES, {"last_before": time_of_value})
+        .withColumn("first_after", time_of_value)
         .where(F.isnull("first_after") | (hours > 1))
         .groupBy(*_SERIES.key, "last_before")
         .agg(F.max("first_after").alias("first_after"), F.count_if(F.isnull("first_after")).alias("n_null_rows"))
@@ -126,19 +133,39 @@ def gaps(bronze: DataFrame, variables: DataFrame) -> DataFrame:
     )
 
 
+def backfill_plan(holes: DataFrame, sites: DataFrame, now: Column, reach: timedelta = 92 * DAY) -> DataFrame:
+    """One request per location that would cover its past ``gaps``, in the shape of the sites table.
+
+    ``past_hours`` goes back to the oldest hole that begins within the service's ``reach``. Where sites
+    share a location, the one with the least id asks for all. Times are requested in UTC.
+    """
+    age_hours = F.ceil(elapsed("last_before", now, HOUR)).cast("int")
+    wanted = (
+        holes.withColumn("past_hours", age_hours)
+        .where(F.col("past_hours").between(1, reach // HOUR))
+        .groupBy(*PLACE)
+        .agg(F.max("past_hours").alias("past_hours"), F.sum("missing_hours").alias("missing_values"))
+    )
+    askers = sites.groupBy(*PLACE).agg(F.min("site_id").alias("site_id"))
+    return askers.join(wanted, list(PLACE)).selectExpr(
+        "site_id", *PLACE, "'UTC' AS timezone", "past_hours", "0 AS forecast_hours", "missing_values"
+    )
+
+
 def fill_gaps(bronze: DataFrame, variables: DataFrame, longest: timedelta = 6 * HOUR) -> DataFrame:
     """The readings that have a value, and hourly ones interpolated between those at most ``longest`` apart."""
+    before = {"last_at": F.col("timestamp_utc"), "last_value": F.col("value")}
     # Step 0 is the reading itself; step n lies n hours after the reading before it.
-    steps = F.expr(f"sequence(0L, if(hours <= {longest / HOUR}, ceil(hours) - 1, 0))")
+    steps = F.expr(f"sequence(0L, if(hours <= {longest / HOUR}D, ceil(hours) - 1, 0))")
+    filled_at = f"timestamp_micros(unix_micros(last_at) + step * {HOUR // MICROSECOND})"
     return (
-        _after_last_value(known_values(bronze), variables)
-        .withColumn("hours", elapsed("before.timestamp_utc", "timestamp_utc", HOUR))
+        with_previous(_listed(known_values(bronze), variables), _SERIES, before)
+        .withColumn("hours", elapsed("last_at", "timestamp_utc", HOUR))
         .withColumn("step", F.explode(steps))
         .selectExpr(
-            f"if(step = 0, timestamp_utc, timestamp_micros(unix_micros(before.timestamp_utc) + step * {HOUR // MICROSECOND}))"
-            " AS timestamp_utc",
+            f"if(step = 0, timestamp_utc, {filled_at}) AS timestamp_utc",
             *_SERIES.key,
-            "if(step = 0, value, before.value + (value - before.value) * step / hours) AS value",
+            "if(step = 0, value, last_value + (value - last_value) * step / hours) AS value",
             "step > 0 AS is_filled",
         )
     )

@@ -71,9 +71,13 @@ class Dataset:
         """The daily errors of those forecasts."""
         return accuracy.daily_errors(self.actuals(), self.forecasts())
 
+    def decoded(self) -> DataFrame:
+        """Each logged call once, with its answer decoded and judged."""
+        return payloads.decode(self.payloads)
+
     def fetched_readings(self, variables: list[str] | None = None) -> DataFrame:
         """The readings in the usable logged answers, of all variables or of some."""
-        return payloads.flatten(payloads.decode(self.payloads), variables)
+        return payloads.flatten(self.decoded(), variables)
 
     def warehouse_with_weather(self) -> Warehouse:
         """A scratch warehouse whose bronze weather is the stored copy."""

@@ -69,6 +69,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.baseline_scores(data.site_radiation(), data.actuals())
 
 
+def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, whether the radiation forecast, the outside forecaster or their average errs least."""
+    data = Dataset(spark, data_dir)
+    return accuracy.head_to_head(forecast.with_forecast(data.site_days()), data.forecasts())
+
+
 def day_ahead_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much revised weather flatters the forecast, against the radiation known the evening before."""
     data = Dataset(spark, data_dir)

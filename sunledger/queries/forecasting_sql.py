@@ -68,6 +68,13 @@ FORECAST_BACKTEST = f"""
         FROM (UNPIVOT misses ON radiation, persistence, mean_14d INTO NAME method VALUE miss) GROUP BY ALL)
     SELECT *, mae_kwh <= min(mae_kwh) OVER (PARTITION BY site_id) + 1e-9 AS is_best FROM scores"""
 
+FORECASTER_COMPARISON = f"""
+    SELECT site_id, count(*) AS n_days, avg(abs(actual_kwh - own.forecast_kwh)) AS own_mae_kwh,
+        avg(abs(actual_kwh - outside.forecast_kwh)) AS outside_mae_kwh,
+        avg(abs(actual_kwh - (own.forecast_kwh + outside.forecast_kwh) / 2)) AS averaged_mae_kwh
+    FROM {radiation_forecasts()} own JOIN {FORECASTS} outside USING (site_id, date_day)
+    WHERE actual_kwh + own.forecast_kwh IS NOT NULL GROUP BY site_id"""
+
 _TRIALS = " UNION ALL ".join(f"SELECT *, {days} AS window_days FROM {radiation_forecasts(history_days=days)}" for days in (7, 14, 21, 28))
 FORECAST_WINDOW_TUNING = f"""
     WITH scored AS (SELECT * FROM ({_TRIALS}) QUALIFY count(actual_kwh - forecast_kwh) OVER (PARTITION BY site_id, date_day) = 4),

@@ -33,6 +33,22 @@ PAYLOAD_TRIAGE = f"""
         n_times, n_variables, n_readings, n_null_values
     FROM calls LEFT JOIN sizes USING (fetch_id)"""
 
+PAYLOAD_SCAN = f"""
+    WITH {DECODED},
+    covered AS (
+        SELECT fetch_id, string_agg(DISTINCT name, ',' ORDER BY name) AS variables,
+            min(timestamp_utc) AS first_time, max(timestamp_utc) AS last_time, utc_offset_seconds
+        FROM pairs JOIN usable USING (fetch_id) GROUP BY ALL)
+    SELECT fetch_id, CASE
+            WHEN http_status IS NULL THEN 'no_answer'
+            WHEN http_status <> 200 THEN 'http_error'
+            WHEN fetch_id NOT IN (SELECT fetch_id FROM shaped) THEN 'bad_structure'
+            WHEN fetch_id IN (SELECT fetch_id FROM members WHERE json_type(items) <> 'ARRAY') THEN 'bad_structure'
+            WHEN fetch_id IN (SELECT fetch_id FROM pairs WHERE timestamp_utc IS NULL) THEN 'bad_time'
+            WHEN fetch_id NOT IN (SELECT fetch_id FROM usable) THEN 'bad_value'
+        END AS reason, covered.* EXCLUDE (fetch_id)
+    FROM calls LEFT JOIN covered USING (fetch_id)"""
+
 FLATTEN_HOURLY = f"SELECT * EXCLUDE (fetched_at, shift_seconds) FROM {FETCHED}"
 
 _AT_TRUE_TIMES = f"(SELECT * REPLACE (timestamp_utc - to_seconds(shift_seconds) AS timestamp_utc) FROM {FETCHED})"
@@ -50,6 +66,10 @@ READING_BATCH_VALIDATION = """
         n_invalid = 0 AS accepted, if(n_invalid = 0, n_rows, 0) AS rows_written
     FROM marked GROUP BY batch_id"""
 
+LATEST_PER_KEY = f"""
+    SELECT {WEATHER_KEY}, ingested_at, ingest_seq, value, unit FROM {ACCEPTED_READINGS}
+    QUALIFY row_number() OVER (PARTITION BY {WEATHER_KEY} ORDER BY ingested_at DESC, ingest_seq DESC) = 1"""
+
 UPSERT_AUDIT = f"""
     WITH writes AS (
         SELECT r.*, s.id IS NOT NULL AS is_stored, s.value AS stored_value,

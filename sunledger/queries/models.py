@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs import ingest, medallion, quality, transfer, transform
-from sunledger.plans import readings, star
+from sunledger.plans import readings, reconciliation, star
 from sunledger.queries.dataset import Dataset
 from sunledger.session import checkpoint
 from sunledger.sources import database
@@ -30,6 +30,17 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def fact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly fact computed straight from bronze, without storing anything."""
+    return star.fact_hourly(star.stage_hourly(Dataset(spark, data_dir).bronze))
+
+
+def lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that the next incremental run would still replace: those after its cutoff."""
+    bronze = Dataset(spark, data_dir).bronze
+    return star.lookback_slice(bronze, star.high_water_mark(star.known_values(bronze)).select("cutoff").scalar())
+
+
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact with its calendar and location attributes, as dashboards read it."""
     silver = star.stage_hourly(Dataset(spark, data_dir).bronze)
@@ -75,14 +86,19 @@ def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that lose their time or location once the waiting readings withdraw values."""
     data = Dataset(spark, data_dir)
-    silver = star.stage_hourly(readings.after_upsert(data.bronze, data.readings))
-    return star.orphans(star.fact_hourly(star.stage_hourly(data.bronze)), star.dim_time(silver), star.dim_location(silver))
+    return reconciliation.orphaned_by(readings.preview_upsert(data.bronze, data.readings))
 
 
 def lookback_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes from the waiting readings that only a full refresh would bring into the fact."""
     data = Dataset(spark, data_dir)
-    return star.missed_changes(data.bronze, readings.after_upsert(data.bronze, data.readings))
+    return reconciliation.missed_changes(readings.preview_upsert(data.bronze, data.readings))
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For lookbacks of one day to one week: the rows a run rewrites, and the changes it catches and misses."""
+    data = Dataset(spark, data_dir)
+    return reconciliation.lookback_trade_off(readings.preview_upsert(data.bronze, data.readings))
 
 
 def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,11 @@ DIM_TIME = f"SELECT DISTINCT md5({TIME_TEXT}) AS time_key, timestamp_utc, {_CALE
 
 STAR_JOIN = f"SELECT {_GRAIN}, {_CALENDAR}, {METRIC_COLUMNS} FROM {silver()}"
 
-TRANSFORM_JOB = fact(silver())
+FACT_HOURLY = fact(silver())
+
+LOOKBACK_FILTER = f"WITH {_STATES} {fact('earlier, marks WHERE timestamp_utc > cutoff')}"
+
+TRANSFORM_JOB = FACT_HOURLY
 
 TRANSFORM_INCREMENTAL_JOB = f"WITH {_STATES} {fact('merged')}"
 
@@ -70,6 +74,18 @@ LOOKBACK_MISSED_CHANGES = f"""
         (epoch_us(mark) - epoch_us(timestamp_utc)) / 3.6e9 AS hours_behind
     FROM differing, marks WHERE timestamp_utc <= cutoff GROUP BY ALL"""
 
+LOOKBACK_COVERAGE = f"""
+    WITH {_STATES},
+    judged AS (
+        SELECT timestamp_utc, true AS is_changed FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
+        UNION ALL SELECT timestamp_utc, false FROM (SELECT * FROM later INTERSECT SELECT * FROM earlier)),
+    trials AS (
+        SELECT *, mark IS NULL OR timestamp_utc > mark - to_hours(lookback_hours) AS is_taken
+        FROM judged, marks, (VALUES (24), (48), (72), (168)) lookbacks(lookback_hours))
+    SELECT lookback_hours, count(*) FILTER (is_taken) AS n_rewritten,
+        count(*) FILTER (is_changed AND is_taken) AS n_caught, count(*) FILTER (is_changed AND NOT is_taken) AS n_missed
+    FROM trials GROUP BY lookback_hours"""
+
 MEDALLION_JOB = f"""
     WITH hourly AS {silver(shared.BRONZE_AFTER_PAYLOADS)},
     gate AS (SELECT count(*) = 0 AS checks_passed FROM hourly WHERE cloud_cover_pct NOT BETWEEN 0 AND 100),

@@ -27,6 +27,13 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.gaps(data.bronze, data.variables)
 
 
+def weather_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fill the holes as of the last load. The fetch job takes them as its sites."""
+    data = Dataset(spark, data_dir)
+    last_load = data.bronze.selectExpr("max(ingested_at)").scalar()
+    return weather.backfill_plan(weather.gaps(data.bronze, data.variables), data.sites, last_load)
+
+
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather series with holes of up to six hours closed by linear interpolation."""
     data = Dataset(spark, data_dir)
@@ -47,7 +54,7 @@ def day_ahead_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the service's forecasts lie from its own later values, by variable and lead time."""
     data = Dataset(spark, data_dir)
-    return revisions.skill_by_lead(data.fetched_readings(), data.variables)
+    return revisions.skill_by_lead(data.decoded(), data.variables)
 
 
 def low_sun_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,15 @@ WEATHER_GAPS = f"""
         AND n.value IS NULL AND n.timestamp_utc > s.timestamp_utc AND n.timestamp_utc < next_at
     WHERE hours > 1 GROUP BY ALL"""
 
+WEATHER_BACKFILL_PLAN = f"""
+    WITH aged AS (
+        SELECT *, ceil((epoch_us(now) - epoch_us(last_before)) / 3.6e9)::INT AS age
+        FROM ({WEATHER_GAPS}), (SELECT max(ingested_at) AS now FROM meteo_raw)),
+    askers AS (SELECT min(site_id) AS site_id, latitude, longitude FROM sites GROUP BY ALL)
+    SELECT site_id, latitude, longitude, 'UTC' AS timezone, max(age) AS past_hours, 0 AS forecast_hours,
+        sum(missing_hours)::BIGINT AS missing_values
+    FROM askers JOIN aged USING (latitude, longitude) WHERE age BETWEEN 1 AND 92 * 24 GROUP BY ALL"""
+
 WEATHER_GAP_FILL = f"""
     SELECT timestamp_utc + to_hours(step) AS timestamp_utc, latitude, longitude, variable_name,
         if(step = 0, value, value + (next_value - value) * step / hours) AS value, step > 0 AS is_filled

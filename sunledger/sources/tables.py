@@ -96,7 +96,7 @@ READING_QUARANTINE = TableSpec(
         "ingest_seq bigint, batch_id bigint, timestamp_utc timestamp, latitude double, longitude double",
         "variable_name string, value double, unit string, ingested_at timestamp, reason string",
     ),
-    key=("ingest_seq",),
+    key=("batch_id", "ingest_seq"),
     day_column="ingested_at",
     period="month",
 )

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import HOUR, period_number
 from sunledger.jobs.ingest import ingest_payloads, quarantine_batches, upsert_readings
-from sunledger.jobs.transform import GOLD_MODELS, build_models
+from sunledger.jobs.transform import DIMENSIONS, build_models, update_fact
 from sunledger.plans.feeds import hourly_call_health
 from sunledger.plans.readings import accepted_rows
 from sunledger.plans.star import DEFAULT_LOOKBACK
-from sunledger.session import cached
+from sunledger.session import cached, in_parallel
 from sunledger.sources.inputs import PAYLOADS, READINGS
-from sunledger.sources.tables import FACT_WEATHER, FETCH_HEALTH
+from sunledger.sources.tables import FETCH_HEALTH
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.runner import start
 
@@ -31,17 +31,22 @@ def keep_bronze_current(warehouse: Warehouse, folder: str, every: str | None = N
 def keep_gold_current(warehouse: Warehouse, folder: str, every: str | None = None, lookback: timedelta = DEFAULT_LOOKBACK) -> StreamingQuery:
     """Upsert the batches of readings that land in ``folder``, and refresh the star schema after them.
 
-    The fact is refreshed once per clock hour of ``ingested_at``. So a backlog of several hours gives
+    The fact's cutoff moves once per clock hour of ``ingested_at``. So a backlog of several hours gives
     the same fact as if each hour had been processed on time. A batch must land whole.
     """
 
-    def on_batch(batches: DataFrame) -> None:
-        quarantine_batches(warehouse, batches)
+    def apply_hours(batches: DataFrame) -> None:
         with cached(accepted_rows(batches).withColumn("hour", period_number("ingested_at", HOUR))) as accepted:
             hours = sorted(row.hour for row in accepted.select("hour").distinct().collect())
             for hour in hours:
                 upsert_readings(warehouse, accepted.where(accepted["hour"] == hour))
-                build_models(warehouse, GOLD_MODELS if hour == hours[-1] else [FACT_WEATHER.name], lookback=lookback)
+                refreshes = [partial(update_fact, warehouse, lookback, cycle=hour)]
+                if hour == hours[-1]:
+                    refreshes.append(partial(build_models, warehouse, DIMENSIONS))
+                in_parallel(warehouse.spark, *refreshes)
+
+    def on_batch(batches: DataFrame) -> None:
+        in_parallel(warehouse.spark, partial(apply_hours, batches), partial(quarantine_batches, warehouse, batches))
 
     return start(warehouse, "gold_weather", READINGS.stream(warehouse.spark, folder), on_batch, every)
 

@@ -3,10 +3,11 @@
 import pytest
 
 from sunledger.jobs.ingest import TelemetryLoad, WeatherLoad, ingest_payloads, ingest_readings, ingest_telemetry
+from sunledger.plans.readings import as_batch
 from sunledger.queries import ingestion, shared_sql
 from sunledger.sources import tables
 from tests.compare import assert_matches, connect
-from tests.rows import answer, assert_rows, at, batch, calls, power_feed, tuples
+from tests.rows import answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 from tests.stops import stopped_before_commit
 
 
@@ -49,6 +50,13 @@ def test_one_bad_reading_rejects_its_batch(spark, warehouse):
     assert not warehouse.table(tables.BRONZE_WEATHER).exists
 
 
+def test_plain_rows_are_written_in_order(spark, warehouse):
+    schema = "timestamp_utc string, latitude int, longitude int, variable_name string, value string, unit string"
+    rows = [("2026-05-24T03:00:00+03:00", 1, 2, "a", "5", "s"), ("2026-05-24", 1, 2, "a", "4", "s")]
+    assert ingest_readings(warehouse, as_batch(frame(spark, schema, rows), batch_id=1)) == WeatherLoad(2, 1, 0)
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("timestamp_utc", "latitude", "value"), [(at(0), 1.0, 4.0)])
+
+
 def test_telemetry_load_survives_a_stop(spark, warehouse):
     ingest_telemetry(warehouse, power_feed(spark, (1, 0, 5.0, 1), (2, 1, 6.0, 9)))
     late = power_feed(spark, (3, 0, None, 2), (4, 1, 7.0, 2), (5, 30, 8.0, 31), (6, None, 9.0, 31))

@@ -13,7 +13,7 @@ from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relatio
 from sunledger.operators.components import connected_components
 from sunledger.operators.huber import huber_line
 from sunledger.operators.joins import asof_join, salted_join
-from sunledger.operators.sequences import Series, consecutive_runs, extend_sessions, stretch_if_long, with_previous, with_row_number
+from sunledger.operators.sequences import Series, consecutive_runs, extend_sessions, numbered_runs, stretch_if_long, with_previous
 from sunledger.operators.upsert import latest_per_key, merge, with_serial
 from tests.rows import assert_rows, at, frame, tuples
 
@@ -61,16 +61,26 @@ def test_salted_join_equals_a_plain_join(spark):
 
 
 @pytest.mark.parametrize("stretch", STRETCHES)
-def test_previous_value_and_row_number(spark, stretch):
+def test_previous_value(spark, stretch):
     expected = []
     for _, rows in groupby(events(), key=lambda row: row[0]):
         previous = None
-        for number, row in enumerate(rows, start=1):
-            expected.append((*row, previous, number))
+        for row in rows:
+            expected.append((*row, previous))
             previous = previous if row[3] is None else row[3]
     series = Series(["key"], "time", stretch, ["id"])
-    carried = with_previous(frame(spark, EVENT, events()), series, "previous", F.col("state"))
-    assert_rows(with_row_number(carried, series, "number"), expected)
+    assert_rows(with_previous(frame(spark, EVENT, events()), series, {"previous": F.col("state")}), expected)
+
+
+@pytest.mark.parametrize("stretch", STRETCHES)
+def test_numbered_runs(spark, stretch):
+    expected = [
+        (key, number, state, len(list(run)))
+        for key, rows in groupby(events(), key=lambda row: row[0])
+        for number, (state, run) in enumerate(groupby(rows, key=lambda row: row[3]), start=1)
+    ]
+    runs = numbered_runs(frame(spark, EVENT, events()), Series(["key"], "time", stretch, ["id"]), "state")
+    assert_rows(runs.select("key", "number", "state", "n_rows"), expected)
 
 
 @pytest.mark.parametrize("stretch", STRETCHES)
@@ -85,7 +95,7 @@ def test_consecutive_runs(spark, stretch, shortest):
             expected.append((key, state, started_at, run[-1][1], len(run), next_at, sum(row[2] for row in run)))
     series = Series(["key"], "time", stretch, ["id"])
     found = consecutive_runs(frame(spark, EVENT, events()), series, "state", {"id": F.sum}, F.col("n_rows") >= shortest)
-    assert_rows(found, expected)
+    assert_rows(found.drop("piece"), expected)
 
 
 def test_only_long_series_are_cut(spark):

@@ -44,6 +44,14 @@ def test_gold_takes_a_backlog_hour_by_hour(spark, warehouse, tmp_path):
     assert_rows(warehouse.read(tables.DIM_LOCATION).select("latitude", "longitude"), [HERE])
 
 
+def test_an_hour_keeps_its_cutoff_over_several_batches(spark, warehouse, tmp_path):
+    hour = batch(spark, 1, (30, "cloud_cover", 1.0), (0, "cloud_cover", 2.0))
+    for part in ("value = 1", "value = 2"):
+        land(hour.where(part), tmp_path)
+        catch_up(partial(weather.keep_gold_current, warehouse, str(tmp_path)))
+    assert_rows(warehouse.read(tables.FACT_WEATHER).select("timestamp_utc"), [(at(0),), (at(30),)])
+
+
 def test_a_call_is_counted_once_across_batches(spark, warehouse, tmp_path):
     start = partial(weather.watch_fetches, warehouse, str(tmp_path))
     land(calls(spark, (1, 0, "{}"), (2, 9, "{}")), tmp_path)
