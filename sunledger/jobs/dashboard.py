@@ -9,7 +9,9 @@ from sunledger.sources.tables import SITE_KPIS
 from sunledger.sources.warehouse import Warehouse
 
 
-def refresh_kpis(warehouse: Warehouse, sites: DataFrame, feed: DataFrame, forecasts: DataFrame, as_of: date | None = None) -> DataFrame:
+def refresh_kpis(
+    warehouse: Warehouse, sites: DataFrame, feed: DataFrame, forecasts: DataFrame, as_of: date | None = None
+) -> DataFrame:
     """Replace and return the table of headline figures, as of a day or else of the feed's last arrival."""
     today = as_of or telemetry.latest_arrival_day(feed)
     recent = telemetry.measured_between(feed, today, -accuracy.DASHBOARD_DAYS, -1)

@@ -38,7 +38,9 @@ def fetch_weather(sites: DataFrame, client: Client, landing: str, cycle: str, ta
     calls = fetch_and_land(weather_service.weather_requests(settings), ["site_id"], client, f"{landing}/{cycle}", tasks)
     answered = F.col("answered")
     deciding_calls = latest_per_key(
-        calls.selectExpr("site_id", f"http_status <=> {HTTP_OK} AS answered", "landed_at", "attempt", "fetch_id", "payload"),
+        calls.selectExpr(
+            "site_id", f"http_status <=> {HTTP_OK} AS answered", "landed_at", "attempt", "fetch_id", "payload"
+        ),
         ["site_id"],
         ["answered", "landed_at", "attempt"],
     )
@@ -53,7 +55,13 @@ def fetch_weather(sites: DataFrame, client: Client, landing: str, cycle: str, ta
 
 
 def fetch_telemetry(
-    sites: DataFrame, devices: DataFrame, days: list[date], client: Client, landing: str, cycle: str, tasks: int | None = None
+    sites: DataFrame,
+    devices: DataFrame,
+    days: list[date],
+    client: Client,
+    landing: str,
+    cycle: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Request the given days of every listed site's devices, and return the landed calls."""
     require(token=client.token, landing=landing, cycle=cycle)
@@ -83,7 +91,9 @@ def telemetry_outcomes(sites: DataFrame, calls: DataFrame) -> DataFrame:
         .otherwise(FETCH_FAILED)
     )
     counts = per_site.drop("site_id").columns
-    return sites.join(per_site, "site_id", "left").select("site_id", outcome.alias("outcome"), *counts).fillna(0, counts)
+    return (
+        sites.join(per_site, "site_id", "left").select("site_id", outcome.alias("outcome"), *counts).fillna(0, counts)
+    )
 
 
 def all_fetched(outcomes: DataFrame) -> bool:

@@ -79,7 +79,10 @@ def ingest_readings(warehouse: Warehouse, batches: DataFrame) -> WeatherLoad:
     """Upsert the acceptable batches of flattened readings and quarantine the others whole."""
     accepted = readings.accepted_rows(batches)
     counts = in_parallel(
-        warehouse.spark, accepted.count, lambda: upsert_readings(warehouse, accepted), lambda: quarantine_batches(warehouse, batches)
+        warehouse.spark,
+        accepted.count,
+        lambda: upsert_readings(warehouse, accepted),
+        lambda: quarantine_batches(warehouse, batches),
     )
     load = WeatherLoad(*counts)
     log.info("readings: %s", load)
@@ -105,7 +108,9 @@ def ingest_telemetry(warehouse: Warehouse, feed: DataFrame) -> TelemetryLoad:
         bronze.upsert(telemetry.last_revisions(feed), days)
         return sum(days.values())
 
-    counts = in_parallel(warehouse.spark, upsert, lambda: _quarantine(warehouse, TELEMETRY_QUARANTINE, telemetry.unkeyed_rows(feed)))
+    counts = in_parallel(
+        warehouse.spark, upsert, lambda: _quarantine(warehouse, TELEMETRY_QUARANTINE, telemetry.unkeyed_rows(feed))
+    )
     load = TelemetryLoad(*counts)
     log.info("telemetry: %s", load)
     return load

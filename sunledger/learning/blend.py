@@ -42,7 +42,10 @@ def with_blend(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Replace the estimates by the model's ``forecast_kwh``, which is never negative."""
     estimates = model.stages[0].getInputCols()
     predicted = model.transform(_in_site_units(examples, estimates))
-    return predicted.withColumn("forecast_kwh", at_least_zero(F.expr("prediction * scale_kwh"))).drop(*estimates, "features", "prediction")
+    return (
+        predicted.withColumn("forecast_kwh", at_least_zero(F.expr("prediction * scale_kwh")))
+        .drop(*estimates, "features", "prediction")
+    )
 
 
 def _in_site_units(examples: DataFrame, columns: Sequence[str]) -> DataFrame:

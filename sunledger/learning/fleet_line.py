@@ -34,8 +34,15 @@ def fitted_terms(site_days: DataFrame, features: Sequence[str], target: str) ->
     """One row per term of the fit over the complete site-days, with their number and the fit's RMSE."""
     examples = checkpoint(site_days.select(*features, target).dropna())
     coefficients = least_squares(examples, features, target)
-    residual = F.col(target) - sum((F.col(name) * coefficients[name] for name in features), F.lit(coefficients["intercept"]))
-    terms = F.array(*(F.struct(F.lit(term).alias("term"), F.lit(value).alias("coefficient")) for term, value in coefficients.items()))
+    residual = (
+        F.col(target) - sum((F.col(name) * coefficients[name] for name in features), F.lit(coefficients["intercept"]))
+    )
+    terms = F.array(
+        *(
+            F.struct(F.lit(term).alias("term"), F.lit(value).alias("coefficient"))
+            for term, value in coefficients.items()
+        )
+    )
     return (
         examples.agg(F.count("*").alias("n_site_days"), F.sqrt(F.avg(residual * residual)).alias("rmse"))
         .where("n_site_days > 0")

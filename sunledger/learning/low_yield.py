@@ -32,7 +32,9 @@ def low_yield_examples(site_days: DataFrame) -> DataFrame:
 
     at_typical_yield = F.expr("get(recent_yields, CAST(size(recent_yields) / 2 AS INT)) * radiation_kwh_m2")
     features = F.array(
-        share(F.col("radiation_kwh_m2"), "recent_radiation"), share(on_line("line"), "recent_kwh"), share(at_typical_yield, "recent_kwh")
+        share(F.col("radiation_kwh_m2"), "recent_radiation"),
+        share(on_line("line"), "recent_kwh"),
+        share(at_typical_yield, "recent_kwh"),
     )
     daily_yield = ratio_to_positive(F.col("actual_kwh"), F.col("radiation_kwh_m2"))
     return (
@@ -46,7 +48,11 @@ def low_yield_examples(site_days: DataFrame) -> DataFrame:
             }
         )
         .where(f"line.n_pairs >= {MIN_PAIRS_FOR_LINE} AND recent_kwh > 0")
-        .select(*SITE_DAY, (F.col("actual_kwh") < LOW_SHARE * F.col("recent_kwh")).alias("is_low"), features.alias("features"))
+        .select(
+            *SITE_DAY,
+            (F.col("actual_kwh") < LOW_SHARE * F.col("recent_kwh")).alias("is_low"),
+            features.alias("features"),
+        )
     )
 
 
@@ -59,7 +65,8 @@ def held_out_warnings(site_days: DataFrame, today: date | None) -> DataFrame:
             "features": array_to_vector("features"),
         }
     )
-    training, week = aged.where(F.col("age_days") > HELD_OUT_DAYS), aged.where(F.col("age_days").between(1, HELD_OUT_DAYS))
+    training = aged.where(F.col("age_days") > HELD_OUT_DAYS)
+    week = aged.where(F.col("age_days").between(1, HELD_OUT_DAYS))
     n_examples, n_low = training.agg(F.count("*"), F.count_if("is_low")).first()
     if 0 < n_low < n_examples:
         week = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).transform(week)

@@ -19,14 +19,22 @@ def solar_profiles(power: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site with a longitude, the ``profile``: each solar hour's share of its positive power."""
     # Devices are added up first, so that a site with thousands of them is no hot key in the join.
     moments = power.where("value > 0").groupBy("timestamp_utc", "site_id").agg(F.sum("value").alias("watts"))
-    solar_time = F.expr(f"timestamp_micros(unix_micros(timestamp_utc) + bigint(rint(longitude * {_SECONDS_PER_DEGREE}e6)))")
+    solar_time = F.expr(
+        f"timestamp_micros(unix_micros(timestamp_utc) + bigint(rint(longitude * {_SECONDS_PER_DEGREE}e6)))"
+    )
     return (
         moments.join(sites.select("site_id", "longitude").dropna(), "site_id")
         .groupBy("site_id", utc_hour(solar_time).alias("hour"))
         .agg(F.sum("watts").alias("watts"))
         .groupBy("site_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "watts"))).alias("by_hour"), F.sum("watts").alias("total"))
-        .selectExpr("site_id", f"transform(sequence(0, {HOURS_PER_DAY - 1}), hour -> coalesce(by_hour[hour], 0) / total) AS profile")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("hour", "watts"))).alias("by_hour"),
+            F.sum("watts").alias("total"),
+        )
+        .selectExpr(
+            "site_id",
+            f"transform(sequence(0, {HOURS_PER_DAY - 1}), hour -> coalesce(by_hour[hour], 0) / total) AS profile",
+        )
     )
 
 
@@ -36,7 +44,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     There are ``k`` clusters unless fewer profiles are distinct. They are numbered by their least site.
     """
     points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
-    shapes = checkpoint(points.groupBy("profile").agg(F.count("*").alias("n_sites"))).withColumn("features", array_to_vector("profile"))
+    shapes = (
+        checkpoint(points.groupBy("profile").agg(F.count("*").alias("n_sites")))
+        .withColumn("features", array_to_vector("profile"))
+    )
     k = min(k, shapes.count())
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
 
@@ -47,7 +58,11 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
             labelled = k_means.fit(shapes).transform(points)
         else:
             labelled = points.withColumn("prediction", F.lit(0))
-        clusters = labelled.groupBy("prediction").agg(F.min("site_id").alias("first_site"), mean_profile.alias("mean")).collect()
+        clusters = (
+            labelled.groupBy("prediction")
+            .agg(F.min("site_id").alias("first_site"), mean_profile.alias("mean"))
+            .collect()
+        )
         if len(clusters) == k:
             break
 
@@ -56,5 +71,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     means = F.lit([cluster.mean for cluster in clusters]).cast("array<array<double>>")
     squares = F.zip_with("profile", F.get(means, "cluster_id"), lambda share, mean: (share - mean) * (share - mean))
     return labelled.withColumn("cluster_id", (F.array_position(labels, F.col("prediction")) - 1).cast("int")).select(
-        "site_id", "profile", "cluster_id", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+        "site_id",
+        "profile",
+        "cluster_id",
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
     )

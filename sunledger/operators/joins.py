@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, MICROSECOND, WEEK, period_number, plus
@@ -55,16 +55,18 @@ def asof_join(
     at = F.col(time)
     expires_at = plus(at, tolerance)
     # A row near the end of a week is copied into the next, so that weeks can be scanned apart.
-    by_week = series.withColumn("week", F.explode(F.sequence(period_number(at, WEEK), period_number(expires_at, WEEK))))
+    by_week = series.withColumn("week", _each_period(at, expires_at, WEEK))
     timeline = Window.partitionBy(*on, "week").orderBy(time)
-    readings = {name: F.when(F.isnotnull(name), F.struct(at.alias("at"), F.col(name).alias("value"))) for name in values}
+    readings = {
+        name: F.when(F.isnotnull(name), F.struct(at.alias("at"), F.col(name).alias("value"))) for name in values
+    }
     spans = by_week.select(
         *on,
         "week",
         at.alias("span_start"),
         F.least(plus(F.lead(time).over(timeline), -MICROSECOND), expires_at).alias("span_end"),
         *(F.last(reading, ignorenulls=True).over(timeline).alias(name) for name, reading in readings.items()),
-    ).withColumn("bucket", F.explode(F.sequence(period_number("span_start", bucket), period_number("span_end", bucket))))
+    ).withColumn("bucket", _each_period("span_start", "span_end", bucket))
 
     located = events.withColumns({"week": period_number(at, WEEK), "bucket": period_number(at, bucket)})
     same_bucket = [F.col(f"event.{name}") == F.col(f"span.{name}") for name in (*on, "week", "bucket")]
@@ -77,3 +79,7 @@ def asof_join(
         *(reading["value"].alias(name) for name, reading in found.items()),
         *(reading["at"].alias(f"{name}_at") for name, reading in found.items()),
     )
+
+
+def _each_period(start: Column | str, end: Column | str, period: timedelta) -> Column:
+    return F.explode(F.sequence(period_number(start, period), period_number(end, period)))

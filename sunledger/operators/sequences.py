@@ -155,7 +155,9 @@ def _max_unless_null(name: str) -> Column:
     return F.when(F.count(name) == F.count("*"), F.max(name)).alias(name)
 
 
-def extend_sessions(sessions: DataFrame, moments: DataFrame, key: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+def extend_sessions(
+    sessions: DataFrame, moments: DataFrame, key: Sequence[str], time: str, gap: timedelta
+) -> DataFrame:
     """Add new, distinct moments to sessions; a pause longer than ``gap`` separates two sessions.
 
     Sessions are rows of the key, ``session_start``, ``session_end`` and ``n_timestamps``. Moments

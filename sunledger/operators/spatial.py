@@ -20,6 +20,7 @@ ORIGIN = ("from_latitude", "from_longitude")
 LEAF_SIZE = 32
 
 _AXES = "xyz"
+_CANDIDATE_COLUMNS = (*ORIGIN, *_AXES, *PLACE, "root", "node", "is_place", "n_places", "distance_km")
 _SPLITS_PER_AXIS = 4
 # Cells of the last level are millimetres wide.
 _MAX_DEPTH = 12
@@ -42,9 +43,13 @@ class CellTree:
     def __init__(self, places: DataFrame, root_km: float, leaf_size: int = LEAF_SIZE):
         self._root_km = root_km
         points = places.select(*PLACE).distinct().withColumns(cartesian_km(*PLACE))
-        in_cubes = points.selectExpr(*PLACE, f"explode(transform(sequence(0, {_MAX_DEPTH - 1}), n -> {self._cube('n')})) AS cube")
+        in_cubes = points.selectExpr(
+            *PLACE, f"explode(transform(sequence(0, {_MAX_DEPTH - 1}), n -> {self._cube('n')})) AS cube"
+        )
         crowded = in_cubes.groupBy("cube").count().where(F.col("count") > leaf_size)
-        depths = salted_join(in_cubes, crowded, ["cube"], PLACE, "left").groupBy(*PLACE).agg(F.count("count").alias("depth"))
+        depths = (
+            salted_join(in_cubes, crowded, ["cube"], PLACE, "left").groupBy(*PLACE).agg(F.count("count").alias("depth"))
+        )
         self.members = checkpoint(
             depths.withColumns(cartesian_km(*PLACE))
             .selectExpr("*", "explode(sequence(0, depth)) AS level")
@@ -94,8 +99,7 @@ class CellTree:
             salted_join(parents, self._nodes, ["parent"], ORIGIN)
             .withColumn("distance_km", distance_km(*map(F.col, (*ORIGIN, *PLACE))))
             .select(
-                *(*ORIGIN, *_AXES, *PLACE),
-                *("root", "node", "is_place", "n_places", "distance_km"),
+                *_CANDIDATE_COLUMNS,
                 F.expr(self._cube("0")).alias("from_root"),
                 exact.otherwise(arc_km(F.sqrt(F.expr(nearest))) - _SLACK_KM).alias("near_km"),
                 exact.otherwise(arc_km(F.sqrt(F.expr(farthest))) + _SLACK_KM).alias("far_km"),
@@ -109,7 +113,9 @@ class CellTree:
         return f"concat_ws('/', {level}, {steps})"
 
 
-def nearest_places(origins: DataFrame, places: DataFrame, k: int, radius_km: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def nearest_places(
+    origins: DataFrame, places: DataFrame, k: int, radius_km: float, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
     """The ``k`` nearest places within the radius of each distinct origin.
 
     Rows hold the origin (``from_latitude``, ``from_longitude``), ``nearness`` from 1, the place and
@@ -126,7 +132,9 @@ def nearest_places(origins: DataFrame, places: DataFrame, k: int, radius_km: flo
             .where(f"bound_km IS NULL OR near_km <= bound_km + {_SLACK_KM}")
             .drop("n_certain", "bound_km")
         )
-        candidates = contenders.where("is_place").unionByName(tree.children(contenders.where("NOT is_place"), radius_km))
+        candidates = contenders.where("is_place").unionByName(
+            tree.children(contenders.where("NOT is_place"), radius_km)
+        )
     nearness = F.row_number().over(of_origin.orderBy(F.round("distance_km", 9), *PLACE))
     return candidates.select(*ORIGIN, nearness.alias("nearness"), *PLACE, "distance_km").where(F.col("nearness") <= k)
 
@@ -206,7 +214,10 @@ def with_peer_median(
 
     n_peers = F.col("n_all") - 1
     median = F.when(n_peers % 2 == 1, among_peers(0)).when(n_peers > 0, (among_peers(0) + among_peers(1)) / 2)
-    return rows.join(middles, [*PLACE, within]).select(*rows.columns, n_peers.alias("n_peers"), median.alias("peer_median"))
+    return (
+        rows.join(middles, [*PLACE, within])
+        .select(*rows.columns, n_peers.alias("n_peers"), median.alias("peer_median"))
+    )
 
 
 def _disc_tiles(tree: CellTree, radius_km: float) -> DataFrame:

@@ -21,7 +21,10 @@ DASHBOARD_DAYS = 30
 def standing_forecasts(issued: DataFrame) -> DataFrame:
     """The last forecast with a value that was issued for each site and day before the day began."""
     in_time = issued.where(F.isnotnull("issued_kwh") & (F.col("issued_at") < day_start("date_day")))
-    return latest_per_key(in_time, SITE_DAY, ["issued_at", "forecast_id"]).selectExpr(*SITE_DAY, "issued_kwh AS forecast_kwh")
+    return (
+        latest_per_key(in_time, SITE_DAY, ["issued_at", "forecast_id"])
+        .selectExpr(*SITE_DAY, "issued_kwh AS forecast_kwh")
+    )
 
 
 def daily_errors(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -71,7 +74,9 @@ def _days_after(today: date | None, first: int, last: int) -> Column:
     return F.col("date_day").between(F.date_add(F.lit(today), first), F.date_add(F.lit(today), last))
 
 
-def recent_series(actuals: DataFrame, forecasts: DataFrame, today: date | None, days: int = DASHBOARD_DAYS) -> DataFrame:
+def recent_series(
+    actuals: DataFrame, forecasts: DataFrame, today: date | None, days: int = DASHBOARD_DAYS
+) -> DataFrame:
     """Actual and forecast side by side for today and the ``days`` before. A missing side stays null."""
     recent = _days_after(today, -days, 0)
     return actuals.where(recent).join(forecasts.where(recent), SITE_DAY, "full")

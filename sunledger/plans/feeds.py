@@ -16,7 +16,9 @@ from sunledger.sources.web import HTTP_OK, HTTP_TOO_MANY_REQUESTS, MAX_ATTEMPTS
 def freshness(sites: DataFrame, feed: DataFrame, bronze: DataFrame, max_silence: timedelta = HOUR) -> DataFrame:
     """How current each site's telemetry and weather are, as of the feed's last arrival."""
     now = feed.agg(F.max("ingested_at")).scalar()
-    last_samples = feed.where(F.col("timestamp_utc") <= now).groupBy("site_id").agg(F.max("timestamp_utc").alias("last_sample_at"))
+    last_samples = (
+        feed.where(F.col("timestamp_utc") <= now).groupBy("site_id").agg(F.max("timestamp_utc").alias("last_sample_at"))
+    )
     last_weather = bronze.groupBy(*PLACE).agg(
         F.max("ingested_at").alias("last_weather_load_at"),
         F.expr("max(timestamp_utc) FILTER (WHERE value IS NOT NULL) AS weather_until"),
@@ -46,7 +48,8 @@ def failure_streaks(payloads: DataFrame) -> DataFrame:
         {"failed": ~F.col("http_status").eqNullSafe(HTTP_OK), "first_call": F.struct("fetched_at", "fetch_id")}
     )
     series = Series(PLACE, "fetched_at", MINUTE, ["fetch_id"])
-    return consecutive_runs(calls, series, "failed", {"first_call": F.min, "attempt": F.max}, wanted=F.col("failed")).selectExpr(
+    runs = consecutive_runs(calls, series, "failed", {"first_call": F.min, "attempt": F.max}, wanted=F.col("failed"))
+    return runs.selectExpr(
         "first_call.fetch_id AS first_fetch_id",
         *PLACE,
         "started_at",
@@ -109,7 +112,10 @@ def cardinality(feed: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
     days = (
         keyed_rows(feed)
         .groupBy(utc_day("ingested_at").alias("day"))
-        .agg(F.count("*").alias("n_rows"), *(F.theta_sketch_agg(value, log2_sketch_size).alias(name) for name, value in counted.items()))
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.theta_sketch_agg(value, log2_sketch_size).alias(name) for name, value in counted.items()),
+        )
     )
 
     def same_day(name: str) -> Column:

@@ -31,7 +31,9 @@ def fitted_line(history_days: int) -> Column:
     radiation = F.expr("if(actual_kwh IS NULL, NULL, radiation_kwh_m2)")
     actual = F.expr("if(radiation_kwh_m2 IS NULL, NULL, actual_kwh)")
     n_pairs = F.count(actual).over(history)
-    has_slope = (n_pairs >= MIN_PAIRS_FOR_LINE) & (F.max(radiation).over(history) - F.min(radiation).over(history) > EPSILON)
+    has_slope = (
+        (n_pairs >= MIN_PAIRS_FOR_LINE) & (F.max(radiation).over(history) - F.min(radiation).over(history) > EPSILON)
+    )
     slope = F.when(has_slope, F.regr_slope(actual, radiation).over(history)).otherwise(0.0)
     return F.struct(
         n_pairs.cast("int").alias("n_pairs"),
@@ -91,7 +93,9 @@ def baseline_scores(site_radiation: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def history_length_scores(days: DataFrame, lengths: Sequence[int] = (7, 14, 21, 28)) -> DataFrame:
     """Score each history length on the same days, and choose per site the shortest of the best."""
-    trials = F.array(*(F.struct(F.lit(n).alias("window_days"), on_line(f"line_{n}").alias("forecast_kwh")) for n in lengths))
+    trials = F.array(
+        *(F.struct(F.lit(n).alias("window_days"), on_line(f"line_{n}").alias("forecast_kwh")) for n in lengths)
+    )
     shortest_best = F.min(F.when(F.col("is_best"), F.col("window_days"))).over(Window.partitionBy("site_id"))
     return (
         days.where("actual_kwh IS NOT NULL")

@@ -44,7 +44,9 @@ def feature_correlations(actuals: DataFrame, site_weather: DataFrame) -> DataFra
     )
 
 
-def samples_with_weather(power: DataFrame, bronze: DataFrame, sites: DataFrame, max_age: timedelta = timedelta(hours=3)) -> DataFrame:
+def samples_with_weather(
+    power: DataFrame, bronze: DataFrame, sites: DataFrame, max_age: timedelta = timedelta(hours=3)
+) -> DataFrame:
     """Every power sample with the most recent radiation and cloud cover at its site."""
     weather = at_sites(hourly_weather(bronze, [RADIATION, CLOUD_COVER]), sites, "timestamp_utc")
     metrics = ["shortwave_radiation_wm2", "cloud_cover_pct"]
@@ -89,7 +91,11 @@ def performance_ratios(power: DataFrame, devices: DataFrame, site_radiation: Dat
 
 
 def anomalies(
-    actuals: DataFrame, site_radiation: DataFrame, min_score: float = 3.5, min_days: int = 10, min_radiation: float = 0.2
+    actuals: DataFrame,
+    site_radiation: DataFrame,
+    min_score: float = 3.5,
+    min_days: int = 10,
+    min_radiation: float = 0.2,
 ) -> DataFrame:
     """Days whose production per unit of radiation is far from the site's usual, by a robust z-score."""
     of_site = Window.partitionBy("site_id")
@@ -105,7 +111,9 @@ def anomalies(
     )
 
 
-def robust_fits(actuals: DataFrame, site_radiation: DataFrame, threshold_kwh: float = 1.0, min_days: int = 5) -> DataFrame:
+def robust_fits(
+    actuals: DataFrame, site_radiation: DataFrame, threshold_kwh: float = 1.0, min_days: int = 5
+) -> DataFrame:
     """Per site, the line of production on radiation that spikes and outage days barely move."""
     return (
         actuals.join(site_radiation, SITE_DAY)

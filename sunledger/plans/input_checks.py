@@ -11,7 +11,16 @@ from sunledger.operators.spatial import PLACE
 from sunledger.plans.payloads import READING_KEY
 from sunledger.plans.readings import REQUIRED_COLUMNS
 from sunledger.plans.telemetry import KNOWN_METRICS
-from sunledger.sources.inputs import DEVICES, ISSUED_FORECASTS, PAYLOADS, READINGS, SITES, STORED_WEATHER, TELEMETRY, VARIABLES
+from sunledger.sources.inputs import (
+    DEVICES,
+    ISSUED_FORECASTS,
+    PAYLOADS,
+    READINGS,
+    SITES,
+    STORED_WEATHER,
+    TELEMETRY,
+    VARIABLES,
+)
 
 # The column by which a row of each table is named.
 ROW_ID = {
@@ -39,7 +48,9 @@ REGISTERED_IDS = (
 
 
 def _bad_values(tables: Tables, checks: Sequence[ValueCheck], value_name: str) -> DataFrame:
-    return union_all(check.violations(tables).select(*check.labels(), F.col("value").alias(value_name), "n_rows") for check in checks)
+    return union_all(
+        check.violations(tables).select(*check.labels(), F.col("value").alias(value_name), "n_rows") for check in checks
+    )
 
 
 def repeated_ids(tables: Tables, checks: Sequence[Unique] = UNIQUE_IDS) -> DataFrame:
@@ -61,7 +72,11 @@ def missing_values(tables: Tables, checks: Sequence[NotNull] = REQUIRED_VALUES)
     """Each ``row_id`` with a null in a required column, and how many rows carry that id."""
 
     def listing(check: NotNull) -> DataFrame:
-        rows = check.violations(tables).groupBy(F.col(ROW_ID[check.table]).alias("row_id")).agg(F.count("*").alias("n_rows"))
+        rows = (
+            check.violations(tables)
+            .groupBy(F.col(ROW_ID[check.table]).alias("row_id"))
+            .agg(F.count("*").alias("n_rows"))
+        )
         return rows.select(*check.labels(), "row_id", "n_rows")
 
     return union_all(map(listing, checks))

@@ -38,6 +38,8 @@ def yields_against_peers(
     yields: DataFrame, sites: DataFrame, radius_km: float = 25.0, low_share: float = 0.5, min_peers: int = 3
 ) -> DataFrame:
     """Each site's daily yield beside its neighbours' median. They share the weather, so a gap means a fault."""
-    compared = with_peer_median(yields.join(_located(sites), "site_id"), "date_day", "yield_kwh_per_kw", radius_km, _YIELD_BAND)
+    compared = with_peer_median(
+        yields.join(_located(sites), "site_id"), "date_day", "yield_kwh_per_kw", radius_km, _YIELD_BAND
+    )
     is_low = F.when(F.col("n_peers") >= min_peers, F.col("yield_kwh_per_kw") < low_share * F.col("peer_median"))
     return compared.select("site_id", "date_day", "yield_kwh_per_kw", "n_peers", "peer_median", is_low.alias("is_low"))

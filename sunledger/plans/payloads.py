@@ -160,6 +160,7 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
     )
     if variables is not None:
         series = series.where(F.col("variable_name").isin(*variables))
+    later_times = "slice(times, position + 2, n_pairs - position - 1)"
     return series.selectExpr("*", "size(numbers) AS n_pairs", "posexplode(numbers) AS (position, value)").selectExpr(
         "fetch_id",
         "variable_name",
@@ -171,13 +172,17 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
         "unit",
         "fetched_at",
         "if(has_offset[position], 0, utc_offset_seconds) AS shift_seconds",
-        "times_differ OR NOT array_contains(slice(times, position + 2, n_pairs - position - 1), times[position]) AS is_last",
+        f"times_differ OR NOT array_contains({later_times}, times[position]) AS is_last",
     )
 
 
 def covered_times(decoded: DataFrame) -> DataFrame:
     """The distinct times and locations that usable answers have a reading for."""
-    return decoded.where("reason IS NULL").selectExpr("explode(times) AS timestamp_utc", "latitude", "longitude").distinct()
+    return (
+        decoded.where("reason IS NULL")
+        .selectExpr("explode(times) AS timestamp_utc", "latitude", "longitude")
+        .distinct()
+    )
 
 
 def latest_readings(readings: DataFrame, *columns: str) -> DataFrame:
@@ -191,4 +196,7 @@ def at_true_times(readings: DataFrame) -> DataFrame:
     Bronze takes every time without an offset for UTC, so it holds such locations shifted.
     """
     true_time = F.expr("timestamp_micros(unix_micros(timestamp_utc) - shift_seconds * 1000000L)")
-    return latest_readings(readings.withColumn("timestamp_utc", true_time), "value", "unit", "shift_seconds").drop(*FETCH_ORDER)
+    return (
+        latest_readings(readings.withColumn("timestamp_utc", true_time), "value", "unit", "shift_seconds")
+        .drop(*FETCH_ORDER)
+    )

@@ -31,7 +31,9 @@ def with_hour(rows: DataFrame) -> DataFrame:
 def daily_totals(power: DataFrame) -> DataFrame:
     """Per site and UTC day: ``actual_kwh``, ``n_samples`` and ``last_sample_at``."""
     return with_day(power).groupBy(*SITE_DAY).agg(
-        energy_kwh().alias("actual_kwh"), F.count("*").alias("n_samples"), F.max("timestamp_utc").alias("last_sample_at")
+        energy_kwh().alias("actual_kwh"),
+        F.count("*").alias("n_samples"),
+        F.max("timestamp_utc").alias("last_sample_at"),
     )
 
 
@@ -47,7 +49,9 @@ def hourly_actuals(power: DataFrame) -> DataFrame:
 
 def device_days(power: DataFrame) -> DataFrame:
     """The sum of the samples, as ``watts``, and their number per site, device and UTC day."""
-    return with_day(power).groupBy(*DEVICE, "date_day").agg(F.sum("value").alias("watts"), F.count("*").alias("n_samples"))
+    return (
+        with_day(power).groupBy(*DEVICE, "date_day").agg(F.sum("value").alias("watts"), F.count("*").alias("n_samples"))
+    )
 
 
 def daily_production(power: DataFrame) -> DataFrame:
@@ -65,18 +69,28 @@ def rated_device_days(power: DataFrame, devices: DataFrame) -> DataFrame:
 def daily_yields(power: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy per installed kilowatt by site and day. Only devices that reported count as installed."""
     watt_hours = F.sum("watts") / (WATT_SAMPLES_PER_KWH // 1000)
-    return rated_device_days(power, devices).groupBy(*SITE_DAY).agg((watt_hours / F.sum("rated_w")).alias("yield_kwh_per_kw"))
+    return (
+        rated_device_days(power, devices)
+        .groupBy(*SITE_DAY)
+        .agg((watt_hours / F.sum("rated_w")).alias("yield_kwh_per_kw"))
+    )
 
 
 def local_daily_production(power: DataFrame, sites: DataFrame) -> DataFrame:
     """Energy by each site's own calendar day. A site without a usable zone name keeps UTC days."""
     # Devices are added up first, so that a site with thousands of them is no hot key in the join.
-    moments = power.groupBy("timestamp_utc", "site_id").agg(F.sum("value").alias("watts"), F.count("*").alias("n_samples"))
+    moments = power.groupBy("timestamp_utc", "site_id").agg(
+        F.sum("value").alias("watts"), F.count("*").alias("n_samples")
+    )
     zones = sites.select("site_id", named_zone(sites.sparkSession, "timezone").alias("zone_name"))
     return (
         moments.join(zones, "site_id", "left")
         .fillna("UTC", "zone_name")
-        .groupBy("site_id", utc_day(F.from_utc_timestamp("timestamp_utc", F.col("zone_name"))).alias("local_day"), "zone_name")
+        .groupBy(
+            "site_id",
+            utc_day(F.from_utc_timestamp("timestamp_utc", F.col("zone_name"))).alias("local_day"),
+            "zone_name",
+        )
         .agg(energy_kwh("watts").alias("actual_kwh"), F.sum("n_samples").alias("n_samples"))
     )
 

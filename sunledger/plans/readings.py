@@ -58,7 +58,9 @@ def accepted_rows(readings: DataFrame) -> DataFrame:
 
 def rejected_rows(readings: DataFrame) -> DataFrame:
     """Each row of the other batches once, with the ``reason`` why its batch was turned away."""
-    reasons = batch_report(readings.where(_IS_INVALID)).selectExpr("batch_id", "'batch has null ' || null_columns AS reason")
+    reasons = batch_report(readings.where(_IS_INVALID)).selectExpr(
+        "batch_id", "'batch has null ' || null_columns AS reason"
+    )
     return readings.join(reasons, "batch_id").distinct()
 
 
@@ -91,7 +93,8 @@ def upsert_effects(stored: DataFrame, readings: DataFrame) -> DataFrame:
     In that order a reading can only be overtaken by the stored row, never by another reading. So each
     of the others replaces its predecessor in the key's series, or the stored row if it is the first.
     """
-    before = preview_upsert(stored, readings).before.select(*READING_KEY, F.col("ingested_at").alias("stored_at"), F.struct("value").alias("stored"))
+    touched = preview_upsert(stored, readings).before
+    before = touched.selectExpr(*READING_KEY, "ingested_at AS stored_at", "struct(value) AS stored")
     writes = (
         accepted_rows(readings)
         .drop("unit")

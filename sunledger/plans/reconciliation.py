@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import HOUR, elapsed, plus
+from sunledger.functions.clock import HOUR, elapsed
 from sunledger.plans import star
 from sunledger.plans.readings import UpsertPreview
 from sunledger.sources.tables import METRICS

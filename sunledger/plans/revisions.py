@@ -42,7 +42,10 @@ def skill_by_lead(decoded: DataFrame, variables: DataFrame) -> DataFrame:
     # Both sides of the join below read this one shuffle, so the answers are not parsed twice.
     readings = flatten(decoded.where("reason IS NULL").repartition("fetched_at", "fetch_id"))
     listed = readings.where("is_last").join(variables, "variable_name", "left_semi")
-    finals = latest_readings(listed.where("fetched_at >= timestamp_utc"), "value").select(*READING_KEY, F.col("value").alias("final"))
+    finals = (
+        latest_readings(listed.where("fetched_at >= timestamp_utc"), "value")
+        .select(*READING_KEY, F.col("value").alias("final"))
+    )
     forecasts = listed.where("fetched_at < timestamp_utc AND value IS NOT NULL").select(
         *READING_KEY, "value", F.ceil(elapsed("fetched_at", "timestamp_utc", HOUR)).cast("int").alias("lead_hours")
     )

@@ -10,7 +10,14 @@ from sunledger.functions.clock import plus
 from sunledger.functions.keys import HOURLY_KEY, LOCATION_KEY, TIME_KEY, snapped
 from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relationship, Unique
 from sunledger.operators.spatial import PLACE
-from sunledger.sources.tables import DIM_LOCATION, DIM_TIME, FACT_WEATHER, METRIC_OF_VARIABLE, METRICS, SILVER_WEATHER_VIEW
+from sunledger.sources.tables import (
+    DIM_LOCATION,
+    DIM_TIME,
+    FACT_WEATHER,
+    METRIC_OF_VARIABLE,
+    METRICS,
+    SILVER_WEATHER_VIEW,
+)
 
 GRAIN = ("timestamp_utc", *PLACE)
 DEFAULT_LOOKBACK = timedelta(hours=24)
@@ -32,7 +39,9 @@ STAR_CHECKS = (
 )
 
 # Conditional aggregates pivot with one shuffle, where ``pivot`` takes two.
-_PIVOTED = [f"max(value) FILTER (WHERE variable_name = '{name}') AS {metric}" for name, metric in METRIC_OF_VARIABLE.items()]
+_PIVOTED = [
+    f"max(value) FILTER (WHERE variable_name = '{name}') AS {metric}" for name, metric in METRIC_OF_VARIABLE.items()
+]
 
 
 def snap_places(rows: DataFrame) -> DataFrame:

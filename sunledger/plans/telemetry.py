@@ -33,7 +33,11 @@ def keyed_rows(feed: DataFrame, metrics: Sequence[str] | None = None) -> DataFra
 
 def unkeyed_rows(feed: DataFrame) -> DataFrame:
     """Each of the other rows once, with a ``reason`` that names what is missing."""
-    return feed.where(f"NOT ({_HAS_KEY})").distinct().withColumn("reason", F.concat(F.lit("null "), null_names(BRONZE_TELEMETRY.key)))
+    return (
+        feed.where(f"NOT ({_HAS_KEY})")
+        .distinct()
+        .withColumn("reason", F.concat(F.lit("null "), null_names(BRONZE_TELEMETRY.key)))
+    )
 
 
 def last_revisions(feed: DataFrame) -> DataFrame:
@@ -43,7 +47,9 @@ def last_revisions(feed: DataFrame) -> DataFrame:
 
 def stored_samples(revisions: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """The samples among rows that are already one per key. A null value has withdrawn its sample."""
-    return _of_metrics(revisions, metrics).where("value IS NOT NULL").select(*DEVICE, "timestamp_utc", "metric", "value")
+    return (
+        _of_metrics(revisions, metrics).where("value IS NOT NULL").select(*DEVICE, "timestamp_utc", "metric", "value")
+    )
 
 
 def current_samples(feed: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
@@ -123,7 +129,9 @@ def completeness(feed: DataFrame, devices: DataFrame, today: date | None, days:
         F.expr(f"bit_or(if(slot < {half_day}, 0, shiftleft(1L, slot - {half_day}))) AS evening"),
     )
     expected = devices.where("device_type = 'solar_charger'").select(
-        "device_id", "site_id", F.explode(F.sequence(F.date_sub(F.lit(today), days), F.date_sub(F.lit(today), 1))).alias("date_day")
+        "device_id",
+        "site_id",
+        F.explode(F.sequence(F.date_sub(F.lit(today), days), F.date_sub(F.lit(today), 1))).alias("date_day"),
     )
     bits = F.concat(*(F.lpad(F.bin(mask), half_day, "0") for mask in ("evening", "morning")))
     n_slots = F.bit_count("morning") + F.bit_count("evening")

@@ -37,7 +37,9 @@ def daily_feature_columns() -> list[Column]:
 
 def with_metrics(readings: DataFrame) -> DataFrame:
     """Give long readings the wide metric columns, each filled on the rows of its own variable."""
-    return readings.selectExpr("*", *(f"if(variable_name = '{name}', value, NULL) AS {metric}" for name, metric in METRIC_OF_VARIABLE.items()))
+    return readings.selectExpr(
+        "*", *(f"if(variable_name = '{name}', value, NULL) AS {metric}" for name, metric in METRIC_OF_VARIABLE.items())
+    )
 
 
 def values_of(bronze: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -47,7 +49,10 @@ def values_of(bronze: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 def hourly_weather(bronze: DataFrame, variables: Sequence[str] = tuple(METRIC_OF_VARIABLE)) -> DataFrame:
     """Wide rows of some variables per time and exact location."""
-    return pivot_variables(values_of(bronze, variables)).select("timestamp_utc", *PLACE, *(METRIC_OF_VARIABLE[name] for name in variables))
+    return (
+        pivot_variables(values_of(bronze, variables))
+        .select("timestamp_utc", *PLACE, *(METRIC_OF_VARIABLE[name] for name in variables))
+    )
 
 
 def daily_features(readings: DataFrame, *extra: Column) -> DataFrame:
@@ -171,7 +176,9 @@ def fill_gaps(bronze: DataFrame, variables: DataFrame, longest: timedelta = 6 *
     )
 
 
-def low_sun_spells(bronze: DataFrame, share_of_median: float = 0.75, min_hours: int = 20, min_days: int = 2) -> DataFrame:
+def low_sun_spells(
+    bronze: DataFrame, share_of_median: float = 0.75, min_hours: int = 20, min_days: int = 2
+) -> DataFrame:
     """Runs of days well below a location's median radiation. A day with too few hours ends a run."""
     measured = (
         with_day(values_of(bronze, [RADIATION]))

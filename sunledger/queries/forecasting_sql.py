@@ -11,16 +11,20 @@ KPI_DASHBOARD_JOB = f"""
     SELECT site_id, site_name, count(error_kwh) AS n_days, avg(abs(error_kwh)) AS mae_kwh, {band("mae_kwh")} AS band,
         arg_max(error_kwh, date_day) AS last_error_kwh,
         arg_max(100 * error_kwh / actual_kwh, date_day) FILTER (actual_kwh <> 0) AS last_error_pct, tomorrow_kwh
-    FROM sites LEFT JOIN scored USING (site_id) LEFT JOIN tomorrow USING (site_id) GROUP BY site_id, site_name, tomorrow_kwh"""
+    FROM sites LEFT JOIN scored USING (site_id) LEFT JOIN tomorrow USING (site_id)
+    GROUP BY site_id, site_name, tomorrow_kwh"""
 
-DAILY_FORECAST_ERROR = f"SELECT *, 100 * error_kwh / nullif(actual_kwh, 0) AS error_pct, {band('error_kwh')} AS band FROM {ERRORS}"
+DAILY_FORECAST_ERROR = f"""
+    SELECT *, 100 * error_kwh / nullif(actual_kwh, 0) AS error_pct, {band("error_kwh")} AS band FROM {ERRORS}"""
 
 FORECAST_MAE = f"""
     SELECT site_id, count(*) AS n_days, avg(abs(error_kwh)) AS mae_kwh, avg(error_kwh) AS bias_kwh,
         if(avg(actual_kwh) > 0, 100 * mae_kwh / avg(actual_kwh), NULL) AS mae_pct, {band("mae_kwh")} AS band
     FROM {ERRORS} GROUP BY site_id"""
 
-ACTUAL_VS_FORECAST = f"SELECT * FROM {ACTUALS} FULL JOIN {FORECASTS} USING (site_id, date_day) WHERE {TODAY} - date_day BETWEEN 0 AND 30"
+ACTUAL_VS_FORECAST = f"""
+    SELECT * FROM {ACTUALS} FULL JOIN {FORECASTS} USING (site_id, date_day)
+    WHERE {TODAY} - date_day BETWEEN 0 AND 30"""
 
 ROLLING_MAE = f"""
     WITH errors AS {ERRORS}
@@ -61,7 +65,8 @@ FORECAST_BACKTEST = f"""
         SELECT f.site_id, f.actual_kwh - f.forecast_kwh AS radiation,
             f.actual_kwh - max(h.actual_kwh) FILTER (f.date_day - h.date_day = 1) AS persistence,
             f.actual_kwh - avg(h.actual_kwh) AS mean_14d
-        FROM {radiation_forecasts()} f JOIN {ACTUALS} h ON h.site_id = f.site_id AND f.date_day - h.date_day BETWEEN 1 AND 14
+        FROM {radiation_forecasts()} f
+            JOIN {ACTUALS} h ON h.site_id = f.site_id AND f.date_day - h.date_day BETWEEN 1 AND 14
         GROUP BY f.site_id, f.date_day, f.actual_kwh, f.forecast_kwh HAVING radiation + persistence IS NOT NULL),
     scores AS (
         SELECT site_id, method, count(*) AS n_days, avg(abs(miss)) AS mae_kwh, sqrt(avg(miss * miss)) AS rmse_kwh
@@ -75,15 +80,24 @@ FORECASTER_COMPARISON = f"""
     FROM {radiation_forecasts()} own JOIN {FORECASTS} outside USING (site_id, date_day)
     WHERE actual_kwh + own.forecast_kwh IS NOT NULL GROUP BY site_id"""
 
-_TRIALS = " UNION ALL ".join(f"SELECT *, {days} AS window_days FROM {radiation_forecasts(history_days=days)}" for days in (7, 14, 21, 28))
+_TRIALS = " UNION ALL ".join(
+    f"SELECT *, {days} AS window_days FROM {radiation_forecasts(history_days=days)}" for days in (7, 14, 21, 28)
+)
 FORECAST_WINDOW_TUNING = f"""
-    WITH scored AS (SELECT * FROM ({_TRIALS}) QUALIFY count(actual_kwh - forecast_kwh) OVER (PARTITION BY site_id, date_day) = 4),
-    scores AS (SELECT site_id, window_days, count(*) AS n_days, avg(abs(actual_kwh - forecast_kwh)) AS mae_kwh FROM scored GROUP BY ALL),
+    WITH scored AS (
+        SELECT * FROM ({_TRIALS})
+        QUALIFY count(actual_kwh - forecast_kwh) OVER (PARTITION BY site_id, date_day) = 4),
+    scores AS (
+        SELECT site_id, window_days, count(*) AS n_days, avg(abs(actual_kwh - forecast_kwh)) AS mae_kwh
+        FROM scored GROUP BY ALL),
     best AS (SELECT * FROM scores QUALIFY mae_kwh <= min(mae_kwh) OVER (PARTITION BY site_id) + 1e-9)
-    SELECT *, window_days = (SELECT min(window_days) FROM best WHERE best.site_id = scores.site_id) AS is_chosen FROM scores"""
+    SELECT *, window_days = (SELECT min(window_days) FROM best WHERE best.site_id = scores.site_id) AS is_chosen
+    FROM scores"""
 
 DAY_AHEAD_BACKTEST = f"""
     SELECT site_id, count(*) AS n_days, avg(abs(actual_kwh - forecast_kwh)) AS hindsight_mae_kwh,
-        avg(abs(actual_kwh - greatest(0, if(has_line, intercept + slope * shortwave_kwh_m2, mean_kwh)))) AS day_ahead_mae_kwh
-    FROM {radiation_forecasts()} JOIN sites USING (site_id) JOIN ({weather_sql.DAY_AHEAD_WEATHER}) USING (latitude, longitude, date_day)
+        avg(abs(actual_kwh - greatest(0, if(has_line, intercept + slope * shortwave_kwh_m2, mean_kwh))))
+            AS day_ahead_mae_kwh
+    FROM {radiation_forecasts()} JOIN sites USING (site_id)
+        JOIN ({weather_sql.DAY_AHEAD_WEATHER}) USING (latitude, longitude, date_day)
     WHERE actual_kwh + forecast_kwh + shortwave_kwh_m2 IS NOT NULL GROUP BY site_id"""

@@ -6,13 +6,16 @@ WEATHER_FETCH_JOB = """
     WITH last_hour AS (
         SELECT * FROM (SELECT DISTINCT * FROM meteo_payloads)
         QUALIFY fetched_at >= date_trunc('hour', max(fetched_at) OVER (PARTITION BY latitude, longitude))),
-    turns AS (SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY fetched_at, fetch_id) AS turn FROM last_hour),
+    turns AS (
+        SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY fetched_at, fetch_id) AS turn
+        FROM last_hour),
     successes AS (
         SELECT * FROM turns WHERE turn <= 3 AND http_status = 200
         QUALIFY turn = min(turn) OVER (PARTITION BY latitude, longitude))
     SELECT site_id, coalesce(timezone, 'UTC') AS timezone,
         coalesce(past_hours, 24) AS past_hours, coalesce(forecast_hours, 24) AS forecast_hours,
-        CASE WHEN latitude + longitude IS NULL THEN 'config_error' WHEN turn IS NULL THEN 'fetch_failed' ELSE 'fetched' END AS outcome,
+        CASE WHEN latitude + longitude IS NULL THEN 'config_error' WHEN turn IS NULL THEN 'fetch_failed'
+            ELSE 'fetched' END AS outcome,
         if(outcome = 'config_error', 0, coalesce(turn, 3))::INT AS attempts, fetch_id, payload
     FROM sites LEFT JOIN successes USING (latitude, longitude)"""
 
@@ -82,7 +85,8 @@ UPSERT_AUDIT = f"""
             WHEN value IS NOT DISTINCT FROM lag(value, 1, stored_value) OVER series THEN 'unchanged'
             WHEN value IS NULL THEN 'nulled' ELSE 'revised' END AS effect
         FROM writes WINDOW series AS (PARTITION BY {WEATHER_KEY}, is_outdated ORDER BY ingested_at, ingest_seq))
-    SELECT batch_id, count(*) FILTER (effect = 'inserted') AS n_inserted, count(*) FILTER (effect = 'outdated') AS n_outdated,
+    SELECT batch_id, count(*) FILTER (effect = 'inserted') AS n_inserted,
+        count(*) FILTER (effect = 'outdated') AS n_outdated,
         count(*) FILTER (effect = 'unchanged') AS n_unchanged, count(*) FILTER (effect = 'nulled') AS n_nulled,
         count(*) FILTER (effect = 'revised') AS n_revised
     FROM effects GROUP BY batch_id"""

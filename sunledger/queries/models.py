@@ -124,4 +124,6 @@ def database_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with database.embedded_database(spark) as embedded:
         database.create_table(Dataset(spark, data_dir).bronze, embedded, "meteo_raw", transfer.BRONZE_TYPES)
         transfer.transfer_hourly(spark, embedded, "meteo_raw", "meteo_hourly")
-        return checkpoint(database.import_table(spark, embedded, "meteo_hourly", transfer.HOURLY_TYPES, "timestamp_utc"))
+        return checkpoint(
+            database.import_table(spark, embedded, "meteo_hourly", transfer.HOURLY_TYPES, "timestamp_utc")
+        )

@@ -5,7 +5,8 @@ from sunledger.queries.shared_sql import METRIC_COLUMNS, PLACE_TEXT, SEASON, TIM
 
 _GRAIN = "timestamp_utc, latitude, longitude"
 _CALENDAR = f"""
-    timestamp_utc::DATE AS date_day, hour(timestamp_utc)::INT AS hour_of_day, dayofweek(timestamp_utc)::INT AS day_of_week,
+    timestamp_utc::DATE AS date_day, hour(timestamp_utc)::INT AS hour_of_day,
+    dayofweek(timestamp_utc)::INT AS day_of_week,
     month(timestamp_utc)::INT AS month, {SEASON} AS season, hour(timestamp_utc) BETWEEN 6 AND 20 AS is_daytime"""
 
 # Silver before and after the waiting readings, and what an incremental run makes of the two.
@@ -56,12 +57,14 @@ QUALITY_CHECK_JOB = f"""
         ('fct_meteo_hourly', 'relationships', ['location_key'], (SELECT count(*) FROM linked WHERE missing_location)),
         ('fct_meteo_hourly', 'between', ['cloud_cover_pct'],
             (SELECT count(*) FROM merged WHERE cloud_cover_pct NOT BETWEEN 0 AND 100)))
-    SELECT table_name, unnest(column_names) AS column_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed
+    SELECT table_name, unnest(column_names) AS column_name, check_name, failures::BIGINT AS failures,
+        failures = 0 AS passed
     FROM report"""
 
 FACT_ORPHANS = f"""
     WITH {_STATES}
-    SELECT md5({TIME_TEXT} || '-' || {PLACE_TEXT}) AS meteo_hourly_key, timestamp_utc, md5({PLACE_TEXT}) AS location_key,
+    SELECT md5({TIME_TEXT} || '-' || {PLACE_TEXT}) AS meteo_hourly_key, timestamp_utc,
+        md5({PLACE_TEXT}) AS location_key,
         missing_time, missing_location
     FROM linked WHERE missing_time OR missing_location"""
 
@@ -102,7 +105,8 @@ SMOKE_TEST_JOB = f"""
     WITH bronze AS {upserted(stored="(SELECT * FROM meteo_raw WHERE false)")},
     hourly AS {silver("bronze")},
     forecast_days AS (
-        SELECT DISTINCT site_id, timestamp_utc::DATE FROM hourly JOIN {shared.snapped("sites")} USING (latitude, longitude)
+        SELECT DISTINCT site_id, timestamp_utc::DATE
+        FROM hourly JOIN {shared.snapped("sites")} USING (latitude, longitude)
         WHERE shortwave_radiation_wm2 IS NOT NULL)
     SELECT 'bronze' AS layer, 'meteo_raw' AS table_name, count(*) AS n_rows FROM meteo_raw
     UNION ALL SELECT 'bronze', 'smoke_test_meteo_raw', count(*) FROM bronze
@@ -112,6 +116,7 @@ SMOKE_TEST_JOB = f"""
     UNION ALL SELECT 'gold', 'smoke_test_dim_time', count(DISTINCT timestamp_utc) FROM hourly
     UNION ALL SELECT 'gold', 'smoke_test_dim_location', count(DISTINCT (latitude, longitude)) FROM hourly
     UNION ALL SELECT 'gold', 'smoke_test_production_forecast',
-        if(EXISTS (SELECT 1 FROM hourly WHERE cloud_cover_pct NOT BETWEEN 0 AND 100), NULL, (SELECT count(*) FROM forecast_days))"""
+        if(EXISTS (SELECT 1 FROM hourly WHERE cloud_cover_pct NOT BETWEEN 0 AND 100), NULL,
+            (SELECT count(*) FROM forecast_days))"""
 
 DATABASE_TRANSFER_JOB = f"SELECT * FROM {silver(extra='count(*) AS n_readings, max(ingested_at) AS last_ingested_at')}"

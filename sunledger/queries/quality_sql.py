@@ -74,8 +74,10 @@ FEED_FRESHNESS = """
     WITH clock AS (SELECT max(ingested_at) AS now FROM plant_telemetry),
     latest AS (
         SELECT site_id, now,
-            (SELECT max(timestamp_utc) FROM plant_telemetry t WHERE t.site_id = s.site_id AND timestamp_utc <= now) AS last_sample_at,
-            max(w.ingested_at) AS last_weather_load_at, max(w.timestamp_utc) FILTER (w.value IS NOT NULL) AS weather_until
+            (SELECT max(timestamp_utc) FROM plant_telemetry t WHERE t.site_id = s.site_id AND timestamp_utc <= now)
+                AS last_sample_at,
+            max(w.ingested_at) AS last_weather_load_at,
+            max(w.timestamp_utc) FILTER (w.value IS NOT NULL) AS weather_until
         FROM clock, sites s LEFT JOIN meteo_raw w USING (latitude, longitude) GROUP BY site_id, now)
     SELECT site_id, last_sample_at, coalesce(last_sample_at < now - INTERVAL 60 MINUTES, true) AS telemetry_stale,
         last_weather_load_at, weather_until, weather_until IS NULL OR weather_until < now AS weather_stale
@@ -83,7 +85,8 @@ FEED_FRESHNESS = """
 
 FETCH_FAILURE_STREAKS = """
     WITH calls AS (
-        SELECT *, count(*) FILTER (http_status = 200) OVER in_order AS successes, lead(fetched_at) OVER in_order AS next_at
+        SELECT *, count(*) FILTER (http_status = 200) OVER in_order AS successes,
+            lead(fetched_at) OVER in_order AS next_at
         FROM (SELECT DISTINCT * FROM meteo_payloads)
         WINDOW in_order AS (PARTITION BY latitude, longitude ORDER BY fetched_at, fetch_id))
     SELECT first(fetch_id ORDER BY fetched_at, fetch_id) AS first_fetch_id, latitude, longitude,
@@ -98,7 +101,9 @@ TELEMETRY_COMPLETENESS = f"""
     posts AS (
         SELECT device_id, date_day, hour(timestamp_utc) * 4 + minute(timestamp_utc) // 15 AS slot FROM {POWER}
         UNION SELECT device_id, date_day, 96 FROM days),
-    gaps AS (SELECT *, slot - 1 - lag(slot, 1, -1) OVER (PARTITION BY device_id, date_day ORDER BY slot) AS gap FROM posts)
+    gaps AS (
+        SELECT *, slot - 1 - lag(slot, 1, -1) OVER (PARTITION BY device_id, date_day ORDER BY slot) AS gap
+        FROM posts)
     SELECT device_id, date_day, site_id, (count(*) - 1)::INT AS n_slots, (count(*) - 1) / 96 AS completeness,
         max(gap)::INT AS longest_gap_slots
     FROM days JOIN gaps USING (device_id, date_day) GROUP BY ALL"""

@@ -24,7 +24,8 @@ PLACE_TEXT = "printf('%.6f-%.6f', latitude + 0.0, longitude + 0.0)"
 
 def band(error: str) -> str:
     """The dashboard colour of an error."""
-    return f"CASE WHEN abs({error}) < 1 THEN 'green' WHEN abs({error}) < 2 THEN 'orange' WHEN abs({error}) >= 2 THEN 'red' END"
+    return f"""CASE
+        WHEN abs({error}) < 1 THEN 'green' WHEN abs({error}) < 2 THEN 'orange' WHEN abs({error}) >= 2 THEN 'red' END"""
 
 
 def distance(a: str, b: str) -> str:
@@ -62,7 +63,9 @@ RATED_DEVICE_DAYS = f"""(
     SELECT p.site_id, device_id, date_day, rated_w, sum(value) AS watts
     FROM {POWER} p JOIN devices USING (device_id) WHERE rated_w > 0 GROUP BY ALL)"""
 
-YIELDS = f"(SELECT site_id, date_day, sum(watts) / 4 / sum(rated_w) AS yield_kwh_per_kw FROM {RATED_DEVICE_DAYS} GROUP BY ALL)"
+YIELDS = f"""(
+    SELECT site_id, date_day, sum(watts) / 4 / sum(rated_w) AS yield_kwh_per_kw
+    FROM {RATED_DEVICE_DAYS} GROUP BY ALL)"""
 
 SITE_WEATHER = f"""(
     SELECT site_id, timestamp_utc::DATE AS date_day, {FEATURE_COLUMNS}
@@ -93,19 +96,23 @@ def radiation_forecasts(site_days: str = SITE_DAYS, history_days: int = 14) -> s
                 AND d.date_day - h.date_day BETWEEN 1 AND {history_days}
             GROUP BY ALL)
         SELECT *, CASE WHEN has_line THEN 'regression' WHEN n_pairs > 0 THEN 'mean' ELSE 'none' END AS method,
-            if(n_pairs > 0, greatest(0, if(has_line, intercept + slope * radiation_kwh_m2, mean_kwh)), NULL) AS forecast_kwh
+            if(n_pairs > 0, greatest(0, if(has_line, intercept + slope * radiation_kwh_m2, mean_kwh)), NULL)
+                AS forecast_kwh
         FROM fits)"""
 
 
 # Common table expressions that end in ``usable`` (calls) and ``fetched`` (their readings).
 DECODED = r"""
-    calls AS (SELECT DISTINCT *, if(http_status = 200 AND json_valid(payload), payload, 'null')::JSON AS body FROM meteo_payloads),
+    calls AS (
+        SELECT DISTINCT *, if(http_status = 200 AND json_valid(payload), payload, 'null')::JSON AS body
+        FROM meteo_payloads),
     shaped AS (
         SELECT * FROM calls WHERE json_type(body) = 'OBJECT'
             AND coalesce(json_type(body, '$.hourly'), 'OBJECT') = 'OBJECT'
             AND coalesce(json_type(body, '$.hourly_units'), 'OBJECT') = 'OBJECT'),
     members AS (
-        SELECT fetch_id, unnest(json_keys(body, '$.hourly')) AS name, unnest(json_extract(body, '$.hourly.*')) AS items FROM shaped),
+        SELECT fetch_id, unnest(json_keys(body, '$.hourly')) AS name, unnest(json_extract(body, '$.hourly.*')) AS items
+        FROM shaped),
     units AS (
         SELECT fetch_id, unnest(json_keys(body, '$.hourly_units')) AS name,
             unnest(json_extract_string(body, '$.hourly_units.*')) AS unit
@@ -116,21 +123,24 @@ DECODED = r"""
         FROM members WHERE json_type(items) = 'ARRAY'),
     times AS (
         SELECT fetch_id, position, part.zone = '' AS is_naive,
-            TRY_CAST(part.day || ' ' || coalesce(nullif(part.clock, ''), '00:00') || coalesce(nullif(part.seconds, ''), ':00')
-                || part.zone AS TIMESTAMPTZ) AS timestamp_utc
+            TRY_CAST(part.day || ' ' || coalesce(nullif(part.clock, ''), '00:00')
+                || coalesce(nullif(part.seconds, ''), ':00') || part.zone AS TIMESTAMPTZ) AS timestamp_utc
         FROM (
             SELECT *, regexp_extract(
                 text, '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?$',
                 ['day', 'clock', 'seconds', 'zone']) AS part
             FROM entries WHERE name = 'time')),
-    pairs AS (SELECT *, TRY_CAST(text AS DOUBLE) AS value FROM entries JOIN times USING (fetch_id, position) WHERE name <> 'time'),
+    pairs AS (
+        SELECT *, TRY_CAST(text AS DOUBLE) AS value FROM entries JOIN times USING (fetch_id, position)
+        WHERE name <> 'time'),
     usable AS (
         SELECT fetch_id, fetched_at, latitude, longitude,
             coalesce(TRY_CAST(body ->> '$.utc_offset_seconds' AS INT), 0) AS utc_offset_seconds
         FROM shaped
         WHERE fetch_id NOT IN (SELECT fetch_id FROM members WHERE json_type(items) IS DISTINCT FROM 'ARRAY')
             AND fetch_id NOT IN (
-                SELECT fetch_id FROM pairs WHERE timestamp_utc IS NULL OR (text IS NOT NULL AND isfinite(value) IS NOT TRUE))),
+                SELECT fetch_id FROM pairs
+                WHERE timestamp_utc IS NULL OR (text IS NOT NULL AND isfinite(value) IS NOT TRUE))),
     fetched AS (
         SELECT fetch_id, name AS variable_name, position, timestamp_utc, latitude, longitude, value,
             coalesce(unit, 'unknown') AS unit, fetched_at, if(is_naive, utc_offset_seconds, 0) AS shift_seconds
@@ -143,20 +153,24 @@ def newest(readings: str = FETCHED) -> str:
     """The last fetched of some readings per time, location and variable."""
     return f"""(
         SELECT * FROM {readings}
-        QUALIFY row_number() OVER (PARTITION BY {WEATHER_KEY} ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {WEATHER_KEY} ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1)"""
 
 
 ACCEPTED_READINGS = """(
     SELECT DISTINCT * FROM meteo_readings WHERE batch_id NOT IN (
         SELECT batch_id FROM meteo_readings
-        WHERE timestamp_utc IS NULL OR latitude IS NULL OR longitude IS NULL OR variable_name IS NULL OR unit IS NULL))"""
+        WHERE timestamp_utc IS NULL OR latitude IS NULL OR longitude IS NULL OR variable_name IS NULL
+            OR unit IS NULL))"""
 
 
 def upserted(writes: str = ACCEPTED_READINGS, stored: str = "meteo_raw") -> str:
     """Bronze weather without ids, after writes that have ``ingested_at`` and ``ingest_seq``."""
     return f"""(
-        SELECT {WEATHER_KEY}, value, unit, ingested_at FROM (SELECT * FROM {stored} UNION ALL BY NAME SELECT * FROM {writes})
-        QUALIFY row_number() OVER (PARTITION BY {WEATHER_KEY} ORDER BY ingested_at DESC, ingest_seq DESC NULLS LAST) = 1)"""
+        SELECT {WEATHER_KEY}, value, unit, ingested_at
+        FROM (SELECT * FROM {stored} UNION ALL BY NAME SELECT * FROM {writes})
+        QUALIFY row_number() OVER (
+            PARTITION BY {WEATHER_KEY} ORDER BY ingested_at DESC, ingest_seq DESC NULLS LAST) = 1)"""
 
 
 BRONZE_AFTER_PAYLOADS = upserted(f"(SELECT *, fetched_at AS ingested_at, 0 AS ingest_seq FROM {newest()})")

@@ -65,12 +65,17 @@ def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as days closed, for forecasts that missed by 1 kWh or more."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    replay(partial(telemetry.raise_forecast_alerts, warehouse, forecasts=data.forecasts), by_arrival(data.feed, "ingested_at"))
+    replay(
+        partial(telemetry.raise_forecast_alerts, warehouse, forecasts=data.forecasts),
+        by_arrival(data.feed, "ingested_at"),
+    )
     return warehouse.read(tables.FORECAST_ALERTS)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's unbroken periods of reporting. Outages are the gaps between them."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(telemetry.track_reporting_sessions, warehouse), by_arrival(Dataset(spark, data_dir).feed, "ingested_at"))
+    replay(
+        partial(telemetry.track_reporting_sessions, warehouse), by_arrival(Dataset(spark, data_dir).feed, "ingested_at")
+    )
     return warehouse.read(tables.REPORTING_SESSIONS)

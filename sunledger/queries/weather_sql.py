@@ -1,6 +1,15 @@
 """DuckDB statements of the results of ``queries.weather``."""
 
-from sunledger.queries.shared_sql import FEATURE_COLUMNS, FETCHED, PLACE_TEXT, SEASON, WEATHER_KEY, distance, newest, snapped
+from sunledger.queries.shared_sql import (
+    FEATURE_COLUMNS,
+    FETCHED,
+    PLACE_TEXT,
+    SEASON,
+    WEATHER_KEY,
+    distance,
+    newest,
+    snapped,
+)
 
 _LOCATIONS = "(SELECT DISTINCT latitude, longitude FROM meteo_raw WHERE value IS NOT NULL)"
 
@@ -10,7 +19,8 @@ _STEPS = """(
     FROM meteo_raw SEMI JOIN meteo_variables USING (variable_name) WHERE value IS NOT NULL
     WINDOW series AS (PARTITION BY latitude, longitude, variable_name ORDER BY timestamp_utc))"""
 
-_ONE_PER_FETCH = f"(SELECT * FROM {FETCHED} QUALIFY position = max(position) OVER (PARTITION BY {WEATHER_KEY}, fetch_id))"
+_ONE_PER_FETCH = f"""(
+    SELECT * FROM {FETCHED} QUALIFY position = max(position) OVER (PARTITION BY {WEATHER_KEY}, fetch_id))"""
 
 DAILY_WEATHER_FEATURES = f"""
     SELECT md5({PLACE_TEXT}) AS location_key, timestamp_utc::DATE AS date_day, {FEATURE_COLUMNS},
@@ -18,13 +28,15 @@ DAILY_WEATHER_FEATURES = f"""
     FROM {snapped("meteo_raw")} WHERE value IS NOT NULL GROUP BY ALL"""
 
 DAYTIME_WEATHER_SUMMARY = f"""
-    SELECT latitude, longitude, timestamp_utc::DATE AS date_day, {FEATURE_COLUMNS}, count(DISTINCT timestamp_utc) AS n_hours
+    SELECT latitude, longitude, timestamp_utc::DATE AS date_day, {FEATURE_COLUMNS},
+        count(DISTINCT timestamp_utc) AS n_hours
     FROM {snapped("meteo_raw")} WHERE value IS NOT NULL AND hour(timestamp_utc) BETWEEN 6 AND 20 GROUP BY ALL"""
 
 SEASONAL_WEATHER_PROFILE = f"""
     WITH readings AS (
         SELECT latitude, longitude, {SEASON} AS of_season, hour(timestamp_utc)::INT AS of_hour,
-            if(variable_name = 'shortwave_radiation', value, NULL) AS radiation, if(variable_name = 'cloud_cover', value, NULL) AS cover
+            if(variable_name = 'shortwave_radiation', value, NULL) AS radiation,
+            if(variable_name = 'cloud_cover', value, NULL) AS cover
         FROM meteo_raw WHERE coalesce(radiation, cover) IS NOT NULL)
     SELECT latitude, longitude, coalesce(of_season, 'all') AS season, coalesce(of_hour, -1) AS hour_of_day,
         avg(radiation) AS mean_shortwave_wm2, max(radiation) AS max_shortwave_wm2, avg(cover) AS mean_cloud_cover_pct,
@@ -58,7 +70,8 @@ WEATHER_REVISION_HISTORY = f"""
         SELECT *, row_number() OVER series = 1 OR value IS DISTINCT FROM lag(value) OVER series AS changes
         FROM {_ONE_PER_FETCH} WINDOW series AS (PARTITION BY {WEATHER_KEY} ORDER BY fetched_at, fetch_id)),
     numbered AS (
-        SELECT *, (count(*) FILTER (changes) OVER (PARTITION BY {WEATHER_KEY} ORDER BY fetched_at, fetch_id))::INT AS version
+        SELECT *, (count(*) FILTER (changes) OVER (PARTITION BY {WEATHER_KEY} ORDER BY fetched_at, fetch_id))::INT
+            AS version
         FROM marked)
     SELECT {WEATHER_KEY}, version, value, min(fetched_at) AS valid_from,
         lead(min(fetched_at)) OVER (PARTITION BY {WEATHER_KEY} ORDER BY version) AS valid_to, count(*) AS n_fetches
@@ -87,7 +100,8 @@ LOW_SUN_SPELLS = """
         WHERE variable_name = 'shortwave_radiation' GROUP BY ALL HAVING count(value) >= 20),
     dull AS (SELECT * FROM measured QUALIFY total < 0.75 * median(total) OVER (PARTITION BY latitude, longitude)),
     spells AS (
-        SELECT *, date_day - (row_number() OVER (PARTITION BY latitude, longitude ORDER BY date_day))::INT AS spell FROM dull)
+        SELECT *, date_day - (row_number() OVER (PARTITION BY latitude, longitude ORDER BY date_day))::INT AS spell
+        FROM dull)
     SELECT latitude, longitude, min(date_day) AS first_day, max(date_day) AS last_day, count(*)::INT AS n_days,
         sum(total) / 1000 AS radiation_kwh_m2
     FROM spells GROUP BY latitude, longitude, spell HAVING count(*) >= 2"""
@@ -96,7 +110,8 @@ NEAREST_WEATHER_LOCATIONS = f"""
     WITH pairs AS (
         SELECT site_id, w.latitude, w.longitude, {distance("s", "w")} AS distance_km FROM sites s, {_LOCATIONS} w
         WHERE s.latitude + s.longitude IS NOT NULL AND distance_km <= 50)
-    SELECT site_id, (row_number() OVER (PARTITION BY site_id ORDER BY round(distance_km, 9), latitude, longitude))::INT AS nearness,
+    SELECT site_id,
+        (row_number() OVER (PARTITION BY site_id ORDER BY round(distance_km, 9), latitude, longitude))::INT AS nearness,
         latitude, longitude, distance_km
     FROM pairs QUALIFY nearness <= 3"""
 
@@ -104,7 +119,10 @@ WEATHER_REGIONS = f"""
     WITH RECURSIVE links AS (
         SELECT [a.latitude, a.longitude] AS here, [b.latitude, b.longitude] AS there
         FROM {_LOCATIONS} a, {_LOCATIONS} b WHERE {distance("a", "b")} <= 10),
-    reach AS (SELECT * FROM links UNION SELECT reach.here, links.there FROM reach JOIN links ON links.here = reach.there)
-    SELECT here[1] AS latitude, here[2] AS longitude, min(there)[1] AS region_latitude, min(there)[2] AS region_longitude,
+    reach AS (
+        SELECT * FROM links
+        UNION SELECT reach.here, links.there FROM reach JOIN links ON links.here = reach.there)
+    SELECT here[1] AS latitude, here[2] AS longitude, min(there)[1] AS region_latitude,
+        min(there)[2] AS region_longitude,
         count(*) AS n_locations
     FROM reach GROUP BY here"""

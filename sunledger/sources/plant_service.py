@@ -29,12 +29,11 @@ _BODY = "samples array<struct<time: string, metric: string, value: double>>, cor
 
 def telemetry_requests(sites: DataFrame, devices: DataFrame, days: list[date]) -> DataFrame:
     """One request per day and registered device of a listed site."""
+    params = "map('site_id', string(site_id), 'device_id', string(device_id), 'day', string(date_day)) AS params"
     return (
         devices.join(sites, "site_id", "left_semi")
         .withColumn("date_day", F.explode(F.lit(days).cast("array<date>")))
-        .selectExpr(
-            *REQUEST_KEY, "map('site_id', string(site_id), 'device_id', string(device_id), 'day', string(date_day)) AS params"
-        )
+        .selectExpr(*REQUEST_KEY, params)
     )
 
 

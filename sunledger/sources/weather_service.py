@@ -15,7 +15,8 @@ REQUEST_DEFAULTS = {"timezone": "UTC", "past_hours": 24, "forecast_hours": 24}
 
 def request_settings(sites: DataFrame) -> DataFrame:
     """Each site's settings with defaults filled in. ``missing`` names all required ones that it lacks."""
-    return sites.select("site_id", *PLACE, *REQUEST_DEFAULTS, null_names(PLACE).alias("missing")).fillna(REQUEST_DEFAULTS)
+    missing = null_names(PLACE).alias("missing")
+    return sites.select("site_id", *PLACE, *REQUEST_DEFAULTS, missing).fillna(REQUEST_DEFAULTS)
 
 
 def weather_requests(settings: DataFrame) -> DataFrame:

@@ -136,7 +136,9 @@ def send_requests(requests: DataFrame, client: Client, tasks: int | None = None)
     return calls.withColumns({"fetch_id": F.coalesce("fetch_id", new_id), "landed_at": F.current_timestamp()})
 
 
-def fetch_and_land(requests: DataFrame, key: list[str], client: Client, folder: str, tasks: int | None = None) -> DataFrame:
+def fetch_and_land(
+    requests: DataFrame, key: list[str], client: Client, folder: str, tasks: int | None = None
+) -> DataFrame:
     """Send the requests that have no good answer in ``folder`` yet, and land the calls unparsed.
 
     Returns all calls in the folder, read back, so that no later step can cause a second request.

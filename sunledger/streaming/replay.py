@@ -23,7 +23,9 @@ def by_whole_batches(readings: DataFrame, deliveries: int = DELIVERIES) -> list[
     """``by_arrival`` for batches of readings, leaving out any cut that would run through a batch."""
     hour = period_number("ingested_at", HOUR)
     spans = readings.groupBy("batch_id").agg(F.min(hour), F.max(hour)).drop("batch_id").distinct().collect()
-    cuts = [cut for cut in _even_cuts(readings, hour, deliveries) if not any(first < cut <= last for first, last in spans)]
+    cuts = [
+        cut for cut in _even_cuts(readings, hour, deliveries) if not any(first < cut <= last for first, last in spans)
+    ]
     return _split(readings, hour, cuts)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.sources.warehouse import Warehouse
 
 
-def start(warehouse: Warehouse, name: str, rows: DataFrame, on_batch: Callable[[DataFrame], object], every: str | None) -> StreamingQuery:
+def start(
+    warehouse: Warehouse, name: str, rows: DataFrame, on_batch: Callable[[DataFrame], object], every: str | None
+) -> StreamingQuery:
     """Feed a stream to ``on_batch``, resuming from the progress saved under ``name`` in the warehouse.
 
     With ``every``, such as ``"15 minutes"``, the stream keeps running; without, it ends once it has

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.clock import DAY, floor_time, plus, utc_day
+from sunledger.functions.clock import DAY, HOUR, floor_time, plus, utc_day
 from sunledger.functions.measures import ORANGE_FROM_KWH
 from sunledger.jobs.ingest import ingest_payloads, ingest_telemetry
 from sunledger.jobs.production import refresh_daily_production, refresh_production_weather, refresh_quarter_hours
@@ -60,14 +60,16 @@ def join_with_weather(
 
     def on_batch(both: DataFrame) -> None:
         feed, landed = (both.where(F.isnotnull(side)).select(f"{side}.*") for side in ("sample", "call"))
-        in_parallel(warehouse.spark, partial(ingest_telemetry, warehouse, feed), partial(ingest_payloads, warehouse, landed))
+        in_parallel(
+            warehouse.spark, partial(ingest_telemetry, warehouse, feed), partial(ingest_payloads, warehouse, landed)
+        )
         refresh_production_weather(warehouse, sites(), feed, payloads.covered_times(payloads.decode(landed)))
 
     return start(warehouse, "production_weather", samples.unionByName(calls, allowMissingColumns=True), on_batch, every)
 
 
 def raise_forecast_alerts(
-    warehouse: Warehouse, folder: str, forecasts: Lookup, every: str | None = None, grace: timedelta = timedelta(hours=6)
+    warehouse: Warehouse, folder: str, forecasts: Lookup, every: str | None = None, grace: timedelta = 6 * HOUR
 ) -> StreamingQuery:
     """Close each UTC day ``grace`` after its end, and add an alert for each site whose forecast missed.
 
@@ -86,7 +88,9 @@ def raise_forecast_alerts(
         due = feed.agg(utc_day(plus(F.max("ingested_at"), -(DAY + grace)))).first()[0] or closed
         if due > closed:
             days = [day for day in power.partitions if closed < day <= due]
-            errors = accuracy.daily_errors(production.daily_actuals(telemetry.stored_samples(power.read(days))), forecasts())
+            errors = accuracy.daily_errors(
+                production.daily_actuals(telemetry.stored_samples(power.read(days))), forecasts()
+            )
             misses = errors.where(F.abs("error_kwh") >= ORANGE_FROM_KWH)
             alerts.upsert(misses, days, notes={_CLOSED_THROUGH: due.isoformat()})
 

@@ -25,10 +25,18 @@ from sunledger.streaming.runner import start
 
 def keep_bronze_current(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Upsert the payload files that land in ``folder`` into bronze weather."""
-    return start(warehouse, "bronze_weather", PAYLOADS.stream(warehouse.spark, folder), partial(ingest_payloads, warehouse), every)
+    return start(
+        warehouse,
+        "bronze_weather",
+        PAYLOADS.stream(warehouse.spark, folder),
+        partial(ingest_payloads, warehouse),
+        every,
+    )
 
 
-def keep_gold_current(warehouse: Warehouse, folder: str, every: str | None = None, lookback: timedelta = DEFAULT_LOOKBACK) -> StreamingQuery:
+def keep_gold_current(
+    warehouse: Warehouse, folder: str, every: str | None = None, lookback: timedelta = DEFAULT_LOOKBACK
+) -> StreamingQuery:
     """Upsert the batches of readings that land in ``folder``, and refresh the star schema after them.
 
     The fact's cutoff moves once per clock hour of ``ingested_at``. So a backlog of several hours gives

@@ -38,7 +38,9 @@ def assert_matches(result: DataFrame, statement: str, data_dir: str) -> int:
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _sorted(table: pa.Table) -> pd.DataFrame:

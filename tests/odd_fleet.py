@@ -116,7 +116,9 @@ def _stored_weather(random: Random) -> list[tuple]:
             time = FIRST_DAY + hour * HOUR
             for variable, unit, *_ in [*VARIABLES, ("Cloud_Cover ", "")][: 5 if random.random() < 0.05 else 4]:
                 written_at = FIRST_DAY + random.choice([0, 24 * (DAYS - 1) + 1, 24 * DAYS]) * HOUR
-                rows.append((next(ids), time, *place, variable, _weather_value(random, variable, time, 0.03), unit, written_at))
+                rows.append(
+                    (next(ids), time, *place, variable, _weather_value(random, variable, time, 0.03), unit, written_at)
+                )
     return rows
 
 
@@ -183,7 +185,12 @@ def _telemetry(random: Random) -> list[tuple]:
     numbers, rows = iter(random.sample(range(200_000), 200_000)), []
     series = [(site, 10 * site, "pv_power_w") for site in range(1, 10)]
     series += [(1, 11, "pv_power_w"), (77, 10, "pv_power_w"), (2, 777, "pv_power_w"), (3, 30, "PV_Power_W")]
-    series += [(1, 12, "battery_soc_pct"), (1, 13, "battery_soc_pct"), (1, 12, "load_power_w"), (88, 880, "load_power_w")]
+    series += [
+        (1, 12, "battery_soc_pct"),
+        (1, 13, "battery_soc_pct"),
+        (1, 12, "load_power_w"),
+        (88, 880, "load_power_w"),
+    ]
     for site, device, metric in series:
         value, stuck_for, silent_day = 50.0, 0, random.randrange(DAYS)
         for slot in range(0, 96 * DAYS - 8, 1 if (site, device) == (1, 10) else 2):
@@ -200,8 +207,8 @@ def _telemetry(random: Random) -> list[tuple]:
             row = [next(numbers), site, device, time, metric, 0.0 if site == 6 else value, arrived_at]
             rows.append(tuple(row))
             if random.random() < 0.05:
-                row[0], row[5], row[6] = next(numbers), random.choice([None, 0.0]), arrived_at + random.choice([0, 0, 1]) * HOUR
-                rows.append(tuple(row))
+                revision = (random.choice([None, 0.0]), arrived_at + random.choice([0, 0, 1]) * HOUR)
+                rows.append((next(numbers), site, device, time, metric, *revision))
             if random.random() < 0.005:
                 row[0], row[random.choice([2, 3, 4])] = next(numbers), None
                 rows.append(tuple(row))
@@ -215,7 +222,13 @@ def _telemetry(random: Random) -> list[tuple]:
 def _issued_forecasts(random: Random) -> list[tuple]:
     ids = iter(random.sample(range(10_000), 10_000))
     return [
-        (next(ids), site, day.date(), day + random.choice([-30, -5, -5, 0, 2]) * HOUR, random.choice([None, *[kwh] * 9]))
+        (
+            next(ids),
+            site,
+            day.date(),
+            day + random.choice([-30, -5, -5, 0, 2]) * HOUR,
+            random.choice([None, *[kwh] * 9]),
+        )
         for site in (1, 2, 3, 6, 8, 10, 77)
         for day in (FIRST_DAY + 24 * number * HOUR for number in range(DAYS + 3))
         for kwh in (random.uniform(0, 6 * min(site, 4)) for _ in range(random.choice([0, 2, 3, 3, 4])))

@@ -28,7 +28,9 @@ def feeds(spark):
     noons = [12 + 24 * day for day in range(5)]
     return {
         "sites": frame(spark, inputs.SITES.schema, [(1, "only", *HERE, None, None, None)]),
-        "telemetry": power_feed(spark, *((day, noon, 4000.0 * (day + 1), noon + 1) for day, noon in enumerate(noons[:4]))),
+        "telemetry": power_feed(
+            spark, *((day, noon, 4000.0 * (day + 1), noon + 1) for day, noon in enumerate(noons[:4]))
+        ),
         "payloads": calls(spark, (1, 0, answer(noons, shortwave_radiation=[100, 200, 300, 400, 900]))),
     }
 
@@ -36,7 +38,9 @@ def feeds(spark):
 def test_the_flow_forecasts_until_a_check_fails(spark, warehouse, run, feeds):
     assert run("run-flow", **feeds) == cli.EXIT_OK
     assert run("refresh-kpis", "--as-of", str(at(days=3).date()), sites=feeds["sites"]) == cli.EXIT_OK
-    assert tuples(warehouse.read(tables.SITE_KPIS), "n_days", "mae_kwh", "tomorrow_kwh") == [(2, 1.25, pytest.approx(9.0))]
+    assert tuples(
+        warehouse.read(tables.SITE_KPIS), "n_days", "mae_kwh", "tomorrow_kwh"
+    ) == [(2, 1.25, pytest.approx(9.0))]
 
     forecasts = warehouse.table(tables.PRODUCTION_FORECAST).version
     assert run("run-flow", readings=batch(spark, 1, (108, "cloud_cover", 140.0)), **feeds) == cli.EXIT_BAD_DATA
@@ -59,7 +63,9 @@ def test_the_steps_can_be_run_one_by_one(warehouse, run, feeds, capsys):
     assert run("publish") == cli.EXIT_OK
     assert run("list-superseded", "--keep", "1") == cli.EXIT_OK
     assert "check_report/load-1-" in capsys.readouterr().out
-    assert_rows(warehouse.read(tables.PRODUCTION_FORECAST).select("forecast_kwh"), [(None,), (1.0,), (2.0,), (3.0,), (4.0,)])
+    assert_rows(
+        warehouse.read(tables.PRODUCTION_FORECAST).select("forecast_kwh"), [(None,), (1.0,), (2.0,), (3.0,), (4.0,)]
+    )
 
 
 def test_bad_settings_and_failures_exit_non_zero(warehouse, run, feeds, tmp_path, capsys):

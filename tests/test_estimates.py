@@ -23,7 +23,9 @@ def data_dir(request):
 
 
 def test_power_quantiles(spark, data_dir):
-    exact = dict(connect(data_dir).sql(f"SELECT site_id, list(value) FROM {POWER} WHERE value > 0 GROUP BY ALL").fetchall())
+    exact = dict(
+        connect(data_dir).sql(f"SELECT site_id, list(value) FROM {POWER} WHERE value > 0 GROUP BY ALL").fetchall()
+    )
     rows = production.approx_power_quantiles(spark, data_dir).collect()
     assert {row.site_id: row.n_samples for row in rows} == {site: len(values) for site, values in exact.items()}
     for row in rows:
@@ -32,7 +34,8 @@ def test_power_quantiles(spark, data_dir):
 
 def test_arrival_delays(spark, data_dir):
     statement = """
-        SELECT coalesce(ingested_at::DATE::VARCHAR, 'all'), list((epoch_us(ingested_at) - epoch_us(timestamp_utc)) / 1e6)
+        SELECT coalesce(ingested_at::DATE::VARCHAR, 'all'),
+            list((epoch_us(ingested_at) - epoch_us(timestamp_utc)) / 1e6)
         FROM plant_telemetry WHERE timestamp_utc IS NOT NULL GROUP BY ROLLUP (ingested_at::DATE)"""
     exact = dict(connect(data_dir).sql(statement).fetchall())
     rows = quality.approx_arrival_delay(spark, data_dir).collect()

@@ -38,7 +38,9 @@ def test_weather_fetch_retries_lands_and_resumes(spark, tmp_path, caplog):
         return Answer(200, json.dumps(request["params"])) if attempt >= request["site_id"] else Answer(429, "slow down")
 
     def run(respond):
-        outcomes = fetch.fetch_weather(frame(spark, inputs.SITES.schema, SITES), service(respond), str(tmp_path), "cycle")
+        outcomes = fetch.fetch_weather(
+            frame(spark, inputs.SITES.schema, SITES), service(respond), str(tmp_path), "cycle"
+        )
         return outcomes, {row.site_id: row for row in outcomes.collect()}
 
     outcomes, first = run(flaky)
@@ -81,7 +83,9 @@ def test_telemetry_fetch_needs_a_token_and_feeds_the_load(spark, tmp_path):
         fetch.fetch_telemetry(sites, devices, [date(2026, 5, 24)], service(plant), str(tmp_path), "")
     assert not any(tmp_path.iterdir())
 
-    calls = fetch.fetch_telemetry(sites, devices, [date(2026, 5, 24)], service(plant, "made-up"), str(tmp_path), "cycle")
+    calls = fetch.fetch_telemetry(
+        sites, devices, [date(2026, 5, 24)], service(plant, "made-up"), str(tmp_path), "cycle"
+    )
     assert_rows(
         fetch.telemetry_outcomes(sites, calls).drop("landed_bytes"),
         [(1, "partly_fetched", 2, 1, 4), (2, "fetched", 1, 1, 1), (3, "no_devices", 0, 0, 0)],

@@ -17,7 +17,9 @@ def site_days(spark, *days):
 
 
 def daily(spark, column, values):
-    return frame(spark, f"site_id bigint, date_day date, {column} double", [(1, day(n), value) for n, value in enumerate(values)])
+    return frame(
+        spark, f"site_id bigint, date_day date, {column} double", [(1, day(n), value) for n, value in enumerate(values)]
+    )
 
 
 def test_a_day_at_one_kilowatt_makes_24_kwh(spark):
@@ -26,7 +28,16 @@ def test_a_day_at_one_kilowatt_makes_24_kwh(spark):
 
 
 def test_forecast_methods_floor_and_history(spark):
-    days = site_days(spark, (0, 1.0, 1.0), (1, 2.0, 4.0), (2, 3.0, 7.0), (3, 0.0, None), (4, 5.0, 999.0), (18, 1.0, None), (19, 1.0, None))
+    days = site_days(
+        spark,
+        (0, 1.0, 1.0),
+        (1, 2.0, 4.0),
+        (2, 3.0, 7.0),
+        (3, 0.0, None),
+        (4, 5.0, 999.0),
+        (18, 1.0, None),
+        (19, 1.0, None),
+    )
     assert tuples(forecast.with_forecast(days).orderBy("date_day"), "forecast_kwh", "n_pairs", "method") == [
         (None, 0, "none"),
         (1.0, 1, "mean"),
@@ -50,6 +61,8 @@ def test_a_rerun_replaces_forecasts(spark, warehouse):
 
 
 def test_the_three_measures(spark):
-    errors = accuracy.daily_errors(daily(spark, "actual_kwh", [10.0, 0.0, 5.0]), daily(spark, "forecast_kwh", [8.0, 1.0, None]))
+    errors = accuracy.daily_errors(
+        daily(spark, "actual_kwh", [10.0, 0.0, 5.0]), daily(spark, "forecast_kwh", [8.0, 1.0, None])
+    )
     assert_rows(errors.select("error_kwh", "error_pct", "band"), [(2.0, 20.0, "red"), (-1.0, None, "orange")])
     assert_rows(accuracy.site_scores(errors), [(1, 2, 1.5, 0.5, 30.0, "orange")])

@@ -25,7 +25,17 @@ def test_iso_times(spark):
         "2026-05-24T12:00:30-00:30": at(12.5, seconds=30),
         "2026-05-24T12:00:00.1234567": at(12, microseconds=123456),
     }
-    bad = ["12:00", "2026-05-24T12", "2026-02-30", "2026-05-24T24:00", "2026-05-24Z", "2026-05-24\n", "20260524", "", None]
+    bad = [
+        "12:00",
+        "2026-05-24T12",
+        "2026-02-30",
+        "2026-05-24T24:00",
+        "2026-05-24Z",
+        "2026-05-24\n",
+        "20260524",
+        "",
+        None,
+    ]
     expected |= dict.fromkeys(bad)
     assert mapped(spark, "string", parse_iso_time(F.col("x")), expected) == expected
 
@@ -33,7 +43,9 @@ def test_iso_times(spark):
 def test_keys_hash_a_fixed_rendering(spark):
     # This wall-clock time does not exist in the session's zone.
     time = datetime(2026, 3, 8, 2, 30, 0, 120, tzinfo=timezone.utc)
-    rows = frame(spark, "timestamp_utc timestamp, latitude double, longitude double", [(time, -0.0, -0.0005), (None, 12.5, None)])
+    rows = frame(
+        spark, "timestamp_utc timestamp, latitude double, longitude double", [(time, -0.0, -0.0005), (None, 12.5, None)]
+    )
     texts = [
         ("2026-03-08 02:30:00.000120", "0.000000--0.000500", "2026-03-08 02:30:00.000120-0.000000--0.000500"),
         ("_null_", "12.500000-_null_", "_null_-12.500000-_null_"),
@@ -43,7 +55,9 @@ def test_keys_hash_a_fixed_rendering(spark):
 
 
 def test_calendar_parts_are_utc(spark):
-    rows = frame(spark, "time timestamp", [(at(0),), (at(microseconds=-1),), (datetime(1969, 12, 31, 5, tzinfo=timezone.utc),)])
+    rows = frame(
+        spark, "time timestamp", [(at(0),), (at(microseconds=-1),), (datetime(1969, 12, 31, 5, tzinfo=timezone.utc),)]
+    )
     assert tuples(rows.withColumns(calendar.calendar_parts("time")).drop("time")) == [
         (date(2026, 5, 24), 0, 0, 5),
         (date(2026, 5, 23), 23, 6, 5),
@@ -69,8 +83,21 @@ def test_a_day_has_24_hours_across_a_clock_change(spark):
 
 def test_only_exact_area_names_are_zones(spark):
     good = ["Europe/Madrid", "America/Argentina/Salta", "Etc/GMT+5"]
-    bad = ["UTC", "auto", "", " Europe/Madrid", "Europe/Madrid ", "europe/madrid", "Europe/Nowhere", "+03:00", "SystemV/EST5", None]
-    assert mapped(spark, "string", clock.named_zone(spark, "x"), good + bad) == dict(zip(good, good)) | dict.fromkeys(bad)
+    bad = [
+        "UTC",
+        "auto",
+        "",
+        " Europe/Madrid",
+        "Europe/Madrid ",
+        "europe/madrid",
+        "Europe/Nowhere",
+        "+03:00",
+        "SystemV/EST5",
+        None,
+    ]
+    assert mapped(
+        spark, "string", clock.named_zone(spark, "x"), good + bad
+    ) == dict(zip(good, good)) | dict.fromkeys(bad)
 
 
 def test_error_bands(spark):

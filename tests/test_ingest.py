@@ -13,7 +13,10 @@ from tests.stops import stopped_before_commit
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(ingestion.weather_ingest_job, shared_sql.BRONZE_AFTER_PAYLOADS), (ingestion.bronze_upsert, shared_sql.upserted())],
+    [
+        (ingestion.weather_ingest_job, shared_sql.BRONZE_AFTER_PAYLOADS),
+        (ingestion.bronze_upsert, shared_sql.upserted()),
+    ],
     ids=["payloads", "readings"],
 )
 def test_upsert_into_stored_weather(spark, odd_dir, query, statement):
@@ -22,7 +25,9 @@ def test_upsert_into_stored_weather(spark, odd_dir, query, statement):
     database = connect(odd_dir)
     database.register("bronze", bronze.toArrow())
     assert database.sql("SELECT count(DISTINCT id) FROM bronze").fetchall() == [(n_rows,)]
-    assert database.sql(f"SELECT id FROM meteo_raw ANTI JOIN bronze USING (id, {shared_sql.WEATHER_KEY})").fetchall() == []
+    assert database.sql(
+        f"SELECT id FROM meteo_raw ANTI JOIN bronze USING (id, {shared_sql.WEATHER_KEY})"
+    ).fetchall() == []
 
 
 def test_an_older_call_never_undoes_a_newer_one(spark, warehouse):

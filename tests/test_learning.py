@@ -55,12 +55,15 @@ def data_dir(request):
 )
 def test_forecasts_beat_their_baseline_on_a_held_out_week(spark, data_dir, query, examples, most_of_baseline):
     forecasts = query(spark, data_dir)
-    assert_matches(forecasts.drop("forecast_kwh"), f"SELECT * EXCLUDE (age, scale, baseline) FROM ({examples})", data_dir)
+    assert_matches(
+        forecasts.drop("forecast_kwh"), f"SELECT * EXCLUDE (age, scale, baseline) FROM ({examples})", data_dir
+    )
     database = connect(data_dir)
     database.register("forecasts", forecasts.drop("actual_kwh").toArrow())
     [(score, baseline, are_valid)] = database.sql(
         f"""SELECT avg(abs(actual_kwh - forecast_kwh) / scale) FILTER (age > 0),
-            avg(abs(actual_kwh - baseline) / scale) FILTER (age > 0), bool_and((isfinite(forecast_kwh) AND forecast_kwh >= 0) IS TRUE)
+            avg(abs(actual_kwh - baseline) / scale) FILTER (age > 0),
+            bool_and((isfinite(forecast_kwh) AND forecast_kwh >= 0) IS TRUE)
         FROM ({examples}) NATURAL JOIN forecasts"""
     ).fetchall()
     assert are_valid
@@ -73,8 +76,16 @@ def test_estimates_do_not_use_held_out_production(spark, odd_dir):
     site_hours = impact.hours_with_weather(data.power(), weather.hourly_weather(data.bronze), data.sites)
     cases = [
         (lambda rows: daily.daily_examples(rows, today), data.site_days(), f"date_day >= DATE '{today}' - 7"),
-        (lambda rows: hourly.hourly_examples(rows, today), site_hours, f"unix_seconds(hour_start) >= unix_date(DATE '{today}' - 7) * 86400"),
-        (lambda rows: low_yield.low_yield_examples(rows).selectExpr("site_id", "date_day", "explode(features)"), data.site_days(), f"date_day >= '{today}'"),
+        (
+            lambda rows: hourly.hourly_examples(rows, today),
+            site_hours,
+            f"unix_seconds(hour_start) >= unix_date(DATE '{today}' - 7) * 86400",
+        ),
+        (
+            lambda rows: low_yield.low_yield_examples(rows).selectExpr("site_id", "date_day", "explode(features)"),
+            data.site_days(),
+            f"date_day >= '{today}'",
+        ),
     ]
     for examples, rows, is_held_out in cases:
         altered = rows.withColumn("actual_kwh", F.expr(f"if({is_held_out}, actual_kwh * 7 + 1, actual_kwh)"))
@@ -85,7 +96,11 @@ def test_estimates_do_not_use_held_out_production(spark, odd_dir):
 
 @pytest.mark.parametrize("levels", [[2.0] * 9, [float(level) for level in range(9)]], ids=["constant", "exact"])
 def test_the_blend_copes_with_a_perfect_fit(spark, levels):
-    examples = frame(spark, "actual_kwh double, a double, b double, c double, scale_kwh double", [(x, x, x, 0.0, 2.0) for x in levels])
+    examples = frame(
+        spark,
+        "actual_kwh double, a double, b double, c double, scale_kwh double",
+        [(x, x, x, 0.0, 2.0) for x in levels],
+    )
     forecasts = with_blend(fit_blend(examples, ["a", "b", "c"]), examples)
     assert [kwh for (kwh,) in tuples(forecasts, "forecast_kwh")] == pytest.approx(levels, abs=0.05)
 
@@ -100,7 +115,8 @@ def test_low_days_get_higher_probabilities(spark, data_dir):
 
 
 def test_fleet_regression_is_least_squares(spark, data_dir):
-    statement = f"SELECT 1, {', '.join(FEATURES)}, yield_kwh_per_kw FROM {shared.YIELDS} NATURAL JOIN {shared.SITE_WEATHER}"
+    statement = f"""
+        SELECT 1, {", ".join(FEATURES)}, yield_kwh_per_kw FROM {shared.YIELDS} NATURAL JOIN {shared.SITE_WEATHER}"""
     days = connect(data_dir).sql(statement).df().dropna().to_numpy()
     best, squares, *_ = np.linalg.lstsq(days[:, :-1], days[:, -1])
     assert tuples(learning.fleet_yield_regression(spark, data_dir)) == [
@@ -111,7 +127,8 @@ def test_fleet_regression_is_least_squares(spark, data_dir):
 
 def test_fleet_regression_with_constant_and_collinear_features(spark):
     days = frame(spark, "a double, b double, c double, y double", [(x / 10, x / 5, 0.1, 3.0 + x) for x in range(7)])
-    assert [rmse for (rmse,) in tuples(fleet_line.fitted_terms(days, ["a", "b", "c"], "y"), "rmse")] == pytest.approx([0] * 4, abs=1e-9)
+    terms = fleet_line.fitted_terms(days, ["a", "b", "c"], "y")
+    assert terms.first().rmse == pytest.approx(0, abs=1e-9)
 
 
 def test_robust_fits_leave_no_slope_in_the_loss(spark, data_dir):
@@ -132,7 +149,8 @@ def test_every_site_is_nearest_to_its_own_cluster(spark, data_dir):
     shares = f"""
         SELECT site_id, hour(timestamp_utc + to_microseconds((longitude * 240e6)::BIGINT))::INT AS pos,
             sum(value) / sum(sum(value)) OVER (PARTITION BY site_id) AS col
-        FROM {shared.POWER} JOIN sites USING (site_id) WHERE value > 0 AND longitude IS NOT NULL GROUP BY site_id, pos"""
+        FROM {shared.POWER} JOIN sites USING (site_id) WHERE value > 0 AND longitude IS NOT NULL
+        GROUP BY site_id, pos"""
     assert_matches(clustered.select("site_id", F.posexplode("profile")).where("col > 0"), shares, data_dir)
     sites, shapes, labels, distances = map(np.array, zip(*sorted(tuples(clustered))))
     assert list(dict.fromkeys(labels)) == [0, 1, 2, 3]
@@ -149,10 +167,13 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, peaks, labels)
 
 
 def test_contributions_share_an_interaction_equally(spark):
-    model = SQLTransformer(
-        statement="SELECT *, 2 * getbit(subset, 0) + 6 * getbit(subset, 1) * getbit(subset, 2) + 100 AS prediction FROM __THIS__"
+    prediction = "100 + 2 * getbit(subset, 0) + 6 * getbit(subset, 1) * getbit(subset, 2)"
+    model = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+    day = frame(
+        spark,
+        "site_id bigint, date_day date, departures array<double>, scale_kwh double",
+        [(1, at(0).date(), [1.0] * 4, 10.0)],
     )
-    day = frame(spark, "site_id bigint, date_day date, departures array<double>, scale_kwh double", [(1, at(0).date(), [1.0] * 4, 10.0)])
     found = dict(tuples(importance.contributions(model, day), "feature", "contribution_kwh"))
     assert found == pytest.approx(dict(zip(FEATURES, [20, 30, 30, 0])), abs=1e-9)
 

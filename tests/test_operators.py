@@ -13,7 +13,14 @@ from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relatio
 from sunledger.operators.components import connected_components
 from sunledger.operators.huber import huber_line
 from sunledger.operators.joins import asof_join, salted_join
-from sunledger.operators.sequences import Series, consecutive_runs, extend_sessions, numbered_runs, stretch_if_long, with_previous
+from sunledger.operators.sequences import (
+    Series,
+    consecutive_runs,
+    extend_sessions,
+    numbered_runs,
+    stretch_if_long,
+    with_previous,
+)
 from sunledger.operators.upsert import latest_per_key, merge, with_serial
 from tests.rows import assert_rows, at, frame, tuples
 
@@ -43,12 +50,21 @@ def test_merge_lets_the_batch_win_unless_it_is_known_to_be_older(spark):
     merged = merge(stored, batch, ["key"], ["at", "call"], insert_only=["id"])
     assert_rows(
         merged.select("key", "id", "value"),
-        [("older", 1, 1.0), ("tied", 1, None), ("earlier call", 1, 1.0), ("unknown call", 1, None), ("untouched", 1, 1.0), ("new", 2, None)],
+        [
+            ("older", 1, 1.0),
+            ("tied", 1, None),
+            ("earlier call", 1, 1.0),
+            ("unknown call", 1, None),
+            ("untouched", 1, 1.0),
+            ("new", 2, None),
+        ],
     )
 
 
 def test_serial_numbers_are_unique_and_do_not_depend_on_partitioning(spark):
-    numbered = [dict(tuples(with_serial(spark.range(0, 5000, 1, tasks), "serial", ["id"], after=40))) for tasks in (1, 7)]
+    numbered = [
+        dict(tuples(with_serial(spark.range(0, 5000, 1, tasks), "serial", ["id"], after=40))) for tasks in (1, 7)
+    ]
     assert numbered[0] == numbered[1]
     assert len(set(numbered[0].values())) == 5000
     assert min(numbered[0].values()) > 40
@@ -117,12 +133,23 @@ def test_a_late_moment_joins_the_sessions_around_it(spark):
 
 def test_asof_join_across_buckets_and_weeks(spark):
     random, tolerance = Random(5), timedelta(hours=3)
-    maybe = lambda: random.choice([None, random.random()])
-    series = [(key, at(quarter / 4), maybe(), maybe()) for key in (1, 2) for quarter in sorted(random.sample(range(1200), 200))]
+
+    def maybe():
+        return random.choice([None, random.random()])
+
+    series = [
+        (key, at(quarter / 4), maybe(), maybe())
+        for key in (1, 2)
+        for quarter in sorted(random.sample(range(1200), 200))
+    ]
     moments = [(key, at(quarter / 4)) for key in (1, 2, 3, None) for quarter in range(-4, 1220)]
 
     def latest(key, time, index):
-        found = [(row[index], row[1]) for row in series if row[0] == key and time - tolerance <= row[1] <= time and row[index]]
+        found = [
+            (row[index], row[1])
+            for row in series
+            if row[0] == key and time - tolerance <= row[1] <= time and row[index]
+        ]
         return found[-1] if found else (None, None)
 
     joined = asof_join(
@@ -185,4 +212,7 @@ def test_each_kind_of_check_counts_its_planted_faults(spark):
         Relationship("parent", "id", "child", "n"),
     ]
     failures = [2, 2, 3, 2, 3, 0, 0]
-    assert_rows(check_report(checks, tables), [(check.table, check.column, check.name, n, n == 0) for check, n in zip(checks, failures)])
+    assert_rows(
+        check_report(checks, tables),
+        [(check.table, check.column, check.name, n, n == 0) for check, n in zip(checks, failures)],
+    )

@@ -43,13 +43,21 @@ def test_reasons(spark):
 
 def test_values_pair_with_times_up_to_the_shorter_array(spark):
     assert_rows(
-        readings(spark, answer([0, 1], short=[1], long=[2, None, 4])).drop("fetch_id", "fetched_at", "shift_seconds", "is_last"),
-        [("short", 0, at(0), *HERE, 1.0, "u"), ("long", 0, at(0), *HERE, 2.0, "u"), ("long", 1, at(1), *HERE, None, "u")],
+        readings(spark, answer([0, 1], short=[1], long=[2, None, 4])).drop(
+            "fetch_id", "fetched_at", "shift_seconds", "is_last"
+        ),
+        [
+            ("short", 0, at(0), *HERE, 1.0, "u"),
+            ("long", 0, at(0), *HERE, 2.0, "u"),
+            ("long", 1, at(1), *HERE, None, "u"),
+        ],
     )
 
 
 def test_units_escapes_and_repeated_names(spark):
-    text = '{"hourly":{"a":[1],"\\u0074ime":["2026-05-24"],"a":[2],"b":[3],"c":[4]},"hourly_units":{"a":"\\u00b0C","b":null}}'
+    text = """{
+        "hourly": {"a": [1], "\\u0074ime": ["2026-05-24"], "a": [2], "b": [3], "c": [4]},
+        "hourly_units": {"a": "\\u00b0C", "b": null}}"""
     assert_rows(
         readings(spark, text).select("variable_name", "value", "unit"),
         [("a", 2.0, "°C"), ("b", 3.0, "unknown"), ("c", 4.0, "unknown")],

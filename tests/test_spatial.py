@@ -70,7 +70,9 @@ def test_peer_medians(spark):
     found = {row[:-2]: row[-2:] for row in tuples(with_peer_median(table, "day", "level", 25.0, 0.25, LEAF_SIZE))}
     assert len(found) == len(rows)
     for row in rows:
-        peers = [other[4] for other in rows if other[0] != row[0] and other[3] == row[3] and km(row[1:3], other[1:3]) <= 25]
+        peers = [
+            other[4] for other in rows if other[0] != row[0] and other[3] == row[3] and km(row[1:3], other[1:3]) <= 25
+        ]
         assert found[row] == (len(peers), pytest.approx(median(peers)) if peers else None)
 
 

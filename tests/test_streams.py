@@ -68,17 +68,23 @@ def test_revisions_and_withdrawals_reach_the_derived_tables(spark, warehouse, tm
     land(power_feed(spark, (4, 1, 8000.0, 99), (5, 25, None, 99)), tmp_path)
     catch_up(start, stopped_before_commit(tables.DAILY_PRODUCTION))
     assert_rows(warehouse.read(tables.DAILY_PRODUCTION), [(1, at(0).date(), 3.0, 2, at(2))])
-    assert_rows(warehouse.read(tables.SITE_QUARTER_HOURS).select("slot_start", "pv_power_w"), [(at(1), 8000.0), (at(2), 4000.0)])
+    assert_rows(
+        warehouse.read(tables.SITE_QUARTER_HOURS).select("slot_start", "pv_power_w"), [(at(1), 8000.0), (at(2), 4000.0)]
+    )
 
 
 def test_the_join_follows_a_change_of_the_weather_alone(spark, warehouse, tmp_path):
     sites = frame(spark, "site_id bigint, latitude double, longitude double", [(1, *HERE)])
-    start = partial(telemetry.join_with_weather, warehouse, str(tmp_path / "plant"), str(tmp_path / "weather"), lambda: sites)
+    start = partial(
+        telemetry.join_with_weather, warehouse, str(tmp_path / "plant"), str(tmp_path / "weather"), lambda: sites
+    )
     land(power_feed(spark, (1, 1, 4000.0, 2), (2, 2.5, 8000.0, 3)), tmp_path / "plant")
     land(calls(spark, (1, 0, answer([1], shortwave_radiation=[100]))), tmp_path / "weather")
     catch_up(start)
     assert_rows(warehouse.read(tables.PRODUCTION_WEATHER), [(1, at(1), 1.0, 1, 100.0, None)])
-    land(calls(spark, (2, 5, answer([1, 2], shortwave_radiation=[None, 200], cloud_cover=[5, 6]))), tmp_path / "weather")
+    land(
+        calls(spark, (2, 5, answer([1, 2], shortwave_radiation=[None, 200], cloud_cover=[5, 6]))), tmp_path / "weather"
+    )
     catch_up(start)
     assert_rows(warehouse.read(tables.PRODUCTION_WEATHER), [(1, at(2), 2.0, 1, 200.0, 6.0)])
 
@@ -106,5 +112,7 @@ def test_a_backlog_joins_sessions_and_counts_once(spark, warehouse, tmp_path):
 
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark):
     feed = power_feed(spark, *((number, 0, 1.0, number // 2) for number in range(12)))
-    deliveries = [sorted(number for (number,) in tuples(rows, "ingest_seq")) for rows in by_arrival(feed, "ingested_at")]
+    deliveries = [
+        sorted(number for (number,) in tuples(rows, "ingest_seq")) for rows in by_arrival(feed, "ingested_at")
+    ]
     assert deliveries == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]

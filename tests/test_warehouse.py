@@ -69,7 +69,9 @@ def test_a_failed_task_leaves_the_table_as_it_was(warehouse):
     assert_rows(warehouse.read(DAILY), STORED)
 
 
-@pytest.mark.parametrize(("owner", "step", "after_stop"), [(Folder, "create_text", STORED), (CatalogEntry, "repoint", REVISED)])
+@pytest.mark.parametrize(
+    ("owner", "step", "after_stop"), [(Folder, "create_text", STORED), (CatalogEntry, "repoint", REVISED)]
+)
 def test_a_stop_during_the_commit_is_mended_by_a_rerun(warehouse, owner, step, after_stop):
     warehouse.table(DAILY).replace(rows(warehouse, STORED))
     with stopped_at(owner, step):
