@@ -16,7 +16,6 @@ from sunledger.learning.daily import train_and_forecast
 from sunledger.plans.accuracy import standing_forecasts
 from sunledger.plans.forecast import DEFAULT_HISTORY_DAYS
 from sunledger.plans.star import DEFAULT_LOOKBACK
-from sunledger.plans.telemetry import latest_arrival_day
 from sunledger.queries.index import QUERIES
 from sunledger.session import checkpoint
 from sunledger.settings import SettingsError, require
@@ -67,7 +66,7 @@ _OPTIONS = {
     "lookback-hours": {"type": hours, "default": DEFAULT_LOOKBACK, "help": "how far back the fact is updated"},
     "history-days": {"type": int, "default": DEFAULT_HISTORY_DAYS, "help": "days that each forecast is fitted to"},
     "model": {"help": "new folder for the fitted model"},
-    "as-of": {"type": date.fromisoformat, "help": "the day taken as today (default: that of the last arrival)"},
+    "as-of": {"type": date.fromisoformat, "help": "the day taken as today (default: the current UTC day)"},
     "user": {"help": f"database user; the password is read from {PASSWORD_VARIABLE}"},
     "source": {"help": "database table with bronze weather"},
     "target": {"help": "database table for the hourly rows"},
@@ -98,6 +97,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix, args.namespace_suffix)
 
 
+def _today(args: Arguments) -> date:
+    return args.as_of or datetime.now(timezone.utc).date()
+
+
 def _database(args: Arguments, epoch_micros: bool = False) -> Database:
     return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), epoch_micros)
 
@@ -129,14 +132,13 @@ def fetch_weather(spark: SparkSession, args: Arguments) -> bool:
     return fetch.all_fetched(fetch.fetch_weather(sites, client, args.landing, args.cycle, args.tasks))
 
 
-@_command("sites devices url landing cycle", "days tasks")
+@_command("sites devices url landing cycle", "days as-of tasks")
 def fetch_telemetry(spark: SparkSession, args: Arguments) -> bool:
     """Request the last days of every site's telemetry and land the answers."""
     token = os.environ.get(TOKEN_VARIABLE)
     require(**{TOKEN_VARIABLE: token})
     sites, devices = inputs.SITES.read(spark, args.sites), inputs.DEVICES.read(spark, args.devices)
-    today = datetime.now(timezone.utc).date()
-    days = [today - timedelta(days=age) for age in range(args.days)]
+    days = [_today(args) - timedelta(days=age) for age in range(args.days)]
     client = HttpClient(args.url, token)
     calls = fetch.fetch_telemetry(sites, devices, days, client, args.landing, args.cycle, args.tasks)
     return fetch.all_fetched(fetch.telemetry_outcomes(sites, calls))
@@ -158,8 +160,7 @@ def ingest_telemetry(spark: SparkSession, args: Arguments) -> None:
         feed = inputs.TELEMETRY.read(spark, args.telemetry)
     else:
         feed = plant_service.feed_rows(plant_service.ANSWERS.read(spark, args.answers))
-    ingest.ingest_telemetry(warehouse, feed)
-    production.refresh_daily_production(warehouse, feed)
+    production.load_production(warehouse, feed)
 
 
 @_command("warehouse stored")
@@ -199,17 +200,16 @@ def write_forecasts(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit and save the fleet's daily model, and store its forecasts."""
     warehouse = _warehouse(spark, args)
-    today = args.as_of or latest_arrival_day(warehouse.read(tables.BRONZE_TELEMETRY))
     site_days = forecast.stored_site_days(warehouse, inputs.SITES.read(spark, args.sites))
-    train_and_forecast(warehouse, site_days, today, args.model)
+    train_and_forecast(warehouse, site_days, _today(args), args.model)
 
 
 @_command("warehouse sites", "issued as-of")
 def refresh_kpis(spark: SparkSession, args: Arguments) -> None:
     """Replace the dashboard's table of headline figures."""
     warehouse = _warehouse(spark, args)
-    sites, feed = inputs.SITES.read(spark, args.sites), warehouse.read(tables.BRONZE_TELEMETRY)
-    dashboard.refresh_kpis(warehouse, sites, feed, _forecasts(warehouse, args), args.as_of)
+    sites, actuals = inputs.SITES.read(spark, args.sites), forecast.stored_actuals(warehouse)
+    dashboard.refresh_kpis(warehouse, sites, actuals, _forecasts(warehouse, args), _today(args))
 
 
 @_command("warehouse sites telemetry", "payloads readings full-refresh")

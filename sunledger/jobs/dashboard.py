@@ -4,18 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from sunledger.plans import accuracy, production, telemetry
+from sunledger.plans import accuracy
 from sunledger.sources.tables import SITE_KPIS
 from sunledger.sources.warehouse import Warehouse
 
 
 def refresh_kpis(
-    warehouse: Warehouse, sites: DataFrame, feed: DataFrame, forecasts: DataFrame, as_of: date | None = None
+    warehouse: Warehouse, sites: DataFrame, actuals: DataFrame, forecasts: DataFrame, as_of: date | None
 ) -> DataFrame:
-    """Replace and return the table of headline figures, as of a day or else of the feed's last arrival."""
-    today = as_of or telemetry.latest_arrival_day(feed)
-    recent = telemetry.measured_between(feed, today, -accuracy.DASHBOARD_DAYS, -1)
-    actuals = production.daily_actuals(telemetry.samples_of(recent, telemetry.PV_POWER))
+    """Replace and return the table of each site's headline figures, with ``as_of`` taken as today."""
     table = warehouse.table(SITE_KPIS)
-    table.replace(accuracy.headline_figures(sites, actuals, forecasts, today))
+    table.replace(accuracy.headline_figures(sites, actuals, forecasts, as_of))
     return table.read()

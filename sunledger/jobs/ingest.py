@@ -5,7 +5,8 @@ order. Input that cannot be loaded goes to a quarantine table with the reason, a
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,20 +30,18 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class WeatherLoad:
-    """How many readings were parsed, how many distinct keys written, and how many inputs quarantined."""
-
-    n_parsed: int
-    n_written: int
-    n_quarantined: int
+class Load:
+    """What a load did.
 
-
-@dataclass(frozen=True)
-class TelemetryLoad:
-    """How many rows of the feed were accepted, repeats included, and how many distinct ones quarantined."""
+    ``n_accepted`` counts the usable readings or samples, repeats included, and ``n_written`` their
+    distinct keys. That is left out for telemetry, where it would cost another pass over the feed.
+    ``days`` are the days of bronze that were rewritten.
+    """
 
     n_accepted: int
+    n_written: int | None
     n_quarantined: int
+    days: frozenset[date] = field(default=frozenset(), repr=False, compare=False)
 
 
 def restore_weather(warehouse: Warehouse, stored: DataFrame) -> None:
@@ -59,77 +58,70 @@ def ingest_weather(warehouse: Warehouse, calls: DataFrame | None = None, batches
         ingest_readings(warehouse, batches)
 
 
-def ingest_payloads(warehouse: Warehouse, calls: DataFrame) -> WeatherLoad:
+def ingest_payloads(warehouse: Warehouse, calls: DataFrame) -> Load:
     """Flatten the usable answers among landed calls and upsert their readings."""
     decoded = payloads.decode(calls).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
     with cached(decoded):
         n_parsed = payloads.triage(decoded).agg(F.sum("n_readings")).first()[0] or 0
         latest = payloads.latest_readings(payloads.flatten(decoded), "value", "unit")
-        n_written, n_quarantined = in_parallel(
+        keys_per_day, n_quarantined = in_parallel(
             warehouse.spark,
             lambda: _upsert_weather(warehouse, latest.withColumnRenamed("fetched_at", "ingested_at")),
-            lambda: _quarantine(warehouse, PAYLOAD_QUARANTINE, decoded.where("reason IS NOT NULL")),
+            lambda: quarantine(warehouse, PAYLOAD_QUARANTINE, decoded.where("reason IS NOT NULL")),
         )
-    load = WeatherLoad(n_parsed, n_written, n_quarantined)
-    log.info("payloads: %s", load)
-    return load
+    return _reported("payloads", Load(n_parsed, sum(keys_per_day.values()), n_quarantined, frozenset(keys_per_day)))
 
 
-def ingest_readings(warehouse: Warehouse, batches: DataFrame) -> WeatherLoad:
+def ingest_readings(warehouse: Warehouse, batches: DataFrame) -> Load:
     """Upsert the acceptable batches of flattened readings and quarantine the others whole."""
-    accepted = readings.accepted_rows(batches)
-    counts = in_parallel(
+    accepted, rejected = readings.screen(batches)
+    n_accepted, keys_per_day, n_quarantined = in_parallel(
         warehouse.spark,
         accepted.count,
         lambda: upsert_readings(warehouse, accepted),
-        lambda: quarantine_batches(warehouse, batches),
+        lambda: quarantine(warehouse, READING_QUARANTINE, rejected),
     )
-    load = WeatherLoad(*counts)
-    log.info("readings: %s", load)
-    return load
+    return _reported("readings", Load(n_accepted, sum(keys_per_day.values()), n_quarantined, frozenset(keys_per_day)))
 
 
-def upsert_readings(warehouse: Warehouse, accepted: DataFrame) -> int:
-    """Upsert readings that have passed validation, and return the number of distinct keys."""
+def upsert_readings(warehouse: Warehouse, accepted: DataFrame) -> dict[date, int]:
+    """Upsert readings that have passed validation, and return the number of distinct keys per day."""
     return _upsert_weather(warehouse, readings.last_writes(accepted).withColumn("fetch_id", F.lit(None).cast("long")))
 
 
-def quarantine_batches(warehouse: Warehouse, batches: DataFrame) -> int:
-    """Quarantine all rows of the batches that lack a required value, and return their number."""
-    return _quarantine(warehouse, READING_QUARANTINE, readings.rejected_rows(batches))
-
-
-def ingest_telemetry(warehouse: Warehouse, feed: DataFrame) -> TelemetryLoad:
+def ingest_telemetry(warehouse: Warehouse, feed: DataFrame) -> Load:
     """Upsert the plant feed. Revisions of any age apply, and a null value is kept as a withdrawal."""
     bronze = warehouse.table(BRONZE_TELEMETRY)
+    rows_per_day = bronze.rows_per_day(telemetry.keyed_rows(feed))
+    _, n_quarantined = in_parallel(
+        warehouse.spark,
+        lambda: bronze.upsert(telemetry.last_revisions(feed), rows_per_day),
+        lambda: quarantine(warehouse, TELEMETRY_QUARANTINE, telemetry.unkeyed_rows(feed)),
+    )
+    return _reported("telemetry", Load(sum(rows_per_day.values()), None, n_quarantined, frozenset(rows_per_day)))
 
-    def upsert() -> int:
-        days = bronze.rows_per_day(telemetry.keyed_rows(feed))
-        bronze.upsert(telemetry.last_revisions(feed), days)
-        return sum(days.values())
 
-    counts = in_parallel(
-        warehouse.spark, upsert, lambda: _quarantine(warehouse, TELEMETRY_QUARANTINE, telemetry.unkeyed_rows(feed))
-    )
-    load = TelemetryLoad(*counts)
-    log.info("telemetry: %s", load)
-    return load
+def quarantine(warehouse: Warehouse, spec: TableSpec, rejected: DataFrame) -> int:
+    """Keep distinct rejected rows in a quarantine table, once however often they come, and return their number."""
+    table = warehouse.table(spec)
+    with cached(rejected.select(*spec.columns)) as rows:
+        rows_per_day = table.rows_per_day(rows)
+        table.upsert(rows, rows_per_day)
+    return sum(rows_per_day.values())
 
 
-def _upsert_weather(warehouse: Warehouse, latest: DataFrame) -> int:
+def _upsert_weather(warehouse: Warehouse, latest: DataFrame) -> dict[date, int]:
     """Upsert one reading per key. As with a database sequence, each draws an id that only a new key keeps."""
     bronze = warehouse.table(BRONZE_WEATHER)
     numbered = with_serial(latest, "id", BRONZE_WEATHER.key, after=bronze.version.notes.get(_LAST_ID, 0))
     with cached(numbered.select(*BRONZE_WEATHER.columns)) as batch:
-        n_keys, last_id, days = batch.agg(F.count("*"), F.max("id"), F.collect_set(bronze.day)).first()
-        if n_keys:
-            bronze.upsert(batch, days, notes={_LAST_ID: last_id})
-    return n_keys
+        days = batch.groupBy(bronze.day).agg(F.count("*"), F.max("id")).collect()
+        keys_per_day = {day: n_keys for day, n_keys, _ in days}
+        if days:
+            bronze.upsert(batch, keys_per_day, notes={_LAST_ID: max(last_id for _, _, last_id in days)})
+    return keys_per_day
 
 
-def _quarantine(warehouse: Warehouse, spec: TableSpec, rejected: DataFrame) -> int:
-    table = warehouse.table(spec)
-    with cached(rejected.select(*spec.columns)) as rows:
-        days = table.rows_per_day(rows)
-        table.upsert(rows, days)
-    return sum(days.values())
+def _reported(source: str, load: Load) -> Load:
+    log.info("%s: %s", source, load)
+    return load

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import HOUR, MICROSECOND, WEEK, period_number, plus
 
 SALTS = 16
+MAX_BROADCAST_ROWS = 200_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,7 +26,7 @@ def salted_join(
     how: str = "inner",
     salts: int = SALTS,
 ) -> DataFrame:
-    """An inner or left join with a much smaller register that splits each key ``salts`` ways.
+    """An inner, left, semi or anti join with a much smaller register, splitting each key ``salts`` ways.
 
     Adaptive execution only splits partitions whose input is large. This also spreads a key whose
     output is large, such as a location that thousands of sites share. Rows of one key should differ
@@ -36,6 +37,20 @@ def salted_join(
     return spread.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    register: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join with a narrow register that is usually tiny: by broadcast if a count proves it, else salted."""
+    if register.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(register), list(on), how)
+    return salted_join(rows, register, on, spread_by, how)
+
+
 def asof_join(
     events: DataFrame,
     series: DataFrame,

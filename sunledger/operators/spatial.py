@@ -10,12 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian_km, distance_km
+from sunledger.functions.geo import EARTH_RADIUS_KM, PLACE, arc_km, cartesian_km, distance_km
 from sunledger.operators.components import connected_components
 from sunledger.operators.joins import salted_join, union_all
 from sunledger.session import checkpoint
 
-PLACE = ("latitude", "longitude")
 ORIGIN = ("from_latitude", "from_longitude")
 LEAF_SIZE = 32
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, MINUTE, SECOND, elapsed, floor_time, plus, utc_day
+from sunledger.functions.geo import PLACE
 from sunledger.operators.sequences import Series, consecutive_runs
-from sunledger.operators.spatial import PLACE
 from sunledger.plans.telemetry import keyed_rows
 from sunledger.sources.tables import BRONZE_TELEMETRY
 from sunledger.sources.web import HTTP_OK, HTTP_TOO_MANY_REQUESTS, MAX_ATTEMPTS

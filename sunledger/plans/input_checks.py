@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.geo import PLACE
 from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relationship, Tables, Unique, ValueCheck
-from sunledger.operators.joins import union_all
-from sunledger.operators.spatial import PLACE
+from sunledger.operators.joins import lookup_join, union_all
 from sunledger.plans.payloads import READING_KEY
 from sunledger.plans.readings import REQUIRED_COLUMNS
 from sunledger.plans.telemetry import KNOWN_METRICS
@@ -86,7 +86,7 @@ def out_of_range(bronze: DataFrame, variables: DataFrame) -> DataFrame:
     """The readings outside their variable's limits, with the ``side`` and the limit that they break."""
     limits = Between(STORED_WEATHER.name, "value", F.col("min_value"), F.col("max_value"))
     return (
-        bronze.join(variables.drop("unit"), "variable_name")
+        lookup_join(bronze, variables.drop("unit"), ["variable_name"], ["id"])
         .where(limits.is_broken())
         .selectExpr(
             "id",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.geo import PLACE
 from sunledger.operators.joins import salted_join
-from sunledger.operators.spatial import ORIGIN, PLACE, linked_regions, nearest_places, with_peer_median
+from sunledger.operators.spatial import ORIGIN, linked_regions, nearest_places, with_peer_median
 
 # A day's yields, in kWh per kW, fall into some hundreds of bands of this width.
 _YIELD_BAND = 1 / 128

@@ -176,15 +176,6 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
     )
 
 
-def covered_times(decoded: DataFrame) -> DataFrame:
-    """The distinct times and locations that usable answers have a reading for."""
-    return (
-        decoded.where("reason IS NULL")
-        .selectExpr("explode(times) AS timestamp_utc", "latitude", "longitude")
-        .distinct()
-    )
-
-
 def latest_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """The newest fetched reading of each time, location and variable, with the given columns."""
     return latest_per_key(readings.select(*READING_KEY, *FETCH_ORDER, *columns), READING_KEY, FETCH_ORDER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import MINUTE, utc_day
 from sunledger.functions.parsing import parse_iso_time
+from sunledger.operators.joins import lookup_join
 from sunledger.operators.sequences import Series, stretch_if_long, with_previous
 from sunledger.operators.upsert import latest_per_key, merge
 from sunledger.plans.payloads import READING_KEY
@@ -51,17 +52,12 @@ def batch_report(readings: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(readings: DataFrame) -> DataFrame:
-    """The rows of batches in which no row lacks a required value."""
-    return readings.join(readings.where(_IS_INVALID).select("batch_id").distinct(), "batch_id", "left_anti")
-
-
-def rejected_rows(readings: DataFrame) -> DataFrame:
-    """Each row of the other batches once, with the ``reason`` why its batch was turned away."""
-    reasons = batch_report(readings.where(_IS_INVALID)).selectExpr(
-        "batch_id", "'batch has null ' || null_columns AS reason"
-    )
-    return readings.join(reasons, "batch_id").distinct()
+def screen(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of batches in which no row lacks a required value, and the other rows with a ``reason``."""
+    faults = batch_report(readings.where(_IS_INVALID))
+    reasons = faults.selectExpr("batch_id", "'batch has null ' || null_columns AS reason")
+    judged = lookup_join(readings, reasons, ["batch_id"], ["ingest_seq"], "left")
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL").distinct()
 
 
 def last_writes(readings: DataFrame) -> DataFrame:
@@ -78,31 +74,29 @@ class UpsertPreview:
     after: DataFrame
 
 
-def preview_upsert(stored: DataFrame, readings: DataFrame) -> UpsertPreview:
-    """What writing the acceptable batches would do. They are about a few days, and only those are shuffled."""
+def preview_upsert(stored: DataFrame, accepted: DataFrame) -> UpsertPreview:
+    """What writing accepted readings would do. They are about a few days, and only those are shuffled."""
     day = utc_day("timestamp_utc")
-    is_touched = day.isin(readings.agg(F.collect_set(day)).first()[0])
+    is_touched = day.isin(accepted.agg(F.collect_set(day)).first()[0])
     untouched, before = (stored.drop("id").where(condition) for condition in (~is_touched, is_touched))
-    after = merge(before, last_writes(accepted_rows(readings)), READING_KEY, order=["ingested_at"])
-    return UpsertPreview(untouched, before, after)
+    return UpsertPreview(untouched, before, merge(before, last_writes(accepted), READING_KEY, order=["ingested_at"]))
 
 
-def upsert_effects(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """Count per accepted batch what its readings do to bronze when written one by one, in order.
+def upsert_effects(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Count per batch what accepted readings do to bronze when written one by one, in order.
 
     In that order a reading can only be overtaken by the stored row, never by another reading. So each
     of the others replaces its predecessor in the key's series, or the stored row if it is the first.
     """
-    touched = preview_upsert(stored, readings).before
+    touched = preview_upsert(stored, accepted).before
     before = touched.selectExpr(*READING_KEY, "ingested_at AS stored_at", "struct(value) AS stored")
     writes = (
-        accepted_rows(readings)
-        .drop("unit")
+        accepted.drop("unit")
         .distinct()
         .join(before, list(READING_KEY), "left")
         .withColumn("is_outdated", F.expr("coalesce(stored_at > ingested_at, false)"))
     )
-    series = Series(READING_KEY, "ingested_at", stretch_if_long(readings, READING_KEY, MINUTE), ["ingest_seq"])
+    series = Series(READING_KEY, "ingested_at", stretch_if_long(accepted, READING_KEY, MINUTE), ["ingest_seq"])
     effect = F.expr(
         """CASE
             WHEN is_outdated THEN 'outdated'

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import DAY, HOUR, MINUTE, elapsed, floor_time
+from sunledger.functions.geo import PLACE
 from sunledger.operators.sequences import Series, numbered_runs, stretch_if_long
-from sunledger.operators.spatial import PLACE
 from sunledger.plans.payloads import READING_KEY, flatten, latest_readings
-from sunledger.plans.weather import daily_features
+from sunledger.plans.weather import daily_features, listed
 
 
 def call_stretch(payloads: DataFrame) -> timedelta | None:
@@ -40,13 +40,13 @@ def day_ahead_features(readings: DataFrame) -> DataFrame:
 def skill_by_lead(decoded: DataFrame, variables: DataFrame) -> DataFrame:
     """The error of the service's forecasts against its own last word, by variable and hours of lead."""
     # Both sides of the join below read this one shuffle, so the answers are not parsed twice.
-    readings = flatten(decoded.where("reason IS NULL").repartition("fetched_at", "fetch_id"))
-    listed = readings.where("is_last").join(variables, "variable_name", "left_semi")
+    usable = decoded.where("reason IS NULL").repartition("fetched_at", "fetch_id")
+    readings = listed(flatten(usable).where("is_last"), variables)
     finals = (
-        latest_readings(listed.where("fetched_at >= timestamp_utc"), "value")
+        latest_readings(readings.where("fetched_at >= timestamp_utc"), "value")
         .select(*READING_KEY, F.col("value").alias("final"))
     )
-    forecasts = listed.where("fetched_at < timestamp_utc AND value IS NOT NULL").select(
+    forecasts = readings.where("fetched_at < timestamp_utc AND value IS NOT NULL").select(
         *READING_KEY, "value", F.ceil(elapsed("fetched_at", "timestamp_utc", HOUR)).cast("int").alias("lead_hours")
     )
     error = F.col("value") - F.col("final")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import SEASONS, calendar_parts, is_daytime, season
 from sunledger.functions.clock import plus
+from sunledger.functions.geo import PLACE
 from sunledger.functions.keys import HOURLY_KEY, LOCATION_KEY, TIME_KEY, snapped
 from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relationship, Unique
-from sunledger.operators.spatial import PLACE
 from sunledger.sources.tables import (
     DIM_LOCATION,
     DIM_TIME,

@@ -94,14 +94,9 @@ def latest_values(samples: DataFrame) -> DataFrame:
     )
 
 
-def with_slot(rows: DataFrame) -> DataFrame:
-    """Add ``slot_start``, the quarter hour that a row was measured in."""
-    return rows.withColumn("slot_start", floor_time("timestamp_utc", QUARTER_HOUR))
-
-
 def site_quarter_hours(samples: DataFrame) -> DataFrame:
     """One wide row per site and ``slot_start``: total power, mean charge and the number of devices."""
-    per_device = with_slot(samples).groupBy(*DEVICE, "slot_start").agg(
+    per_device = samples.groupBy(*DEVICE, floor_time("timestamp_utc", QUARTER_HOUR).alias("slot_start")).agg(
         *(F.expr(f"sum(value) FILTER (WHERE metric = '{name}') AS {name}") for name in ENERGY_METRICS),
         F.count_if(F.col("metric") == BATTERY_CHARGE).alias("n_charges"),
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import is_daytime, season
 from sunledger.functions.clock import DAY, HOUR, MICROSECOND, WEEK, elapsed, utc_day, utc_hour
+from sunledger.functions.geo import PLACE
 from sunledger.functions.keys import LOCATION_KEY
-from sunledger.operators.joins import salted_join
+from sunledger.operators.joins import lookup_join, salted_join
 from sunledger.operators.sequences import Series, with_previous
-from sunledger.operators.spatial import PLACE
 from sunledger.plans.production import with_day
-from sunledger.plans.star import known_values, pivot_variables, snap_places
+from sunledger.plans.star import GRAIN, known_values, pivot_variables, snap_places
 from sunledger.sources.tables import METRIC_OF_VARIABLE
 
 RADIATION = "shortwave_radiation"
@@ -119,8 +119,13 @@ def seasonal_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _listed(readings: DataFrame, variables: DataFrame) -> DataFrame:
-    return readings.join(variables, "variable_name", "left_semi").select(*_SERIES.key, "timestamp_utc", "value")
+def listed(readings: DataFrame, variables: DataFrame) -> DataFrame:
+    """The readings of the variables that a register lists."""
+    return lookup_join(readings, variables, ["variable_name"], GRAIN, "left_semi")
+
+
+def _series(readings: DataFrame, variables: DataFrame) -> DataFrame:
+    return listed(readings, variables).select(*_SERIES.key, "timestamp_utc", "value")
 
 
 def gaps(bronze: DataFrame, variables: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def gaps(bronze: DataFrame, variables: DataFrame) -> DataFrame:
     time_of_value = F.when(F.isnotnull("value"), F.col("timestamp_utc"))
     hours = elapsed("last_before", "first_after", HOUR)
     return (
-        with_previous(_listed(bronze, variables), _SERIES, {"last_before": time_of_value})
+        with_previous(_series(bronze, variables), _SERIES, {"last_before": time_of_value})
         .withColumn("first_after", time_of_value)
         .where(F.isnull("first_after") | (hours > 1))
         .groupBy(*_SERIES.key, "last_before")
@@ -164,7 +169,7 @@ def fill_gaps(bronze: DataFrame, variables: DataFrame, longest: timedelta = 6 *
     steps = F.expr(f"sequence(0L, if(hours <= {longest / HOUR}D, ceil(hours) - 1, 0))")
     filled_at = f"timestamp_micros(unix_micros(last_at) + step * {HOUR // MICROSECOND})"
     return (
-        with_previous(_listed(known_values(bronze), variables), _SERIES, before)
+        with_previous(_series(known_values(bronze), variables), _SERIES, before)
         .withColumn("hours", elapsed("last_at", "timestamp_utc", HOUR))
         .withColumn("step", F.explode(steps))
         .selectExpr(

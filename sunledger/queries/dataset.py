@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs.ingest import restore_weather
 from sunledger.plans import accuracy, forecast, payloads, production, telemetry, weather
+from sunledger.plans.readings import UpsertPreview, preview_upsert, screen
 from sunledger.sources import inputs
 from sunledger.sources.warehouse import Warehouse
 
@@ -47,6 +48,11 @@ class Dataset:
         """Production per site and day."""
         return production.daily_actuals(self.power())
 
+    def recent_actuals(self, today: date | None) -> DataFrame:
+        """``actuals`` of the days that the dashboard shows. Older telemetry is skipped in the scan."""
+        recent = telemetry.measured_between(self.feed, today, -accuracy.DASHBOARD_DAYS, 0)
+        return production.daily_actuals(telemetry.samples_of(recent, telemetry.PV_POWER))
+
     def yields(self) -> DataFrame:
         """Production per installed kilowatt, site and day."""
         return production.daily_yields(self.power(), self.devices)
@@ -79,6 +85,15 @@ class Dataset:
         """The readings in the usable logged answers, of all variables or of some."""
         return payloads.flatten(self.decoded(), variables)
 
+    def accepted_readings(self) -> DataFrame:
+        """The rows of the waiting batches that pass validation."""
+        accepted, _ = screen(self.readings)
+        return accepted
+
+    def upsert_preview(self) -> UpsertPreview:
+        """Bronze weather before and after those rows are written."""
+        return preview_upsert(self.bronze, self.accepted_readings())
+
     def warehouse_with_weather(self) -> Warehouse:
         """A scratch warehouse whose bronze weather is the stored copy."""
         warehouse = Warehouse.scratch(self.spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs.dashboard import refresh_kpis
 from sunledger.jobs.forecast import write_forecasts
-from sunledger.plans import accuracy, forecast, production, revisions, telemetry, weather
+from sunledger.plans import accuracy, forecast, revisions, weather
 from sunledger.queries.dataset import Dataset
 from sunledger.sources.warehouse import Warehouse
 
@@ -17,7 +17,8 @@ def next_day_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures per site, published as a gold table."""
     data = Dataset(spark, data_dir)
-    return refresh_kpis(Warehouse.scratch(spark), data.sites, data.feed, data.forecasts())
+    today = data.today()
+    return refresh_kpis(Warehouse.scratch(spark), data.sites, data.recent_actuals(today), data.forecasts(), today)
 
 
 def daily_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,7 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's chart: each site's actual and forecast production over the last 30 days."""
     data = Dataset(spark, data_dir)
     today = data.today()
-    recent = telemetry.measured_between(data.feed, today, -accuracy.DASHBOARD_DAYS, 0)
-    actuals = production.daily_actuals(telemetry.samples_of(recent, telemetry.PV_POWER))
-    return accuracy.recent_series(actuals, data.forecasts(), today)
+    return accuracy.recent_series(data.recent_actuals(today), data.forecasts(), today)
 
 
 def rolling_mae(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs import ingest, medallion, quality, transfer, transform
-from sunledger.plans import readings, reconciliation, star
+from sunledger.plans import reconciliation, star
 from sunledger.queries.dataset import Dataset
 from sunledger.session import checkpoint
 from sunledger.sources import database
@@ -85,20 +85,17 @@ def quality_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that lose their time or location once the waiting readings withdraw values."""
-    data = Dataset(spark, data_dir)
-    return reconciliation.orphaned_by(readings.preview_upsert(data.bronze, data.readings))
+    return reconciliation.orphaned_by(Dataset(spark, data_dir).upsert_preview())
 
 
 def lookback_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes from the waiting readings that only a full refresh would bring into the fact."""
-    data = Dataset(spark, data_dir)
-    return reconciliation.missed_changes(readings.preview_upsert(data.bronze, data.readings))
+    return reconciliation.missed_changes(Dataset(spark, data_dir).upsert_preview())
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For lookbacks of one day to one week: the rows a run rewrites, and the changes it catches and misses."""
-    data = Dataset(spark, data_dir)
-    return reconciliation.lookback_trade_off(readings.preview_upsert(data.bronze, data.readings))
+    return reconciliation.lookback_trade_off(Dataset(spark, data_dir).upsert_preview())
 
 
 def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:

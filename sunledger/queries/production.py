@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs.ingest import ingest_telemetry
-from sunledger.jobs.production import refresh_daily_production
+from sunledger.jobs.production import load_production
 from sunledger.plans import impact, neighbours, production, telemetry
 from sunledger.queries.dataset import Dataset
 from sunledger.sources.tables import DAILY_PRODUCTION
@@ -20,8 +19,7 @@ def daily_production_incremental(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.scratch(spark)
     states = []
     for arrivals in telemetry.history_and_today(Dataset(spark, data_dir).feed):
-        ingest_telemetry(warehouse, arrivals)
-        refresh_daily_production(warehouse, arrivals)
+        load_production(warehouse, arrivals)
         states.append(warehouse.read(DAILY_PRODUCTION))
     return production.restatements(*states)
 

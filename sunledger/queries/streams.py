@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs.production import refresh_daily_production, refresh_quarter_hours
 from sunledger.jobs.transform import build_models
 from sunledger.queries.dataset import Dataset
 from sunledger.sources import tables
@@ -39,7 +38,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_telemetry_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of each site's quarter hours, kept current while telemetry streams in."""
     warehouse = Warehouse.scratch(spark)
-    stream = partial(telemetry.keep_telemetry_current, warehouse, refreshes=[refresh_quarter_hours])
+    stream = partial(telemetry.keep_telemetry_current, warehouse, derived=[tables.SITE_QUARTER_HOURS])
     replay(stream, by_arrival(Dataset(spark, data_dir).feed, "ingested_at"))
     return warehouse.read(tables.SITE_QUARTER_HOURS)
 
@@ -47,7 +46,7 @@ def stream_telemetry_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily production, kept current while telemetry streams in."""
     warehouse = Warehouse.scratch(spark)
-    stream = partial(telemetry.keep_telemetry_current, warehouse, refreshes=[refresh_daily_production])
+    stream = partial(telemetry.keep_telemetry_current, warehouse, derived=[tables.DAILY_PRODUCTION])
     replay(stream, by_arrival(Dataset(spark, data_dir).feed, "ingested_at"))
     return warehouse.read(tables.DAILY_PRODUCTION)
 

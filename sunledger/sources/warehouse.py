@@ -136,6 +136,16 @@ class Table:
         """Make ``rows`` the whole table."""
         self._commit(self._write(rows), notes)
 
+    def replace_partitions(self, rows: DataFrame, days: Collection[date], notes: Notes | None = None) -> None:
+        """Make ``rows`` the whole content of the partitions that hold ``days``. The others keep their files."""
+        replaced = self._partitions_of(days)
+        written = self._write(rows) if replaced else {}
+        if strays := written.keys() - replaced:
+            raise ValueError(f"rows for {self.name} fall outside the given days: {sorted(strays)}")
+        if replaced or notes:
+            kept = {name: folder for name, folder in self.version.folders.items() if name not in replaced}
+            self._commit(kept | written, notes)
+
     def upsert(self, batch: DataFrame, days: Collection[date] | None = None, notes: Notes | None = None) -> None:
         """Merge in a batch that has one row per key, rewriting only the partitions that it falls in.
 
@@ -149,7 +159,7 @@ class Table:
             with cached(batch):
                 self.upsert(batch, self.rows_per_day(batch), notes)
         else:
-            self._replace_partitions(merge(self.read(days), batch, spec.key, spec.order, spec.insert_only), days, notes)
+            self.replace_partitions(merge(self.read(days), batch, spec.key, spec.order, spec.insert_only), days, notes)
 
     def restate(self, touched: DataFrame, compute: Callable[[Collection[date]], DataFrame]) -> None:
         """Replace the rows whose keys occur in ``touched`` by what ``compute`` gives for their days.
@@ -160,7 +170,7 @@ class Table:
         with cached(touched.select(*key).distinct()) as keys:
             days = self.rows_per_day(keys)
             restated = compute(days).join(keys, key, "left_semi").select(*self.spec.columns)
-            self._replace_partitions(self.read(days).join(keys, key, "left_anti").unionByName(restated), days)
+            self.replace_partitions(self.read(days).join(keys, key, "left_anti").unionByName(restated), days)
 
     def publish(self) -> None:
         """Show this version in the catalog. Every write does so; call it to fill a new catalog."""
@@ -183,15 +193,6 @@ class Table:
     def _partitions_of(self, days: Collection[date]) -> set[str]:
         return {(day if self.spec.period == "day" else day.replace(day=1)).isoformat() for day in days}
 
-    def _replace_partitions(self, rows: DataFrame, days: Collection[date], notes: Notes | None = None) -> None:
-        replaced = self._partitions_of(days)
-        written = self._write(rows) if replaced else {}
-        if strays := written.keys() - replaced:
-            raise ValueError(f"rows for {self.name} fall outside the given days: {sorted(strays)}")
-        if replaced or notes:
-            kept = {name: folder for name, folder in self.version.folders.items() if name not in replaced}
-            self._commit(kept | written, notes)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new folder, and return where each partition went."""
         load = f"load-{self.version.number + 1}-{unique_suffix()}"

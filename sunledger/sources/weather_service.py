@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, period_number
+from sunledger.functions.geo import PLACE
 from sunledger.functions.keys import coordinate_text
 from sunledger.functions.measures import null_names
-from sunledger.operators.spatial import PLACE
 from sunledger.sources.tables import METRIC_OF_VARIABLE
 from sunledger.sources.web import MAX_ATTEMPTS, ReplayClient
 

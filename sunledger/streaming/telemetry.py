@@ -15,16 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.clock import DAY, HOUR, floor_time, plus, utc_day
 from sunledger.functions.measures import ORANGE_FROM_KWH
 from sunledger.jobs.ingest import ingest_payloads, ingest_telemetry
-from sunledger.jobs.production import refresh_daily_production, refresh_production_weather, refresh_quarter_hours
+from sunledger.jobs.production import load_production, refresh_production_weather
 from sunledger.operators.sequences import extend_sessions
-from sunledger.plans import accuracy, payloads, production, telemetry
+from sunledger.plans import accuracy, production, telemetry
 from sunledger.session import in_parallel
 from sunledger.sources.inputs import PAYLOADS, TELEMETRY
-from sunledger.sources.tables import FORECAST_ALERTS, ON_TIME_POWER, REPORTED_TIMES, REPORTING_SESSIONS
+from sunledger.sources.tables import (
+    DAILY_PRODUCTION,
+    FORECAST_ALERTS,
+    ON_TIME_POWER,
+    REPORTED_TIMES,
+    REPORTING_SESSIONS,
+    SITE_QUARTER_HOURS,
+    TableSpec,
+)
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.runner import start
 
-Refresh = Callable[[Warehouse, DataFrame], None]
 # Reads a side table. It is called for each batch, so a stream that runs for months sees new rows.
 Lookup = Callable[[], DataFrame]
 
@@ -36,14 +43,10 @@ def keep_telemetry_current(
     warehouse: Warehouse,
     folder: str,
     every: str | None = None,
-    refreshes: Sequence[Refresh] = (refresh_quarter_hours, refresh_daily_production),
+    derived: Sequence[TableSpec] = (SITE_QUARTER_HOURS, DAILY_PRODUCTION),
 ) -> StreamingQuery:
-    """Upsert the telemetry that lands in ``folder`` into bronze, and refresh derived tables after each batch."""
-
-    def on_batch(feed: DataFrame) -> None:
-        ingest_telemetry(warehouse, feed)
-        in_parallel(warehouse.spark, *(partial(refresh, warehouse, feed) for refresh in refreshes))
-
+    """Upsert the telemetry that lands in ``folder`` into bronze, and refresh ``derived`` tables after each batch."""
+    on_batch = partial(load_production, warehouse, derived=derived)
     return start(warehouse, "telemetry", TELEMETRY.stream(warehouse.spark, folder), on_batch, every)
 
 
@@ -60,10 +63,10 @@ def join_with_weather(
 
     def on_batch(both: DataFrame) -> None:
         feed, landed = (both.where(F.isnotnull(side)).select(f"{side}.*") for side in ("sample", "call"))
-        in_parallel(
+        power, weather = in_parallel(
             warehouse.spark, partial(ingest_telemetry, warehouse, feed), partial(ingest_payloads, warehouse, landed)
         )
-        refresh_production_weather(warehouse, sites(), feed, payloads.covered_times(payloads.decode(landed)))
+        refresh_production_weather(warehouse, sites(), power.days | weather.days)
 
     return start(warehouse, "production_weather", samples.unionByName(calls, allowMissingColumns=True), on_batch, every)
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import HOUR, period_number
-from sunledger.jobs.ingest import ingest_payloads, quarantine_batches, upsert_readings
+from sunledger.jobs.ingest import ingest_payloads, quarantine, upsert_readings
 from sunledger.jobs.transform import DIMENSIONS, build_models, update_fact
 from sunledger.plans.feeds import hourly_call_health
-from sunledger.plans.readings import accepted_rows
+from sunledger.plans.readings import screen
 from sunledger.plans.star import DEFAULT_LOOKBACK
 from sunledger.session import cached, in_parallel
 from sunledger.sources.inputs import PAYLOADS, READINGS
-from sunledger.sources.tables import FETCH_HEALTH
+from sunledger.sources.tables import FETCH_HEALTH, READING_QUARANTINE
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.runner import start
 
@@ -43,8 +43,8 @@ def keep_gold_current(
     the same fact as if each hour had been processed on time. A batch must land whole.
     """
 
-    def apply_hours(batches: DataFrame) -> None:
-        with cached(accepted_rows(batches).withColumn("hour", period_number("ingested_at", HOUR))) as accepted:
+    def apply_hours(readings: DataFrame) -> None:
+        with cached(readings.withColumn("hour", period_number("ingested_at", HOUR))) as accepted:
             hours = sorted(row.hour for row in accepted.select("hour").distinct().collect())
             for hour in hours:
                 upsert_readings(warehouse, accepted.where(accepted["hour"] == hour))
@@ -54,7 +54,9 @@ def keep_gold_current(
                 in_parallel(warehouse.spark, *refreshes)
 
     def on_batch(batches: DataFrame) -> None:
-        in_parallel(warehouse.spark, partial(apply_hours, batches), partial(quarantine_batches, warehouse, batches))
+        accepted, rejected = screen(batches)
+        set_aside = partial(quarantine, warehouse, READING_QUARANTINE, rejected)
+        in_parallel(warehouse.spark, partial(apply_hours, accepted), set_aside)
 
     return start(warehouse, "gold_weather", READINGS.stream(warehouse.spark, folder), on_batch, every)
 

@@ -1,8 +1,11 @@
 """The command line, end to end on a few made-up days of one site."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from sunledger import cli
+from sunledger.jobs import transform
 from sunledger.sources import inputs, tables
 from sunledger.sources.warehouse import Warehouse
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
@@ -35,7 +38,10 @@ def feeds(spark):
     }
 
 
-def test_the_flow_forecasts_until_a_check_fails(spark, warehouse, run, feeds):
+def test_the_flow_resumes_and_forecasts_until_a_check_fails(spark, warehouse, run, feeds):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(transform, "update_fact", Mock(side_effect=OSError("stopped on purpose")))
+        assert run("run-flow", **feeds) == cli.EXIT_FAILED
     assert run("run-flow", **feeds) == cli.EXIT_OK
     assert run("refresh-kpis", "--as-of", str(at(days=3).date()), sites=feeds["sites"]) == cli.EXIT_OK
     assert tuples(

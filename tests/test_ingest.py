@@ -2,7 +2,7 @@
 
 import pytest
 
-from sunledger.jobs.ingest import TelemetryLoad, WeatherLoad, ingest_payloads, ingest_readings, ingest_telemetry
+from sunledger.jobs.ingest import Load, ingest_payloads, ingest_readings, ingest_telemetry
 from sunledger.plans.readings import as_batch
 from sunledger.queries import ingestion, shared_sql
 from sunledger.sources import tables
@@ -31,7 +31,7 @@ def test_upsert_into_stored_weather(spark, odd_dir, query, statement):
 
 
 def test_an_older_call_never_undoes_a_newer_one(spark, warehouse):
-    assert ingest_payloads(warehouse, calls(spark, (5, 2, answer([0, 0], a=[1, None])))) == WeatherLoad(2, 1, 0)
+    assert ingest_payloads(warehouse, calls(spark, (5, 2, answer([0, 0], a=[1, None])))) == Load(2, 1, 0)
     first = tuples(warehouse.read(tables.BRONZE_WEATHER))
     ingest_payloads(warehouse, calls(spark, (4, 2, answer([0, 30], a=[2, 2])), (9, 1, answer([0], a=[3]))))
     bronze = warehouse.read(tables.BRONZE_WEATHER)
@@ -41,16 +41,16 @@ def test_an_older_call_never_undoes_a_newer_one(spark, warehouse):
 
 
 def test_answers_without_readings_write_no_bronze_and_are_quarantined_once(spark, warehouse):
-    assert ingest_payloads(warehouse, calls(spark, (1, 0, "{}"))) == WeatherLoad(0, 0, 0)
+    assert ingest_payloads(warehouse, calls(spark, (1, 0, "{}"))) == Load(0, 0, 0)
     assert warehouse.stored_tables() == []
     for _ in range(2):
-        assert ingest_payloads(warehouse, calls(spark, (2, 0, "{cut"), (2, 0, "{cut"))) == WeatherLoad(0, 0, 1)
+        assert ingest_payloads(warehouse, calls(spark, (2, 0, "{cut"), (2, 0, "{cut"))) == Load(0, 0, 1)
     assert_rows(warehouse.read(tables.PAYLOAD_QUARANTINE).select("payload", "reason"), [("{cut", "bad_structure")])
     assert not warehouse.table(tables.BRONZE_WEATHER).exists
 
 
 def test_one_bad_reading_rejects_its_batch(spark, warehouse):
-    assert ingest_readings(warehouse, batch(spark, 1, (0, "a", 1.0), (1, None, 2.0))) == WeatherLoad(0, 0, 2)
+    assert ingest_readings(warehouse, batch(spark, 1, (0, "a", 1.0), (1, None, 2.0))) == Load(0, 0, 2)
     assert_rows(warehouse.read(tables.READING_QUARANTINE).select("reason"), [("batch has null variable_name",)] * 2)
     assert not warehouse.table(tables.BRONZE_WEATHER).exists
 
@@ -58,7 +58,7 @@ def test_one_bad_reading_rejects_its_batch(spark, warehouse):
 def test_plain_rows_are_written_in_order(spark, warehouse):
     schema = "timestamp_utc string, latitude int, longitude int, variable_name string, value string, unit string"
     rows = [("2026-05-24T03:00:00+03:00", 1, 2, "a", "5", "s"), ("2026-05-24", 1, 2, "a", "4", "s")]
-    assert ingest_readings(warehouse, as_batch(frame(spark, schema, rows), batch_id=1)) == WeatherLoad(2, 1, 0)
+    assert ingest_readings(warehouse, as_batch(frame(spark, schema, rows), batch_id=1)) == Load(2, 1, 0)
     assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("timestamp_utc", "latitude", "value"), [(at(0), 1.0, 4.0)])
 
 
@@ -67,6 +67,6 @@ def test_telemetry_load_survives_a_stop(spark, warehouse):
     late = power_feed(spark, (3, 0, None, 2), (4, 1, 7.0, 2), (5, 30, 8.0, 31), (6, None, 9.0, 31))
     with stopped_before_commit(tables.BRONZE_TELEMETRY):
         ingest_telemetry(warehouse, late)
-    assert ingest_telemetry(warehouse, late) == TelemetryLoad(3, 1)
+    assert ingest_telemetry(warehouse, late) == Load(3, None, 1)
     assert_rows(warehouse.read(tables.BRONZE_TELEMETRY).select("ingest_seq", "value"), [(3, None), (2, 6.0), (5, 8.0)])
     assert_rows(warehouse.read(tables.TELEMETRY_QUARANTINE).select("ingest_seq", "reason"), [(6, "null timestamp_utc")])

@@ -12,7 +12,7 @@ from sunledger.functions.clock import HOUR
 from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relationship, Unique, check_report
 from sunledger.operators.components import connected_components
 from sunledger.operators.huber import huber_line
-from sunledger.operators.joins import asof_join, salted_join
+from sunledger.operators.joins import asof_join, lookup_join
 from sunledger.operators.sequences import (
     Series,
     consecutive_runs,
@@ -70,10 +70,13 @@ def test_serial_numbers_are_unique_and_do_not_depend_on_partitioning(spark):
     assert min(numbered[0].values()) > 40
 
 
-def test_salted_join_equals_a_plain_join(spark):
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+@pytest.mark.parametrize("max_broadcast_rows", [0, 4], ids=["salted", "broadcast"])
+def test_lookup_join_equals_a_plain_join(spark, how, max_broadcast_rows):
     rows = frame(spark, "key int, n int", [(key, n) for key in (1, 2, None) for n in range(50)])
     register = frame(spark, "key int, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
-    assert_rows(salted_join(rows, register, ["key"], ["n"], "left"), tuples(rows.join(register, "key", "left")))
+    joined = lookup_join(rows, register, ["key"], ["n"], how, max_broadcast_rows)
+    assert_rows(joined, tuples(rows.join(register, "key", how)))
 
 
 @pytest.mark.parametrize("stretch", STRETCHES)
