@@ -54,6 +54,7 @@ def parse_body(text: Column) -> Column:
         bodies = envelope["bodies"]
         return F.when(envelope["corrupt"].isNull() & (F.get(bodies, 1)["end_mark"] == mark), F.get(bodies, 0))
 
+    # The one-element array lets the envelope be used three times while it is parsed once.
     return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)), body)[0]
 
 

@@ -122,6 +122,11 @@ class Table:
         """The days that ``rows`` fall on, and how many on each."""
         return dict(rows.groupBy(self.day).count().collect())
 
+    def changed_since(self, number: int) -> set[date]:
+        """The partitions that were written or emptied after an earlier version."""
+        differing = self._load_version(number).folders.items() ^ self.version.folders.items()
+        return {date.fromisoformat(name) for name, _ in differing}
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the partitions that hold ``days``. Other files are not even listed."""
         folders = self.version.folders

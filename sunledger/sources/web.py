@@ -83,7 +83,8 @@ class ReplayClient(Client):
     """Answers from recordings instead of the network.
 
     ``recordings`` has one row per value of the ``on`` columns, whose ``answers`` array holds the
-    fields of an ``Answer`` for each attempt in turn. They reach the tasks through a join.
+    fields of an ``Answer`` for each attempt in turn. They reach the tasks through a shuffle join:
+    answers compress so well that Spark's estimate of their size cannot justify a broadcast.
     """
 
     def __init__(self, recordings: DataFrame, on: list[str], token: str | None = None):
@@ -95,7 +96,7 @@ class ReplayClient(Client):
         return {}
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self._recordings, self._on, "left")
+        return requests.join(self._recordings.hint("merge"), self._on, "left")
 
     def get(self, request: Mapping[str, Any], attempt: int) -> Answer:
         answers = request["answers"] or []

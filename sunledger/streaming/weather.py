@@ -1,7 +1,7 @@
 """Streams over the weather feed.
 
-None has a watermark: a reading may be revised at any age, so the state lives in the bronze table,
-where a batch touches only the days that it is about.
+None has a watermark, because a call may land and a reading may be revised at any age. The readings'
+state is the bronze table, of which a batch touches only the days that it is about.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import HOUR, period_number
 from sunledger.jobs.ingest import ingest_payloads, quarantine, upsert_readings
-from sunledger.jobs.transform import DIMENSIONS, build_models, update_fact
+from sunledger.jobs.transform import update_dimensions, update_fact
 from sunledger.plans.feeds import hourly_call_health
 from sunledger.plans.readings import screen
 from sunledger.plans.star import DEFAULT_LOOKBACK
@@ -25,13 +25,8 @@ from sunledger.streaming.runner import start
 
 def keep_bronze_current(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Upsert the payload files that land in ``folder`` into bronze weather."""
-    return start(
-        warehouse,
-        "bronze_weather",
-        PAYLOADS.stream(warehouse.spark, folder),
-        partial(ingest_payloads, warehouse),
-        every,
-    )
+    calls = PAYLOADS.stream(warehouse.spark, folder)
+    return start(warehouse, "bronze_weather", calls, partial(ingest_payloads, warehouse), every)
 
 
 def keep_gold_current(
@@ -50,7 +45,7 @@ def keep_gold_current(
                 upsert_readings(warehouse, accepted.where(accepted["hour"] == hour))
                 refreshes = [partial(update_fact, warehouse, lookback, cycle=hour)]
                 if hour == hours[-1]:
-                    refreshes.append(partial(build_models, warehouse, DIMENSIONS))
+                    refreshes.append(partial(update_dimensions, warehouse))
                 in_parallel(warehouse.spark, *refreshes)
 
     def on_batch(batches: DataFrame) -> None:
