@@ -189,11 +189,17 @@ class Table:
             entry.repoint(self._load_version(shown).folders, self.version.folders, self.version.number)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
-        """The folders that earlier versions used and none of the last ``keep_versions`` does."""
-        numbers = range(self.version.number, 0, -1)
-        used = [set(self._load_version(number).folders.values()) for number in numbers]
-        superseded = set().union(*used) - set().union(*used[: max(keep_versions, 1)])
-        return [f"{self._home.uri}/{folder}" for folder in sorted(superseded) if self._home.exists(folder)]
+        """The folders that none of the last ``keep_versions`` uses. A write still under way is not among them."""
+        recent = range(self.version.number, 0, -1)[: max(keep_versions, 1)]
+        used = {folder for number in recent for folder in self._load_version(number).folders.values()}
+        used_loads = {folder.split("/")[0] for folder in used}
+        superseded = []
+        for load in self._home.names("load-*"):
+            if load not in used_loads and int(load.split("-")[1]) <= self.version.number:
+                superseded.append(load)
+            elif load in used_loads:
+                superseded += sorted({f"{load}/{name}" for name in self._home.names(f"{load}/*=*")} - used)
+        return [f"{self._home.uri}/{folder}" for folder in superseded]
 
     def _partitions_of(self, days: Collection[date]) -> set[str]:
         return {(day if self.spec.period == "day" else day.replace(day=1)).isoformat() for day in days}

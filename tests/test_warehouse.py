@@ -77,6 +77,7 @@ def test_a_stop_during_the_commit_is_mended_by_a_rerun(warehouse, owner, step, a
     with stopped_at(owner, step):
         warehouse.table(DAILY).upsert(rows(warehouse, REVISED[1:2]))
     assert_rows(warehouse.read(DAILY), after_stop)
+    assert warehouse.table(DAILY).superseded_folders(keep_versions=2) == []
     warehouse.table(DAILY).upsert(rows(warehouse, REVISED[1:2]))
     assert_rows(by_name(warehouse, DAILY), REVISED)
 
