@@ -34,7 +34,7 @@ def test_telemetry_is_filtered_in_the_scan_and_reduced_before_the_shuffle(plan_o
     plan = plan_of("actual_vs_forecast")
     assert "EqualTo(metric,pv_power_w)" in plan
     assert "GreaterThanOrEqual(timestamp_utc," in plan
-    assert "partial_max(struct(ingested_at" in plan
+    assert re.search(r"partial_max_by\(value#\d+, struct\(ingested_at", plan)
 
 
 def test_each_answer_is_parsed_once(plan_of):
