@@ -281,6 +281,12 @@ def stream_sessions(spark: SparkSession, args: Arguments) -> None:
     telemetry_streams.track_reporting_sessions(_warehouse(spark, args), args.telemetry, args.every).awaitTermination()
 
 
+@_command("warehouse telemetry", "every")
+def stream_feed_health(spark: SparkSession, args: Arguments) -> None:
+    """Keep hourly counts of arriving telemetry."""
+    telemetry_streams.watch_feed(_warehouse(spark, args), args.telemetry, args.every).awaitTermination()
+
+
 @_command("warehouse")
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Register all stored tables and the silver view in the session's catalog."""

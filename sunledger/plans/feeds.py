@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import HOUR, MINUTE, SECOND, elapsed, floor_time, plus, utc_day
 from sunledger.functions.geo import PLACE
 from sunledger.operators.sequences import Series, consecutive_runs
-from sunledger.plans.telemetry import keyed_rows
+from sunledger.plans.telemetry import HAS_KEY, keyed_rows
 from sunledger.sources.tables import BRONZE_TELEMETRY
 from sunledger.sources.web import HTTP_OK, HTTP_TOO_MANY_REQUESTS, MAX_ATTEMPTS
 
@@ -60,22 +60,31 @@ def failure_streaks(payloads: DataFrame) -> DataFrame:
     )
 
 
-def hourly_call_health(payloads: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
-    """Calls per UTC hour by how they ended. Works on a table and on a stream alike."""
+def hourly_call_health(calls: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
+    """Count ``distinct_calls`` per UTC hour by how they ended."""
     status = F.col("http_status")
-    return (
-        distinct_calls(payloads)
-        .groupBy(floor_time("fetched_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(status == HTTP_OK).alias("n_ok"),
-            F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("n_rate_limited"),
-            F.count_if(status.isNull()).alias("n_no_answer"),
-            F.count_if(~status.isin(HTTP_OK, HTTP_TOO_MANY_REQUESTS)).alias("n_other_errors"),
-            F.count_if(F.col("attempt") > 1).alias("n_retries"),
-            F.count_if(F.col("landed_at") > plus("fetched_at", late_after)).alias("n_late"),
-        )
+    return calls.groupBy(floor_time("fetched_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(status == HTTP_OK).alias("n_ok"),
+        F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("n_rate_limited"),
+        F.count_if(status.isNull()).alias("n_no_answer"),
+        F.count_if(~status.isin(HTTP_OK, HTTP_TOO_MANY_REQUESTS)).alias("n_other_errors"),
+        F.count_if(F.col("attempt") > 1).alias("n_retries"),
+        F.count_if(F.col("landed_at") > plus("fetched_at", late_after)).alias("n_late"),
+    )
+
+
+def hourly_feed_health(feed: DataFrame, delayed_after: timedelta = HOUR) -> DataFrame:
+    """Count the plant feed's raw rows per hour of arrival, and the troubled ones. Also works on a stream."""
+    delay_s = elapsed("timestamp_utc", "ingested_at", SECOND)
+    hours = feed.groupBy(F.window("ingested_at", "1 hour")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(~F.expr(HAS_KEY)).alias("n_unkeyed"),
+        F.count_if(F.isnull("value")).alias("n_null_values"),
+        F.count_if(delay_s > delayed_after / SECOND).alias("n_delayed"),
+        F.max(delay_s).alias("max_delay_s"),
     )
+    return hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
 
 
 def arrival_delays(feed: DataFrame, accuracy: int = 2000) -> DataFrame:

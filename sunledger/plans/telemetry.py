@@ -21,20 +21,20 @@ KNOWN_METRICS = (*ENERGY_METRICS, BATTERY_VOLTAGE)
 
 DEVICE = ("site_id", "device_id")
 SLOTS_PER_DAY = DAY // QUARTER_HOUR
+HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in BRONZE_TELEMETRY.key)
 
-_HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in BRONZE_TELEMETRY.key)
 _DEVICE_SERIES = Series(DEVICE, "timestamp_utc", stretch=WEEK)
 
 
 def keyed_rows(feed: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """The rows, of all metrics or of some, that say what they measured: site, device, time and metric."""
-    return _of_metrics(feed, metrics).where(_HAS_KEY)
+    return _of_metrics(feed, metrics).where(HAS_KEY)
 
 
 def unkeyed_rows(feed: DataFrame) -> DataFrame:
     """Each of the other rows once, with a ``reason`` that names what is missing."""
     return (
-        feed.where(f"NOT ({_HAS_KEY})")
+        feed.where(f"NOT ({HAS_KEY})")
         .distinct()
         .withColumn("reason", F.concat(F.lit("null "), null_names(BRONZE_TELEMETRY.key)))
     )

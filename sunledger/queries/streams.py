@@ -78,3 +78,10 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(telemetry.track_reporting_sessions, warehouse), by_arrival(Dataset(spark, data_dir).feed, "ingested_at")
     )
     return warehouse.read(tables.REPORTING_SESSIONS)
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry rows per hour of arrival, with those that lack a key or a value or came over an hour late."""
+    warehouse = Warehouse.scratch(spark)
+    replay(partial(telemetry.watch_feed, warehouse), by_arrival(Dataset(spark, data_dir).feed, "ingested_at"))
+    return warehouse.read(tables.FEED_HEALTH)

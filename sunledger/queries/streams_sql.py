@@ -69,3 +69,11 @@ STREAM_REPORTING_SESSIONS = """
         FROM times)
     SELECT site_id, min(timestamp_utc) AS session_start, max(timestamp_utc) AS session_end, count(*) AS n_timestamps
     FROM numbered GROUP BY site_id, session"""
+
+STREAM_FEED_HEALTH = """
+    SELECT date_trunc('hour', ingested_at) AS hour_start, count(*) AS n_rows,
+        count(*) FILTER (device_id IS NULL OR timestamp_utc IS NULL OR metric IS NULL) AS n_unkeyed,
+        count(*) - count(value) AS n_null_values,
+        count(*) FILTER (ingested_at > timestamp_utc + INTERVAL 1 HOUR) AS n_delayed,
+        max(epoch_us(ingested_at) - epoch_us(timestamp_utc)) / 1e6 AS max_delay_s
+    FROM plant_telemetry GROUP BY hour_start"""

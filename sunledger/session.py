@@ -26,10 +26,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few months of day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Keep stream state on disk rather than on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 MAX_PARALLEL_ACTIONS = 4
 

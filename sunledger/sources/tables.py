@@ -238,6 +238,15 @@ REPORTING_SESSIONS = TableSpec(
     key=("site_id", "session_start"),
 )
 
+# Each call to the weather service once, without its text.
+WEATHER_CALLS = TableSpec(
+    "silver",
+    "weather_calls",
+    _columns("fetch_id bigint, fetched_at timestamp, landed_at timestamp, attempt int, http_status int"),
+    key=("fetch_id",),
+    day_column="fetched_at",
+)
+
 FETCH_HEALTH = TableSpec(
     "gold",
     "fetch_health",
@@ -248,4 +257,14 @@ FETCH_HEALTH = TableSpec(
     key=("hour_start",),
 )
 
+FEED_HEALTH = TableSpec(
+    "gold",
+    "feed_health",
+    _columns(
+        "hour_start timestamp, n_rows bigint, n_unkeyed bigint",
+        "n_null_values bigint, n_delayed bigint, max_delay_s double",
+    ),
+    key=("hour_start",),
+)
+
 ALL = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

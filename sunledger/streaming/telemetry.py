@@ -1,6 +1,6 @@
 """Streams over the plant feed.
 
-Backlogs arrive days late and must still count, so no watermark could ever drop state. The state is
+Backlogs arrive days late and must still count, so no watermark could ever drop a sample. Samples are
 therefore kept in tables partitioned by day, of which a batch reads only the days that it is about.
 """
 
@@ -18,10 +18,12 @@ from sunledger.jobs.ingest import ingest_payloads, ingest_telemetry
 from sunledger.jobs.production import load_production, refresh_production_weather
 from sunledger.operators.sequences import extend_sessions
 from sunledger.plans import accuracy, production, telemetry
+from sunledger.plans.feeds import hourly_feed_health
 from sunledger.session import in_parallel
 from sunledger.sources.inputs import PAYLOADS, TELEMETRY
 from sunledger.sources.tables import (
     DAILY_PRODUCTION,
+    FEED_HEALTH,
     FORECAST_ALERTS,
     ON_TIME_POWER,
     REPORTED_TIMES,
@@ -122,3 +124,13 @@ def track_reporting_sessions(
         sessions.replace(extended, {_TIMES_VERSION: times.version.number})
 
     return start(warehouse, "reporting_sessions", TELEMETRY.stream(warehouse.spark, folder), on_batch, every)
+
+
+def watch_feed(warehouse: Warehouse, folder: str, every: str | None = None, disorder: str = "2 days") -> StreamingQuery:
+    """Keep counts of the feed's rows per hour of arrival, to show a stalled or misbehaving collector.
+
+    Unlike measurement times, arrival times only move forward. So the running counts are Spark state
+    under a watermark, which allows files to land out of order by up to ``disorder``.
+    """
+    health = hourly_feed_health(TELEMETRY.stream(warehouse.spark, folder).withWatermark("ingested_at", disorder))
+    return start(warehouse, "feed_health", health, lambda hours: warehouse.table(FEED_HEALTH).upsert(hours), every)

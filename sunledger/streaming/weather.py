@@ -1,7 +1,7 @@
 """Streams over the weather feed.
 
-None has a watermark, because a call may land and a reading may be revised at any age. The readings'
-state is the bronze table, of which a batch touches only the days that it is about.
+None has a watermark, because a call may land and a reading may be revised at any age. The state is
+kept in tables, of which a batch touches only the days that it is about.
 """
 
 from datetime import timedelta
@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.clock import HOUR, period_number
 from sunledger.jobs.ingest import ingest_payloads, quarantine, upsert_readings
 from sunledger.jobs.transform import update_dimensions, update_fact
-from sunledger.plans.feeds import hourly_call_health
+from sunledger.plans.feeds import distinct_calls, hourly_call_health
 from sunledger.plans.readings import screen
 from sunledger.plans.star import DEFAULT_LOOKBACK
 from sunledger.session import cached, in_parallel
 from sunledger.sources.inputs import PAYLOADS, READINGS
-from sunledger.sources.tables import FETCH_HEALTH, READING_QUARANTINE
+from sunledger.sources.tables import FETCH_HEALTH, READING_QUARANTINE, WEATHER_CALLS
 from sunledger.sources.warehouse import Warehouse
 from sunledger.streaming.runner import start
 
@@ -57,9 +57,12 @@ def keep_gold_current(
 
 
 def watch_fetches(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of the calls that land in ``folder``.
+    """Keep hourly counts of the calls that land in ``folder``. A call that lands again counts once."""
 
-    The ids seen and the running counts are Spark state, so a batch only emits the hours that changed.
-    """
-    health = hourly_call_health(PAYLOADS.stream(warehouse.spark, folder))
-    return start(warehouse, "fetch_health", health, lambda hours: warehouse.table(FETCH_HEALTH).upsert(hours), every)
+    def on_batch(landed: DataFrame) -> None:
+        calls = warehouse.table(WEATHER_CALLS)
+        days = calls.rows_per_day(landed)
+        calls.upsert(distinct_calls(landed), days)
+        warehouse.table(FETCH_HEALTH).upsert(hourly_call_health(calls.read(days)))
+
+    return start(warehouse, "fetch_health", PAYLOADS.stream(warehouse.spark, folder), on_batch, every)

@@ -1,7 +1,11 @@
 """Every query against its DuckDB statement, on ordinary, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from sunledger.operators.sequences import stretch_if_long
+from sunledger.plans import readings, revisions
 from sunledger.queries.index import QUERIES
 from tests.compare import assert_matches, statement_of
 
@@ -28,3 +32,9 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_other_queries_give_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(("name", "module"), [("upsert_audit", readings), ("weather_revision_history", revisions)])
+def test_series_that_count_as_long_give_the_same_result(spark, odd_dir, monkeypatch, name, module):
+    monkeypatch.setattr(module, "stretch_if_long", partial(stretch_if_long, max_rows=1))
+    assert_matches(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
