@@ -169,18 +169,19 @@ def with_peer_median(
 
     Peers are the other rows with the same ``within`` (a day, say) at most the radius away. They are
     never listed. Each place adds up the histograms of the nodes that tile its disc, with bands of
-    ``band_width``, and looks at single values only in the bands that hold the middle ranks. Rows at
-    one place share that work and then take their own value out.
+    ``band_width``, and looks at single values only in the bands that hold the middle ranks. Rows whose
+    discs hold the same nodes share that work, and then take their own value out.
     """
     rows = checkpoint(rows)
     tree = CellTree(rows, 2 * radius_km, leaf_size)
-    tiles = _disc_tiles(tree, radius_km)
+    discs = checkpoint(_discs(tree, radius_km))
+    tiles = discs.select("disc", F.explode("nodes").alias("node")).distinct()
     values = (
         salted_join(rows, tree.members.select(*PLACE, "node"), PLACE, [within, value])
         .groupBy("node", within, F.floor(F.col(value) / band_width).alias("band"), value)
         .agg(F.count("*").alias("n"))
     )
-    disc = [*ORIGIN, within]
+    disc = ["disc", within]
     histograms = values.groupBy("node", within, "band").agg(F.sum("n").alias("n"))
     # Whichever row is taken out, the median of the rest needs only ranks middle to middle + 2.
     middle_bands = (
@@ -199,12 +200,11 @@ def with_peer_median(
     )
     top_rank = F.col("n_below") + F.sum("n").over(Window.partitionBy(*disc, "band").orderBy(value))
     middles = (
-        middle_bands.join(tiles, list(ORIGIN))
+        middle_bands.join(tiles, "disc")
         .join(values, ["node", within, "band"])
         .withColumn("past_middle", top_rank - F.col("middle"))
         .groupBy(*disc, "n_all")
         .agg(*(F.min(F.when(F.col("past_middle") >= step, F.col(value))).alias(f"middle_{step}") for step in range(3)))
-        .withColumnsRenamed(dict(zip(ORIGIN, PLACE)))
     )
 
     def among_peers(step: int) -> Column:
@@ -214,17 +214,28 @@ def with_peer_median(
     n_peers = F.col("n_all") - 1
     median = F.when(n_peers % 2 == 1, among_peers(0)).when(n_peers > 0, (among_peers(0) + among_peers(1)) / 2)
     return (
-        rows.join(middles, [*PLACE, within])
+        salted_join(rows, discs.drop("nodes"), PLACE, [within, value])
+        .join(middles, disc)
         .select(*rows.columns, n_peers.alias("n_peers"), median.alias("peer_median"))
     )
 
 
-def _disc_tiles(tree: CellTree, radius_km: float) -> DataFrame:
-    """For each place of the tree, disjoint nodes that hold exactly the places within the radius."""
+def _discs(tree: CellTree, radius_km: float) -> DataFrame:
+    """For each place, disjoint ``nodes`` that hold exactly the places within the radius, and a name for that set.
+
+    Only cubes on the rim are opened, so a disc's nodes grow with the square root of its places.
+    """
     inside = F.col("far_km") <= radius_km
-    candidates = checkpoint(tree.candidates(tree.places(), radius_km))
-    tiles = [candidates.where(inside)]
+    candidates = tree.candidates(tree.places(), radius_km)
+    tiles = []
     for _ in range(tree.depth):
-        candidates = checkpoint(tree.children(candidates.where(~inside), radius_km))
+        candidates = checkpoint(candidates)
         tiles.append(candidates.where(inside))
-    return union_all(tiles).select(*ORIGIN, "node")
+        candidates = tree.children(candidates.where(~inside), radius_km)
+    return (
+        union_all([*tiles, candidates])
+        .groupBy(*ORIGIN)
+        .agg(F.sort_array(F.collect_list("node")))
+        .toDF(*PLACE, "nodes")
+        .withColumn("disc", F.md5(F.array_join("nodes", " ")))
+    )

@@ -7,8 +7,8 @@ from sunledger.functions.geo import PLACE
 from sunledger.operators.joins import salted_join
 from sunledger.operators.spatial import ORIGIN, linked_regions, nearest_places, with_peer_median
 
-# A day's yields, in kWh per kW, fall into some hundreds of bands of this width.
-_YIELD_BAND = 1 / 128
+# Neighbours' yields of a day, in kWh per kW, fall into some dozens of bands of this width.
+_YIELD_BAND = 1 / 32
 
 
 def _located(sites: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from unittest.mock import Mock
 import pytest
 
 from sunledger import cli
-from sunledger.jobs import transform
+from sunledger.jobs import transfer, transform
 from sunledger.sources import inputs, tables
+from sunledger.sources.database import create_table, embedded_database, import_table
 from sunledger.sources.warehouse import Warehouse
+from sunledger.sources.web import Answer, HttpClient
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 
 
@@ -74,6 +76,63 @@ def test_the_steps_can_be_run_one_by_one(warehouse, run, feeds, capsys):
     )
 
 
+@pytest.mark.parametrize(
+    ("command", "options"),
+    [
+        ("stream-weather", ["payloads"]),
+        ("stream-gold", ["readings"]),
+        ("stream-fetch-health", ["payloads"]),
+        ("stream-telemetry", ["telemetry"]),
+        ("stream-join", ["telemetry", "payloads", "sites"]),
+        ("stream-alerts", ["telemetry"]),
+        ("stream-sessions", ["telemetry"]),
+        ("stream-feed-health", ["telemetry"]),
+    ],
+)
+def test_a_stream_ends_when_nothing_has_landed(warehouse, run, tmp_path, command, options):
+    assert run(command, *(f"--{name}={tmp_path}" for name in options)) == cli.EXIT_OK
+    assert warehouse.stored_tables() == []
+
+
+def test_fetched_answers_can_be_loaded(spark, warehouse, run, feeds, tmp_path, monkeypatch):
+    weather = answer([0], cloud_cover=[35])
+    samples = '{"samples": [{"time": "2026-05-24T12:00Z", "metric": "pv_power_w", "value": 2000}]}'
+
+    def get(client, request, attempt):
+        return Answer(200, samples if client.token else weather)
+
+    def fetch(command, landing, *more):
+        # The address and the token are made up for the test.
+        common = [f"--sites={tmp_path}/sites", "--url=https://service.invalid", "--cycle=first"]
+        return cli.main([command, *common, f"--landing={tmp_path}/{landing}", *more])
+
+    monkeypatch.setattr(cli, "HttpClient", type("StandIn", (HttpClient,), {"get": get}))
+    monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
+    feeds["sites"].write.parquet(f"{tmp_path}/sites")
+    frame(spark, inputs.DEVICES.schema, [(10, 1, "solar_charger", 500.0)]).write.parquet(f"{tmp_path}/devices")
+    plant = ("fetch-telemetry", "plant", f"--devices={tmp_path}/devices", "--days=1", "--as-of=2026-05-24")
+
+    assert fetch(*plant) == cli.EXIT_BAD_SETTINGS
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    assert fetch(*plant) == fetch("fetch-weather", "weather") == cli.EXIT_OK
+    assert run("ingest-telemetry", f"--answers={tmp_path}/plant") == cli.EXIT_OK
+    assert run("stream-weather", f"--payloads={tmp_path}/weather") == cli.EXIT_OK
+    assert tuples(warehouse.read(tables.DAILY_PRODUCTION), "actual_kwh") == [(0.5,)]
+    assert tuples(warehouse.read(tables.BRONZE_WEATHER), "latitude", "longitude", "value") == [(*HERE, 35.0)]
+
+
+def test_bronze_weather_can_come_from_a_database(spark, warehouse, run):
+    stored = [(7, at(0), *HERE, "cloud_cover", 35.0, "%", at(1))]
+    with embedded_database(spark) as database:
+        create_table(frame(spark, inputs.STORED_WEATHER.schema, stored), database, "weather", transfer.BRONZE_TYPES)
+        source = [f"--url={database.url}", "--source=weather"]
+        assert run("import-weather", *source) == cli.EXIT_OK
+        assert cli.main(["transfer-hourly", *source, "--target=hourly"]) == cli.EXIT_OK
+        hourly = import_table(spark, database, "hourly", transfer.HOURLY_TYPES, "n_readings")
+        assert tuples(hourly, "timestamp_utc", "cloud_cover_pct") == [(at(0), 35.0)]
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).drop("fetch_id"), stored)
+
+
 def test_bad_settings_and_failures_exit_non_zero(warehouse, run, feeds, tmp_path, capsys):
     assert run("ingest-weather") == cli.EXIT_BAD_SETTINGS
     assert run("ingest-weather", "--prefix", "Not Valid", payloads=feeds["payloads"]) == cli.EXIT_BAD_SETTINGS
