@@ -97,6 +97,15 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix, args.namespace_suffix)
 
 
+def _loaded_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    """For commands that start from stored weather. On a mistyped root they would pass with nothing done."""
+    warehouse = _warehouse(spark, args)
+    bronze = warehouse.table(tables.BRONZE_WEATHER)
+    if not bronze.exists:
+        raise SettingsError(f"{args.warehouse} holds no {bronze.name}; load or restore weather first")
+    return warehouse
+
+
 def _today(args: Arguments) -> date:
     return args.as_of or datetime.now(timezone.utc).date()
 
@@ -179,19 +188,20 @@ def import_weather(spark: SparkSession, args: Arguments) -> None:
 @_command("warehouse", "select full-refresh lookback-hours")
 def build(spark: SparkSession, args: Arguments) -> bool:
     """Build silver and gold from bronze weather, then run the checks."""
-    return transform.transform(_warehouse(spark, args), args.select, args.full_refresh, args.lookback_hours).passed
+    warehouse = _loaded_warehouse(spark, args)
+    return transform.transform(warehouse, args.select, args.full_refresh, args.lookback_hours).passed
 
 
 @_command("warehouse")
 def check(spark: SparkSession, args: Arguments) -> bool:
     """Run the declared checks over the stored tables."""
-    return quality.run_checks(_warehouse(spark, args)).passed
+    return quality.run_checks(_loaded_warehouse(spark, args)).passed
 
 
 @_command("warehouse sites", "history-days")
 def write_forecasts(spark: SparkSession, args: Arguments) -> None:
     """Forecast every site's daily production from radiation, tomorrow's included."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _loaded_warehouse(spark, args)
     site_days = forecast.stored_site_days(warehouse, inputs.SITES.read(spark, args.sites))
     forecast.write_forecasts(warehouse, site_days, args.history_days)
 
@@ -199,7 +209,7 @@ def write_forecasts(spark: SparkSession, args: Arguments) -> None:
 @_command("warehouse sites model", "as-of")
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit and save the fleet's daily model, and store its forecasts."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _loaded_warehouse(spark, args)
     site_days = forecast.stored_site_days(warehouse, inputs.SITES.read(spark, args.sites))
     train_and_forecast(warehouse, site_days, _today(args), args.model)
 

@@ -65,6 +65,7 @@ def test_a_trial_writes_only_prefixed_tables(spark, warehouse, run, feeds):
 def test_the_steps_can_be_run_one_by_one(warehouse, run, feeds, capsys):
     assert run("ingest-weather", payloads=feeds["payloads"]) == cli.EXIT_OK
     assert run("ingest-telemetry", telemetry=feeds["telemetry"]) == cli.EXIT_OK
+    assert run("build", "--select", "fct_typo") == cli.EXIT_BAD_SETTINGS
     assert run("build", "--lookback-hours", "48") == cli.EXIT_OK
     assert run("check") == cli.EXIT_OK
     assert run("write-forecasts", "--history-days", "1", sites=feeds["sites"]) == cli.EXIT_OK
@@ -136,7 +137,7 @@ def test_bronze_weather_can_come_from_a_database(spark, warehouse, run):
 def test_bad_settings_and_failures_exit_non_zero(warehouse, run, feeds, tmp_path, capsys):
     assert run("ingest-weather") == cli.EXIT_BAD_SETTINGS
     assert run("ingest-weather", "--prefix", "Not Valid", payloads=feeds["payloads"]) == cli.EXIT_BAD_SETTINGS
-    assert run("build", "--select", "fct_typo") == cli.EXIT_BAD_SETTINGS
+    assert run("check") == cli.EXIT_BAD_SETTINGS
     assert run("ingest-telemetry", "--telemetry", str(tmp_path / "absent")) == cli.EXIT_FAILED
     assert warehouse.stored_tables() == []
     with pytest.raises(SystemExit, match=str(cli.EXIT_BAD_SETTINGS)):

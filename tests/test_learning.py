@@ -11,8 +11,10 @@ from sunledger.plans import impact, weather
 from sunledger.queries import learning, production
 from sunledger.queries import shared_sql as shared
 from sunledger.queries.dataset import Dataset
+from sunledger.sources import inputs
+from tests import odd_fleet
 from tests.compare import assert_matches, connect
-from tests.rows import assert_rows, at, frame, tuples
+from tests.rows import HERE, assert_rows, at, frame, tuples
 
 FEATURES = list(weather.DAILY_FEATURES)
 
@@ -183,3 +185,34 @@ def test_a_feature_that_is_noise_matters_least(spark, odd_dir):
     shares = learning.weather_feature_importance(spark, odd_dir).toPandas()
     np.testing.assert_allclose(shares.groupby(["site_id", "season"])["share"].sum(), 1)
     assert shares.groupby("feature")["share"].mean().idxmin() == "mean_cloud_cover_pct"
+
+
+@pytest.fixture(scope="module")
+def constant_dir(tmp_path_factory):
+    """One made-up site whose power and weather never vary, which leaves nothing to learn."""
+    hours = range(24 * 16)
+    readings = [(at(hour), *HERE, name, 100.0, unit, at(0)) for hour in hours for name, unit, *_ in odd_fleet.VARIABLES]
+    tables = {
+        inputs.SITES.name: [(1, "only", *HERE, None, None, None)],
+        inputs.DEVICES.name: [(10, 1, "solar_charger", 1000.0)],
+        inputs.STORED_WEATHER.name: [(number, *reading) for number, reading in enumerate(readings)],
+        inputs.TELEMETRY.name: [(hour, 1, 10, at(hour), "pv_power_w", 400.0, at(hour)) for hour in hours],
+    }
+    return odd_fleet.write(tmp_path_factory.mktemp("constant"), tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (learning.fleet_yield_regression, "rmse", 0),
+        (learning.learned_daily_forecast, "forecast_kwh", 2.4),
+        (learning.learned_hourly_forecast, "forecast_kwh", 0.1),
+        (learning.low_yield_classifier, "low_probability", 1 / 7),
+        (learning.production_profile_clusters, "distance", 0),
+        (learning.weather_feature_importance, "importance_kwh", 0),
+    ],
+)
+def test_a_fleet_that_never_varies(spark, constant_dir, query, column, expected):
+    values = [value for (value,) in tuples(query(spark, constant_dir), column)]
+    assert values
+    assert values == pytest.approx([expected] * len(values), abs=1e-9)
