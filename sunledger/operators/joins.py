@@ -11,6 +11,9 @@ from sunledger.functions.clock import HOUR, MICROSECOND, WEEK, period_number, pl
 
 SALTS = 16
 MAX_BROADCAST_ROWS = 200_000
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 4096
+ROWS_PER_SALT = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +40,28 @@ def salted_join(
     return spread.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def hot_key_join(
+    rows: DataFrame, register: DataFrame, on: Sequence[str], load: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join with a register of any size, splitting only the heaviest keys.
+
+    The register has one row per key, whose column ``load`` says how many ``rows`` have that key. It is
+    read twice, so it should be a stored table. Each hot key is split in proportion to its load.
+    """
+    heaviest = register.where(F.col(load) > ROWS_PER_SALT).orderBy(F.desc(load), *on).limit(MAX_HOT_KEYS)
+    wanted = F.least(F.ceil(F.col(load) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot = F.broadcast(heaviest.select(*on, wanted.cast("int").alias("_salt")))
+    salts = F.coalesce("_salt", F.lit(1))
+    spread = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = register.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(register: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow table, marked for broadcast if a count proves it small, and else left to a shuffled join."""
+    return F.broadcast(register) if register.count() <= max_broadcast_rows else register
+
+
 def lookup_join(
     rows: DataFrame,
     register: DataFrame,
