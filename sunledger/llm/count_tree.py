@@ -100,4 +100,5 @@ def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     subtree = FANOUT
     while subtree * FANOUT < len(members):
         subtree *= FANOUT
-    return np.concatenate([_packing_order(points, members[at : at + subtree]) for at in range(0, len(members), subtree)])
+    parts = np.split(members, range(subtree, len(members), subtree))
+    return np.concatenate([_packing_order(points, part) for part in parts])

@@ -131,14 +131,3 @@ def with_total_before(
         .withColumn(name, F.zeroifnull("_base") + F.zeroifnull(within))
         .drop("_range", "_at", "_base")
     )
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of at most ``max_rows`` labelled ids, picked by a hash of the id.
-
-    Null ids and labels are ignored. An id with both labels counts as 1.
-    """
-    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").join(docs, "doc_id", "left_semi")
-    known = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

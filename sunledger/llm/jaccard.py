@@ -63,11 +63,14 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets:
     copies = documents.where("n_shingles > 0").groupBy(*_FINGERPRINT)
     copies = stored(copies.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")).where("copies > 1"))
     documents = hot_key_join(documents, copies, _FINGERPRINT, "copies", ["doc_id"], "left")
-    documents = stored(documents.selectExpr("doc_id", "n_shingles", "coalesce(copy_of, doc_id) AS copy_of", "doc", "row"))
+    documents = stored(documents.selectExpr("doc_id", "n_shingles", "nvl(copy_of, doc_id) AS copy_of", "doc", "row"))
+
+    def shingles(batch: pa.Array) -> Columns:
+        return {"shingles": shingle_sets(batch, width).to_lists()}
 
     hopeful = documents.where("n_shingles > 0 AND doc_id = copy_of").join(_loners(sketches), "row", "left_anti")
     texts = texts.join(broadcast_if_small(stored(hopeful.select("doc"))), "doc", "left_semi").dropDuplicates(["doc"])
-    sets = with_measures(texts, lambda batch: {"shingles": shingle_sets(batch, width).to_lists()}, "shingles array<long>")
+    sets = with_measures(texts, shingles, "shingles array<long>")
     links, components = _connect(stored(sets.select("doc.doc_id", "shingles")), percent, tile_sets)
 
     labels = components.withColumnRenamed("node", "copy_of").join(copies.select("copy_of", "copies"), "copy_of", "left")
@@ -140,13 +143,14 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     shingles = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("block"))
     shared = hot_key_join(postings, stored(shingles.where("holders > 1")), ["shingle"], "holders", ["doc_id"])
     from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("block"))
+    enough_for_an_equal = (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")
     return stored(
         shared.groupBy("doc_id", "size", "holders", "block")
         .count()
         .withColumn("rest", F.sum("count").over(from_the_end))
         .where(f"100 * rest >= {percent} * size")
         .groupBy("doc_id", "block", F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("room"))
-        .agg(F.max(F.expr("rest / size")).alias("reach"), F.bool_or(F.expr(f"{100 + percent} * rest >= {2 * percent} * size")).alias("may_be_smaller"))
+        .agg(F.expr("max(rest / size) AS reach"), F.bool_or(enough_for_an_equal).alias("may_be_smaller"))
     )
 
 
@@ -184,14 +188,16 @@ def _cells_across_tiles(members: DataFrame, components: DataFrame, tile_sets: in
     members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = stored(members.selectExpr("block", "doc_id", "room", "may_be_smaller", "nvl(component, doc_id) AS label"))
     largest = F.max(F.struct("count", "label"))["label"]
-    mains = members.groupBy("block", "label").count().groupBy("block").agg(largest.alias("main"), F.sum("count").alias("n"))
+    groups = members.groupBy("block", "label").count()
+    mains = groups.groupBy("block").agg(largest.alias("main"), F.sum("count").alias("n"))
     members = hot_key_join(members, stored(mains), ["block"], "n", ["doc_id"])
 
     stray, smaller = F.col("label") != F.col("main"), F.col("may_be_smaller")
-    roles = {(0, True): stray & smaller, (0, False): F.lit(True), (1, True): stray & ~smaller, (1, False): ~stray & smaller}
+    rows_and_columns = [(stray & smaller, F.lit(True)), (stray & ~smaller, ~stray & smaller)]
     held = [
-        F.when(holds, F.struct(F.lit(grid).alias("grid"), F.lit(is_row).alias("is_row")))
-        for (grid, is_row), holds in roles.items()
+        F.when(holds, F.struct(F.lit(grid).alias("grid"), F.lit(side == 0).alias("is_row")))
+        for grid, sides in enumerate(rows_and_columns)
+        for side, holds in enumerate(sides)
     ]
     sides = stored(members.select("block", "doc_id", "room", "label", F.inline(F.array_compact(F.array(*held)))))
     grids = sides.groupBy("block", "grid").agg(
@@ -200,7 +206,8 @@ def _cells_across_tiles(members: DataFrame, components: DataFrame, tile_sets: in
         F.ceil(F.expr("sum(room) FILTER (WHERE NOT is_row)") / tile_sets).alias("n_columns"),
     )
     sides = hot_key_join(sides, stored(grids.dropna()), ["block", "grid"], "n", ["doc_id"])
-    sides = sides.withColumn("facing", F.explode(F.when(F.col("is_row"), _all_tiles("n_columns")).otherwise(_all_tiles("n_rows"))))
+    facing = F.when(F.col("is_row"), _all_tiles("n_columns")).otherwise(_all_tiles("n_rows"))
+    sides = sides.withColumn("facing", F.explode(facing))
     cell = F.when(F.col("is_row"), F.array("grid", _own_tile("n_rows"), "facing"))
     cell = cell.otherwise(F.array("grid", "facing", _own_tile("n_columns")))
     return sides.select("doc_id", "label", "block", F.xxhash64(cell).alias("cell"))

@@ -96,6 +96,5 @@ def _line_sequences(docs: DataFrame) -> DataFrame:
     stretch = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
     along = Window.partitionBy("doc", "stretch").orderBy("pos")
     position = {"sequence": F.first("row").over(along), "place": F.row_number().over(along) - 1}
-    return stored(
-        repeated.withColumn("stretch", stretch).withColumns(position).select(*POSITION, "symbol", "doc", "line", "chars")
-    )
+    repeated = repeated.withColumn("stretch", stretch).withColumns(position)
+    return stored(repeated.select(*POSITION, "symbol", "doc", "line", "chars"))

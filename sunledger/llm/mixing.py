@@ -175,7 +175,9 @@ def permute(indices: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return result.astype(np.int64)
 
 
-def _plan_sources(sized: DataFrame, weights: Weights, budget_share: float, max_epochs: int, block_words: int) -> pa.Table:
+def _plan_sources(
+    sized: DataFrame, weights: Weights, budget_share: float, max_epochs: int, block_words: int
+) -> pa.Table:
     """Each source's size, its target, and the ``quota`` of blocks that holds the target."""
     totals = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:

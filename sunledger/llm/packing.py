@@ -48,7 +48,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: i
     row = unused_name(pieces, "row")
     pieces = numbered(pieces, row)
     pools = max(1, math.ceil(pieces.count() / pool_size))
-    items = pieces.select(F.col(row).alias("row"), F.xxhash64("doc_id", "piece").alias("name"), "doc_id", "piece", "length")
+    items = pieces.selectExpr(f"{row} AS row", "xxhash64(doc_id, piece) AS name", "doc_id", "piece", "length")
     # Only the row number can spread pieces that share their name with a whole pool's worth of others.
     crowded = items.groupBy("name").count().where(F.col("count") > pool_size)
     crowded = F.broadcast(crowded.orderBy(F.desc("count"), "name").limit(MAX_HOT_KEYS))

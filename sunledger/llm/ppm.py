@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import texts as tx
+from sunledger.llm.counts import count_keys
 from sunledger.llm.frames import stored
 from sunledger.llm.ragged import Ragged
-from sunledger.llm.scoring import Model, count_keys
+from sunledger.llm.scoring import Model
 
 MAX_ORDER = 7
 ALPHABET = 256
@@ -34,7 +35,8 @@ def train_ppm(docs: DataFrame, order: int = 4) -> Model:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
     keys_of = partial(_grams, order=order)
     counts = count_keys(docs, keys_of)
-    return Model(keys_of, counts, partial(with_log_probability, trie=context_trie(counts, order), order=order), ("score",))
+    values_of = partial(with_log_probability, trie=context_trie(counts, order), order=order)
+    return Model(keys_of, counts, values_of, ("score",))
 
 
 def context_trie(counts: DataFrame, order: int) -> DataFrame:

@@ -6,7 +6,21 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm import jaccard, language, line_dedup, mixing, packing, ppm, quality_rules, scoring, tokens
+from sunledger.llm import (
+    graph_search,
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    nn_descent,
+    packing,
+    ppm,
+    quality_model,
+    quality_rules,
+    scoring,
+    tokens,
+    toxicity,
+)
 from sunledger.sources.inputs import Input
 
 DOCUMENTS = Input("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -45,9 +59,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the good ones among four fifths of the labels and no bad ones."""
+    docs, held_out = DOCUMENTS.load(spark, data_dir), in_fold(0, of=5)
+    trusted = LABELS.load(spark, data_dir).where(~held_out & (F.col("quality") == 1))
+    scored = quality_model.score_quality(docs, quality_model.train_quality_model(docs, trusted))
+    return _verdicts(scored, held_out, threshold=0.3)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document survives line-first cleaning, and why."""
-    return quality_rules.clean_lines(DOCUMENTS.load(spark, data_dir).select("doc_id", "text")).drop("text", "clean_text")
+    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    return quality_rules.clean_lines(docs).drop("text", "clean_text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every one whose id is divisible by 20."""
+    embeddings = EMBEDDINGS.load(spark, data_dir)
+    return graph_search.search_graph(nn_descent.build_graph(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +84,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_lines(DOCUMENTS.load(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from two thirds of the labels."""
+    docs, held_out = DOCUMENTS.load(spark, data_dir), in_fold(1, of=3)
+    model = toxicity.train_toxicity(docs, LABELS.load(spark, data_dir).where(~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out, threshold=0.7)
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether a document is in this fold, by a checksum of its id. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
@@ -85,3 +121,8 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     """Tokenize and pack. Each piece's ids are reduced to a checksum, so that they need not be shuffled."""
     pieces = packing.cut_into_pieces(tokens.tokenize(docs))
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -1,5 +1,6 @@
 """Rows of unequal length in flat arrays, so that a task handles a batch of texts without a loop per item."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -115,3 +116,11 @@ class Ragged:
         first[1:] = values[1:] != values[:-1]
         first[self.offsets[:-1][self.sizes > 0]] = True
         return self.holding(values).where(first)
+
+
+def side_by_side(parts: Sequence[Ragged]) -> Ragged:
+    """Rows that hold the same row of every part, one after another."""
+    sizes = np.concatenate([part.sizes for part in parts])
+    stacked = Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+    interleaved = stacked.take(np.arange(len(stacked)).reshape(len(parts), -1).T.ravel())
+    return Ragged(interleaved.values, interleaved.offsets[:: len(parts)])

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import texts as tx
-from sunledger.llm.frames import Columns, map_slices, numbered, quoted, stored, unused_name, with_measures
+from sunledger.llm.counts import KeysOf, count_keys, most_frequent
+from sunledger.llm.frames import Columns, numbered, quoted, stored, unused_name, with_measures
 from sunledger.llm.ragged import Ragged
 from sunledger.operators.joins import hot_key_join
 
-KeysOf = Callable[[pa.Array], Ragged]
-
 
 @dataclass(frozen=True)
 class Model:
@@ -39,17 +38,6 @@ class Model:
         return self.counts.agg(F.sum("n")).first()[0] or 0
 
 
-def count_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
-    """A stored table of every ``key`` in the texts and its count ``n``."""
-
-    def partial_counts(batch: pa.RecordBatch) -> Columns:
-        keys, counts = np.unique(keys_of(batch["text"]).values.view(np.int64), return_counts=True)
-        return {"key": keys, "n": counts}
-
-    counts = map_slices(docs.select("text"), partial_counts, "key long, n long", size=1 << 22)
-    return stored(counts.groupBy("key").agg(F.sum("n").alias("n")))
-
-
 def train_unigram(docs: DataFrame) -> Model:
     """The yardstick for other models: word frequencies with add-one smoothing, over all ``docs``.
 
@@ -60,8 +48,8 @@ def train_unigram(docs: DataFrame) -> Model:
     total, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
 
     def values_of(keys: DataFrame) -> DataFrame:
-        probability = (F.zeroifnull("n") + 1) / (total + distinct + 1)
-        values = {"n_tokens": F.lit(1), "n_known": F.col("n").isNotNull().cast("int"), "base_score": F.log10(probability)}
+        score = F.log10((F.zeroifnull("n") + 1) / (total + distinct + 1))
+        values = {"n_tokens": F.lit(1), "n_known": F.col("n").isNotNull().cast("int"), "base_score": score}
         return keys.join(counts, "key", "left").withColumns(values).drop("n")
 
     return Model(_word_tokens, counts, values_of, ("n_tokens", "n_known", "base_score"))
@@ -73,7 +61,7 @@ def score_documents(docs: DataFrame, *models: Model, max_broadcast_keys: int = 1
     Every row is scored on its own, whatever its id. A null text counts as empty, columns named like an output
     are replaced, and an empty table gives no rows.
     """
-    heads = [model.values_of(_most_frequent(model.counts, max_broadcast_keys)).toArrow() for model in models]
+    heads = [model.values_of(most_frequent(model.counts, max_broadcast_keys).drop("n")).toArrow() for model in models]
     kinds = {
         name: "long" if pa.types.is_integer(head[name].type) else "double"
         for model, head in zip(models, heads, strict=True)
@@ -104,18 +92,6 @@ def _word_tokens(texts: pa.Array) -> Ragged:
     return tx.framed(tx.word_hashes(tx.lower_ascii(tx.utf8(texts))), b"", b"\0")
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the most frequent keys, found from a histogram of a few hundred rows and not a sort."""
-    grade = F.floor(4 * F.log2("n"))
-    too_rare = -1
-    for level, n_keys in sorted(counts.groupBy(grade).count().collect(), reverse=True):
-        limit -= n_keys
-        if limit < 0:
-            too_rare = level
-            break
-    return counts.where(grade > too_rare).select("key")
-
-
 def _look_up(keys: Ragged, table: pd.DataFrame, rare: str) -> dict:
     """Each text's sums over the keys in ``table``, and under the name ``rare`` its other keys."""
     places = table.index.get_indexer(keys.values.view(np.int64))

@@ -1,6 +1,6 @@
 """A suffix array with longest common prefixes over many sequences, in DataFrame operations alone."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import with_total_before
@@ -30,10 +30,11 @@ def with_lcp_interval(suffixes: DataFrame, depth: Column) -> DataFrame:
     ``depth`` may depend on a suffix's first symbol.
     """
     opens = (F.col("lcp") < depth).cast("int")
-    return with_total_before(suffixes, [], ["rank"], opens, "interval").withColumn("interval", F.col("interval") + opens)
+    counted = with_total_before(suffixes, [], ["rank"], opens, "interval")
+    return counted.withColumn("interval", F.col("interval") + opens)
 
 
-def _along_sequence() -> Window:
+def _along_sequence() -> WindowSpec:
     return Window.partitionBy("sequence").orderBy("place")
 
 
