@@ -59,19 +59,20 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int =
 
 def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     lines = _line_sequences(docs)
-    lines = lines.withColumn("depth", F.when(F.col("chars") >= min_chars, 1).otherwise(min_lines))
-    suffixes = checkpoint(suffix_array(lines).join(lines.drop("symbol", "chars"), POSITION))
-    suffixes = checkpoint(with_lcp_interval(suffixes, F.col("depth")))
+    # A repeat of any length is covered by those of the least length that begin at each of its lines.
+    depths = F.array_distinct(F.array(F.lit(min_lines), F.when(F.col("chars") >= min_chars, 1).otherwise(min_lines)))
+    suffixes = suffix_array(lines).join(lines, POSITION).withColumn("depth", F.explode(depths))
+    suffixes = checkpoint(with_lcp_interval(checkpoint(suffixes.drop("symbol", "chars"))))
 
-    occurrence = F.struct("doc", "line")
-    repeats = suffixes.groupBy("interval").agg(F.min(occurrence).alias("earliest"), F.count("*").alias("copies"))
-    suffixes = hot_key_join(suffixes, checkpoint(repeats.where("copies > 1")), ["interval"], "copies", POSITION, "left")
+    interval, occurrence = ["depth", "interval"], F.struct("doc", "line")
+    repeats = suffixes.groupBy(*interval).agg(F.min(occurrence).alias("earliest"), F.count("*").alias("copies"))
+    suffixes = hot_key_join(suffixes, checkpoint(repeats.where("copies > 1")), interval, "copies", POSITION, "left")
 
     along = Window.partitionBy("sequence").orderBy("place")
     copy_end = F.when(occurrence != F.col("earliest"), F.col("place") + F.col("depth"))
     return (
         suffixes.withColumn("covered_to", F.max(copy_end).over(along))
-        .where("place < covered_to")
+        .where(f"place < covered_to AND depth = {min_lines}")
         .withColumn("run", F.col("place") - F.row_number().over(along))
         .groupBy("sequence", "run", "doc")
         .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"))

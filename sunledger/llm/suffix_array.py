@@ -1,6 +1,6 @@
 """A suffix array with longest common prefixes over many sequences, in DataFrame operations alone."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import with_total_before
@@ -24,13 +24,10 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     return _with_lcp(ranked.join(before, "rank", "left"), symbols).select(*POSITION, "rank", "lcp")
 
 
-def with_lcp_interval(suffixes: DataFrame, depth: Column) -> DataFrame:
-    """Number, as ``interval``, the stretches of the suffix array whose suffixes share ``depth`` symbols.
-
-    ``depth`` may depend on a suffix's first symbol.
-    """
-    opens = (F.col("lcp") < depth).cast("int")
-    counted = with_total_before(suffixes, [], ["rank"], opens, "interval")
+def with_lcp_interval(suffixes: DataFrame) -> DataFrame:
+    """For each ``depth``, number as ``interval`` the stretches of the array whose suffixes share that many symbols."""
+    opens = (F.col("lcp") < F.col("depth")).cast("int")
+    counted = with_total_before(suffixes, ["depth"], ["rank"], opens, "interval")
     return counted.withColumn("interval", F.col("interval") + opens)
 
 
