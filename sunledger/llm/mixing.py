@@ -107,7 +107,7 @@ def words_taken(mix: Mix) -> DataFrame:
 
 def block_texts(mix: Mix, docs: DataFrame) -> DataFrame:
     """The mixed corpus: ``shard``, ``slot``, ``source``, ``doc_ids`` and ``text``, its words joined by spaces."""
-    wanted = F.struct("shard", "slot", "place", F.col("first_word").cast("int"), F.col("n_words").cast("int"))
+    wanted = F.struct("shard", "slot", "place", "first_word", "n_words")
     requests = mix.spans.groupBy("doc", "start").agg(F.collect_list(wanted).alias("spans"))
     texts = docs.select(content_key("text", "source").alias("doc"), "source", "text").dropDuplicates(["doc"])
     words = F.regexp_extract_all("text", F.lit(f"[^{WHITE_SPACE}]+"), 0)
@@ -115,7 +115,7 @@ def block_texts(mix: Mix, docs: DataFrame) -> DataFrame:
         texts.join(requests, "doc")
         .select("source", "doc.doc_id", "spans", words.alias("words"))
         .select("source", "doc_id", "words", F.inline("spans"))
-        .withColumn("text", F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), " "))
+        .withColumn("text", F.expr("array_join(slice(words, int(first_word) + 1, int(n_words)), ' ')"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text")))
     blocks = parts.groupBy("shard", "slot", "source").agg(in_order.alias("parts"))
