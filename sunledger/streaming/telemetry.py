@@ -126,11 +126,11 @@ def track_reporting_sessions(
     return start(warehouse, "reporting_sessions", TELEMETRY.stream(warehouse.spark, folder), on_batch, every)
 
 
-def watch_feed(warehouse: Warehouse, folder: str, every: str | None = None, disorder: str = "2 days") -> StreamingQuery:
+def watch_feed(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep counts of the feed's rows per hour of arrival, to show a stalled or misbehaving collector.
 
-    Unlike measurement times, arrival times only move forward. So the running counts are Spark state
-    under a watermark, which allows files to land out of order by up to ``disorder``.
+    A stalled collector's files land late and must still count, so there is no watermark. The running counts
+    are Spark state of one small row per hour.
     """
-    health = hourly_feed_health(TELEMETRY.stream(warehouse.spark, folder).withWatermark("ingested_at", disorder))
+    health = hourly_feed_health(TELEMETRY.stream(warehouse.spark, folder))
     return start(warehouse, "feed_health", health, lambda hours: warehouse.table(FEED_HEALTH).upsert(hours), every)

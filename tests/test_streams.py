@@ -116,3 +116,11 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark):
         sorted(number for (number,) in tuples(rows, "ingest_seq")) for rows in by_arrival(feed, "ingested_at")
     ]
     assert deliveries == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
+
+
+def test_feed_health_counts_a_file_that_lands_a_week_late(spark, warehouse, tmp_path):
+    for number, arrival in enumerate([1, 200, 201, 1.5]):
+        land(power_feed(spark, (number, 0, 5.0, arrival)), tmp_path)
+        catch_up(partial(telemetry.watch_feed, warehouse, str(tmp_path)))
+    counts = warehouse.read(tables.FEED_HEALTH).select("hour_start", "n_rows")
+    assert_rows(counts, [(at(1), 2), (at(200), 1), (at(201), 1)])
