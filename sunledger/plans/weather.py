@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import is_daytime, season
-from sunledger.functions.clock import DAY, HOUR, MICROSECOND, WEEK, elapsed, utc_day, utc_hour
+from sunledger.functions.clock import HOUR, MICROSECOND, WEEK, elapsed, utc_day, utc_hour
 from sunledger.functions.geo import PLACE
 from sunledger.functions.keys import LOCATION_KEY
 from sunledger.operators.joins import lookup_join, salted_join
@@ -18,6 +18,7 @@ from sunledger.sources.tables import METRIC_OF_VARIABLE
 
 RADIATION = "shortwave_radiation"
 CLOUD_COVER = "cloud_cover"
+MAX_ZONE_OFFSET_HOURS = 14
 
 # The daily inputs of the forecasts, as aggregates over hourly metrics.
 DAILY_FEATURES = {
@@ -143,23 +144,24 @@ def gaps(bronze: DataFrame, variables: DataFrame) -> DataFrame:
     )
 
 
-def backfill_plan(holes: DataFrame, sites: DataFrame, now: Column, reach: timedelta = 92 * DAY) -> DataFrame:
-    """One request per location that would cover its past ``gaps``, in the shape of the sites table.
+def backfill_plan(holes: DataFrame, sites: DataFrame, now: Column) -> DataFrame:
+    """One request per location that covers all of its ``gaps``, past and ahead, in the shape of the sites table.
 
-    ``past_hours`` goes back to the oldest hole that begins within the service's ``reach``. Where sites
-    share a location, the one with the least id asks for all. Times are requested in UTC.
+    The site with the least id asks for a location, in its own zone, so that the answers come on the clock of
+    the stored rows. As that clock may be hours off UTC, such requests reach further both ways. A location
+    without a site has a null ``site_id`` and asks in UTC.
     """
-    age_hours = F.ceil(elapsed("last_before", now, HOUR)).cast("int")
-    wanted = (
-        holes.withColumn("past_hours", age_hours)
-        .where(F.col("past_hours").between(1, reach // HOUR))
-        .groupBy(*PLACE)
-        .agg(F.max("past_hours").alias("past_hours"), F.sum("missing_hours").alias("missing_values"))
-    )
-    askers = sites.groupBy(*PLACE).agg(F.min("site_id").alias("site_id"))
-    return askers.join(wanted, list(PLACE)).selectExpr(
-        "site_id", *PLACE, "'UTC' AS timezone", "past_hours", "0 AS forecast_hours", "missing_values"
+    wanted = holes.withColumn("now", now).groupBy(*PLACE).agg(
+        F.max(F.ceil(elapsed("last_before", "now", HOUR))).alias("past_hours"),
+        F.max(F.ceil(elapsed("now", "first_after", HOUR))).alias("forecast_hours"),
+        F.sum("missing_hours").alias("missing_values"),
     )
+    askers = sites.groupBy(*PLACE).agg(F.min("site_id").alias("site_id"), F.min_by("timezone", "site_id").alias("zone"))
+    zone = F.coalesce("zone", F.lit("UTC"))
+    margin = F.when(zone == "UTC", 0).otherwise(MAX_ZONE_OFFSET_HOURS)
+    reach = {name: F.greatest(F.col(name) + margin, F.lit(0)).cast("int") for name in ("past_hours", "forecast_hours")}
+    requests = wanted.join(askers, list(PLACE), "left").withColumns(reach)
+    return requests.select("site_id", *PLACE, zone.alias("timezone"), *reach, "missing_values")
 
 
 def fill_gaps(bronze: DataFrame, variables: DataFrame, longest: timedelta = 6 * HOUR) -> DataFrame:

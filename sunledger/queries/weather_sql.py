@@ -52,13 +52,15 @@ WEATHER_GAPS = f"""
     WHERE hours > 1 GROUP BY ALL"""
 
 WEATHER_BACKFILL_PLAN = f"""
-    WITH aged AS (
-        SELECT *, ceil((epoch_us(now) - epoch_us(last_before)) / 3.6e9)::INT AS age
-        FROM ({WEATHER_GAPS}), (SELECT max(ingested_at) AS now FROM meteo_raw)),
-    askers AS (SELECT min(site_id) AS site_id, latitude, longitude FROM sites GROUP BY ALL)
-    SELECT site_id, latitude, longitude, 'UTC' AS timezone, max(age) AS past_hours, 0 AS forecast_hours,
+    WITH askers AS (SELECT * FROM sites QUALIFY site_id = min(site_id) OVER (PARTITION BY latitude, longitude)),
+    holes AS (
+        SELECT *, if(timezone <> 'UTC', 14, 0) AS margin, (SELECT epoch_us(max(ingested_at)) FROM meteo_raw) AS now
+        FROM ({WEATHER_GAPS}) LEFT JOIN askers USING (latitude, longitude))
+    SELECT site_id, latitude, longitude, coalesce(timezone, 'UTC') AS timezone,
+        greatest(0, max(ceil((now - epoch_us(last_before)) / 3.6e9) + margin))::INT AS past_hours,
+        greatest(0, max(ceil((epoch_us(first_after) - now) / 3.6e9) + margin))::INT AS forecast_hours,
         sum(missing_hours)::BIGINT AS missing_values
-    FROM askers JOIN aged USING (latitude, longitude) WHERE age BETWEEN 1 AND 92 * 24 GROUP BY ALL"""
+    FROM holes GROUP BY ALL"""
 
 WEATHER_GAP_FILL = f"""
     SELECT timestamp_utc + to_hours(step) AS timestamp_utc, latitude, longitude, variable_name,
