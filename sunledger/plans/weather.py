@@ -13,7 +13,7 @@ from sunledger.functions.keys import LOCATION_KEY
 from sunledger.operators.joins import lookup_join, salted_join
 from sunledger.operators.sequences import Series, with_previous
 from sunledger.plans.production import with_day
-from sunledger.plans.star import GRAIN, known_values, pivot_variables, snap_places
+from sunledger.plans.star import GRAIN, known_values, pivot_variables, snap_places, stage_hourly
 from sunledger.sources.tables import METRIC_OF_VARIABLE
 
 RADIATION = "shortwave_radiation"
@@ -76,8 +76,9 @@ def keyed_daily_features(bronze: DataFrame) -> DataFrame:
 
 
 def daytime_features(bronze: DataFrame) -> DataFrame:
-    """``daily_features`` over daytime hours, with the star schema's locations and its notion of daytime."""
-    return daily_features(snap_places(known_values(bronze).where(is_daytime("timestamp_utc"))))
+    """``DAILY_FEATURES`` over the star schema's daytime rows, so locations that share a key count once."""
+    hours = with_day(stage_hourly(bronze.where(is_daytime("timestamp_utc"))))
+    return hours.groupBy(*PLACE, "date_day").agg(*daily_feature_columns(), F.count("*").alias("n_hours"))
 
 
 def daily_radiation(bronze: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ DAILY_WEATHER_FEATURES = f"""
 DAYTIME_WEATHER_SUMMARY = f"""
     SELECT latitude, longitude, timestamp_utc::DATE AS date_day, {FEATURE_COLUMNS},
         count(DISTINCT timestamp_utc) AS n_hours
-    FROM {snapped("meteo_raw")} WHERE value IS NOT NULL AND hour(timestamp_utc) BETWEEN 6 AND 20 GROUP BY ALL"""
+    FROM (SELECT {WEATHER_KEY}, max(value) AS value FROM {snapped("meteo_raw")} GROUP BY ALL)
+    WHERE value IS NOT NULL AND hour(timestamp_utc) BETWEEN 6 AND 20 GROUP BY ALL"""
 
 SEASONAL_WEATHER_PROFILE = f"""
     WITH readings AS (

@@ -24,3 +24,9 @@ def test_the_backfill_plan_covers_every_hole_on_its_own_clock(spark):
         weather.backfill_plan(holes, frame(spark, inputs.SITES.schema, sites), F.lit(at(0))).drop("longitude"),
         [(1, 1.0, "UTC", 3000, 0, 2), (2, 2.0, "auto", 19, 34, 22), (None, 3.0, "UTC", 0, 14, 3)],
     )
+
+
+def test_locations_with_one_key_count_once_in_the_daytime_summary(spark):
+    readings = [(1.0000001, 12, 300.0), (1.0000002, 12, 500.0), (1.0, 20, 250.0), (1.0, 21, 999.0)]
+    summary = weather.daytime_features(stored_weather(spark, weather.RADIATION, *readings))
+    assert_rows(summary.select("latitude", "shortwave_kwh_m2", "n_hours"), [(1.0, 0.75, 2)])
