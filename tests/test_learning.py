@@ -183,10 +183,21 @@ def test_contributions_share_an_interaction_equally(spark):
 def test_a_feature_that_is_noise_matters_least(spark, odd_dir):
     # In the odd fleet, cloud cover is drawn at random, while the other features follow the light.
     shares = learning.weather_feature_importance(spark, odd_dir).toPandas()
-    np.testing.assert_allclose(shares.groupby(["site_id", "season"])["share"].sum(), 1)
+    reporting = connect(odd_dir).sql(f"SELECT DISTINCT site_id FROM {shared.ACTUALS}").fetchall()
+    assert set(shares.site_id) == {site for (site,) in reporting}
+    # Site 6 never produces, and the other three have no weather.
+    assert set(shares[shares.n_days == 0].site_id) == set(shares[shares.share.isna()].site_id) == {6, 8, 9, 77}
+    np.testing.assert_allclose(shares.dropna().groupby(["site_id", "season"])["share"].sum(), 1)
     assert shares.groupby("feature")["share"].mean().idxmin() == "mean_cloud_cover_pct"
 
 
+def test_a_site_that_rarely_produces_keeps_its_days_and_labels(spark):
+    days = [(1, at(days=day).date(), kwh) for day, kwh in enumerate([0.0, 0.0, 0.0, -1.0, 9.0])]
+    actuals = frame(spark, "site_id bigint, date_day date, actual_kwh double", days)
+    site_weather = actuals.drop("actual_kwh").withColumns(dict.fromkeys(FEATURES, F.lit(1.0)))
+    assert_rows(importance.relative_days(actuals, site_weather).select("label"), [(0.0,)] * 3 + [(-0.5,), (4.5,)])
+
+
 @pytest.fixture(scope="module")
 def constant_dir(tmp_path_factory):
     """One made-up site whose power and weather never vary, which leaves nothing to learn."""
