@@ -2,17 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_hour
+from sunledger.functions.measures import EPSILON
 from sunledger.session import checkpoint
 
 HOURS_PER_DAY = 24
 # The sun takes four minutes to cross a degree of longitude.
 _SECONDS_PER_DEGREE = 240
-_MAX_ITERATIONS = 300
-_MAX_RESTARTS = 10
+_FIRST_PASSES = 300
+_MAX_STARTS = 10
 
 
 def solar_profiles(power: DataFrame, sites: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def solar_profiles(power: DataFrame, sites: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
     """Add ``cluster_id`` by k-means, and the ``distance`` to the cluster's mean profile.
 
-    There are ``k`` clusters unless fewer profiles are distinct. They are numbered by their least site.
+    There are ``k`` clusters unless fewer profiles are distinct. They are numbered by their least site. A split
+    is only returned if no cluster is empty and every site is nearest to its own mean. Until then k-means is
+    started again with twice the passes; if it keeps failing, that is an error.
     """
     points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
     shapes = (
@@ -49,30 +52,30 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
         .withColumn("features", array_to_vector("profile"))
     )
     k = min(k, shapes.count())
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
-
-    # K-means can leave a cluster empty. That is rare, and another start mends it.
-    for seed in range(_MAX_RESTARTS):
+    for start in range(_MAX_STARTS):
         if k > 1:
-            k_means = KMeans(k=k, weightCol="n_sites", initSteps=k, maxIter=_MAX_ITERATIONS, tol=1e-12, seed=seed)
-            labelled = k_means.fit(shapes).transform(points)
+            k_means = KMeans(k=k, weightCol="n_sites", initSteps=k, maxIter=_FIRST_PASSES << start, tol=1e-12)
+            labelled = k_means.setSeed(start).fit(shapes).transform(points)
         else:
             labelled = points.withColumn("prediction", F.lit(0))
-        clusters = (
-            labelled.groupBy("prediction")
-            .agg(F.min("site_id").alias("first_site"), mean_profile.alias("mean"))
-            .collect()
-        )
-        if len(clusters) == k:
-            break
+        split = _with_distances(labelled)
+        if split.where(f"size(distances) < {k} OR distance > array_min(distances) + {EPSILON}").isEmpty():
+            return split.drop("distances")
+    raise RuntimeError(f"k-means found no stable split into {k} clusters in {_MAX_STARTS} starts")
+
 
-    clusters.sort(key=lambda cluster: cluster.first_site)
+def _with_distances(labelled: DataFrame) -> DataFrame:
+    """Each site's ``cluster_id``, its ``distance`` to that cluster's mean, and its ``distances`` to all means."""
+    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
+    clusters = labelled.groupBy("prediction").agg(F.min("site_id").alias("first_site"), mean_profile.alias("mean"))
+    clusters = sorted(clusters.collect(), key=lambda cluster: cluster.first_site)
     labels = F.lit([cluster.prediction for cluster in clusters]).cast("array<int>")
     means = F.lit([cluster.mean for cluster in clusters]).cast("array<array<double>>")
-    squares = F.zip_with("profile", F.get(means, "cluster_id"), lambda share, mean: (share - mean) * (share - mean))
-    return labelled.withColumn("cluster_id", (F.array_position(labels, F.col("prediction")) - 1).cast("int")).select(
-        "site_id",
-        "profile",
-        "cluster_id",
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
-    )
+
+    def distance_to(mean: Column) -> Column:
+        squares = F.zip_with("profile", mean, lambda share, level: (share - level) * (share - level))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    cluster_id = (F.array_position(labels, F.col("prediction")) - 1).cast("int")
+    measured = labelled.withColumns({"cluster_id": cluster_id, "distances": F.transform(means, distance_to)})
+    return measured.selectExpr("site_id", "profile", "cluster_id", "distances[cluster_id] AS distance", "distances")

@@ -168,6 +168,14 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, peaks, labels)
     assert_rows(clustered.drop("profile"), [(site, label, 0.0) for site, label in enumerate(labels)])
 
 
+def test_an_unfinished_split_is_never_returned(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(1).dirichlet([1] * 24, size=300).tolist()))
+    monkeypatch.setattr(profiles, "_FIRST_PASSES", 1)
+    monkeypatch.setattr(profiles, "_MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="no stable split"):
+        profiles.cluster_profiles(frame(spark, "site_id bigint, profile array<double>", rows))
+
+
 def test_contributions_share_an_interaction_equally(spark):
     prediction = "100 + 2 * getbit(subset, 0) + 6 * getbit(subset, 1) * getbit(subset, 2)"
     model = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
