@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, period_number, utc_day, utc_hour
+from sunledger.functions.geo import PLACE
 from sunledger.learning.blend import HELD_OUT_DAYS, fit_blend, with_blend
+from sunledger.plans.impact import hours_with_weather
 from sunledger.plans.production import SITE_HOUR
+from sunledger.plans.weather import RADIATION, hourly_weather
 from sunledger.session import checkpoint
 
 MIN_TRAINING_HOURS = 120
@@ -22,6 +25,16 @@ _ESTIMATES = {
 }
 
 
+def site_hours_with_light(power: DataFrame, bronze: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each site's hourly production with the hour's radiation and the ``brightness`` of the day around it.
+
+    Brightness comes from the weather series alone, so it does not depend on which hours a site reported.
+    """
+    surrounding_day = Window.partitionBy(*PLACE).orderBy(period_number("timestamp_utc", HOUR)).rangeBetween(-12, 11)
+    brightness = F.avg("shortwave_radiation_wm2").over(surrounding_day)
+    return hours_with_weather(power, hourly_weather(bronze, [RADIATION]).withColumn("brightness", brightness), sites)
+
+
 def hourly_examples(site_hours: DataFrame, today: date | None) -> DataFrame:
     """The site-hours before today of sites with enough history, with estimates from training hours alone.
 
@@ -31,14 +44,12 @@ def hourly_examples(site_hours: DataFrame, today: date | None) -> DataFrame:
     actual = F.when(F.col("is_training"), F.col("actual_kwh"))
     of_site = Window.partitionBy("site_id")
     of_hour = Window.partitionBy("site_id", utc_hour("hour_start"))
-    surrounding_day = of_site.orderBy(period_number("hour_start", HOUR)).rangeBetween(-12, 11)
     yields = {
         f"yield_per_{name}": F.median(F.when(light > _MIN_TELLING_RADIATION, actual / light)).over(of_hour)
         for name, light in (("radiation", F.col("shortwave_radiation_wm2")), ("brightness", F.col("brightness")))
     }
     return (
         site_hours.withColumn("is_training", age_days > HELD_OUT_DAYS)
-        .withColumn("brightness", F.avg("shortwave_radiation_wm2").over(surrounding_day))
         .withColumns({"n_training_hours": F.count(actual).over(of_site), "scale_kwh": F.avg(actual).over(of_site)})
         .where((age_days > 0) & F.expr(f"n_training_hours >= {MIN_TRAINING_HOURS} AND scale_kwh > 0"))
         .withColumns({"typical_kwh": F.median(actual).over(of_hour), **yields})

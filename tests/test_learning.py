@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.learning import daily, fleet_line, hourly, importance, low_yield, profiles
 from sunledger.learning.blend import fit_blend, with_blend
-from sunledger.plans import impact, weather
+from sunledger.plans import weather
 from sunledger.queries import learning, production
 from sunledger.queries import shared_sql as shared
 from sunledger.queries.dataset import Dataset
@@ -75,7 +75,7 @@ def test_forecasts_beat_their_baseline_on_a_held_out_week(spark, data_dir, query
 def test_estimates_do_not_use_held_out_production(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     today = data.today()
-    site_hours = impact.hours_with_weather(data.power(), weather.hourly_weather(data.bronze), data.sites)
+    site_hours = hourly.site_hours_with_light(data.power(), data.bronze, data.sites)
     cases = [
         (lambda rows: daily.daily_examples(rows, today), data.site_days(), f"date_day >= DATE '{today}' - 7"),
         (
@@ -96,6 +96,21 @@ def test_estimates_do_not_use_held_out_production(spark, odd_dir):
         np.testing.assert_allclose([row[2:] for row in before], [row[2:] for row in after], atol=1e-12)
 
 
+def test_hourly_forecasts_do_not_depend_on_which_held_out_hours_reported(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    today = data.today()
+    seconds = F.unix_seconds("timestamp_utc")
+    is_held_out_night = (seconds >= F.expr(f"unix_date(DATE '{today}' - 7) * 86400")) & (seconds % 86400 < 6 * 3600)
+
+    def forecasts(power):
+        rows = hourly.held_out_forecasts(hourly.site_hours_with_light(power, data.bronze, data.sites), today)
+        return {(site, hour): kwh for site, hour, _, kwh in tuples(rows)}
+
+    whole, thinned = forecasts(data.power()), forecasts(data.power().where(~is_held_out_night))
+    assert 0 < len(thinned) < len(whole)
+    assert thinned == pytest.approx({hour: whole[hour] for hour in thinned}, abs=1e-6)
+
+
 @pytest.mark.parametrize("levels", [[2.0] * 9, [float(level) for level in range(9)]], ids=["constant", "exact"])
 def test_the_blend_copes_with_a_perfect_fit(spark, levels):
     examples = frame(
