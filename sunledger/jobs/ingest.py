@@ -20,6 +20,7 @@ from sunledger.sources.tables import (
     PAYLOAD_QUARANTINE,
     READING_QUARANTINE,
     TELEMETRY_QUARANTINE,
+    WRITE_MARKS,
     TableSpec,
 )
 from sunledger.sources.warehouse import Warehouse
@@ -47,7 +48,7 @@ class Load:
 def restore_weather(warehouse: Warehouse, stored: DataFrame) -> None:
     """Make a copy of bronze weather, such as a backup or a database import, the bronze table. Ids are kept."""
     last_id = stored.agg(F.max("id")).first()[0] or 0
-    warehouse.table(BRONZE_WEATHER).replace(stored.withColumn("fetch_id", F.lit(None)), {_LAST_ID: last_id})
+    warehouse.table(BRONZE_WEATHER).replace(_with_marks(stored), {_LAST_ID: last_id})
 
 
 def ingest_weather(warehouse: Warehouse, calls: DataFrame | None = None, batches: DataFrame | None = None) -> None:
@@ -74,19 +75,20 @@ def ingest_payloads(warehouse: Warehouse, calls: DataFrame) -> Load:
 
 def ingest_readings(warehouse: Warehouse, batches: DataFrame) -> Load:
     """Upsert the acceptable batches of flattened readings and quarantine the others whole."""
-    accepted, rejected = readings.screen(batches)
-    n_accepted, keys_per_day, n_quarantined = in_parallel(
-        warehouse.spark,
-        accepted.count,
-        lambda: upsert_readings(warehouse, accepted),
-        lambda: quarantine(warehouse, READING_QUARANTINE, rejected),
-    )
+    with cached(readings.with_reason(batches)) as judged:
+        accepted, rejected = readings.split_by_reason(judged)
+        n_accepted, keys_per_day, n_quarantined = in_parallel(
+            warehouse.spark,
+            accepted.count,
+            lambda: upsert_readings(warehouse, accepted),
+            lambda: quarantine(warehouse, READING_QUARANTINE, rejected),
+        )
     return _reported("readings", Load(n_accepted, sum(keys_per_day.values()), n_quarantined, frozenset(keys_per_day)))
 
 
 def upsert_readings(warehouse: Warehouse, accepted: DataFrame) -> dict[date, int]:
     """Upsert readings that have passed validation, and return the number of distinct keys per day."""
-    return _upsert_weather(warehouse, readings.last_writes(accepted).withColumn("fetch_id", F.lit(None).cast("long")))
+    return _upsert_weather(warehouse, readings.last_writes(accepted))
 
 
 def ingest_telemetry(warehouse: Warehouse, feed: DataFrame) -> Load:
@@ -113,7 +115,7 @@ def quarantine(warehouse: Warehouse, spec: TableSpec, rejected: DataFrame) -> in
 def _upsert_weather(warehouse: Warehouse, latest: DataFrame) -> dict[date, int]:
     """Upsert one reading per key. As with a database sequence, each draws an id that only a new key keeps."""
     bronze = warehouse.table(BRONZE_WEATHER)
-    numbered = with_serial(latest, "id", BRONZE_WEATHER.key, after=bronze.version.notes.get(_LAST_ID, 0))
+    numbered = with_serial(_with_marks(latest), "id", BRONZE_WEATHER.key, after=bronze.version.notes.get(_LAST_ID, 0))
     with cached(numbered.select(*BRONZE_WEATHER.columns)) as batch:
         days = batch.groupBy(bronze.day).agg(F.count("*"), F.max("id")).collect()
         keys_per_day = {day: n_keys for day, n_keys, _ in days}
@@ -122,6 +124,10 @@ def _upsert_weather(warehouse: Warehouse, latest: DataFrame) -> dict[date, int]:
     return keys_per_day
 
 
+def _with_marks(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast("long") for name in WRITE_MARKS if name not in rows.columns})
+
+
 def _reported(source: str, load: Load) -> Load:
     log.info("%s: %s", source, load)
     return load

@@ -40,7 +40,7 @@ def merge(
     new = batch.withColumn("present", F.lit(True)).alias("new")
     stored_is_newer = "false"
     for name in reversed(order):
-        stored_is_newer = f"old.{name} > new.{name} OR (old.{name} = new.{name} AND ({stored_is_newer}))"
+        stored_is_newer = f"old.{name} > new.{name} OR (old.{name} <=> new.{name} AND ({stored_is_newer}))"
 
     def merged(name: str) -> str:
         if name in key:

@@ -52,14 +52,28 @@ def batch_report(readings: DataFrame) -> DataFrame:
     )
 
 
-def screen(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of batches in which no row lacks a required value, and the other rows with a ``reason``."""
+def with_reason(readings: DataFrame, rejected_before: DataFrame | None = None) -> DataFrame:
+    """Add the ``reason`` why a row's batch is rejected, if any of its rows lacks a required value.
+
+    A batch that has rows in ``rejected_before`` stays rejected.
+    """
     faults = batch_report(readings.where(_IS_INVALID))
     reasons = faults.selectExpr("batch_id", "'batch has null ' || null_columns AS reason")
-    judged = lookup_join(readings, reasons, ["batch_id"], ["ingest_seq"], "left")
+    if rejected_before is not None:
+        reasons = latest_per_key(reasons.unionByName(rejected_before.select(*reasons.columns)), ["batch_id"], [])
+    return lookup_join(readings, reasons, ["batch_id"], ["ingest_seq"], "left")
+
+
+def split_by_reason(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, and each of the others once with its ``reason``."""
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL").distinct()
 
 
+def screen(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of batches in which no row lacks a required value, and the other rows with a ``reason``."""
+    return split_by_reason(with_reason(readings))
+
+
 def last_writes(readings: DataFrame) -> DataFrame:
     """The reading of each key that was written last, even if its value is null."""
     return latest_per_key(readings.select(*READING_KEY, *WRITE_ORDER, "value", "unit"), READING_KEY, WRITE_ORDER)

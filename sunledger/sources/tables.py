@@ -51,17 +51,19 @@ def _columns(*ddl: str) -> dict[str, str]:
 
 SILVER_WEATHER_VIEW = "stg_meteo_hourly"
 
-# ``fetch_id`` names the call that gave the value. It is null for readings that came another way.
+# These name the call or the reading that gave a stored value, and decide between writes of one instant.
+WRITE_MARKS = ("fetch_id", "ingest_seq")
+
 BRONZE_WEATHER = TableSpec(
     "bronze",
     "meteo_raw",
     _columns(
         "id bigint, timestamp_utc timestamp, latitude double, longitude double, variable_name string",
-        "value double, unit string, ingested_at timestamp, fetch_id bigint",
+        "value double, unit string, ingested_at timestamp, fetch_id bigint, ingest_seq bigint",
     ),
     key=("timestamp_utc", "latitude", "longitude", "variable_name"),
     day_column="timestamp_utc",
-    order=("ingested_at", "fetch_id"),
+    order=("ingested_at", *WRITE_MARKS),
     insert_only=("id",),
 )
 

@@ -131,7 +131,7 @@ def test_bronze_weather_can_come_from_a_database(spark, warehouse, run):
         assert cli.main(["transfer-hourly", *source, "--target=hourly"]) == cli.EXIT_OK
         hourly = import_table(spark, database, "hourly", transfer.HOURLY_TYPES, "n_readings")
         assert tuples(hourly, "timestamp_utc", "cloud_cover_pct") == [(at(0), 35.0)]
-    assert_rows(warehouse.read(tables.BRONZE_WEATHER).drop("fetch_id"), stored)
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).drop(*tables.WRITE_MARKS), stored)
 
 
 def test_bad_settings_and_failures_exit_non_zero(warehouse, run, feeds, tmp_path, capsys):

@@ -1,13 +1,14 @@
 """The loads into bronze."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from sunledger.jobs.ingest import Load, ingest_payloads, ingest_readings, ingest_telemetry
+from sunledger.jobs.ingest import Load, ingest_payloads, ingest_readings, ingest_telemetry, restore_weather
 from sunledger.plans.readings import as_batch
 from sunledger.queries import ingestion, shared_sql
-from sunledger.sources import tables
+from sunledger.sources import inputs, tables
 from tests.compare import assert_matches, connect
-from tests.rows import answer, assert_rows, at, batch, calls, frame, power_feed, tuples
+from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 from tests.stops import stopped_before_commit
 
 
@@ -55,6 +56,16 @@ def test_one_bad_reading_rejects_its_batch(spark, warehouse):
     assert not warehouse.table(tables.BRONZE_WEATHER).exists
 
 
+@pytest.mark.parametrize("order", [[1, 2], [2, 1], [1, 2, 1]])
+def test_batches_of_one_instant_give_the_same_value_in_any_order(spark, warehouse, order):
+    stored = [(7, at(0), *HERE, "a", 5.0, "u", at(9))]
+    restore_weather(warehouse, frame(spark, inputs.STORED_WEATHER.schema, stored))
+    for number in order:
+        reading = batch(spark, number, (0, "a", 10.0 * number))
+        ingest_readings(warehouse, reading.withColumn("ingested_at", F.lit(at(9))))
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("id", "value"), [(7, 20.0)])
+
+
 def test_plain_rows_are_written_in_order(spark, warehouse):
     schema = "timestamp_utc string, latitude int, longitude int, variable_name string, value string, unit string"
     rows = [("2026-05-24T03:00:00+03:00", 1, 2, "a", "5", "s"), ("2026-05-24", 1, 2, "a", "4", "s")]
