@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs import dashboard, fetch, forecast, ingest, medallion, production, quality, transfer, transform
+from sunledger.jobs.hourly_gold import flush_readings
 from sunledger.learning.daily import train_and_forecast
 from sunledger.plans.accuracy import standing_forecasts
 from sunledger.plans.forecast import DEFAULT_HISTORY_DAYS
@@ -73,6 +74,7 @@ _OPTIONS = {
     "connections": {"type": int, "default": CONNECTIONS, "help": "parallel database connections"},
     "epoch-micros": {"action": "store_true", "help": "export times as BIGINT microseconds"},
     "every": {"help": "keep running with this trigger, such as '15 minutes' (default: stop when caught up)"},
+    "flush": {"action": "store_true", "help": "all batches have landed whole, so apply the newest hour too"},
     "keep": {"type": int, "default": 24, "help": "how many versions of each table must stay readable"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder with the input tables, each as NAME.parquet"},
@@ -249,11 +251,13 @@ def stream_weather(spark: SparkSession, args: Arguments) -> None:
     weather_streams.keep_bronze_current(_warehouse(spark, args), args.payloads, args.every).awaitTermination()
 
 
-@_command("warehouse readings", "every lookback-hours")
+@_command("warehouse readings", "every lookback-hours flush")
 def stream_gold(spark: SparkSession, args: Arguments) -> None:
     """Keep bronze weather and the star schema current as readings land."""
     warehouse = _warehouse(spark, args)
     weather_streams.keep_gold_current(warehouse, args.readings, args.every, args.lookback_hours).awaitTermination()
+    if args.flush:
+        flush_readings(warehouse, args.lookback_hours)
 
 
 @_command("warehouse payloads", "every")

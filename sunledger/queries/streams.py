@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.jobs.hourly_gold import flush_readings
 from sunledger.jobs.transform import build_models
 from sunledger.queries.dataset import Dataset
 from sunledger.sources import tables
@@ -25,6 +26,7 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse_with_weather()
     build_models(warehouse)
     replay(partial(weather.keep_gold_current, warehouse), by_whole_batches(data.readings))
+    flush_readings(warehouse)
     return warehouse.read(tables.FACT_WEATHER)
 
 

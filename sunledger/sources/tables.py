@@ -103,6 +103,14 @@ READING_QUARANTINE = TableSpec(
     period="month",
 )
 
+# Streamed readings that wait until their hour of arrival is over.
+PENDING_READINGS = TableSpec(
+    "bronze",
+    "pending_readings",
+    {name: data_type for name, data_type in READING_QUARANTINE.columns.items() if name != "reason"},
+    key=READING_QUARANTINE.key,
+)
+
 TELEMETRY_QUARANTINE = TableSpec(
     "bronze",
     "telemetry_quarantine",

@@ -177,6 +177,10 @@ class Table:
             restated = compute(days).join(keys, key, "left_semi").select(*self.spec.columns)
             self.replace_partitions(self.read(days).join(keys, key, "left_anti").unionByName(restated), days)
 
+    def annotate(self, notes: Notes) -> None:
+        """Store notes without changing any row."""
+        self._commit(self.version.folders, notes)
+
     def publish(self) -> None:
         """Show this version in the catalog. Every write does so; call it to fill a new catalog."""
         entry = CatalogEntry(self._spark, self.name, self.spec, self._home.uri)

@@ -16,10 +16,17 @@ def start(
     With ``every``, such as ``"15 minutes"``, the stream keeps running; without, it ends once it has
     read what is there. After a stop the last batch is delivered again, which ``on_batch`` must bear.
     """
+    return start_numbered(warehouse, name, rows, lambda batch, _: on_batch(batch), every)
+
+
+def start_numbered(
+    warehouse: Warehouse, name: str, rows: DataFrame, on_batch: Callable[[DataFrame, int], object], every: str | None
+) -> StreamingQuery:
+    """``start`` for an ``on_batch`` that also takes the batch's number, which is the same if it comes again."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: on_batch(batch))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{warehouse.prefix}{name}")
         .trigger(**trigger)
         .start()

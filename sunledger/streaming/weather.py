@@ -10,17 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.clock import HOUR, period_number
-from sunledger.jobs.ingest import ingest_payloads, quarantine, upsert_readings
-from sunledger.jobs.transform import update_dimensions, update_fact
+from sunledger.jobs.hourly_gold import receive_readings
+from sunledger.jobs.ingest import ingest_payloads
 from sunledger.plans.feeds import distinct_calls, hourly_call_health
-from sunledger.plans.readings import screen
 from sunledger.plans.star import DEFAULT_LOOKBACK
-from sunledger.session import cached, in_parallel
 from sunledger.sources.inputs import PAYLOADS, READINGS
-from sunledger.sources.tables import FETCH_HEALTH, READING_QUARANTINE, WEATHER_CALLS
+from sunledger.sources.tables import FETCH_HEALTH, WEATHER_CALLS
 from sunledger.sources.warehouse import Warehouse
-from sunledger.streaming.runner import start
+from sunledger.streaming.runner import start, start_numbered
 
 
 def keep_bronze_current(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:
@@ -35,25 +32,11 @@ def keep_gold_current(
     """Upsert the batches of readings that land in ``folder``, and refresh the star schema after them.
 
     The fact's cutoff moves once per clock hour of ``ingested_at``. So a backlog of several hours gives
-    the same fact as if each hour had been processed on time. A batch must land whole.
+    the same fact as if each hour had been processed on time. The newest hour waits, since its batches may be
+    incomplete, until a later one arrives or ``flush_readings`` is called.
     """
-
-    def apply_hours(readings: DataFrame) -> None:
-        with cached(readings.withColumn("hour", period_number("ingested_at", HOUR))) as accepted:
-            hours = sorted(row.hour for row in accepted.select("hour").distinct().collect())
-            for hour in hours:
-                upsert_readings(warehouse, accepted.where(accepted["hour"] == hour))
-                refreshes = [partial(update_fact, warehouse, lookback, cycle=hour)]
-                if hour == hours[-1]:
-                    refreshes.append(partial(update_dimensions, warehouse))
-                in_parallel(warehouse.spark, *refreshes)
-
-    def on_batch(batches: DataFrame) -> None:
-        accepted, rejected = screen(batches)
-        set_aside = partial(quarantine, warehouse, READING_QUARANTINE, rejected)
-        in_parallel(warehouse.spark, partial(apply_hours, accepted), set_aside)
-
-    return start(warehouse, "gold_weather", READINGS.stream(warehouse.spark, folder), on_batch, every)
+    on_batch = partial(receive_readings, warehouse, lookback=lookback)
+    return start_numbered(warehouse, "gold_weather", READINGS.stream(warehouse.spark, folder), on_batch, every)
 
 
 def watch_fetches(warehouse: Warehouse, folder: str, every: str | None = None) -> StreamingQuery:

@@ -31,3 +31,25 @@ def stopped_before_commit(spec: TableSpec):
 def stopped_after_commit(spec: TableSpec):
     """Expect the block to end as soon as a write to a table has taken effect."""
     return stopped_at(Table, "publish", lambda table: table.spec == spec)
+
+
+def despite_a_stop_at_every_commit(job) -> None:
+    """Run a job again and again until it ends, stopping it once before and once after each of its commits."""
+    commit, stopped_before = Table._commit, set()
+
+    def stop(table, *args):
+        if (step := (table.name, table.version.number)) in stopped_before:
+            commit(table, *args)
+        stopped_before.add(step)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_commit", stop)
+        for _ in range(50):
+            try:
+                job()
+            except Exception as failure:
+                assert "stopped on purpose" in str(failure)
+            else:
+                return
+    pytest.fail("the job keeps repeating work that it has committed")

@@ -2,11 +2,12 @@
 
 from functools import partial
 
+from sunledger.jobs.hourly_gold import flush_readings
 from sunledger.sources import tables
 from sunledger.streaming import telemetry, weather
 from sunledger.streaming.replay import by_arrival
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
-from tests.stops import stopped_after_commit, stopped_before_commit
+from tests.stops import despite_a_stop_at_every_commit, stopped_after_commit, stopped_before_commit
 
 
 def land(rows, folder):
@@ -36,6 +37,7 @@ def test_gold_takes_a_backlog_hour_by_hour(spark, warehouse, tmp_path):
     land(batch(spark, 2, (0, "direct_radiation", 2.0), (30, "cloud_cover", 2.0)), tmp_path)
     land(batch(spark, 3, (0, "cloud_cover", 3.0), (1, "cloud_cover", None)), tmp_path)
     catch_up(partial(weather.keep_gold_current, warehouse, str(tmp_path)), stopped_before_commit(tables.DIM_TIME))
+    flush_readings(warehouse)
     assert_rows(
         warehouse.read(tables.FACT_WEATHER).select("timestamp_utc", "cloud_cover_pct", "direct_radiation_wm2"),
         [(at(0), 1.0, 2.0), (at(1), 1.0, None), (at(30), 2.0, None)],
@@ -49,9 +51,32 @@ def test_an_hour_keeps_its_cutoff_over_several_batches(spark, warehouse, tmp_pat
     for part in ("value = 1", "value = 2"):
         land(hour.where(part), tmp_path)
         catch_up(partial(weather.keep_gold_current, warehouse, str(tmp_path)))
+        flush_readings(warehouse)
     assert_rows(warehouse.read(tables.FACT_WEATHER).select("timestamp_utc"), [(at(0),), (at(30),)])
 
 
+def test_stops_around_every_commit_give_the_uninterrupted_fact(spark, warehouse, tmp_path):
+    land(batch(spark, 1, (0, "cloud_cover", 1.0), (1, "cloud_cover", 1.0)), tmp_path)
+    land(batch(spark, 2, (30, "cloud_cover", 2.0)), tmp_path)
+    land(batch(spark, 3, (0, "cloud_cover", 3.0)), tmp_path)
+    land(batch(spark, 4, (31, "cloud_cover", 4.0)), tmp_path)
+    despite_a_stop_at_every_commit(lambda: weather.keep_gold_current(warehouse, str(tmp_path)).awaitTermination())
+    fact = warehouse.read(tables.FACT_WEATHER).select("timestamp_utc", "cloud_cover_pct")
+    assert_rows(fact, [(at(0), 1.0), (at(1), 1.0), (at(30), 2.0)])
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("value"), [(3.0,), (1.0,), (2.0,)])
+    assert_rows(warehouse.read(tables.PENDING_READINGS).select("value"), [(4.0,)])
+
+
+def test_a_bad_batch_that_lands_in_parts_writes_nothing(spark, warehouse, tmp_path):
+    spoiled = batch(spark, 1, (0, "cloud_cover", 1.0), (1, None, 2.0), (2, "cloud_cover", 3.0))
+    for value in (1, 2, 3):
+        land(spoiled.where(f"value = {value}"), tmp_path)
+        catch_up(partial(weather.keep_gold_current, warehouse, str(tmp_path)))
+    flush_readings(warehouse)
+    assert not warehouse.table(tables.BRONZE_WEATHER).exists and not warehouse.table(tables.FACT_WEATHER).exists
+    assert_rows(warehouse.read(tables.READING_QUARANTINE).select("value"), [(1.0,), (2.0,), (3.0,)])
+
+
 def test_a_call_is_counted_once_across_batches(spark, warehouse, tmp_path):
     start = partial(weather.watch_fetches, warehouse, str(tmp_path))
     land(calls(spark, (1, 0, "{}"), (2, 9, "{}")), tmp_path)
