@@ -310,6 +310,13 @@ def publish(spark: SparkSession, args: Arguments) -> None:
     transform.publish_silver(warehouse)
 
 
+@_command("warehouse")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the batches that were appended to each day. Run it daily, while nothing else writes."""
+    for table in _warehouse(spark, args).stored_tables():
+        table.compact()
+
+
 @_command("warehouse", "keep")
 def list_superseded(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that no recent table version uses, for a retention job to remove."""

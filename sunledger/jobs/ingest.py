@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.operators.upsert import with_serial
+from sunledger.operators.upsert import latest_per_key, with_serial
 from sunledger.plans import payloads, readings, telemetry
 from sunledger.session import cached, in_parallel
 from sunledger.sources.tables import (
@@ -36,7 +36,7 @@ class Load:
 
     ``n_accepted`` counts the usable readings or samples, repeats included, and ``n_written`` their
     distinct keys. That is left out for telemetry, where it would cost another pass over the feed.
-    ``days`` are the days of bronze that were rewritten.
+    ``days`` are the days of bronze that it wrote to.
     """
 
     n_accepted: int
@@ -93,11 +93,11 @@ def upsert_readings(warehouse: Warehouse, accepted: DataFrame) -> dict[date, int
 
 def ingest_telemetry(warehouse: Warehouse, feed: DataFrame) -> Load:
     """Upsert the plant feed. Revisions of any age apply, and a null value is kept as a withdrawal."""
-    bronze = warehouse.table(BRONZE_TELEMETRY)
-    rows_per_day = bronze.rows_per_day(telemetry.keyed_rows(feed))
-    _, n_quarantined = in_parallel(
+    bronze, keyed = warehouse.table(BRONZE_TELEMETRY), _with_marks(telemetry.keyed_rows(feed))
+    _, rows_per_day, n_quarantined = in_parallel(
         warehouse.spark,
-        lambda: bronze.upsert(telemetry.last_revisions(feed), rows_per_day),
+        lambda: bronze.append(latest_per_key(keyed, BRONZE_TELEMETRY.key, BRONZE_TELEMETRY.order)),
+        lambda: bronze.rows_per_day(keyed),
         lambda: quarantine(warehouse, TELEMETRY_QUARANTINE, telemetry.unkeyed_rows(feed)),
     )
     return _reported("telemetry", Load(sum(rows_per_day.values()), None, n_quarantined, frozenset(rows_per_day)))

@@ -181,3 +181,17 @@ def extend_sessions(
         )
         .drop("session")
     )
+
+
+def session_changes(
+    sessions: DataFrame, moments: DataFrame, key: Sequence[str], time: str, gap: timedelta
+) -> DataFrame:
+    """The sessions that ``extend_sessions`` adds or alters, and with nulls those that no longer begin where they did.
+
+    Only sessions within reach of a key's new moments are looked at.
+    """
+    reach = moments.groupBy(*key).agg(plus(F.min(time), -gap).alias("since"), plus(F.max(time), gap).alias("until"))
+    near = sessions.join(reach, list(key)).where("session_end >= since AND session_start <= until")
+    before = near.selectExpr(*key, "session_start", "n_timestamps AS n_before")
+    after = extend_sessions(near.select(*sessions.columns), moments, key, time, gap)
+    return after.join(before, [*key, "session_start"], "full").where("NOT n_timestamps <=> n_before").drop("n_before")

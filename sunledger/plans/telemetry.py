@@ -10,7 +10,7 @@ from sunledger.functions.clock import DAY, QUARTER_HOUR, WEEK, day_start, floor_
 from sunledger.functions.measures import null_names
 from sunledger.operators.sequences import Series, consecutive_runs, with_previous
 from sunledger.operators.upsert import latest_per_key, latest_value
-from sunledger.sources.tables import BRONZE_TELEMETRY
+from sunledger.sources.tables import BRONZE_TELEMETRY, FEED_ORDER
 
 PV_POWER = "pv_power_w"
 LOAD_POWER = "load_power_w"
@@ -42,7 +42,7 @@ def unkeyed_rows(feed: DataFrame) -> DataFrame:
 
 def last_revisions(feed: DataFrame) -> DataFrame:
     """The row that arrived last for each site, device, time and metric, even if its value is null."""
-    return latest_per_key(keyed_rows(feed), BRONZE_TELEMETRY.key, BRONZE_TELEMETRY.order)
+    return latest_per_key(keyed_rows(feed), BRONZE_TELEMETRY.key, FEED_ORDER)
 
 
 def stored_samples(revisions: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
@@ -55,13 +55,13 @@ def stored_samples(revisions: DataFrame, metrics: Sequence[str] | None = None) -
 def current_samples(feed: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """The samples that stand after all repeats, revisions and withdrawals in the raw feed."""
     rows = keyed_rows(feed, metrics)
-    return stored_samples(latest_value(rows, BRONZE_TELEMETRY.key, BRONZE_TELEMETRY.order, "value"))
+    return stored_samples(latest_value(rows, BRONZE_TELEMETRY.key, FEED_ORDER, "value"))
 
 
 def samples_of(feed: DataFrame, metric: str) -> DataFrame:
     """``current_samples`` of one metric. Its name is left out, which makes the shuffle much lighter."""
     key = [name for name in BRONZE_TELEMETRY.key if name != "metric"]
-    return latest_value(keyed_rows(feed, [metric]), key, BRONZE_TELEMETRY.order, "value").where("value IS NOT NULL")
+    return latest_value(keyed_rows(feed, [metric]), key, FEED_ORDER, "value").where("value IS NOT NULL")
 
 
 def _of_metrics(rows: DataFrame, metrics: Sequence[str] | None) -> DataFrame:
@@ -94,9 +94,14 @@ def latest_values(samples: DataFrame) -> DataFrame:
     )
 
 
+def with_slot(rows: DataFrame) -> DataFrame:
+    """Add ``slot_start``, the quarter hour of ``timestamp_utc``."""
+    return rows.withColumn("slot_start", floor_time("timestamp_utc", QUARTER_HOUR))
+
+
 def site_quarter_hours(samples: DataFrame) -> DataFrame:
     """One wide row per site and ``slot_start``: total power, mean charge and the number of devices."""
-    per_device = samples.groupBy(*DEVICE, floor_time("timestamp_utc", QUARTER_HOUR).alias("slot_start")).agg(
+    per_device = with_slot(samples).groupBy(*DEVICE, "slot_start").agg(
         *(F.expr(f"sum(value) FILTER (WHERE metric = '{name}') AS {name}") for name in ENERGY_METRICS),
         F.count_if(F.col("metric") == BATTERY_CHARGE).alias("n_charges"),
     )

@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 from sunledger.session import in_parallel
 from sunledger.settings import SettingsError
-from sunledger.sources.tables import TableSpec
+from sunledger.sources.tables import WRITTEN_IN, TableSpec
 
 # The name of the only partition of an unpartitioned table.
 WHOLE = "all"
+# Between a partition's name and the version that appended a further part to it.
+PART_OF = "+"
 
 _HOME = "sunledger.home"
 _VERSION = "sunledger.version"
@@ -43,24 +45,37 @@ class CatalogEntry:
 
     def create(self) -> None:
         """Register the table as empty. It is external, so the catalog never deletes its files."""
-        column = self.spec.partition_column
+        column, part = self.spec.partition_column, ", part bigint" if self.spec.appends else ""
         self.spark.sql(
             f"""
-            CREATE TABLE {self.name} ({self.spec.schema}) USING parquet
-            {f"PARTITIONED BY ({column} date)" if column else ""}
+            CREATE TABLE {self.name} ({self.spec.file_schema}) USING parquet
+            {f"PARTITIONED BY ({column} date{part})" if column else ""}
             LOCATION {quoted(self.home)}
             TBLPROPERTIES ('{_HOME}' = '{self._fingerprint()}', '{_VERSION}' = '0')
             """
         )
 
+    def create_view(self, view: str) -> None:
+        """Show the current rows of an appending table under the name ``view``."""
+        spec, rows = self.spec, self.name
+        if spec.has_revisions:
+            key = ", ".join([spec.partition_column, *spec.key])
+            newest_first = ", ".join(f"{name} DESC" for name in (*spec.order, WRITTEN_IN))
+            rows = f"""(SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) AS age FROM {rows})
+                WHERE age = 1 AND {spec.present or WRITTEN_IN} IS NOT NULL"""
+        columns = ", ".join([*spec.columns, spec.partition_column])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
+
     def repoint(self, shown: Mapping[str, str], wanted: Mapping[str, str], version: int) -> None:
         """Move the table's partitions from the folders ``shown`` to those ``wanted``.
 
         The version is noted last, so an interrupted call is simply made again.
         """
 
-        def partition(day: str) -> str:
-            return f"PARTITION ({self.spec.partition_column} = '{day}')"
+        def partition(name: str) -> str:
+            day, _, number = name.partition(PART_OF)
+            part = f", part = {number or 0}" if self.spec.appends else ""
+            return f"PARTITION ({self.spec.partition_column} = '{day}'{part})"
 
         moved = {day: quoted(f"{self.home}/{folder}") for day, folder in wanted.items() if shown.get(day) != folder}
         changes = [f"SET LOCATION {moved.pop(WHOLE)}"] if WHOLE in moved else []

@@ -19,11 +19,9 @@ class Folder:
         """Whether there is a file or folder at a path below this one."""
         return self._files.exists(self._path(relative))
 
-    def names(self, pattern: str, last: int | None = None) -> list[str]:
-        """The sorted names that match a glob pattern, or only the ``last`` few of them."""
-        matches = self._files.globStatus(self._path(pattern)) or []
-        first = 0 if last is None else max(len(matches) - last, 0)
-        return [matches[index].getPath().getName() for index in range(first, len(matches))]
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path(pattern)) or []]
 
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.session import configure
 
+# The Spark setting for the most bytes of files in one micro-batch of a stream.
+BATCH_BYTES = "spark.sunledger.stream.batchBytes"
+
 
 @dataclass(frozen=True)
 class Input:
@@ -19,8 +22,9 @@ class Input:
         return configure(spark).read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The rows of ``folder`` as a stream that picks up new files."""
-        return configure(spark).readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        """The rows of ``folder`` as a stream that picks up new files, and works off a backlog in bounded batches."""
+        reader = configure(spark).readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(64 << 30)))
+        return reader.schema(self.schema).parquet(folder, recursiveFileLookup=True)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """This input from a folder that holds all of them."""

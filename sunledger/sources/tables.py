@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 LAYERS = ("bronze", "silver", "gold")
+# In files that may hold revisions: the version of the table that added the row.
+WRITTEN_IN = "written_in"
 
 # The weather variables that the models know, and the wide column of each.
 METRIC_OF_VARIABLE = {
@@ -23,6 +25,10 @@ class TableSpec:
     The table is partitioned by the UTC ``period`` of ``day_column``, which must never change for a key.
     Without that column it is rewritten whole. ``order`` tells which of two writes is the newer,
     and ``insert_only`` columns keep the value of the first.
+
+    A table that ``appends`` takes each batch as further files, and never rewrites a partition for it. Readers
+    pick a key's row by ``order`` and then by the later write; if that row's ``present`` column is null, the key
+    was deleted. With neither ``order`` nor ``present``, only new keys may be appended.
     """
 
     layer: str
@@ -33,6 +39,18 @@ class TableSpec:
     period: Literal["day", "month"] = "day"
     order: tuple[str, ...] = ()
     insert_only: tuple[str, ...] = ()
+    appends: bool = False
+    present: str | None = None
+
+    @property
+    def has_revisions(self) -> bool:
+        """Whether the files may hold several rows for a key."""
+        return self.appends and bool(self.order or self.present)
+
+    @property
+    def file_schema(self) -> str:
+        """The columns of the files as DDL."""
+        return f"{self.schema}, {WRITTEN_IN} bigint" if self.has_revisions else self.schema
 
     @property
     def partition_column(self) -> str | None:
@@ -67,16 +85,21 @@ BRONZE_WEATHER = TableSpec(
     insert_only=("id",),
 )
 
+_FEED_COLUMNS = _columns(
+    "site_id bigint, device_id bigint, timestamp_utc timestamp, metric string",
+    "value double, ingested_at timestamp, ingest_seq bigint",
+)
+FEED_ORDER = ("ingested_at", "ingest_seq")
+
+# A fetched value has its call's ``fetch_id``, and its place in the answer as ``ingest_seq``.
 BRONZE_TELEMETRY = TableSpec(
     "bronze",
     "telemetry_raw",
-    _columns(
-        "site_id bigint, device_id bigint, timestamp_utc timestamp, metric string",
-        "value double, ingested_at timestamp, ingest_seq bigint",
-    ),
+    {**_FEED_COLUMNS, "fetch_id": "bigint"},
     key=("timestamp_utc", "device_id", "site_id", "metric"),
     day_column="timestamp_utc",
-    order=("ingested_at", "ingest_seq"),
+    order=("ingested_at", *WRITE_MARKS),
+    appends=True,
 )
 
 PAYLOAD_QUARANTINE = TableSpec(
@@ -114,7 +137,7 @@ PENDING_READINGS = TableSpec(
 TELEMETRY_QUARANTINE = TableSpec(
     "bronze",
     "telemetry_quarantine",
-    {**BRONZE_TELEMETRY.columns, "reason": "string"},
+    {**_FEED_COLUMNS, "reason": "string"},
     key=("ingest_seq",),
     day_column="ingested_at",
     period="month",
@@ -129,6 +152,8 @@ SITE_QUARTER_HOURS = TableSpec(
     ),
     key=("site_id", "slot_start"),
     day_column="slot_start",
+    appends=True,
+    present="n_devices",
 )
 
 DIM_LOCATION = TableSpec(
@@ -217,6 +242,8 @@ PRODUCTION_WEATHER = TableSpec(
     ),
     key=("site_id", "hour_start"),
     day_column="hour_start",
+    appends=True,
+    present="n_samples",
 )
 
 FORECAST_ALERTS = TableSpec(
@@ -229,7 +256,7 @@ FORECAST_ALERTS = TableSpec(
 )
 
 # The power rows that arrived before their day's deadline, which are the ones that alerts rest on.
-ON_TIME_POWER = replace(BRONZE_TELEMETRY, layer="silver", name="on_time_power")
+ON_TIME_POWER = replace(BRONZE_TELEMETRY, layer="silver", name="on_time_power", columns=_FEED_COLUMNS, order=FEED_ORDER)
 
 # Every distinct time that a site has reported, with the version of this table that first held it.
 REPORTED_TIMES = TableSpec(
@@ -238,7 +265,7 @@ REPORTED_TIMES = TableSpec(
     _columns("site_id bigint, timestamp_utc timestamp, added_in bigint"),
     key=("timestamp_utc", "site_id"),
     day_column="timestamp_utc",
-    insert_only=("added_in",),
+    appends=True,
 )
 
 REPORTING_SESSIONS = TableSpec(
@@ -246,6 +273,10 @@ REPORTING_SESSIONS = TableSpec(
     "reporting_sessions",
     _columns("site_id bigint, session_start timestamp, session_end timestamp, n_timestamps bigint"),
     key=("site_id", "session_start"),
+    day_column="session_start",
+    period="month",
+    appends=True,
+    present="n_timestamps",
 )
 
 # Each call to the weather service once, without its text.

@@ -9,9 +9,14 @@ appears that names the current folder of each partition::
 
 A stop at any point leaves the previous version whole. Nothing is ever deleted or overwritten;
 ``Table.superseded_folders`` tells a retention job what it may remove. A table has one writer at a time.
+
+The tables behind the 15-minute feed are too large to rewrite a day for every batch. They append each batch
+as a further folder of its day, and readers take the latest row per key until ``Table.compact`` merges them.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -21,14 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
-from sunledger.operators.upsert import merge
+from sunledger.operators.upsert import latest_per_key, merge
 from sunledger.session import cached, configure, scratch_folder, unique_suffix
 from sunledger.settings import checked_name, require
-from sunledger.sources.catalog import WHOLE, CatalogEntry, quoted
+from sunledger.sources.catalog import PART_OF, WHOLE, CatalogEntry, quoted
 from sunledger.sources.files import Folder
-from sunledger.sources.tables import ALL, LAYERS, TableSpec
+from sunledger.sources.tables import ALL, LAYERS, WRITTEN_IN, TableSpec
+
+# A partition is compacted unasked when it has this many parts: two days' worth of 15-minute batches.
+MAX_PARTS = 192
 
 Notes = Mapping[str, Any]
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -99,8 +108,7 @@ class Table:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._home = Folder(self._spark, f"{warehouse.root}/{spec.layer}/{warehouse.prefix}{spec.name}")
-        newest = self._home.names("_versions/*.json", last=1)
-        self.version = self._load_version(int(newest[0].removesuffix(".json")) if newest else 0)
+        self.version = self._load_version(self._newest_number())
 
     @property
     def exists(self) -> bool:
@@ -110,7 +118,7 @@ class Table:
     @property
     def partitions(self) -> list[date]:
         """The first day of each partition that holds rows, oldest first."""
-        return sorted(date.fromisoformat(name) for name in self.version.folders if name != WHOLE)
+        return sorted({date.fromisoformat(_partition(name)) for name in self.version.folders if name != WHOLE})
 
     @property
     def day(self) -> Column:
@@ -125,17 +133,21 @@ class Table:
     def changed_since(self, number: int) -> set[date]:
         """The partitions that were written or emptied after an earlier version."""
         differing = self._load_version(number).folders.items() ^ self.version.folders.items()
-        return {date.fromisoformat(name) for name, _ in differing}
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of the partitions that hold ``days``. Other files are not even listed."""
-        folders = self.version.folders
-        chosen = folders.keys() if days is None else folders.keys() & self._partitions_of(days)
-        if not chosen:
-            nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.spec.columns.items())
-            return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        paths = (f"{self._home.uri}/{folders[name]}" for name in sorted(chosen))
-        return self._spark.read.schema(self.spec.schema).parquet(*paths)
+        return {date.fromisoformat(_partition(name)) for name, _ in differing}
+
+    def read(self, days: Collection[date] | None = None, only: Step = lambda rows: rows) -> DataFrame:
+        """All rows, or those of the partitions that hold ``days``. Other files are not even listed.
+
+        ``only`` may drop whole keys. It runs before revisions are resolved, which spares them that shuffle.
+        """
+        n_parts = self._parts_per_partition()
+        chosen = set(n_parts) if days is None else n_parts.keys() & self._partitions_of(days)
+        spec = self.spec
+        revised = {name for name in chosen if n_parts[name] > 1 and spec.has_revisions}
+        rows = only(self._files(chosen - revised))
+        if revised:
+            rows = rows.unionByName(latest_per_key(only(self._files(revised)), spec.key, (*spec.order, WRITTEN_IN)))
+        return (rows.where(F.isnotnull(spec.present)) if spec.present else rows).select(*spec.columns)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -148,7 +160,7 @@ class Table:
         if strays := written.keys() - replaced:
             raise ValueError(f"rows for {self.name} fall outside the given days: {sorted(strays)}")
         if replaced or notes:
-            kept = {name: folder for name, folder in self.version.folders.items() if name not in replaced}
+            kept = {name: folder for name, folder in self.version.folders.items() if _partition(name) not in replaced}
             self._commit(kept | written, notes)
 
     def upsert(self, batch: DataFrame, days: Collection[date] | None = None, notes: Notes | None = None) -> None:
@@ -166,16 +178,36 @@ class Table:
         else:
             self.replace_partitions(merge(self.read(days), batch, spec.key, spec.order, spec.insert_only), days, notes)
 
-    def restate(self, touched: DataFrame, compute: Callable[[Collection[date]], DataFrame]) -> None:
-        """Replace the rows whose keys occur in ``touched`` by what ``compute`` gives for their days.
-
-        A touched key that ``compute`` leaves out is deleted. All other stored rows stay as they are.
+    def append(self, batch: DataFrame, notes: Notes | None = None) -> None:
+        """Add a batch with one row per key to an appending table. No stored row is read or written."""
+        number = self.version.number + 1
+        parts = {f"{name}{PART_OF}{number}": folder for name, folder in self._write(batch).items()}
+        if parts or notes:
+            self._commit({**self.version.folders, **parts}, notes)
+            self.compact(min_parts=MAX_PARTS)
+
+    def compact(self, min_parts: int = 2) -> None:
+        """Rewrite each partition that has ``min_parts`` parts as one, which is cheaper to read."""
+        days = [date.fromisoformat(name) for name, parts in self._parts_per_partition().items() if parts >= min_parts]
+        if days:
+            self.replace_partitions(self.read(days), days)
+
+    def restate(self, touched: DataFrame, compute: Callable[[DataFrame, Mapping[date, int]], DataFrame]) -> None:
+        """Replace the rows whose keys occur in ``touched`` by what ``compute`` gives for them.
+
+        ``compute`` gets the distinct keys and their number per day, and may return other keys as well. A
+        touched key that it leaves out is deleted. All other stored rows stay as they are.
         """
         key = list(self.spec.key)
         with cached(touched.select(*key).distinct()) as keys:
-            days = self.rows_per_day(keys)
-            restated = compute(days).join(keys, key, "left_semi").select(*self.spec.columns)
-            self.replace_partitions(self.read(days).join(keys, key, "left_anti").unionByName(restated), days)
+            if not (days := self.rows_per_day(keys)):
+                return
+            computed = compute(keys, days).select(*self.spec.columns)
+            if self.spec.appends:
+                self.append(keys.join(computed, key, "left"))
+            else:
+                kept = self.read(days).join(keys, key, "left_anti")
+                self.replace_partitions(kept.unionByName(computed.join(keys, key, "left_semi")), days)
 
     def annotate(self, notes: Notes) -> None:
         """Store notes without changing any row."""
@@ -183,12 +215,15 @@ class Table:
 
     def publish(self) -> None:
         """Show this version in the catalog. Every write does so; call it to fill a new catalog."""
-        entry = CatalogEntry(self._spark, self.name, self.spec, self._home.uri)
+        name = f"{self.name}_parts" if self.spec.appends else self.name
+        entry = CatalogEntry(self._spark, name, self.spec, self._home.uri)
         shown = entry.version()
         if shown is None:
             self._warehouse.create_namespaces([self.spec.layer])
             entry.create()
             shown = 0
+        if self.spec.appends and not shown:
+            entry.create_view(self.name)
         if shown < self.version.number:
             entry.repoint(self._load_version(shown).folders, self.version.folders, self.version.number)
 
@@ -205,6 +240,18 @@ class Table:
                 superseded += sorted({f"{load}/{name}" for name in self._home.names(f"{load}/*=*")} - used)
         return [f"{self._home.uri}/{folder}" for folder in superseded]
 
+    def _parts_per_partition(self) -> Counter[str]:
+        return Counter(map(_partition, self.version.folders))
+
+    def _files(self, partitions: Collection[str]) -> DataFrame:
+        folders = sorted(folder for name, folder in self.version.folders.items() if _partition(name) in partitions)
+        if not folders:
+            columns = (column.split() for column in self.spec.file_schema.split(","))
+            nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns)
+            return self._spark.sql(f"SELECT {nulls} WHERE false")
+        paths = (f"{self._home.uri}/{folder}" for folder in folders)
+        return self._spark.read.schema(self.spec.file_schema).parquet(*paths)
+
     def _partitions_of(self, days: Collection[date]) -> set[str]:
         return {(day if self.spec.period == "day" else day.replace(day=1)).isoformat() for day in days}
 
@@ -213,6 +260,8 @@ class Table:
         load = f"load-{self.version.number + 1}-{unique_suffix()}"
         path = f"{self._home.uri}/{load}"
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+        if self.spec.has_revisions:
+            typed = typed.withColumn(WRITTEN_IN, F.lit(self.version.number + 1).cast("long"))
         column = self.spec.partition_column
         if not column:
             typed.write.parquet(path)
@@ -228,9 +277,24 @@ class Table:
         self.version = version
         self.publish()
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found in a few probes and none need be listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._home.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _load_version(self, number: int) -> Version:
         return Version(**json.loads(self._home.read_text(_version_file(number)))) if number else Version()
 
 
+def _partition(name: str) -> str:
+    return name.partition(PART_OF)[0]
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"

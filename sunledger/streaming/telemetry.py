@@ -1,7 +1,7 @@
 """Streams over the plant feed.
 
 Backlogs arrive days late and must still count, so no watermark could ever drop a sample. Samples are
-therefore kept in tables partitioned by day, of which a batch reads only the days that it is about.
+therefore kept in tables partitioned by day, to which a batch appends only the rows that it changes.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,7 @@ from sunledger.functions.clock import DAY, HOUR, floor_time, plus, utc_day
 from sunledger.functions.measures import ORANGE_FROM_KWH
 from sunledger.jobs.ingest import ingest_payloads, ingest_telemetry
 from sunledger.jobs.production import load_production, refresh_production_weather
-from sunledger.operators.sequences import extend_sessions
+from sunledger.operators.sequences import session_changes
 from sunledger.plans import accuracy, production, telemetry
 from sunledger.plans.feeds import hourly_feed_health
 from sunledger.session import in_parallel
@@ -65,10 +65,10 @@ def join_with_weather(
 
     def on_batch(both: DataFrame) -> None:
         feed, landed = (both.where(F.isnotnull(side)).select(f"{side}.*") for side in ("sample", "call"))
-        power, weather = in_parallel(
+        _, weather = in_parallel(
             warehouse.spark, partial(ingest_telemetry, warehouse, feed), partial(ingest_payloads, warehouse, landed)
         )
-        refresh_production_weather(warehouse, sites(), power.days | weather.days)
+        refresh_production_weather(warehouse, sites(), feed, landed, weather.days)
 
     return start(warehouse, "production_weather", samples.unionByName(calls, allowMissingColumns=True), on_batch, every)
 
@@ -86,7 +86,7 @@ def raise_forecast_alerts(
         deadline = plus(floor_time("timestamp_utc", DAY), DAY + grace)
         on_time = telemetry.keyed_rows(feed, [telemetry.PV_POWER]).where(F.col("ingested_at") < deadline)
         power = warehouse.table(ON_TIME_POWER)
-        power.upsert(telemetry.last_revisions(on_time), power.rows_per_day(on_time))
+        power.append(telemetry.last_revisions(on_time))
 
         alerts = warehouse.table(FORECAST_ALERTS)
         closed = date.fromisoformat(alerts.version.notes.get(_CLOSED_THROUGH, date.min.isoformat()))
@@ -115,13 +115,13 @@ def track_reporting_sessions(
         times = warehouse.table(REPORTED_TIMES)
         reported = feed.select(*REPORTED_TIMES.key).dropna()
         days = times.rows_per_day(reported)
-        offered = reported.distinct().withColumn("added_in", F.lit(times.version.number + 1))
-        times.upsert(offered, days)
+        new = reported.distinct().join(times.read(days), reported.columns, "left_anti")
+        times.append(new.withColumn("added_in", F.lit(times.version.number + 1)))
 
         sessions = warehouse.table(REPORTING_SESSIONS)
         unseen = times.read(days).where(F.col("added_in") > sessions.version.notes.get(_TIMES_VERSION, 0))
-        extended = extend_sessions(sessions.read(), unseen, ["site_id"], "timestamp_utc", gap)
-        sessions.replace(extended, {_TIMES_VERSION: times.version.number})
+        changes = session_changes(sessions.read(), unseen, ["site_id"], "timestamp_utc", gap)
+        sessions.append(changes, {_TIMES_VERSION: times.version.number})
 
     return start(warehouse, "reporting_sessions", TELEMETRY.stream(warehouse.spark, folder), on_batch, every)
 

@@ -69,7 +69,7 @@ def test_the_steps_can_be_run_one_by_one(warehouse, run, feeds, capsys):
     assert run("build", "--lookback-hours", "48") == cli.EXIT_OK
     assert run("check") == cli.EXIT_OK
     assert run("write-forecasts", "--history-days", "1", sites=feeds["sites"]) == cli.EXIT_OK
-    assert run("publish") == cli.EXIT_OK
+    assert run("compact") == run("publish") == cli.EXIT_OK
     assert run("list-superseded", "--keep", "1") == cli.EXIT_OK
     assert "check_report/load-1-" in capsys.readouterr().out
     assert_rows(

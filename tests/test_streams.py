@@ -2,8 +2,11 @@
 
 from functools import partial
 
+import pytest
+
 from sunledger.jobs.hourly_gold import flush_readings
 from sunledger.sources import tables
+from sunledger.sources.inputs import BATCH_BYTES
 from sunledger.streaming import telemetry, weather
 from sunledger.streaming.replay import by_arrival
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
@@ -98,6 +101,39 @@ def test_revisions_and_withdrawals_reach_the_derived_tables(spark, warehouse, tm
     )
 
 
+@pytest.mark.parametrize(
+    ("stream", "specs"),
+    [
+        (telemetry.keep_telemetry_current, [tables.BRONZE_TELEMETRY, tables.SITE_QUARTER_HOURS]),
+        (telemetry.track_reporting_sessions, [tables.REPORTED_TIMES, tables.REPORTING_SESSIONS]),
+    ],
+)
+def test_one_late_row_writes_one_row(spark, warehouse, tmp_path, stream, specs):
+    start = partial(stream, warehouse, str(tmp_path))
+    land(power_feed(spark, *((hour, hour, 5.0, hour) for hour in range(48))), tmp_path)
+    catch_up(start)
+    before = [set(warehouse.read(spec).inputFiles()) for spec in specs]
+    land(power_feed(spark, (99, 3.25, 5.0, 99)), tmp_path)
+    catch_up(start)
+    for spec, old_files in zip(specs, before):
+        files = set(warehouse.read(spec).inputFiles())
+        assert old_files < files
+        assert spark.read.parquet(*(files - old_files)).count() == 1
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, warehouse, tmp_path):
+    for number in range(2):
+        land(power_feed(spark, (number, number, 4000.0, 5)), tmp_path)
+    spark.conf.set(BATCH_BYTES, "1")
+    try:
+        query = telemetry.keep_telemetry_current(warehouse, str(tmp_path), derived=[tables.DAILY_PRODUCTION])
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    query.awaitTermination()
+    assert warehouse.table(tables.BRONZE_TELEMETRY).version.number == 2
+    assert tuples(warehouse.read(tables.DAILY_PRODUCTION), "actual_kwh") == [(2.0,)]
+
+
 def test_the_join_follows_a_change_of_the_weather_alone(spark, warehouse, tmp_path):
     sites = frame(spark, "site_id bigint, latitude double, longitude double", [(1, *HERE)])
     start = partial(

@@ -56,11 +56,33 @@ def test_only_touched_partitions_are_rewritten(warehouse):
 def test_restate_deletes_touched_keys_and_can_empty_a_partition(warehouse):
     table = warehouse.table(replace(DAILY, key=("id", "day")))
     table.replace(rows(warehouse, STORED))
-    table.restate(rows(warehouse, STORED[:2]), lambda days: rows(warehouse, [(2, MAY_2, 21), (3, MAY_2, 99)]))
+    table.restate(rows(warehouse, STORED[:2]), lambda *_: rows(warehouse, [(2, MAY_2, 21), (3, MAY_2, 99)]))
     assert table.partitions == [MAY_2, JUNE_1]
     assert_rows(by_name(warehouse, DAILY), [(2, MAY_2, 21), *STORED[2:]])
 
 
+def test_appends_leave_stored_files_alone_until_they_are_compacted(warehouse):
+    spec = replace(DAILY, key=("id", "day"), appends=True, present="level")
+    table = warehouse.table(spec)
+    table.append(rows(warehouse, STORED))
+    files = set(table.read().inputFiles())
+    table.restate(rows(warehouse, STORED[:2]), lambda *_: rows(warehouse, [(2, MAY_2, 19), (3, MAY_2, 99)]))
+    assert files < set(table.read().inputFiles())
+    assert table.changed_since(1) == {MAY_1, MAY_2}
+    for _ in range(2):
+        assert_rows(warehouse.read(spec), [(2, MAY_2, 19), *STORED[2:]])
+        assert_rows(by_name(warehouse, spec), [(2, MAY_2, 19), *STORED[2:]])
+        table.compact()
+    assert table.partitions == [MAY_2, JUNE_1]
+    assert files & set(table.read().inputFiles()) == set(table.read([JUNE_1]).inputFiles())
+
+
+def test_the_newest_version_is_found_at_any_number(warehouse):
+    for number in range(10):
+        assert warehouse.table(DAILY).version.number == number
+        warehouse.table(DAILY).annotate({"step": number})
+
+
 def test_a_failed_task_leaves_the_table_as_it_was(warehouse):
     warehouse.table(DAILY).replace(rows(warehouse, STORED))
     failing = warehouse.read(DAILY).withColumn("level", F.expr("if(id = 4, raise_error('lost'), 0)"))
