@@ -118,9 +118,14 @@ class Ragged:
         return self.holding(values).where(first)
 
 
+def stacked(parts: Sequence[Ragged]) -> Ragged:
+    """The rows of all parts."""
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+
+
 def side_by_side(parts: Sequence[Ragged]) -> Ragged:
     """Rows that hold the same row of every part, one after another."""
-    sizes = np.concatenate([part.sizes for part in parts])
-    stacked = Ragged(np.concatenate([part.values for part in parts]), offsets_of(sizes))
-    interleaved = stacked.take(np.arange(len(stacked)).reshape(len(parts), -1).T.ravel())
+    rows = stacked(parts)
+    interleaved = rows.take(np.arange(len(rows)).reshape(len(parts), -1).T.ravel())
     return Ragged(interleaved.values, interleaved.offsets[:: len(parts)])

@@ -3,106 +3,128 @@
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sunledger.llm import texts as tx
 from sunledger.llm.frames import slices
-from sunledger.llm.ragged import Ragged
+from sunledger.llm.ragged import Ragged, offsets_of, stacked
 from sunledger.session import configure
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_CHARS = 32
+# The merge loop takes quadratic time in the length of a word.
+_LONGEST_PLAIN_WORD = 100
 
 
 def tokenize(docs: DataFrame, vocabulary: str | None = None, end_id: int = 0) -> DataFrame:
     """``doc_id`` and ``ids`` of every row: its token ids and then ``end_id``, as little-endian 32-bit numbers.
 
-    A null text counts as empty. The ``vocabulary`` file, by default ``byte_bpe_50k.json`` in the folder
-    ``TOKENIZER_DIR``, is read where the application starts and sent to the executors.
+    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``; a null text counts as empty. The
+    ``vocabulary`` file, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``, is read where the
+    application starts and sent to the executors.
     """
     path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    definition = configure(docs.sparkSession).sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    by_word = _encodes_word_by_word(json.loads(definition.value))
-    ending = end_id.to_bytes(ID_BYTES, "little")
+    definition = path.read_text(encoding="utf-8")
+    shipped = configure(docs.sparkSession).sparkContext.broadcast((definition, _merge_ranks(definition)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
+        encoder = _Encoder(*shipped.value)
         for batch in batches:
             for part in slices(batch["text"], 1 << 22):
-                texts = batch["text"][part]
-                if len(known) > MAX_REMEMBERED_WORDS:
-                    known.clear()
-                ids = _encode_words(texts, tokenizer, known) if by_word else _encode_whole(texts, tokenizer)
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
-
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    tokens = docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encoded, "doc_id long, ids binary")
-    return tokens.withColumn("ids", F.concat("ids", F.lit(ending)))
-
-
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether no token can reach over a cut of ``_word_starts``, as with plain byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search("[ .,]", token["content"])
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _packed_ids(strings: list[str], tokenizer: Tokenizer) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
-def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
-    return pa.array([_packed_ids([text], tokenizer)[0] for text in texts.to_pylist()], pa.binary())
-
-
-def _encode_words(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> pa.Array:
-    """The same ids as ``_encode_whole``, but a word is only encoded the first time that the task meets it."""
-    data = tx.utf8(texts)
-    starts = _word_starts(data)
-    words = tx.as_binary(Ragged(data.values, starts)).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in distinct if word not in known]
-    for group in batched(new, 1024):
-        known.update(zip(group, _packed_ids(list(group), tokenizer), strict=True))
-    ids = tx.utf8(pa.array([known[word] for word in distinct], pa.large_binary()).take(words.indices))
-    for word in new:
-        if len(word) > MAX_REMEMBERED_CHARS:
-            del known[word]
-    return tx.as_binary(Ragged(ids.values, ids.offsets[np.searchsorted(starts, data.offsets)]))
+                ids = encoder.encode(batch["text"][part])
+                packed = tx.as_binary(Ragged(ids.values.astype("<u4").view(np.uint8), ID_BYTES * ids.offsets))
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": packed})
+
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+    tokens = docs.select(F.col("doc_id").cast("long"), text).mapInArrow(encoded, "doc_id long, ids binary")
+    return tokens.withColumn("ids", F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))))
+
+
+class _Encoder:
+    """Gives a tokenizer's ids, several times faster where it is plain byte-level BPE.
+
+    Then no token reaches over the start of a word, so each distinct word of a batch is encoded once. Words of
+    letters alone need no splitting either, and go straight to ``tiktoken``'s merge loop with the same ranks.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.merger = ranks and tiktoken.Encoding("words", pat_str="[^\n]+", mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.array([len(token) for token in ranks or ()])
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        if not self.merger:
+            return self._encode_each(texts)
+        data = tx.utf8(texts)
+        starts = _word_starts(data)
+        words = tx.as_binary(Ragged(data.values, starts)).dictionary_encode()
+        distinct = words.dictionary.cast(pa.string())
+        plain = pc.match_substring_regex(distinct, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        plain &= pc.binary_length(distinct).to_numpy() <= _LONGEST_PLAIN_WORD
+        known = stacked([self._merge(distinct.filter(plain)), self._encode_each(distinct.filter(~plain))])
+        place = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        ids = known.take(place[words.indices.to_numpy()])
+        return Ragged(ids.values, ids.offsets[np.searchsorted(starts, data.offsets)])
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(row) for row in ids]))
+
+    def _merge(self, words: pa.Array) -> Ragged:
+        data = tx.utf8(words)
+        ids = np.array(self.merger.encode_ordinary(tx.framed(data, b"", b"\n").values.tobytes().decode()), np.uint32)
+        return Ragged(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), data.offsets))
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if merging by lowest id provably gives the tokenizer's result; else ``None``.
+
+    That holds when ids follow the order of the merges, and every token is what its own text encodes to.
+    """
+    settings = json.loads(definition)
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    added = settings["added_tokens"]
+    if (
+        (splitter.get("type"), splitter.get("use_regex", True), model.get("type")) != ("ByteLevel", True, "BPE")
+        or splitter["add_prefix_space"]
+        or any(settings.get(step) for step in ("normalizer", "truncation", "padding"))
+        or any(token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
+    ):
+        return None
+    # The file writes printable bytes as themselves, and the others as the characters from 256 on.
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != tx.SPACE]
+    others = sorted(set(range(256)) - set(printable))
+    to_bytes = {256 + number: byte for number, byte in enumerate(others)}
+    alphabet = sorted(map(chr, [*printable, *to_bytes]), key=lambda token: model["vocab"].get(token, -1))
+    tokens = [*alphabet, *("".join(pair).replace(" ", "") for pair in model["merges"])]
+    encode = Tokenizer.from_str(definition).model.tokenize
+    if any([piece.id for piece in encode(token)] != [rank] for rank, token in enumerate(tokens)):
+        return None
+    return {token.translate(to_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
 
 
 def _word_starts(data: Ragged) -> np.ndarray:
     """Places where the byte-level split pattern always cuts, followed by the end of the data.
 
-    These are the space before a word, and a full stop or comma after an ASCII letter.
+    These are the space before a word, a full stop or comma after an ASCII letter, and the start of a line
+    after one that ends in a full stop.
     """
-    before, after = data.values[:-1], data.values[1:]
-    # The bytes with which white space beyond ASCII begins in UTF-8.
-    maybe_space = (after <= tx.SPACE) | tx.is_among(after, b"\xc2\xe1\xe2\xe3")
-    cut = np.zeros(len(data.values) + 1, bool)
-    cut[:-2] = (before == tx.SPACE) & ~maybe_space
-    cut[1:-1] |= tx.is_between(before | 0x20, "a", "z") & tx.is_among(after, b".,")
+    values = data.values
+    # Beyond ASCII, white space begins with one of these bytes in UTF-8.
+    solid = (values > tx.SPACE) & ~tx.is_among(values, b"\xc2\xe1\xe2\xe3")
+    cut = np.zeros(len(values) + 1, bool)
+    cut[:-2] = (values[:-1] == tx.SPACE) & solid[1:]
+    cut[1:-1] |= tx.is_between(values[:-1] | 0x20, "a", "z") & tx.is_among(values[1:], b".,")
+    cut[2:-1] |= (values[:-2] == ord(".")) & (values[1:-1] == ord("\n")) & solid[2:]
     cut[data.offsets] = True
     return np.flatnonzero(cut)
