@@ -11,12 +11,27 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs import dashboard, fetch, forecast, ingest, medallion, production, quality, transfer, transform
+from sunledger.jobs import (
+    dashboard,
+    fetch,
+    forecast,
+    ingest,
+    issues,
+    medallion,
+    production,
+    quality,
+    services,
+    transfer,
+    transform,
+)
 from sunledger.jobs.hourly_gold import flush_readings
 from sunledger.learning.daily import train_and_forecast
 from sunledger.plans.accuracy import standing_forecasts
 from sunledger.plans.forecast import DEFAULT_HISTORY_DAYS
+from sunledger.plans.issues import Arrivals
+from sunledger.plans.production import daily_actuals
 from sunledger.plans.star import DEFAULT_LOOKBACK
+from sunledger.plans.telemetry import PV_POWER, samples_of
 from sunledger.queries.index import QUERIES
 from sunledger.session import checkpoint
 from sunledger.settings import SettingsError, require
@@ -45,6 +60,12 @@ def hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An ISO 8601 time; without an offset it is UTC."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 _OPTIONS = {
     "warehouse": {"help": "root folder of the tables"},
     "prefix": {"default": "", "help": "put before every table name"},
@@ -56,8 +77,13 @@ _OPTIONS = {
     "telemetry": {"help": "folder of the plant feed"},
     "answers": {"help": "folder of landed plant service answers"},
     "stored": {"help": "Parquet copy of bronze weather"},
-    "issued": {"help": "Parquet with an outside forecaster's forecasts (default: the warehouse's own)"},
+    "issued": {"help": "Parquet with an outside forecaster's forecasts (default: the warehouse's own issues)"},
     "url": {"help": "address of the service, or JDBC URL of the database"},
+    "plant-url": {"help": "address of the plant service"},
+    "plain": {"help": "Parquet with readings that carry no arrival time"},
+    "table": {"default": tables.BRONZE_WEATHER.name, "help": "name of the bronze table"},
+    "now": {"type": instant, "help": "the time that the run counts as (default: the clock)"},
+    "at": {"type": instant, "nargs": "+", "metavar": "TIME", "help": "the issue times (default: the clock)"},
     "landing": {"help": "folder for the raw answers"},
     "cycle": {"help": "name of this fetch; a repeated cycle requests only what is missing"},
     "tasks": {"type": int, "help": "most requests in flight at once"},
@@ -124,35 +150,73 @@ def _weather_feeds(spark: SparkSession, args: Arguments) -> tuple[DataFrame | No
     )
 
 
-def _flow_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame | None, ...]:
-    weather = _weather_feeds(spark, args)
-    return inputs.SITES.read(spark, args.sites), inputs.TELEMETRY.read(spark, args.telemetry), *weather
+def _telemetry_feeds(spark: SparkSession, args: Arguments) -> tuple[DataFrame | None, DataFrame | None]:
+    require(telemetry_or_answers=args.telemetry or args.answers)
+    return (
+        inputs.TELEMETRY.read(spark, args.telemetry) if args.telemetry else None,
+        plant_service.ANSWERS.read(spark, args.answers) if args.answers else None,
+    )
+
+
+def _flow_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, medallion.Feeds]:
+    feeds = medallion.Feeds(*_telemetry_feeds(spark, args), *_weather_feeds(spark, args))
+    return inputs.SITES.read(spark, args.sites), feeds
 
 
 def _forecasts(warehouse: Warehouse, args: Arguments) -> DataFrame:
     if args.issued:
         return standing_forecasts(inputs.ISSUED_FORECASTS.read(warehouse.spark, args.issued))
-    return warehouse.read(tables.PRODUCTION_FORECAST)
+    return issues.standing_issues(warehouse)
+
+
+def _plant_client(url: str) -> HttpClient:
+    token = os.environ.get(TOKEN_VARIABLE)
+    require(**{TOKEN_VARIABLE: token})
+    return HttpClient(url, token)
+
+
+def _plant_requests(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame, list[date]]:
+    days = [_today(args) - timedelta(days=age) for age in range(args.days)]
+    return inputs.SITES.read(spark, args.sites), inputs.DEVICES.read(spark, args.devices), days
 
 
 @_command("sites url landing cycle", "tasks")
 def fetch_weather(spark: SparkSession, args: Arguments) -> bool:
     """Request every site's hourly weather and land the answers."""
-    client = HttpClient(args.url)
-    sites = inputs.SITES.read(spark, args.sites)
-    return fetch.all_fetched(fetch.fetch_weather(sites, client, args.landing, args.cycle, args.tasks))
+    client, sites = HttpClient(args.url), inputs.SITES.read(spark, args.sites)
+    calls = fetch.fetch_weather(sites, client, args.landing, args.cycle, args.tasks)
+    return fetch.all_fetched(fetch.weather_outcomes(sites, calls))
 
 
 @_command("sites devices url landing cycle", "days as-of tasks")
 def fetch_telemetry(spark: SparkSession, args: Arguments) -> bool:
     """Request the last days of every site's telemetry and land the answers."""
-    token = os.environ.get(TOKEN_VARIABLE)
-    require(**{TOKEN_VARIABLE: token})
-    sites, devices = inputs.SITES.read(spark, args.sites), inputs.DEVICES.read(spark, args.devices)
-    days = [_today(args) - timedelta(days=age) for age in range(args.days)]
-    client = HttpClient(args.url, token)
+    client, (sites, devices, days) = _plant_client(args.url), _plant_requests(spark, args)
     calls = fetch.fetch_telemetry(sites, devices, days, client, args.landing, args.cycle, args.tasks)
-    return fetch.all_fetched(fetch.telemetry_outcomes(sites, calls))
+    return fetch.all_fetched(fetch.telemetry_outcomes(sites, devices, calls))
+
+
+@_command("warehouse sites url landing cycle", "tasks")
+def load_weather(spark: SparkSession, args: Arguments) -> bool:
+    """The hourly weather load: request every site's weather, land the answers and upsert them into bronze."""
+    warehouse, client, sites = _warehouse(spark, args), HttpClient(args.url), inputs.SITES.read(spark, args.sites)
+    return services.fetch_and_load_weather(warehouse, sites, client, args.landing, args.cycle, args.tasks).all_fetched
+
+
+@_command("warehouse sites devices url plant-url landing cycle", "days as-of tasks")
+def fetch_and_forecast(spark: SparkSession, args: Arguments) -> bool:
+    """Fetch from both services, and run the hourly flow on their answers."""
+    warehouse, clients = _warehouse(spark, args), (HttpClient(args.url), _plant_client(args.plant_url))
+    requests = _plant_requests(spark, args)
+    run = services.fetch_and_forecast(warehouse, *requests, *clients, args.landing, args.cycle, args.tasks)
+    return run.all_fetched and run.checks.passed
+
+
+@_command("warehouse plain", "table now")
+def load_readings(spark: SparkSession, args: Arguments) -> bool:
+    """Write plain six-column readings to a bronze table, stamped with the load time."""
+    load = ingest.ingest_plain_readings(_warehouse(spark, args), spark.read.parquet(args.plain), args.table, args.now)
+    return not load.n_quarantined
 
 
 @_command("warehouse", "payloads readings")
@@ -164,14 +228,7 @@ def ingest_weather(spark: SparkSession, args: Arguments) -> None:
 @_command("warehouse", "telemetry answers")
 def ingest_telemetry(spark: SparkSession, args: Arguments) -> None:
     """Upsert the plant feed or landed answers into bronze, and restate the daily production they touch."""
-    warehouse = _warehouse(spark, args)
-    if bool(args.telemetry) == bool(args.answers):
-        raise SettingsError("give either --telemetry or --answers")
-    if args.telemetry:
-        feed = inputs.TELEMETRY.read(spark, args.telemetry)
-    else:
-        feed = plant_service.feed_rows(plant_service.ANSWERS.read(spark, args.answers))
-    production.load_production(warehouse, feed)
+    production.load_telemetry(_warehouse(spark, args), *_telemetry_feeds(spark, args))
 
 
 @_command("warehouse stored")
@@ -224,14 +281,24 @@ def refresh_kpis(spark: SparkSession, args: Arguments) -> None:
     dashboard.refresh_kpis(warehouse, sites, actuals, _forecasts(warehouse, args), _today(args))
 
 
-@_command("warehouse sites telemetry", "payloads readings full-refresh")
+@_command("warehouse sites telemetry stored payloads", "at")
+def issue_forecasts(spark: SparkSession, args: Arguments) -> None:
+    """Issue the next day's forecast from what had arrived at each given time, and score all stored issues."""
+    warehouse, feed = _warehouse(spark, args), inputs.TELEMETRY.read(spark, args.telemetry)
+    weather = inputs.STORED_WEATHER.read(spark, args.stored), inputs.PAYLOADS.read(spark, args.payloads)
+    times = args.at or datetime.now(timezone.utc)
+    issues.issue_forecasts(warehouse, times, Arrivals(feed, *weather), inputs.SITES.read(spark, args.sites))
+    issues.publish_scores(warehouse, daily_actuals(samples_of(feed, PV_POWER)))
+
+
+@_command("warehouse sites", "telemetry answers payloads readings full-refresh now")
 def run_flow(spark: SparkSession, args: Arguments) -> bool:
     """The hourly flow: load both feeds, build, check and, if the checks pass, forecast."""
     warehouse = _warehouse(spark, args)
-    return medallion.run_flow(warehouse, *_flow_inputs(spark, args), full_refresh=args.full_refresh).passed
+    return medallion.run_flow(warehouse, *_flow_inputs(spark, args), args.full_refresh, args.now).passed
 
 
-@_command("warehouse sites telemetry", "payloads readings")
+@_command("warehouse sites", "telemetry answers payloads readings")
 def smoke_test(spark: SparkSession, args: Arguments) -> bool:
     """Run the flow as a trial into prefixed tables, leaving production untouched."""
     counts, report = medallion.run_trial(_warehouse(spark, args), *_flow_inputs(spark, args))

@@ -4,7 +4,7 @@ Spark's ``to_date``, ``hour``, ``date_trunc`` and interval addition all follow t
 zone. These work on the epoch instead, so they give the same result in any session.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_date(time: datetime) -> date:
+    """``utc_day`` of a single instant."""
+    return time.astimezone(timezone.utc).date()
+
+
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day of a timestamp, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")

@@ -9,6 +9,7 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_ZONE}?)?\z"
 _DATE_LENGTH = len("2026-05-24")
 _MINUTE_LENGTH = len("2026-05-24T12:00")
+_STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def has_offset(text: Column) -> Column:
@@ -42,3 +43,26 @@ def are_numbers(texts: Column, numbers: Column) -> Column:
         return F.coalesce(F.abs(number) > sys.float_info.max, texts[index].isNotNull())
 
     return F.array_join(texts, "").rlike(r"\A[-+.0-9eE]*+\z") & (F.size(F.filter(numbers, was_lost)) == 0)
+
+
+def parse_json_object(text: Column, members: str) -> Column:
+    """The ``members`` (fields as in a struct type) of a JSON object; null unless the text is one such object.
+
+    ``from_json`` stops after the first value and ignores the rest. So the text is parsed inside an
+    envelope, followed by a mark that the parser reaches only if nothing trails the object.
+    """
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"bodies":['), text, F.lit(',{"end_mark":"'), mark, F.lit('"}]}'))
+    schema = f"bodies array<struct<{members}, end_mark: string>>, corrupt string"
+
+    def body(envelope: Column) -> Column:
+        bodies = envelope["bodies"]
+        return F.when(envelope["corrupt"].isNull() & (F.get(bodies, 1)["end_mark"] == mark), F.get(bodies, 0))
+
+    # The one-element array lets the envelope be used three times while it is parsed once.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), body)[0]
+
+
+def last_of_each_name(entries: str) -> str:
+    """SQL for the entries of a JSON object that count: where a name repeats, JSON readers keep the last."""
+    return f"filter({entries}, (m, i) -> NOT array_contains(slice({entries}.key, i + 2, size({entries})), m.key))"

@@ -5,6 +5,7 @@ requests that have no good answer in its folder yet.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,35 +17,32 @@ from sunledger.sources import plant_service, weather_service
 from sunledger.sources.web import HTTP_OK, Client, fetch_and_land
 
 FETCHED = "fetched"
-PARTLY_FETCHED = "partly_fetched"
+PARTLY_FETCHED = "partial"
 FETCH_FAILED = "fetch_failed"
 CONFIG_ERROR = "config_error"
-NO_DEVICES = "no_devices"
+IDLE = "idle"
 
 log = logging.getLogger(__name__)
 
 
 def fetch_weather(sites: DataFrame, client: Client, landing: str, cycle: str, tasks: int | None = None) -> DataFrame:
-    """Request the hourly weather of every site, and return each site's ``outcome`` and answer.
+    """Request the hourly weather of every site, once for sites with equal settings, and return the landed calls.
 
-    The landed calls have the columns of the payload log, so ``landing`` feeds the weather load and
-    the streams directly.
+    These have the columns of the payload log, so ``landing`` feeds the weather load and the streams directly.
     """
     require(landing=landing, cycle=cycle)
     settings = weather_service.request_settings(sites)
     for missing, n_sites in settings.where("missing IS NOT NULL").groupBy("missing").count().collect():
         log.warning("not requesting weather for %d site(s) without %s", n_sites, missing)
+    requests = weather_service.weather_requests(settings)
+    return fetch_and_land(requests, weather_service.REQUEST_KEY, client, f"{landing}/{cycle}", tasks)
 
-    calls = fetch_and_land(weather_service.weather_requests(settings), ["site_id"], client, f"{landing}/{cycle}", tasks)
-    answered = F.col("answered")
-    deciding_calls = latest_per_key(
-        calls.selectExpr(
-            "site_id", f"http_status <=> {HTTP_OK} AS answered", "landed_at", "attempt", "fetch_id", "payload"
-        ),
-        ["site_id"],
-        ["answered", "landed_at", "attempt"],
-    )
-    return settings.join(deciding_calls, "site_id", "left").select(
+
+def weather_outcomes(sites: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per site: its settings, the ``outcome`` of its weather request, and the answer."""
+    key, answered = weather_service.REQUEST_KEY, F.col("answered")
+    deciding = _deciding_calls(calls, key, "fetch_id", "payload")
+    return weather_service.request_settings(sites).join(deciding, key, "left").select(
         "site_id",
         *weather_service.REQUEST_DEFAULTS,
         F.when(F.isnotnull("missing"), CONFIG_ERROR).when(answered, FETCHED).otherwise(FETCH_FAILED).alias("outcome"),
@@ -57,7 +55,7 @@ def fetch_weather(sites: DataFrame, client: Client, landing: str, cycle: str, ta
 def fetch_telemetry(
     sites: DataFrame,
     devices: DataFrame,
-    days: list[date],
+    days: Sequence[date],
     client: Client,
     landing: str,
     cycle: str,
@@ -65,39 +63,53 @@ def fetch_telemetry(
 ) -> DataFrame:
     """Request the given days of every listed site's devices, and return the landed calls."""
     require(token=client.token, landing=landing, cycle=cycle)
+    if n_unlisted := devices.select("site_id").distinct().join(sites, "site_id", "left_anti").count():
+        log.warning("not requesting telemetry for the devices of %d unlisted site(s)", n_unlisted)
     requests = plant_service.telemetry_requests(sites, devices, days)
     return fetch_and_land(requests, plant_service.REQUEST_KEY, client, f"{landing}/{cycle}", tasks)
 
 
-def telemetry_outcomes(sites: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per site: how its telemetry requests went and how much was landed."""
-    answer_bytes = F.when(F.col("http_status") == HTTP_OK, F.coalesce(F.octet_length("payload"), F.lit(0)))
+def telemetry_outcomes(sites: DataFrame, devices: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per site of either register: how its telemetry requests went and how much was landed."""
     per_site = (
-        calls.groupBy(*plant_service.REQUEST_KEY)
-        .agg(F.count("*").alias("attempts"), F.max(answer_bytes).alias("bytes"))
+        _deciding_calls(calls, plant_service.REQUEST_KEY, "octet_length(payload) AS bytes")
         .groupBy("site_id")
         .agg(
             F.count("*").alias("n_requests"),
-            F.count("bytes").alias("n_answered"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("bytes").alias("landed_bytes"),
+            F.count_if("answered").alias("n_answered"),
+            F.sum("attempt").alias("attempts"),
+            F.expr("sum(bytes) FILTER (WHERE answered) AS landed_bytes"),
         )
     )
+    listed = sites.selectExpr("site_id", "site_id IS NOT NULL AS listed")
+    known = listed.union(devices.selectExpr("site_id", "false"))
+    known = known.groupBy("site_id").agg(F.bool_or("listed").alias("listed"))
     outcome = (
-        F.when(F.isnull("site_id"), CONFIG_ERROR)
-        .when(F.isnull("n_requests"), NO_DEVICES)
+        F.when(~F.col("listed"), CONFIG_ERROR)
+        .when(F.isnull("n_requests"), IDLE)
         .when(F.col("n_answered") == F.col("n_requests"), FETCHED)
         .when(F.col("n_answered") > 0, PARTLY_FETCHED)
         .otherwise(FETCH_FAILED)
     )
     counts = per_site.drop("site_id").columns
     return (
-        sites.join(per_site, "site_id", "left").select("site_id", outcome.alias("outcome"), *counts).fillna(0, counts)
+        known.join(per_site, "site_id", "left").select("site_id", outcome.alias("outcome"), *counts).fillna(0, counts)
     )
 
 
+def answers_among(calls: DataFrame) -> DataFrame:
+    """The calls that the service answered, whatever the text."""
+    return calls.where(F.col("http_status") == HTTP_OK)
+
+
 def all_fetched(outcomes: DataFrame) -> bool:
     """Log how many sites had each outcome, and tell whether every request that was made got its answer."""
     n_sites = dict(outcomes.groupBy("outcome").count().collect())
     log.info("sites by outcome: %s", n_sites)
     return not n_sites.keys() & {PARTLY_FETCHED, FETCH_FAILED}
+
+
+def _deciding_calls(calls: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """Per request, the call that was ``answered`` or else the last one, with its ``attempt`` and some columns."""
+    judged = calls.selectExpr(*key, f"http_status <=> {HTTP_OK} AS answered", "landed_at", "attempt", *columns)
+    return latest_per_key(judged, key, ["answered", "landed_at", "attempt"])

@@ -5,8 +5,8 @@ order. Input that cannot be loaded goes to a quarantine table with the reason, a
 """
 
 import logging
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sunledger.operators.upsert import latest_per_key, with_serial
 from sunledger.plans import payloads, readings, telemetry
 from sunledger.session import cached, in_parallel
+from sunledger.settings import checked_name
 from sunledger.sources.tables import (
     BRONZE_TELEMETRY,
     BRONZE_WEATHER,
@@ -86,6 +87,21 @@ def ingest_readings(warehouse: Warehouse, batches: DataFrame) -> Load:
     return _reported("readings", Load(n_accepted, sum(keys_per_day.values()), n_quarantined, frozenset(keys_per_day)))
 
 
+def ingest_plain_readings(
+    warehouse: Warehouse, rows: DataFrame, table: str = BRONZE_WEATHER.name, loaded_at: datetime | None = None
+) -> Load:
+    """Stamp six-column readings with the load time and write them to a bronze table, over whatever it holds.
+
+    A list with a missing value is rejected whole and touches nothing; it is only counted as set aside. See
+    ``readings.as_batch`` for how to pass several lists at once.
+    """
+    spec = replace(BRONZE_WEATHER, name=checked_name(table), order=())
+    with cached(readings.with_reason(readings.as_batch(rows, written_at=loaded_at))) as judged:
+        n_accepted, n_rejected = judged.agg(F.count_if(F.isnull("reason")), F.count("reason")).first()
+        keys_per_day = _upsert_weather(warehouse, readings.last_writes(judged.where("reason IS NULL")), spec)
+    return _reported(table, Load(n_accepted, sum(keys_per_day.values()), n_rejected, frozenset(keys_per_day)))
+
+
 def upsert_readings(warehouse: Warehouse, accepted: DataFrame) -> dict[date, int]:
     """Upsert readings that have passed validation, and return the number of distinct keys per day."""
     return _upsert_weather(warehouse, readings.last_writes(accepted))
@@ -112,9 +128,9 @@ def quarantine(warehouse: Warehouse, spec: TableSpec, rejected: DataFrame) -> in
     return sum(rows_per_day.values())
 
 
-def _upsert_weather(warehouse: Warehouse, latest: DataFrame) -> dict[date, int]:
+def _upsert_weather(warehouse: Warehouse, latest: DataFrame, spec: TableSpec = BRONZE_WEATHER) -> dict[date, int]:
     """Upsert one reading per key. As with a database sequence, each draws an id that only a new key keeps."""
-    bronze = warehouse.table(BRONZE_WEATHER)
+    bronze = warehouse.table(spec)
     numbered = with_serial(_with_marks(latest), "id", BRONZE_WEATHER.key, after=bronze.version.notes.get(_LAST_ID, 0))
     with cached(numbered.select(*BRONZE_WEATHER.columns)) as batch:
         days = batch.groupBy(bronze.day).agg(F.count("*"), F.max("id")).collect()

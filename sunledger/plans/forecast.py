@@ -17,17 +17,17 @@ DEFAULT_HISTORY_DAYS = 14
 MIN_PAIRS_FOR_LINE = 3
 
 
-def trailing_days(first: int, last: int) -> WindowSpec:
+def trailing_days(first: int, last: int, also_by: Sequence[str] = ()) -> WindowSpec:
     """A site's rows from ``first`` through ``last`` calendar days before the current one."""
-    return Window.partitionBy("site_id").orderBy(F.unix_date("date_day")).rangeBetween(-first, -last)
+    return Window.partitionBy("site_id", *also_by).orderBy(F.unix_date("date_day")).rangeBetween(-first, -last)
 
 
-def fitted_line(history_days: int) -> Column:
+def fitted_line(history_days: int, also_by: Sequence[str] = ()) -> Column:
     """A struct of ``n_pairs``, ``method``, ``intercept`` and ``slope``, from the days before each row.
 
     With too few pairs or constant radiation the line is flat at their mean; without any it is null.
     """
-    history = trailing_days(history_days, 1)
+    history = trailing_days(history_days, 1, also_by)
     radiation = F.expr("if(actual_kwh IS NULL, NULL, radiation_kwh_m2)")
     actual = F.expr("if(radiation_kwh_m2 IS NULL, NULL, actual_kwh)")
     n_pairs = F.count(actual).over(history)
@@ -53,9 +53,9 @@ def site_days(site_radiation: DataFrame, actuals: DataFrame) -> DataFrame:
     return site_radiation.join(actuals, SITE_DAY, "left")
 
 
-def with_forecast(days: DataFrame, history_days: int = DEFAULT_HISTORY_DAYS) -> DataFrame:
-    """Add ``forecast_kwh``, ``n_pairs`` and ``method`` to ``site_days``."""
-    return days.withColumn("line", fitted_line(history_days)).select(
+def with_forecast(days: DataFrame, history_days: int = DEFAULT_HISTORY_DAYS, also_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``forecast_kwh``, ``n_pairs`` and ``method`` to ``site_days``, of which ``also_by`` may name versions."""
+    return days.withColumn("line", fitted_line(history_days, also_by)).select(
         *days.columns, on_line("line").alias("forecast_kwh"), "line.n_pairs", "line.method"
     )
 

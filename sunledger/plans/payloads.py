@@ -9,10 +9,10 @@ An answer is judged as a whole, inside its own row, so rejecting one needs no jo
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.parsing import are_numbers, has_offset, parse_iso_time
+from sunledger.functions.parsing import are_numbers, has_offset, last_of_each_name, parse_iso_time, parse_json_object
 from sunledger.operators.upsert import latest_per_key
 from sunledger.sources.tables import BRONZE_WEATHER
 from sunledger.sources.web import HTTP_OK
@@ -22,13 +22,7 @@ READING_KEY = BRONZE_WEATHER.key
 FETCH_ORDER = ("fetched_at", "fetch_id", "position")
 UNKNOWN_UNIT = "unknown"
 
-_ENVELOPE = """
-    bodies array<struct<
-        hourly: map<string, array<string>>, hourly_units: map<string, string>,
-        utc_offset_seconds: string, end_mark: string>>,
-    corrupt string
-"""
-_STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MEMBERS = "hourly: map<string, array<string>>, hourly_units: map<string, string>, utc_offset_seconds: string"
 
 _SERIES = f"""transform(variables, v -> named_struct(
     'variable_name', v.name,
@@ -41,23 +35,6 @@ _IS_MISSHAPEN = """body IS NULL OR exists(members, m -> m.value IS NULL)
     OR (body.hourly_units IS NULL AND array_contains(json_object_keys(payload), 'hourly_units'))"""
 
 
-def parse_body(text: Column) -> Column:
-    """The members of an answer, or null unless the text is one JSON object with rightly shaped members.
-
-    ``from_json`` stops after the first value and ignores the rest. So the text is parsed inside an
-    envelope, followed by a mark that the parser reaches only if nothing trails the object.
-    """
-    mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"bodies":['), text, F.lit(',{"end_mark":"'), mark, F.lit('"}]}'))
-
-    def body(envelope: Column) -> Column:
-        bodies = envelope["bodies"]
-        return F.when(envelope["corrupt"].isNull() & (F.get(bodies, 1)["end_mark"] == mark), F.get(bodies, 0))
-
-    # The one-element array lets the envelope be used three times while it is parsed once.
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)), body)[0]
-
-
 def decode(payloads: DataFrame) -> DataFrame:
     """Each call once, with its answer decoded and judged.
 
@@ -68,7 +45,7 @@ def decode(payloads: DataFrame) -> DataFrame:
     - ``times``: the instants that have a number, and ``has_offset``: which were written with one;
     - ``n_times``, the length of the time array, and ``utc_offset_seconds``.
     """
-    body = F.when(F.col("http_status") == HTTP_OK, parse_body(F.col("payload")))
+    body = F.when(F.col("http_status") == HTTP_OK, parse_json_object(F.col("payload"), _MEMBERS))
     typed = _with_paired_texts(payloads.dropDuplicates(["fetch_id"]).withColumn("body", body)).withColumns(
         {"series": F.expr(_SERIES), "times": F.transform("paired_times", parse_iso_time)}
     )
@@ -95,8 +72,7 @@ def _with_paired_texts(parsed: DataFrame) -> DataFrame:
     """Split ``body.hourly`` into times and ``variables``, each cut to the entries that have a partner."""
     steps = {
         "entries": "coalesce(map_entries(body.hourly), array())",
-        # Where a name repeats within an object, JSON readers keep the last.
-        "members": "filter(entries, (m, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), m.key))",
+        "members": last_of_each_name("entries"),
         "time_texts": "coalesce(get(filter(members, m -> m.key = 'time'), 0).value, array())",
         "variables": """transform(
             filter(members, m -> m.key <> 'time'),
@@ -142,11 +118,12 @@ def contents(decoded: DataFrame) -> DataFrame:
     return decoded.selectExpr("fetch_id", "reason", *if_any)
 
 
-def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
+def flatten(decoded: DataFrame, variables: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One reading per usable answer, variable and array position, at the requested coordinates.
 
     Null values stay. ``shift_seconds`` is how far ``timestamp_utc`` is ahead of the true time if the
     answer was written in local time. ``is_last`` is false where the answer repeats the time later.
+    ``carry`` names further columns of the call that its readings keep.
     """
     series = decoded.where("reason IS NULL").selectExpr(
         "fetch_id",
@@ -158,6 +135,7 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
         "utc_offset_seconds",
         "size(array_distinct(times)) = size(times) AS times_differ",
         "inline(series)",
+        *carry,
     )
     if variables is not None:
         series = series.where(F.col("variable_name").isin(*variables))
@@ -174,6 +152,7 @@ def flatten(decoded: DataFrame, variables: Sequence[str] | None = None) -> DataF
         "fetched_at",
         "if(has_offset[position], 0, utc_offset_seconds) AS shift_seconds",
         f"times_differ OR NOT array_contains({later_times}, times[position]) AS is_last",
+        *carry,
     )
 
 

@@ -42,6 +42,13 @@ def daily_actuals(power: DataFrame) -> DataFrame:
     return daily_totals(power).select(*SITE_DAY, "actual_kwh")
 
 
+def with_fetched_count(site_days: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Add ``n_fetched``: how many of a day's stored power samples came from the plant service's answers."""
+    fetched = bronze.where(f"metric = '{PV_POWER}' AND value IS NOT NULL AND fetch_id IS NOT NULL")
+    counts = with_day(fetched).groupBy(*SITE_DAY).agg(F.count("*").alias("n_fetched"))
+    return site_days.join(counts, SITE_DAY, "left").fillna(0, "n_fetched")
+
+
 def hourly_actuals(power: DataFrame) -> DataFrame:
     """``actual_kwh`` and ``n_samples`` per site and UTC hour."""
     return with_hour(power).groupBy(*SITE_HOUR).agg(energy_kwh().alias("actual_kwh"), F.count("*").alias("n_samples"))

@@ -19,20 +19,21 @@ WRITE_ORDER = ("ingested_at", "ingest_seq")
 _IS_INVALID = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
 
 
-def as_batch(rows: DataFrame, batch_id: int, written_at: datetime | None = None) -> DataFrame:
-    """Make plain readings one typed batch, stamped now unless told otherwise. Of equal keys the last row wins.
+def as_batch(rows: DataFrame, batch_id: int = 0, written_at: datetime | None = None) -> DataFrame:
+    """Give plain readings bronze's types and one stamp, which is now unless told otherwise.
 
-    Times may be ISO 8601 text. Text that is no time becomes null, which rejects the batch.
+    They form one batch in the order of their rows, unless they bring a ``batch_id`` and an ``ingest_seq``
+    of their own. Times may be ISO 8601 text. Text that is no time becomes null, which rejects the batch.
     """
-    time = F.col("timestamp_utc")
+    time, types = F.col("timestamp_utc"), dict(rows.dtypes)
+    place = {"ingest_seq": F.monotonically_increasing_id(), "batch_id": F.lit(batch_id)}
     return rows.select(
-        F.monotonically_increasing_id().alias("ingest_seq"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        (parse_iso_time(time) if dict(rows.dtypes)["timestamp_utc"] == "string" else time).alias("timestamp_utc"),
+        *((F.col(name) if name in types else default).cast("long").alias(name) for name, default in place.items()),
+        (parse_iso_time(time) if types["timestamp_utc"] == "string" else time).alias("timestamp_utc"),
         *(F.col(name).cast("double") for name in ("latitude", "longitude")),
-        "variable_name",
+        F.col("variable_name").cast("string"),
         F.col("value").cast("double"),
-        "unit",
+        F.col("unit").cast("string"),
         F.lit(written_at or datetime.now(timezone.utc)).alias("ingested_at"),
     )
 

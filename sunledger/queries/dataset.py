@@ -31,6 +31,8 @@ class Dataset:
     bronze = _table(inputs.STORED_WEATHER)
     feed = _table(inputs.TELEMETRY)
     issued = _table(inputs.ISSUED_FORECASTS)
+    plant_log = _table(inputs.PLANT_LOG)
+    batteries = _table(inputs.BATTERIES)
 
     def by_name(self) -> dict[str, DataFrame]:
         """All tables under their names."""

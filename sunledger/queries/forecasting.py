@@ -1,19 +1,40 @@
 """Queries on production forecasts and their accuracy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunledger.functions.clock import DAY, EPOCH, HOUR, period_number
 from sunledger.jobs.dashboard import refresh_kpis
 from sunledger.jobs.forecast import write_forecasts
-from sunledger.plans import accuracy, forecast, revisions, weather
+from sunledger.jobs.issues import issue_forecasts, publish_scores
+from sunledger.plans import accuracy, battery, forecast, revisions, weather
+from sunledger.plans.issues import Arrivals
 from sunledger.queries.dataset import Dataset
 from sunledger.sources.warehouse import Warehouse
 
+EVENING = 23.5 * HOUR
+
 
 def next_day_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold forecast table: every site's daily production from radiation, tomorrow's included."""
     return write_forecasts(Warehouse.scratch(spark), Dataset(spark, data_dir).site_days())
 
 
+def forecast_issue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every evening's issue of tomorrow's forecast from what had arrived by then, and score the issues."""
+    data = Dataset(spark, data_dir)
+    days = data.feed.agg(F.collect_set(period_number("ingested_at", DAY))).first()[0]
+    warehouse, arrivals = Warehouse.scratch(spark), Arrivals(data.feed, data.bronze, data.payloads)
+    issue_forecasts(warehouse, [EPOCH + day * DAY + EVENING for day in days], arrivals, data.sites)
+    return publish_scores(warehouse, data.actuals())
+
+
+def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batteries will run low tomorrow, and in which hour, given the forecast and the recent load."""
+    data = Dataset(spark, data_dir)
+    return battery.outlook(data.batteries, data.feed, data.forecasts(), data.today())
+
+
 def kpi_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures per site, published as a gold table."""
     data = Dataset(spark, data_dir)

@@ -1,10 +1,88 @@
 """DuckDB statements of the results of ``queries.forecasting``."""
 
 from sunledger.queries import weather_sql
-from sunledger.queries.shared_sql import ACTUALS, ERRORS, FORECASTS, SITE_WEATHER, TODAY, band, radiation_forecasts
+from sunledger.queries.shared_sql import (
+    ACTUALS,
+    ERRORS,
+    FETCHED,
+    FORECASTS,
+    SAMPLES,
+    SITE_WEATHER,
+    TODAY,
+    band,
+    radiation_forecasts,
+)
 
 NEXT_DAY_FORECAST_JOB = f"SELECT site_id, date_day, forecast_kwh, n_pairs, method FROM {radiation_forecasts()}"
 
+_SITE_DAYS_AS_KNOWN = f"""(
+    WITH issues AS (
+        SELECT DISTINCT ingested_at::DATE::TIMESTAMPTZ + INTERVAL '23:30:00' AS issued_at FROM plant_telemetry),
+    weather AS (
+        SELECT * FROM issues JOIN (
+            SELECT *, ingested_at AS fetched_at, ingested_at AS landed_at FROM meteo_raw
+            UNION ALL BY NAME
+            SELECT * FROM {FETCHED} NATURAL JOIN (SELECT DISTINCT fetch_id, landed_at FROM meteo_payloads)
+        ) ON landed_at < issued_at
+        WHERE variable_name = 'shortwave_radiation'
+        QUALIFY row_number() OVER (
+            PARTITION BY issued_at, timestamp_utc, latitude, longitude
+            ORDER BY fetched_at DESC, fetch_id DESC NULLS LAST, position DESC) = 1),
+    power AS (
+        SELECT * FROM issues JOIN plant_telemetry ON ingested_at < issued_at
+        WHERE metric = 'pv_power_w' AND device_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY issued_at, site_id, device_id, timestamp_utc ORDER BY ingested_at DESC, ingest_seq DESC) = 1)
+    SELECT * FROM (
+        SELECT issued_at, site_id, timestamp_utc::DATE AS date_day, sum(value) / 1000 AS radiation_kwh_m2
+        FROM weather JOIN sites USING (latitude, longitude) WHERE value IS NOT NULL GROUP BY ALL
+    ) NATURAL LEFT JOIN (
+        SELECT issued_at, site_id, timestamp_utc::DATE AS date_day, sum(value) / 4000 AS actual_kwh
+        FROM power GROUP BY ALL))"""
+
+FORECAST_ISSUE_JOB = f"""
+    WITH issued AS (
+        SELECT site_id, date_day, issued_at, forecast_kwh, n_pairs, method
+        FROM {radiation_forecasts(_SITE_DAYS_AS_KNOWN, version="issued_at")} WHERE date_day = issued_at::DATE + 1),
+    scored AS (
+        SELECT *, actual_kwh - forecast_kwh AS error_kwh, 100 * error_kwh / nullif(actual_kwh, 0) AS error_pct
+        FROM issued LEFT JOIN {ACTUALS} USING (site_id, date_day))
+    SELECT d.*, avg(abs(h.error_kwh)) AS mae_30d_kwh
+    FROM scored d LEFT JOIN scored h ON h.site_id = d.site_id AND d.date_day - h.date_day BETWEEN 1 AND 30
+    GROUP BY ALL"""
+
+BATTERY_OUTLOOK = f"""
+    WITH RECURSIVE
+    recent AS (SELECT *, hour(timestamp_utc) AS hour FROM {SAMPLES} WHERE {TODAY} - date_day BETWEEN 0 AND 6),
+    loads AS (
+        SELECT site_id, hour, sum(kwh) AS kwh FROM (
+            SELECT site_id, device_id, hour, avg(value) / 1000 AS kwh FROM recent WHERE metric = 'load_power_w'
+            GROUP BY ALL)
+        GROUP BY ALL),
+    sun AS (
+        SELECT site_id, hour, sum(value) AS watts FROM recent WHERE metric = 'pv_power_w' AND value > 0 GROUP BY ALL),
+    banks AS (
+        SELECT * FROM batteries
+        NATURAL LEFT JOIN (SELECT site_id, forecast_kwh FROM {FORECASTS} WHERE date_day = {TODAY} + 1)
+        NATURAL LEFT JOIN (SELECT site_id, sum(kwh) AS load_kwh FROM loads GROUP BY ALL)
+        NATURAL LEFT JOIN (SELECT site_id, sum(watts) AS all_watts FROM sun GROUP BY ALL)
+        NATURAL LEFT JOIN (
+            SELECT site_id, last(value ORDER BY timestamp_utc, device_id) AS start_soc_pct
+            FROM {SAMPLES} WHERE metric = 'battery_soc_pct' GROUP BY ALL)),
+    course(site_id, hour, charge) AS (
+        SELECT site_id, 0, start_soc_pct FROM banks
+        WHERE capacity_kwh > 0 AND forecast_kwh + load_kwh + start_soc_pct IS NOT NULL
+        UNION ALL
+        SELECT site_id, hour + 1, least(100, greatest(0, charge
+            + 100 * (forecast_kwh * coalesce(coalesce(watts, 0) / all_watts, 1 / 24) - coalesce(kwh, 0))
+                / capacity_kwh))
+        FROM course JOIN banks USING (site_id) LEFT JOIN loads USING (site_id, hour) LEFT JOIN sun USING (site_id, hour)
+        WHERE hour < 24)
+    SELECT site_id, forecast_kwh, load_kwh, start_soc_pct, min(charge) AS min_soc_pct,
+        arg_max(charge, hour) AS end_soc_pct, (min(hour) FILTER (charge < 20) - 1)::INT AS first_low_hour,
+        min(charge) < 20 AS runs_low
+    FROM banks LEFT JOIN (SELECT * FROM course WHERE hour > 0) USING (site_id) GROUP BY ALL"""
+
 KPI_DASHBOARD_JOB = f"""
     WITH scored AS (SELECT * FROM {ERRORS} WHERE {TODAY} - date_day BETWEEN 1 AND 30),
     tomorrow AS (SELECT site_id, forecast_kwh AS tomorrow_kwh FROM {FORECASTS} WHERE date_day = {TODAY} + 1)

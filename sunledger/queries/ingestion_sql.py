@@ -1,6 +1,6 @@
 """DuckDB statements of the results of ``queries.ingestion``."""
 
-from sunledger.queries.shared_sql import ACCEPTED_READINGS, DECODED, FETCHED, WEATHER_KEY, newest, revisions
+from sunledger.queries.shared_sql import ACCEPTED_READINGS, DECODED, FETCHED, WEATHER_KEY, newest, revisions, upserted
 
 WEATHER_FETCH_JOB = """
     WITH last_hour AS (
@@ -19,6 +19,61 @@ WEATHER_FETCH_JOB = """
         if(outcome = 'config_error', 0, coalesce(turn, 3))::INT AS attempts, fetch_id, payload
     FROM sites LEFT JOIN successes USING (latitude, longitude)"""
 
+_ANSWERED_READINGS = f"(SELECT * FROM {FETCHED} SEMI JOIN ({WEATHER_FETCH_JOB}) USING (fetch_id))"
+
+# These two leave out the ids, of which new rows may get any.
+BRONZE_AFTER_FETCH = upserted(
+    f"(SELECT *, fetched_at AS ingested_at, 0 AS ingest_seq FROM {newest(_ANSWERED_READINGS)})"
+)
+BRONZE_AFTER_PLAIN_READINGS = upserted(f"""(
+    SELECT * REPLACE (
+        greatest((SELECT max(ingested_at) FROM meteo_raw), (SELECT max(ingested_at) FROM meteo_readings))
+            + INTERVAL 1 HOUR AS ingested_at)
+    FROM {ACCEPTED_READINGS})""")
+
+# Every request to the plant service, with the logged call that answers it and in which turn, if any does.
+_PLANT_REQUESTS = """(
+    WITH turns AS (
+        SELECT *, row_number() OVER (PARTITION BY site_id, device_id, date_day ORDER BY fetched_at, call_id) AS turn
+        FROM (SELECT DISTINCT * FROM plant_payloads)),
+    successes AS (
+        SELECT * FROM turns WHERE turn <= 3 AND http_status = 200
+        QUALIFY turn = min(turn) OVER (PARTITION BY site_id, device_id, date_day))
+    SELECT * FROM devices SEMI JOIN sites USING (site_id) CROSS JOIN (SELECT DISTINCT date_day FROM plant_payloads)
+        LEFT JOIN successes USING (site_id, device_id, date_day))"""
+
+FETCHED_POINTS = f"""(
+    WITH answers AS (SELECT *, if(json_valid(payload), payload, 'null')::JSON AS body FROM {_PLANT_REQUESTS}),
+    series AS (
+        SELECT * EXCLUDE (payload, body), unnest(json_keys(body, '$.series')) AS metric,
+            unnest(json_extract(body, '$.series.*')) AS items
+        FROM answers),
+    items AS (
+        SELECT * EXCLUDE (items), unnest(range(json_array_length(items)::INT)) AS position,
+            unnest(json_extract(items, '$[*]')) AS item
+        FROM series),
+    points AS (SELECT *, TRY_CAST(item ->> 0 AS DOUBLE) AS seconds, TRY_CAST(item ->> 1 AS DOUBLE) AS value FROM items)
+    SELECT site_id, device_id, TRY(to_timestamp(seconds)) AS timestamp_utc, metric, value, fetched_at, call_id, position
+    FROM points
+    WHERE call_id NOT IN (SELECT call_id FROM series WHERE json_type(items) IS DISTINCT FROM 'ARRAY')
+        AND call_id NOT IN (
+            SELECT call_id FROM points
+            WHERE (json_array_length(item) = 2 AND seconds = floor(seconds) AND isfinite(seconds)
+                AND ((item ->> 1) IS NULL OR isfinite(value))) IS NOT TRUE))"""
+
+TELEMETRY_FETCH_JOB = f"""
+    WITH counts AS (
+        SELECT site_id, count(date_day) AS n_requests, count(turn) AS n_answered,
+            (coalesce(sum(turn), 0) + 3 * (n_requests - n_answered))::BIGINT AS attempts,
+            coalesce(sum(strlen(payload)), 0)::BIGINT AS landed_bytes
+        FROM (SELECT site_id FROM sites UNION SELECT site_id FROM devices) LEFT JOIN {_PLANT_REQUESTS} USING (site_id)
+        GROUP BY site_id)
+    SELECT site_id, CASE
+            WHEN site_id NOT IN (SELECT site_id FROM sites) THEN 'config_error' WHEN n_requests = 0 THEN 'idle'
+            WHEN n_answered = n_requests THEN 'fetched' WHEN n_answered = 0 THEN 'fetch_failed' ELSE 'partial'
+        END AS outcome, * EXCLUDE (site_id)
+    FROM counts"""
+
 TELEMETRY_INGEST_JOB = f"SELECT * FROM {revisions()}"
 
 PAYLOAD_TRIAGE = f"""

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.jobs import ingest, medallion, quality, transfer, transform
-from sunledger.plans import reconciliation, star
+from sunledger.jobs import ingest, medallion, quality, services, transfer, transform
+from sunledger.jobs.production import load_production
+from sunledger.plans import production, reconciliation, star
 from sunledger.queries.dataset import Dataset
-from sunledger.session import checkpoint
-from sunledger.sources import database
-from sunledger.sources.tables import DIM_LOCATION, DIM_TIME, FACT_WEATHER, PRODUCTION_SCORES
+from sunledger.session import checkpoint, scratch_folder
+from sunledger.sources import database, plant_service, weather_service
+from sunledger.sources.tables import BRONZE_TELEMETRY, DIM_LOCATION, DIM_TIME, FACT_WEATHER, PRODUCTION_SCORES
 from sunledger.sources.warehouse import Warehouse
 
 
@@ -102,14 +103,28 @@ def medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole hourly flow, and return each site-day's radiation, production, forecast and error."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_with_weather()
-    medallion.run_flow(warehouse, data.sites, data.feed, payloads=data.payloads)
+    medallion.run_flow(warehouse, data.sites, medallion.Feeds(data.feed, payloads=data.payloads))
     return warehouse.read(PRODUCTION_SCORES)
 
 
+def fetch_to_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the flow on freshly fetched answers; each site-day's scores, and how many of its samples were fetched."""
+    data = Dataset(spark, data_dir)
+    warehouse, days = data.warehouse_with_weather(), plant_service.logged_days(data.plant_log)
+    load_production(warehouse, data.feed)
+    clients = weather_service.replay_last_hour(data.payloads), plant_service.replay_log(data.plant_log)
+    landing = scratch_folder(spark, "landing")
+    services.fetch_and_forecast(warehouse, data.sites, data.devices, days, *clients, landing, cycle="replay")
+    scores = production.with_fetched_count(warehouse.read(PRODUCTION_SCORES), warehouse.read(BRONZE_TELEMETRY))
+    figures = ["radiation_kwh_m2", "actual_kwh", "n_fetched", "forecast_kwh", "error_kwh", "checks_passed"]
+    return scores.select(*production.SITE_DAY, *figures)
+
+
 def smoke_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow as a trial under a table prefix, and count the rows of its tables."""
     data = Dataset(spark, data_dir)
-    counts, _ = medallion.run_trial(data.warehouse_with_weather(), data.sites, data.feed, readings=data.readings)
+    feeds = medallion.Feeds(data.feed, readings=data.readings)
+    counts, _ = medallion.run_trial(data.warehouse_with_weather(), data.sites, feeds)
     return counts
 
 

@@ -1,6 +1,7 @@
 """DuckDB statements of the results of ``queries.models``."""
 
 from sunledger.queries import shared_sql as shared
+from sunledger.queries.ingestion_sql import BRONZE_AFTER_FETCH, FETCHED_POINTS
 from sunledger.queries.shared_sql import METRIC_COLUMNS, PLACE_TEXT, SEASON, TIME_TEXT, fact, silver, upserted
 
 _GRAIN = "timestamp_utc, latitude, longitude"
@@ -89,18 +90,37 @@ LOOKBACK_COVERAGE = f"""
         count(*) FILTER (is_changed AND is_taken) AS n_caught, count(*) FILTER (is_changed AND NOT is_taken) AS n_missed
     FROM trials GROUP BY lookback_hours"""
 
-MEDALLION_JOB = f"""
-    WITH hourly AS {silver(shared.BRONZE_AFTER_PAYLOADS)},
+
+def _scores(bronze: str, actuals: str, extra: str = "") -> str:
+    return f"""
+    WITH hourly AS {silver(bronze)},
     gate AS (SELECT count(*) = 0 AS checks_passed FROM hourly WHERE cloud_cover_pct NOT BETWEEN 0 AND 100),
     radiation AS (
         SELECT site_id, timestamp_utc::DATE AS date_day, sum(shortwave_radiation_wm2) / 1000 AS radiation_kwh_m2
         FROM hourly JOIN {shared.snapped("sites")} USING (latitude, longitude)
         WHERE shortwave_radiation_wm2 IS NOT NULL GROUP BY ALL),
-    site_days AS (SELECT * FROM radiation LEFT JOIN {shared.ACTUALS} USING (site_id, date_day))
-    SELECT site_id, date_day, radiation_kwh_m2, actual_kwh, if(checks_passed, f.forecast_kwh, NULL) AS forecast_kwh,
+    site_days AS (SELECT * FROM radiation LEFT JOIN {actuals} USING (site_id, date_day))
+    SELECT site_id, date_day, radiation_kwh_m2, actual_kwh, {extra}
+        if(checks_passed, f.forecast_kwh, NULL) AS forecast_kwh,
         if(checks_passed, actual_kwh - f.forecast_kwh, NULL) AS error_kwh, checks_passed
     FROM {shared.radiation_forecasts("(SELECT * FROM site_days)")} f, gate"""
 
+
+MEDALLION_JOB = _scores(shared.BRONZE_AFTER_PAYLOADS, shared.ACTUALS)
+
+_ACTUALS_AFTER_FETCH = f"""(
+    SELECT site_id, timestamp_utc::DATE AS date_day, sum(value) / 4000 AS actual_kwh, count(call_id) AS n_fetched
+    FROM (
+        SELECT * FROM (
+            SELECT * FROM {shared.revisions()}
+            UNION ALL BY NAME SELECT *, fetched_at AS ingested_at FROM {FETCHED_POINTS})
+        QUALIFY row_number() OVER (
+            PARTITION BY site_id, device_id, timestamp_utc, metric
+            ORDER BY ingested_at DESC, call_id DESC NULLS LAST, position DESC) = 1)
+    WHERE metric = 'pv_power_w' AND value IS NOT NULL GROUP BY ALL)"""
+
+FETCH_TO_FORECAST_JOB = _scores(BRONZE_AFTER_FETCH, _ACTUALS_AFTER_FETCH, "coalesce(n_fetched, 0) AS n_fetched,")
+
 SMOKE_TEST_JOB = f"""
     WITH bronze AS {upserted(stored="(SELECT * FROM meteo_raw WHERE false)")},
     hourly AS {silver("bronze")},

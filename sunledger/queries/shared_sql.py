@@ -83,7 +83,7 @@ FORECASTS = """(
 ERRORS = f"(SELECT *, actual_kwh - forecast_kwh AS error_kwh FROM {ACTUALS} JOIN {FORECASTS} USING (site_id, date_day))"
 
 
-def radiation_forecasts(site_days: str = SITE_DAYS, history_days: int = 14) -> str:
+def radiation_forecasts(site_days: str = SITE_DAYS, history_days: int = 14, version: str = "site_id") -> str:
     """Site-days with the line fitted to their preceding days, and its forecast."""
     return f"""(
         WITH days AS {site_days},
@@ -93,7 +93,7 @@ def radiation_forecasts(site_days: str = SITE_DAYS, history_days: int = 14) -> s
                 regr_slope(h.actual_kwh, h.radiation_kwh_m2) AS slope,
                 regr_intercept(h.actual_kwh, h.radiation_kwh_m2) AS intercept
             FROM days d LEFT JOIN days h ON h.site_id = d.site_id AND h.actual_kwh IS NOT NULL
-                AND d.date_day - h.date_day BETWEEN 1 AND {history_days}
+                AND h.{version} = d.{version} AND d.date_day - h.date_day BETWEEN 1 AND {history_days}
             GROUP BY ALL)
         SELECT *, CASE WHEN has_line THEN 'regression' WHEN n_pairs > 0 THEN 'mean' ELSE 'none' END AS method,
             if(n_pairs > 0, greatest(0, if(has_line, intercept + slope * radiation_kwh_m2, mean_kwh)), NULL)

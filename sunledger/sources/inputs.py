@@ -77,4 +77,14 @@ ISSUED_FORECASTS = Input(
     "issued_forecasts", "forecast_id bigint, site_id bigint, date_day date, issued_at timestamp, issued_kwh double"
 )
 
-ALL = (SITES, DEVICES, VARIABLES, PAYLOADS, READINGS, STORED_WEATHER, TELEMETRY, ISSUED_FORECASTS)
+# The log of calls to the plant service. Rows with one ``call_id`` are copies.
+PLANT_LOG = Input(
+    "plant_payloads",
+    "call_id bigint, site_id bigint, device_id bigint, date_day date, fetched_at timestamp, http_status int,"
+    " payload string",
+)
+
+# The battery register; ``site_id`` is unique.
+BATTERIES = Input("batteries", "site_id bigint, capacity_kwh double")
+
+ALL = (SITES, DEVICES, VARIABLES, PAYLOADS, READINGS, STORED_WEATHER, TELEMETRY, ISSUED_FORECASTS, PLANT_LOG, BATTERIES)

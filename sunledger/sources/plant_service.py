@@ -1,57 +1,51 @@
-"""Requests to the plant telemetry service, and the feed rows in its answers.
+"""Requests to the plant telemetry service, and a replay of its logged answers.
 
-A request asks for one device's samples of one UTC day, so an answer stays small however many
-devices its site has::
-
-    GET <url>?site_id=417&device_id=9&day=2026-10-26
-    {"samples": [{"time": "2026-10-26T07:15:00Z", "metric": "pv_power_w", "value": 412.0}]}
+A request asks for one device's samples of one UTC day, so an answer stays small however many devices its site has.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.parsing import parse_iso_time
 from sunledger.sources.inputs import Input
-from sunledger.sources.web import HTTP_OK
+from sunledger.sources.web import MAX_ATTEMPTS, ReplayClient
 
 REQUEST_KEY = ["site_id", "device_id", "date_day"]
 
 # The columns of landed calls that the load needs.
 ANSWERS = Input(
     "plant_answers",
-    "fetch_id bigint, site_id bigint, device_id bigint, fetched_at timestamp, http_status int, payload string",
+    "fetch_id bigint, site_id bigint, device_id bigint, date_day date, fetched_at timestamp, http_status int,"
+    " payload string",
 )
 
-_BODY = "samples array<struct<time: string, metric: string, value: double>>, corrupt string"
-
 
-def telemetry_requests(sites: DataFrame, devices: DataFrame, days: list[date]) -> DataFrame:
+def telemetry_requests(sites: DataFrame, devices: DataFrame, days: Sequence[date]) -> DataFrame:
     """One request per day and registered device of a listed site."""
     params = "map('site_id', string(site_id), 'device_id', string(device_id), 'day', string(date_day)) AS params"
     return (
         devices.join(sites, "site_id", "left_semi")
-        .withColumn("date_day", F.explode(F.lit(days).cast("array<date>")))
+        .withColumn("date_day", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
         .selectExpr(*REQUEST_KEY, params)
     )
 
 
-def feed_rows(calls: DataFrame) -> DataFrame:
-    """The samples in landed answers, shaped like the telemetry feed.
+def logged_days(log: DataFrame) -> list[date]:
+    """The days that a log of calls asked for."""
+    return sorted(log.agg(F.collect_set("date_day")).first()[0])
 
-    An answer that cannot be read gives one row without time and metric, which the load quarantines.
-    """
-    answers = calls.where(F.col("http_status") == HTTP_OK).withColumn(
-        "answer", F.from_json("payload", _BODY, {"columnNameOfCorruptRecord": "corrupt"})
-    )
-    samples = F.expr("if(answer.corrupt IS NULL AND answer.samples IS NOT NULL, answer.samples, array(NULL))")
-    return answers.select("*", F.posexplode(samples).alias("position", "sample")).select(
-        F.xxhash64("fetch_id", "position").alias("ingest_seq"),
-        "site_id",
-        "device_id",
-        parse_iso_time(F.col("sample.time")).alias("timestamp_utc"),
-        "sample.metric",
-        "sample.value",
-        F.col("fetched_at").alias("ingested_at"),
+
+def replay_log(log: DataFrame, token: str | None = "replay") -> ReplayClient:
+    """A client that answers each request with the calls logged for it, in order. It accepts any token."""
+    in_order = Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at", "call_id")
+    answer = F.struct("fetched_at", F.col("call_id").alias("fetch_id"), "http_status", "payload")
+    recordings = (
+        log.dropDuplicates(["call_id"])
+        .withColumn("turn", F.row_number().over(in_order))
+        .where(F.col("turn") <= MAX_ATTEMPTS)
+        .groupBy(*REQUEST_KEY)
+        .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
     )
+    return ReplayClient(recordings, REQUEST_KEY, token)

@@ -114,6 +114,15 @@ PAYLOAD_QUARANTINE = TableSpec(
     period="month",
 )
 
+PLANT_ANSWER_QUARANTINE = replace(
+    PAYLOAD_QUARANTINE,
+    name="plant_answer_quarantine",
+    columns=_columns(
+        "fetch_id bigint, site_id bigint, device_id bigint, date_day date, fetched_at timestamp",
+        "payload string, reason string",
+    ),
+)
+
 READING_QUARANTINE = TableSpec(
     "bronze",
     "reading_quarantine",
@@ -221,6 +230,28 @@ PRODUCTION_SCORES = TableSpec(
         "forecast_kwh double, error_kwh double, checks_passed boolean",
     ),
     key=("site_id", "date_day"),
+    day_column="date_day",
+    period="month",
+)
+
+# Forecasts as they were made. Later weather and telemetry never change them.
+FORECAST_ISSUES = TableSpec(
+    "gold",
+    "forecast_issues",
+    _columns("site_id bigint, date_day date, issued_at timestamp, forecast_kwh double, n_pairs int, method string"),
+    key=("site_id", "date_day", "issued_at"),
+    day_column="date_day",
+    period="month",
+    appends=True,
+)
+
+ISSUE_SCORES = TableSpec(
+    "gold",
+    "issue_scores",
+    FORECAST_ISSUES.columns | _columns("actual_kwh double, error_kwh double, error_pct double, mae_30d_kwh double"),
+    key=("site_id", "date_day"),
+    day_column="date_day",
+    period="month",
 )
 
 SITE_KPIS = TableSpec(

@@ -11,6 +11,7 @@ from sunledger.sources.tables import METRIC_OF_VARIABLE
 from sunledger.sources.web import MAX_ATTEMPTS, ReplayClient
 
 REQUEST_DEFAULTS = {"timezone": "UTC", "past_hours": 24, "forecast_hours": 24}
+REQUEST_KEY = [*PLACE, *REQUEST_DEFAULTS]
 
 
 def request_settings(sites: DataFrame) -> DataFrame:
@@ -20,14 +21,15 @@ def request_settings(sites: DataFrame) -> DataFrame:
 
 
 def weather_requests(settings: DataFrame) -> DataFrame:
-    """One request for the known variables per site whose settings are complete."""
+    """One request for the known variables per distinct complete settings, in the name of their least site."""
     params = {
         **{name: coordinate_text(name) for name in PLACE},
         "hourly": f"'{','.join(METRIC_OF_VARIABLE)}'",
         **{name: f"CAST({name} AS STRING)" for name in REQUEST_DEFAULTS},
     }
     entries = ", ".join(f"'{name}', {value}" for name, value in params.items())
-    return settings.where("missing IS NULL").selectExpr("site_id", *PLACE, f"map({entries}) AS params")
+    distinct = settings.where("missing IS NULL").groupBy(*REQUEST_KEY).agg(F.min("site_id").alias("site_id"))
+    return distinct.selectExpr("site_id", *REQUEST_KEY, f"map({entries}) AS params")
 
 
 def replay_last_hour(payloads: DataFrame) -> ReplayClient:

@@ -1,5 +1,6 @@
 """Calls a web service from the executors, once per row of a table of requests."""
 
+import math
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunledger.session import unique_suffix
+from sunledger.session import checkpoint, unique_suffix
 from sunledger.settings import require
 from sunledger.sources.files import Folder
 
@@ -27,6 +28,8 @@ MAX_ATTEMPTS = 3
 _CALL_COLUMNS = "attempt int, http_status int, payload string, fetch_id bigint, fetched_at timestamp, error string"
 # A task holds the answers to this many requests before it hands them on.
 _REQUESTS_PER_BATCH = 256
+# A job that dies has to repeat at most about this many requests.
+REQUESTS_PER_COMMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -140,7 +143,7 @@ def send_requests(requests: DataFrame, client: Client, tasks: int | None = None)
 def fetch_and_land(
     requests: DataFrame, key: list[str], client: Client, folder: str, tasks: int | None = None
 ) -> DataFrame:
-    """Send the requests that have no good answer in ``folder`` yet, and land the calls unparsed.
+    """Send the requests that have no good answer in ``folder`` yet, and land the calls unparsed, wave by wave.
 
     Returns all calls in the folder, read back, so that no later step can cause a second request.
     """
@@ -149,7 +152,11 @@ def fetch_and_land(
     if Folder(spark, folder).exists():
         answered = _landed(spark, folder, schema).where(F.col("http_status") == HTTP_OK)
         requests = requests.join(answered.select(*key), key, "left_anti")
-    send_requests(requests, client, tasks).write.parquet(f"{folder}/calls-{unique_suffix()}")
+    requests = checkpoint(requests)
+    n_waves = max(1, math.ceil(requests.count() / REQUESTS_PER_COMMIT))
+    for wave in range(n_waves):
+        some = requests.where(F.pmod(F.xxhash64(*key), F.lit(n_waves)) == wave)
+        send_requests(some, client, tasks).write.parquet(f"{folder}/calls-{unique_suffix()}")
     return _landed(spark, folder, schema)
 
 

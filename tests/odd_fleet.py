@@ -63,6 +63,22 @@ BROKEN_ANSWERS = [
     '{"hourly":{"time":["2026-10-20T07:00"],"cloud_cover":[true]}}',
 ]
 EMPTY_ANSWERS = ["{}", '{"hourly":{}}', '{"hourly":{"cloud_cover":[1]}}', '{"hourly":{"time":["never paired"]}}']
+BROKEN_PLANT_ANSWERS = {
+    None: "bad_structure",
+    "[]": "bad_structure",
+    '{"series":null}': "bad_structure",
+    '{"series":{"pv_power_w":0}}': "bad_structure",
+    '{"series":{"pv_power_w":null}}': "bad_structure",
+    '{"series":{"pv_power_w":[[1793008800,5]]': "bad_structure",
+    '{"series":{"pv_power_w":[[1793008800,5]]}} trailing': "bad_structure",
+    '{"series":{"pv_power_w":[[1793008800,5],[1793009700]]}}': "bad_structure",
+    '{"series":{"pv_power_w":[[1793008800,5],null]}}': "bad_structure",
+    '{"series":{"pv_power_w":[[1793008800,5],["soon",5]]}}': "bad_time",
+    '{"series":{"pv_power_w":[[1793008800,5],[null,5]]}}': "bad_time",
+    '{"series":{"pv_power_w":[[1793008800.5,5]]}}': "bad_time",
+    '{"series":{"pv_power_w":[[1793008800,5]],"other":[[1793008800,"n/a"]]}}': "bad_value",
+    '{"series":{"pv_power_w":[[1793008800,true]]}}': "bad_value",
+}
 
 
 def build(seed: int) -> dict[str, list[tuple]]:
@@ -77,6 +93,8 @@ def build(seed: int) -> dict[str, list[tuple]]:
         inputs.READINGS.name: _with_copies(random, _readings(random)),
         inputs.TELEMETRY.name: _with_copies(random, _telemetry(random)),
         inputs.ISSUED_FORECASTS.name: _issued_forecasts(random),
+        inputs.PLANT_LOG.name: _with_copies(random, _plant_log(random)),
+        inputs.BATTERIES.name: [(1, 60.0), (2, 0.0), (3, None), (6, 5.0), (88, 9.0), (1234, 9.0)],
     }
 
 
@@ -233,3 +251,22 @@ def _issued_forecasts(random: Random) -> list[tuple]:
         for day in (FIRST_DAY + 24 * number * HOUR for number in range(DAYS + 3))
         for kwh in (random.uniform(0, 6 * min(site, 4)) for _ in range(random.choice([0, 2, 3, 3, 4])))
     ]
+
+
+def _plant_answer(random: Random, day: datetime) -> str | None:
+    if random.random() < 0.3:
+        return random.choice([*BROKEN_PLANT_ANSWERS, "{}", '{"series":{"pv_power_w":[]}}'])
+    seconds = [int((day + hour * HOUR).timestamp()) for hour in random.choices(range(-2, 24), k=30)]
+    points = [[random.choice([time, str(time)]), random.choice([None, "250", 0, 400.5, 900])] for time in seconds]
+    return json.dumps({"label": "Ñaña", "series": {"pv_power_w": points, "PV": points[:2]}}, ensure_ascii=False)
+
+
+def _plant_log(random: Random) -> list[tuple]:
+    ids, rows = iter(random.sample(range(10_000), 10_000)), []
+    for device, site, *_ in [*DEVICES[1:], (777, 2)]:
+        for day in (FIRST_DAY + 24 * number * HOUR for number in range(DAYS - 5, DAYS)):
+            for _ in range(random.choice([0, 1, 1, 2, 5]) if site != 4 else 0):
+                fetched_at = day + random.choice([12.25, 24.25, 24.25, 26]) * HOUR
+                status = random.choice([200] * 3 + [None, 503])
+                rows.append((next(ids), site, device, day.date(), fetched_at, status, _plant_answer(random, day)))
+    return rows

@@ -1,5 +1,6 @@
 """The command line, end to end on a few made-up days of one site."""
 
+import json
 from unittest.mock import Mock
 
 import pytest
@@ -44,16 +45,22 @@ def test_the_flow_resumes_and_forecasts_until_a_check_fails(spark, warehouse, ru
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(transform, "update_fact", Mock(side_effect=OSError("stopped on purpose")))
         assert run("run-flow", **feeds) == cli.EXIT_FAILED
-    assert run("run-flow", **feeds) == cli.EXIT_OK
-    assert run("refresh-kpis", "--as-of", str(at(days=3).date()), sites=feeds["sites"]) == cli.EXIT_OK
-    assert tuples(
-        warehouse.read(tables.SITE_KPIS), "n_days", "mae_kwh", "tomorrow_kwh"
-    ) == [(2, 1.25, pytest.approx(9.0))]
+    for day in (0, 1, 3):
+        assert run("run-flow", "--now", at(23, days=day).isoformat(), **feeds) == cli.EXIT_OK
+
+    def kpis():
+        assert run("refresh-kpis", "--as-of", str(at(days=3).date()), sites=feeds["sites"]) == cli.EXIT_OK
+        return tuples(warehouse.read(tables.SITE_KPIS), "n_days", "mae_kwh", "tomorrow_kwh")
+
+    assert kpis() == [(2, 1.25, pytest.approx(9.0))]
+    revised = calls(spark, (2, 99, answer([12, 36], shortwave_radiation=[None, 700])))
+    assert run("run-flow", "--full-refresh", **feeds | {"payloads": revised}) == cli.EXIT_OK
+    assert kpis() == [(2, 1.25, pytest.approx(9.0))]
 
     forecasts = warehouse.table(tables.PRODUCTION_FORECAST).version
     assert run("run-flow", readings=batch(spark, 1, (108, "cloud_cover", 140.0)), **feeds) == cli.EXIT_BAD_DATA
     assert warehouse.table(tables.PRODUCTION_FORECAST).version == forecasts
-    assert_rows(warehouse.read(tables.PRODUCTION_SCORES).select("forecast_kwh", "checks_passed"), [(None, False)] * 5)
+    assert_rows(warehouse.read(tables.PRODUCTION_SCORES).select("forecast_kwh", "checks_passed"), [(None, False)] * 4)
 
 
 def test_a_trial_writes_only_prefixed_tables(spark, warehouse, run, feeds):
@@ -97,7 +104,7 @@ def test_a_stream_ends_when_nothing_has_landed(warehouse, run, tmp_path, command
 
 def test_fetched_answers_can_be_loaded(spark, warehouse, run, feeds, tmp_path, monkeypatch):
     weather = answer([0], cloud_cover=[35])
-    samples = '{"samples": [{"time": "2026-05-24T12:00Z", "metric": "pv_power_w", "value": 2000}]}'
+    samples = json.dumps({"series": {"pv_power_w": [[at(12).timestamp(), 2000]]}})
 
     def get(client, request, attempt):
         return Answer(200, samples if client.token else weather)
@@ -118,10 +125,31 @@ def test_fetched_answers_can_be_loaded(spark, warehouse, run, feeds, tmp_path, m
     assert fetch(*plant) == fetch("fetch-weather", "weather") == cli.EXIT_OK
     assert run("ingest-telemetry", f"--answers={tmp_path}/plant") == cli.EXIT_OK
     assert run("stream-weather", f"--payloads={tmp_path}/weather") == cli.EXIT_OK
+    landed = [f"--sites={tmp_path}/sites", f"--answers={tmp_path}/plant", f"--payloads={tmp_path}/weather"]
+    assert run("run-flow", *landed) == cli.EXIT_OK
+    naming = [f"--warehouse={warehouse.root}", f"--namespace-suffix={warehouse.namespace_suffix}"]
+    assert fetch("fetch-and-forecast", "both", *plant[2:], *naming, "--plant-url=https://plant.invalid") == cli.EXIT_OK
     assert tuples(warehouse.read(tables.DAILY_PRODUCTION), "actual_kwh") == [(0.5,)]
     assert tuples(warehouse.read(tables.BRONZE_WEATHER), "latitude", "longitude", "value") == [(*HERE, 35.0)]
 
 
+def test_plain_readings_can_be_loaded(spark, warehouse, run):
+    plain = batch(spark, 1, (0, "cloud_cover", 35.0)).drop("ingest_seq", "batch_id", "ingested_at")
+    assert run("load-readings", "--now", "2026-05-24T05:00", plain=plain) == cli.EXIT_OK
+    assert tuples(warehouse.read(tables.BRONZE_WEATHER), "value", "ingested_at") == [(35.0, at(5))]
+
+
+def test_an_issue_knows_only_its_past_and_is_never_changed(spark, warehouse, run, feeds):
+    stored = frame(spark, inputs.STORED_WEATHER.schema, [])
+    # The second day's production arrives at the very time of the second issue.
+    times = [at(23).isoformat(), at(37).isoformat()]
+    assert run("issue-forecasts", "--at", *times, stored=stored, **feeds) == cli.EXIT_OK
+    feeds["telemetry"] = feeds["telemetry"].union(power_feed(spark, (9, 11, 8000.0, 12)))
+    assert run("issue-forecasts", "--at", times[0], at(71).isoformat(), stored=stored, **feeds) == cli.EXIT_OK
+    scores = sorted(tuples(warehouse.read(tables.ISSUE_SCORES), "issued_at", "forecast_kwh", "n_pairs", "mae_30d_kwh"))
+    assert scores == [(at(23), 1.0, 1, None), (at(37), 1.0, 1, 1.0), (at(71), pytest.approx(8 / 3), 3, 1.5)]
+
+
 def test_bronze_weather_can_come_from_a_database(spark, warehouse, run):
     stored = [(7, at(0), *HERE, "cloud_cover", 35.0, "%", at(1))]
     with embedded_database(spark) as database:

@@ -8,11 +8,16 @@ from datetime import date
 
 import pytest
 
-from sunledger.jobs import fetch
+from sunledger.jobs import fetch, services
+from sunledger.jobs.ingest import Load
+from sunledger.jobs.production import load_plant_answers, load_production
+from sunledger.plans import plant_answers
 from sunledger.settings import SettingsError
-from sunledger.sources import inputs, plant_service
+from sunledger.sources import inputs, plant_service, tables, web
 from sunledger.sources.web import Answer, Client, HttpClient
-from tests.rows import assert_rows, at, frame, tuples
+from tests.odd_fleet import BROKEN_PLANT_ANSWERS
+from tests.rows import answer, assert_rows, at, frame, power_feed, tuples
+from tests.stops import stopped_before_commit
 
 SITES = [
     (1, "a", 1.5, -0.0005, None, None, 48),
@@ -38,9 +43,8 @@ def test_weather_fetch_retries_lands_and_resumes(spark, tmp_path, caplog):
         return Answer(200, json.dumps(request["params"])) if attempt >= request["site_id"] else Answer(429, "slow down")
 
     def run(respond):
-        outcomes = fetch.fetch_weather(
-            frame(spark, inputs.SITES.schema, SITES), service(respond), str(tmp_path), "cycle"
-        )
+        sites = frame(spark, inputs.SITES.schema, SITES)
+        outcomes = fetch.weather_outcomes(sites, fetch.fetch_weather(sites, service(respond), str(tmp_path), "cycle"))
         return outcomes, {row.site_id: row for row in outcomes.collect()}
 
     outcomes, first = run(flaky)
@@ -70,29 +74,70 @@ def test_weather_fetch_retries_lands_and_resumes(spark, tmp_path, caplog):
     assert log.count() == log.select("fetch_id").distinct().count() == 7
 
 
-def test_telemetry_fetch_needs_a_token_and_feeds_the_load(spark, tmp_path):
-    def plant(request, attempt):
-        sample = {"time": f"{request['params']['day']}T07:15Z", "metric": "pv_power_w", "value": 400}
-        return {"10": Answer(200, json.dumps({"samples": [sample]})), "11": Answer(500), "20": Answer(200, "{cut")}[
-            request["params"]["device_id"]
-        ]
+def test_a_job_that_dies_keeps_the_waves_it_has_landed(spark, tmp_path, monkeypatch):
+    sites = frame(spark, inputs.SITES.schema, [(site, "", site // 2 / 1, 0.0, None, None, None) for site in range(24)])
+    send, waves = web.send_requests, iter([True, False])
+    monkeypatch.setattr(web, "REQUESTS_PER_COMMIT", 6)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.setattr(web, "send_requests", lambda *args: send(*args) if next(waves) else None)
+        fetch.fetch_weather(sites, service(lambda *_: Answer(200, "first")), str(tmp_path), "cycle")
+    calls = fetch.fetch_weather(sites, service(lambda *_: Answer(200, "second")), str(tmp_path), "cycle")
+    assert calls.count() == 12
+    assert set(tuples(fetch.weather_outcomes(sites, calls), "payload")) == {("first",), ("second",)}
+
+
+def test_the_weather_load_reports_failures_and_resumes(spark, warehouse, tmp_path):
+    def run(answers, cycle="cycle"):
+        client = service(lambda request, attempt: answers[request["site_id"]])
+        sites = frame(spark, inputs.SITES.schema, SITES)
+        return services.fetch_and_load_weather(warehouse, sites, client, str(tmp_path), cycle)
+
+    with pytest.raises(SettingsError):
+        run({}, cycle="")
+    assert run(dict.fromkeys([1, 2, 3], Answer(200, "{}")), cycle="empty").all_fetched
+    assert warehouse.stored_tables() == []
+    with stopped_before_commit(tables.BRONZE_WEATHER):
+        run({1: Answer(200, answer([0, 1, 1], cloud_cover=[1, 2, 3])), 2: Answer(200, "{cut"), 3: Answer(500)})
+    resumed = run({3: Answer(500)})
+    assert (resumed.all_fetched, resumed.load) == (False, Load(3, 2, 1))
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("latitude", "value"), [(1.5, 1.0), (1.5, 3.0)])
+
+
+def test_telemetry_fetch_needs_a_token_and_feeds_the_load(spark, warehouse, tmp_path, caplog):
+    noon = at(12).timestamp()
+    points = json.dumps({"series": {"pv_power_w": [[noon, 900], [noon, "400"], [noon + 900, None]]}})
+    answers = {"10": Answer(200, points, fetched_at=at(20)), "11": Answer(500), "20": Answer(200, "{cut")}
+
+    def run(token, cycle):
+        client = service(lambda request, attempt: answers[request["params"]["device_id"]], token)
+        return fetch.fetch_telemetry(sites, devices, [date(2026, 5, 24)], client, str(tmp_path), cycle)
 
     sites = frame(spark, inputs.SITES.schema, SITES[:3])
     devices = frame(spark, "device_id bigint, site_id bigint", [(10, 1), (11, 1), (20, 2), (990, 99)])
     with pytest.raises(SettingsError, match="cycle, token"):
-        fetch.fetch_telemetry(sites, devices, [date(2026, 5, 24)], service(plant), str(tmp_path), "")
+        run(None, "")
     assert not any(tmp_path.iterdir())
 
-    calls = fetch.fetch_telemetry(
-        sites, devices, [date(2026, 5, 24)], service(plant, "made-up"), str(tmp_path), "cycle"
-    )
-    assert_rows(
-        fetch.telemetry_outcomes(sites, calls).drop("landed_bytes"),
-        [(1, "partly_fetched", 2, 1, 4), (2, "fetched", 1, 1, 1), (3, "no_devices", 0, 0, 0)],
-    )
-    feed = plant_service.feed_rows(plant_service.ANSWERS.read(spark, str(tmp_path)))
-    assert feed.dtypes == frame(spark, inputs.TELEMETRY.schema, []).dtypes
-    assert sorted(tuples(feed, "device_id", "timestamp_utc", "value")) == [(10, at(7.25), 400.0), (20, None, None)]
+    for _ in range(2):
+        assert_rows(
+            fetch.telemetry_outcomes(sites, devices, run("made-up", "cycle")).drop("landed_bytes"),
+            [(1, "partial", 2, 1, 4), (2, "fetched", 1, 1, 1), (3, "idle", 0, 0, 0), (99, "config_error", 0, 0, 0)],
+        )
+    assert "1 unlisted site(s)" in caplog.text
+
+    load_production(warehouse, power_feed(spark, (2**62, 12, 7.0, 20), (2, 12.25, 8.0, 21)))
+    assert load_plant_answers(warehouse, plant_service.ANSWERS.read(spark, str(tmp_path))) == Load(3, None, 1)
+    assert_rows(warehouse.read(tables.BRONZE_TELEMETRY).select("value"), [(400.0,), (8.0,)])
+    assert tuples(warehouse.read(tables.PLANT_ANSWER_QUARANTINE), "device_id", "payload") == [(20, "{cut")]
+
+
+def test_a_plant_answer_is_judged_whole(spark):
+    reasons = BROKEN_PLANT_ANSWERS | dict.fromkeys(["{}", '{"series":{"a":[["60",null]],"b":[]}}'])
+    reasons['{"series":{"a":[[1e18,5]]}}'] = "bad_time"
+    calls = [(number, 1, 10, at(0).date(), at(0), 200, text) for number, text in enumerate(reasons)]
+    decoded = plant_answers.decode(frame(spark, plant_service.ANSWERS.schema, calls))
+    assert dict(tuples(decoded, "payload", "reason")) == reasons
+    assert tuples(plant_answers.feed_rows(decoded), "metric", "value") == [("a", None)]
 
 
 def test_http_client_encodes_the_request_and_returns_refusals(monkeypatch):
@@ -104,7 +149,7 @@ def test_http_client_encodes_the_request_and_returns_refusals(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     client = HttpClient("https://service.invalid/v1", token="made-up", timeout_s=5)
-    answer = client.get({"params": {"timezone": "Europe/Madrid"}}, attempt=1)
-    assert (answer.http_status, answer.payload) == (404, "no such place")
+    refusal = client.get({"params": {"timezone": "Europe/Madrid"}}, attempt=1)
+    assert (refusal.http_status, refusal.payload) == (404, "no such place")
     assert sent == [("https://service.invalid/v1?timezone=Europe%2FMadrid", "Bearer made-up", 5)]
     assert "made-up" not in repr(client)

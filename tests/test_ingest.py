@@ -3,9 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.jobs.ingest import Load, ingest_payloads, ingest_readings, ingest_telemetry, restore_weather
+from sunledger.jobs.ingest import (
+    Load,
+    ingest_payloads,
+    ingest_plain_readings,
+    ingest_readings,
+    ingest_telemetry,
+    restore_weather,
+)
 from sunledger.plans.readings import as_batch
-from sunledger.queries import ingestion, shared_sql
+from sunledger.queries import ingestion, ingestion_sql, shared_sql
+from sunledger.settings import SettingsError
 from sunledger.sources import inputs, tables
 from tests.compare import assert_matches, connect
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
@@ -17,8 +25,10 @@ from tests.stops import stopped_before_commit
     [
         (ingestion.weather_ingest_job, shared_sql.BRONZE_AFTER_PAYLOADS),
         (ingestion.bronze_upsert, shared_sql.upserted()),
+        (ingestion.weather_fetch_load_job, ingestion_sql.BRONZE_AFTER_FETCH),
+        (ingestion.plain_readings_load_job, ingestion_sql.BRONZE_AFTER_PLAIN_READINGS),
     ],
-    ids=["payloads", "readings"],
+    ids=["payloads", "readings", "fetched", "plain"],
 )
 def test_upsert_into_stored_weather(spark, odd_dir, query, statement):
     bronze = query(spark, odd_dir)
@@ -73,6 +83,24 @@ def test_plain_rows_are_written_in_order(spark, warehouse):
     assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("timestamp_utc", "latitude", "value"), [(at(0), 1.0, 4.0)])
 
 
+def test_a_plain_load_overwrites_even_a_later_write(spark, warehouse):
+    schema = "timestamp_utc string, latitude double, longitude double, variable_name string, value double, unit string"
+
+    def load(*values, unit="s", **settings):
+        rows = [("2026-05-24T03:00+03:00", *HERE, "a", value, unit) for value in values]
+        return ingest_plain_readings(warehouse, frame(spark, schema, rows), **settings)
+
+    with pytest.raises(SettingsError):
+        load(1.0, table="meteo; drop")
+    assert (load(), load(1.0, unit=None)) == (Load(0, 0, 0), Load(0, 0, 1))
+    assert warehouse.stored_tables() == []
+    assert load(1.0, 2.0, 2.0, loaded_at=at(9)) == Load(3, 1, 0)
+    [(row_id,)] = tuples(warehouse.read(tables.BRONZE_WEATHER), "id")
+    load(None, unit="", loaded_at=at(5))
+    stored = warehouse.read(tables.BRONZE_WEATHER)
+    assert tuples(stored, "id", "timestamp_utc", "value", "unit", "ingested_at") == [(row_id, at(0), None, "", at(5))]
+
+
 def test_telemetry_load_survives_a_stop(spark, warehouse):
     ingest_telemetry(warehouse, power_feed(spark, (1, 0, 5.0, 1), (2, 1, 6.0, 9)))
     late = power_feed(spark, (3, 0, None, 2), (4, 1, 7.0, 2), (5, 30, 8.0, 31), (6, None, 9.0, 31))
