@@ -25,6 +25,8 @@ _SPLITS_PER_AXIS = 4
 _MAX_DEPTH = 12
 # Boxes are padded by a millimetre, so that borderline cases are always settled place by place.
 _SLACK_KM = 1e-6
+# A crowded band of values is split into at least this many.
+_BANDS = 16
 
 
 class CellTree:
@@ -163,49 +165,22 @@ def linked_regions(places: DataFrame, link_km: float, leaf_size: int = LEAF_SIZE
 
 
 def with_peer_median(
-    rows: DataFrame, within: str, value: str, radius_km: float, band_width: float, leaf_size: int = LEAF_SIZE
+    rows: DataFrame, within: str, value: str, radius_km: float, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Add ``n_peers`` and the exact ``peer_median`` of ``value`` over each row's peers.
 
-    Peers are the other rows with the same ``within`` (a day, say) at most the radius away. They are
-    never listed. Each place adds up the histograms of the nodes that tile its disc, with bands of
-    ``band_width``, and looks at single values only in the bands that hold the middle ranks. Rows whose
-    discs hold the same nodes share that work, and then take their own value out.
+    Peers are the other rows with the same ``within`` (a day, say) at most the radius away. They are never
+    listed. Each place adds up the histograms of the nodes that tile its disc, and splits the band that holds the
+    middle ranks again until at most ``leaf_size`` values are left in it. Rows whose discs hold the same nodes
+    share that work, and then take their own value out.
     """
     rows = checkpoint(rows)
     tree = CellTree(rows, 2 * radius_km, leaf_size)
     discs = checkpoint(_discs(tree, radius_km))
-    tiles = discs.select("disc", F.explode("nodes").alias("node")).distinct()
-    values = (
-        salted_join(rows, tree.members.select(*PLACE, "node"), PLACE, [within, value])
-        .groupBy("node", within, F.floor(F.col(value) / band_width).alias("band"), value)
-        .agg(F.count("*").alias("n"))
-    )
-    disc = ["disc", within]
-    histograms = values.groupBy("node", within, "band").agg(F.sum("n").alias("n"))
-    # Whichever row is taken out, the median of the rest needs only ranks middle to middle + 2.
-    middle_bands = (
-        salted_join(histograms, tiles, ["node"], [within, "band"])
-        .groupBy(*disc, "band")
-        .agg(F.sum("n").alias("n"))
-        .withColumns(
-            {
-                "n_below": F.sum("n").over(Window.partitionBy(*disc).orderBy("band")) - F.col("n"),
-                "n_all": F.sum("n").over(Window.partitionBy(*disc)),
-            }
-        )
-        .withColumn("middle", F.expr("n_all DIV 2"))
-        .where("n_below < middle + 2 AND n_below + n >= middle")
-        .drop("n")
-    )
-    top_rank = F.col("n_below") + F.sum("n").over(Window.partitionBy(*disc, "band").orderBy(value))
-    middles = (
-        middle_bands.join(tiles, "disc")
-        .join(values, ["node", within, "band"])
-        .withColumn("past_middle", top_rank - F.col("middle"))
-        .groupBy(*disc, "n_all")
-        .agg(*(F.min(F.when(F.col("past_middle") >= step, F.col(value))).alias(f"middle_{step}") for step in range(3)))
-    )
+    in_nodes = salted_join(rows, tree.members.select(*PLACE, "node"), PLACE, [within, value])
+    values = in_nodes.groupBy("node", F.col(within).alias("within"), F.col(value).alias("value")).count()
+    tiles = discs.dropDuplicates(["disc"]).select("disc", F.explode("nodes").alias("node"))
+    middles = _middle_values(tiles, checkpoint(values), leaf_size).withColumnRenamed("within", within)
 
     def among_peers(step: int) -> Column:
         """The value at a middle rank once the row's own has been taken out."""
@@ -215,11 +190,54 @@ def with_peer_median(
     median = F.when(n_peers % 2 == 1, among_peers(0)).when(n_peers > 0, (among_peers(0) + among_peers(1)) / 2)
     return (
         salted_join(rows, discs.drop("nodes"), PLACE, [within, value])
-        .join(middles, disc)
+        .join(middles, ["disc", within])
         .select(*rows.columns, n_peers.alias("n_peers"), median.alias("peer_median"))
     )
 
 
+def _middle_values(tiles: DataFrame, values: DataFrame, few: int) -> DataFrame:
+    """Per ``disc`` and ``within``: ``n_all``, and the values at the three ranks from ``n_all DIV 2`` on.
+
+    Whichever row is taken out, the median of the rest needs only those. Every pass joins a tile with one row,
+    its node's histogram of the band at hand, so no join grows with the number of values that a node holds.
+    """
+    extent = [F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")]
+    of_node, of_disc = ["node", "within", "band"], ["disc", "within", "band", "n_below", "n_all"]
+    values = values.selectExpr("node", "within", "0D AS band", "count AS n", "value AS low", "value AS high")
+    totals = tiles.join(values.groupBy(*of_node).agg(*extent), "node").groupBy("disc", "within", "band").agg(*extent)
+    bands = totals.withColumns({"n_below": F.lit(0).cast("long"), "n_all": F.col("n")})
+    is_crowded = (F.col("n") > few) & (F.col("low") < F.col("high"))
+    top_rank = F.col("n_below") + F.sum("n").over(Window.partitionBy(*of_disc).orderBy("low"))
+
+    ranked = []
+    while True:
+        bands = checkpoint(bands)
+        singles = bands.where(~is_crowded).select(*of_disc).join(tiles, "disc").join(values, of_node)
+        ranked.append(singles.select(*of_disc, "n", "low"))
+        widest = bands.where(is_crowded).agg(F.max(F.col("high") / _BANDS - F.col("low") / _BANDS)).first()[0]
+        if widest is None:
+            break
+        # The width is a power of two, so the remainder is exact and a part never straddles two bands.
+        part = F.col("low") - F.col("low") % math.ldexp(1.0, math.frexp(max(widest, math.ulp(0)))[1] - 1)
+        histogram = F.collect_list(F.struct("part", "n", "low", "high")).alias("parts")
+        histograms = values.groupBy(*of_node, part.alias("part")).agg(*extent).groupBy(*of_node).agg(histogram)
+        bands = (
+            bands.where(is_crowded)
+            .join(tiles, "disc")
+            .join(histograms, of_node)
+            .select(*of_disc, F.inline("parts"))
+            .groupBy(*of_disc, "part")
+            .agg(*extent)
+            .withColumns({"n_below": top_rank - F.col("n"), "band": F.col("part")})
+            .where("n_below < n_all DIV 2 + 2 AND n_below + n >= n_all DIV 2")
+        )
+        values = values.withColumn("band", part)
+
+    past_middle = union_all(ranked).withColumn("past", top_rank - F.expr("n_all DIV 2"))
+    middles = (F.min(F.when(F.col("past") >= step, F.col("low"))).alias(f"middle_{step}") for step in range(3))
+    return past_middle.groupBy("disc", "within", "n_all").agg(*middles)
+
+
 def _discs(tree: CellTree, radius_km: float) -> DataFrame:
     """For each place, disjoint ``nodes`` that hold exactly the places within the radius, and a name for that set.
 

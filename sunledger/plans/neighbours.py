@@ -7,9 +7,6 @@ from sunledger.functions.geo import PLACE
 from sunledger.operators.joins import salted_join
 from sunledger.operators.spatial import ORIGIN, linked_regions, nearest_places, with_peer_median
 
-# Neighbours' yields of a day, in kWh per kW, fall into some dozens of bands of this width.
-_YIELD_BAND = 1 / 32
-
 
 def _located(sites: DataFrame) -> DataFrame:
     return sites.select("site_id", *PLACE).dropna()
@@ -39,8 +36,6 @@ def yields_against_peers(
     yields: DataFrame, sites: DataFrame, radius_km: float = 25.0, low_share: float = 0.5, min_peers: int = 3
 ) -> DataFrame:
     """Each site's daily yield beside its neighbours' median. They share the weather, so a gap means a fault."""
-    compared = with_peer_median(
-        yields.join(_located(sites), "site_id"), "date_day", "yield_kwh_per_kw", radius_km, _YIELD_BAND
-    )
+    compared = with_peer_median(yields.join(_located(sites), "site_id"), "date_day", "yield_kwh_per_kw", radius_km)
     is_low = F.when(F.col("n_peers") >= min_peers, F.col("yield_kwh_per_kw") < low_share * F.col("peer_median"))
     return compared.select("site_id", "date_day", "yield_kwh_per_kw", "n_peers", "peer_median", is_low.alias("is_low"))

@@ -57,17 +57,18 @@ def test_linked_regions(spark):
     assert set(map(frozenset, found.values())) == set(expected)
 
 
-def test_peer_medians(spark):
+@pytest.mark.parametrize(("low", "high"), [(-1, 5), (0.5, 0.5 + 1e-9)], ids=["spread", "bunched"])
+def test_peer_medians(spark, low, high):
     random = Random(4)
     places = scatter(4, 25) + [(45.0, 7.0)] * 20 + [(0.0, 0.0), (10.0, 0.0), (10.0, 0.0)]
     rows = [
-        (site, *place, day, random.choice([0.0, 1.0, random.uniform(-1, 5)]))
+        (site, *place, day, random.choice([0.0, 1.0, random.uniform(low, high)]))
         for site, place in enumerate(places)
         for day in (1, 2)
         if day == 1 or random.random() < 0.6
     ]
     table = frame(spark, f"site int, {PLACES}, day int, level double", rows)
-    found = {row[:-2]: row[-2:] for row in tuples(with_peer_median(table, "day", "level", 25.0, 0.25, LEAF_SIZE))}
+    found = {row[:-2]: row[-2:] for row in tuples(with_peer_median(table, "day", "level", 25.0, LEAF_SIZE))}
     assert len(found) == len(rows)
     for row in rows:
         peers = [
