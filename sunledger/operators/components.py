@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.joins import hot_key_join
 from sunledger.session import checkpoint
 
 
@@ -13,25 +14,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The edges never multiply, and a chain of n nodes takes about
-    log n passes, where passing labels between neighbours would take n.
+    log n passes, where passing labels between neighbours would take n. The links of a hub are salted.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = checkpoint(links.distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(checkpoint(_large_star(links).distinct())))
     return links.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of the node and its neighbours."""
-    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return links.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    ends = links.selectExpr("stack(2, high, low, low, low) AS (low, other)")
+    least = ends.groupBy("low").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
+    return hot_key_join(links, least, ["low"], "degree", ["high"]).selectExpr("high", "least AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return links.join(least, "high").selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
+    least = links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    joined = hot_key_join(links, least, ["high"], "degree", ["low"])
+    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -46,7 +46,7 @@ def hot_key_join(
     """An inner, left, semi or anti join with a register of any size, splitting only the heaviest keys.
 
     The register has one row per key, whose column ``load`` says how many ``rows`` have that key. It is
-    read twice, so it should be a stored table. Each hot key is split in proportion to its load.
+    read twice, so it should be stored or an aggregate. Each hot key is split in proportion to its load.
     """
     heaviest = register.where(F.col(load) > ROWS_PER_SALT).orderBy(F.desc(load), *on).limit(MAX_HOT_KEYS)
     wanted = F.least(F.ceil(F.col(load) / ROWS_PER_SALT), F.lit(MAX_SALTS))
