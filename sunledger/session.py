@@ -20,10 +20,6 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The feeds compress to about four bytes a row, so one megabyte is already worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
-    # For the same reason, small shuffles should not be merged into a single task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few months of day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
