@@ -7,20 +7,25 @@ and others, "Mixture Proportion Estimation and PU Learning" (2021).
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import texts as tx
+from sunledger.llm.counts import count_keys, most_frequent
 from sunledger.llm.fitting import minimise, sample_by_id, sigmoid
 from sunledger.llm.frames import Columns, stored, with_measures
+from sunledger.llm.ragged import Ragged
 
-# They describe the shape of a text and not its words, so one model serves all languages.
+# All but the share of familiar words describe the shape of a text, so one model serves many languages.
 FEATURES = (
     "log_words",
     "log_word_length",
+    "familiar_words",
     "capitals",
     "digits",
     "symbols",
@@ -38,11 +43,15 @@ _PRIOR_CUTS = 100
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear score over ``FEATURES``, and the share of good text that it was fitted for."""
+    """A linear score over ``FEATURES``, and the share of good text that it was fitted for.
+
+    ``vocabulary`` holds the hashes of the words that are most common in trusted text.
+    """
 
     weights: np.ndarray
     bias: float
     prior: float
+    vocabulary: np.ndarray
 
     def margin(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.bias
@@ -55,7 +64,8 @@ def train_quality_model(
     docs: DataFrame,
     trusted: DataFrame,
     prior: float | None = None,
-    max_training_rows: int = 50_000,
+    max_training_rows: int = 20_000,
+    vocabulary_size: int = 200,
     penalty: float = 1e-3,
 ) -> QualityModel:
     """Learn what sets the ``trusted`` ids apart from the bad part of ``docs``; no bad example is needed.
@@ -64,18 +74,24 @@ def train_quality_model(
     id. Unless given, the ``prior`` share of good text is estimated from the scores of all ``docs``. Rows without
     an id count only there. With no trusted document to learn from, any text with words scores 0.5.
     """
-    schema = ", ".join(f"{name} double" for name in FEATURES)
-    corpus = stored(with_measures(docs.select("doc_id", "text"), _features, schema).drop("text"))
-    positive, unlabelled = (
-        sample_by_id(corpus, ids.select("doc_id"), max_training_rows).toArrow().sort_by("doc_id")
-        for ids in (trusted, corpus)
-    )
+    texts, schema = docs.select("doc_id", "text"), ", ".join(f"{name} double" for name in FEATURES)
+    examples = stored(sample_by_id(texts, trusted.select("doc_id"), max_training_rows))
+    # A word must be in many texts, or each trusted text would look familiar through its own words.
+    in_texts = count_keys(examples, lambda batch: _words(batch).distinct()).where("n >= 20")
+    vocabulary = most_frequent(in_texts, vocabulary_size).toArrow()["key"].to_numpy()
+    features = partial(_features, vocabulary=vocabulary)
+    positive = _matrix(with_measures(examples, features, schema).drop("text").toArrow().sort_by("doc_id"))
     if not len(positive):
-        return QualityModel(np.zeros(len(FEATURES)), 0.0, prior or 0.5)
-    positive, unlabelled = _matrix(positive), _matrix(unlabelled)
-    model = fit_non_negative_risk(positive, unlabelled, prior or 0.5, penalty)
+        return QualityModel(np.zeros(len(FEATURES)), 0.0, prior or 0.5, vocabulary)
+    corpus = stored(with_measures(texts, features, schema).drop("text"))
+    unlabelled = _matrix(sample_by_id(corpus, corpus.select("doc_id"), max_training_rows).toArrow().sort_by("doc_id"))
+
+    def fitted(share: float) -> QualityModel:
+        return QualityModel(*fit_non_negative_risk(positive, unlabelled, share, penalty), share, vocabulary)
+
+    model = fitted(prior or 0.5)
     for _ in range(0 if prior else _PRIOR_REFITS):
-        model = fit_non_negative_risk(positive, unlabelled, _estimate_prior(model, positive, corpus), penalty)
+        model = fitted(_estimate_prior(model, positive, corpus))
     return model
 
 
@@ -86,13 +102,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def quality(texts: pa.Array) -> Columns:
-        return {"score": sigmoid(model.margin(_matrix(_features(texts)))) * (tx.word_counts(tx.utf8(texts)) > 0)}
+        scores = sigmoid(model.margin(_matrix(_features(texts, model.vocabulary))))
+        return {"score": scores * (tx.word_counts(tx.utf8(texts)) > 0)}
 
     return with_measures(docs, quality, "score double")
 
 
-def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> QualityModel:
-    """Minimise ``prior * loss(positive as good) + max(0, loss(unlabelled as bad) - prior * loss(positive as bad))``.
+def fit_non_negative_risk(
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float
+) -> tuple[np.ndarray, float]:
+    """The weights and bias that minimise, with a ridge ``penalty``::
+
+        prior * loss(positive as good) + max(0, loss(unlabelled as bad) - prior * loss(positive as bad))
 
     The loss is the sigmoid of the wrong-signed margin. Where the second term would be negative, the model has
     begun to overfit, and the step goes back up that term.
@@ -112,7 +133,7 @@ def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: f
 
     fitted = minimise(gradient, np.full(good.shape[1], -np.inf), steps=400, rate=0.1)
     weights = fitted[1:] / scale
-    return QualityModel(weights, float(fitted[0] - centre @ weights), prior)
+    return weights, float(fitted[0] - centre @ weights)
 
 
 def _estimate_prior(model: QualityModel, positive: np.ndarray, corpus: DataFrame) -> float:
@@ -137,13 +158,18 @@ def _matrix(columns: pa.Table | dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([columns[name] for name in FEATURES])
 
 
-def _features(texts: pa.Array) -> dict[str, np.ndarray]:
-    data = tx.utf8(texts)
-    words = tx.word_hashes(data)
+def _words(texts: pa.Array) -> Ragged:
+    return tx.word_hashes(tx.lower_ascii(tx.utf8(texts)))
+
+
+def _features(texts: pa.Array, vocabulary: np.ndarray) -> dict[str, np.ndarray]:
+    data, words = tx.utf8(texts), _words(texts)
+    familiar = pd.Index(words.values.view(np.int64)).isin(vocabulary)
     # A little imaginary plain text keeps the shares of a very short text from being extreme.
     n_chars, n_words = tx.visible_chars(data) + 20.0, words.sizes + 4.0
     like_the_last = (words.values == np.roll(words.values, -1)) & words.window_starts(2)
     shares = {
+        "familiar_words": (words.count(familiar) + 2) / n_words,
         "capitals": data.count(tx.is_between(data.values, "A", "Z")) / n_chars,
         "digits": data.count(tx.is_between(data.values, "0", "9")) / n_chars,
         "symbols": data.count(tx.is_among(data.values, SYMBOLS)) / n_chars,
