@@ -120,7 +120,7 @@ def test_base_counts_of_the_rules(spark):
 def test_bad_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     random = Random(6)
     body, closing = sentence(random, 80), "It costs $5 (or 10%), they said: “too much!”"
-    page = ["Home | News | Contact", "» Read more", body, "", closing, closing, "WIN $$$ NOW!!!", "All rights reserved."]
+    page = ["Home | News | Shop", "» Read more", body, "", closing, closing, "WIN $$$ NOW!!!", "All rights reserved."]
     texts = ["\n".join(page), f"{body}\n{' | '.join(words(sentence(random, 80)))}", "Too short.", None]
     columns = ["kept", "clean_text", "n_navigation_lines", "n_boilerplate_lines"]
     assert judged(spark, clean_lines, texts, *columns) == [

@@ -3,7 +3,6 @@
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -81,7 +80,7 @@ def test_a_large_family_is_not_paired_with_itself(spark, monkeypatch):
     original = sentence(Random(5), 120)
     texts = [f"{original} number {number}" for number in range(1500)] + [original] * 1500
     search, n_searched = jaccard._search, []
-    monkeypatch.setattr(jaccard, "_search", lambda cells, *rest: n_searched.append(cells.count()) or search(cells, *rest))
+    monkeypatch.setattr(jaccard, "_search", lambda *args: n_searched.append(args[0].count()) or search(*args))
     groups = jaccard_join(documents(spark, texts), tile_sets=32).groups
     assert_rows(groups.select("component_id").distinct(), [(0,)])
     assert sum(n_searched) < 3 * 1500

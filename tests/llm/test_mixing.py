@@ -77,7 +77,8 @@ def test_whole_documents_come_within_half_a_document_of_the_target(docs, mix):
 
 def test_sources_weigh_by_code_point_with_null_last(spark):
     sources = ["a", "B", "é", None, "", "😀", "�", "a"]
-    docs = documents(spark, ["w " * 3000, *["w " * 6000] * 6, "w " * 3000], [1, 2, 3, None, 5, 6, 7, 1], sources=sources)
+    texts = ["w " * 3000, *["w " * 6000] * 6, "w " * 3000]
+    docs = documents(spark, texts, [1, 2, 3, None, 5, 6, 7, 1], sources=sources)
     taken = words_taken(training_mix(docs)).groupBy("source", "target").sum("taken")
     targets = {"": 12000, "B": 4500, "a": 9000, "é": 12000, "�": 4500, "😀": 9000, None: 12000}
     assert_rows(taken, [(source, float(target), target) for source, target in targets.items()])

@@ -39,8 +39,8 @@ def test_recall_with_clusters_uneven_lengths_and_a_crowd_of_copies(spark):
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 2]), (-5, [3, 0]), (7, [1, 1]), (7, [1, 0]), (8, [3]), (9, [-1, -1])]
-    unusable = [(20, None), (40, [0, 0]), (60, [1, None]), (80, [np.nan, 1]), (100, [np.inf, 1]), (3, []), (None, [9, 9])]
-    table = embeddings(spark, *zip(*usable, *unusable))
+    unusable = [(20, None), (40, [0, 0]), (60, [1, None]), (80, [np.nan, 1]), (100, [np.inf, 1]), (3, [])]
+    table = embeddings(spark, *zip(*usable, *unusable, (None, [9, 9])))
     found = search_graph(build_graph(table), table.where("vec_id % 20 = 0"))
     assert_rows(found, [(0, 1, -5, 3.0), (0, 2, 7, 3.0), (0, 3, 8, 3.0), (0, 4, 9, -3.0)])
 

@@ -60,7 +60,8 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark):
     model = train_ppm(documents(spark, [prose(Random(2), 40)]), order=2)
     contexts = [b"ka", b"a ", b"zk", b"zz", BEGIN * 2]
     grams = [(str(start), int.from_bytes(start + bytes([byte]), "little")) for start in contexts for byte in range(256)]
-    chances = model.values_of(frame(spark, "start string, key bigint", grams)).selectExpr("start", "pow(10, score) AS p")
+    chances = model.values_of(frame(spark, "start string, key bigint", grams))
+    chances = chances.selectExpr("start", "pow(10, score) AS p")
     assert [total for _, total in tuples(chances.groupBy("start").sum("p"))] == pytest.approx([1] * len(contexts))
 
 
