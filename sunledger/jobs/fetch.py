@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.operators.joins import hot_key_join
 from sunledger.operators.upsert import latest_per_key
 from sunledger.settings import require
 from sunledger.sources import plant_service, weather_service
@@ -42,7 +43,7 @@ def weather_outcomes(sites: DataFrame, calls: DataFrame) -> DataFrame:
     """Per site: its settings, the ``outcome`` of its weather request, and the answer."""
     key, answered = weather_service.REQUEST_KEY, F.col("answered")
     deciding = _deciding_calls(calls, key, "fetch_id", "payload")
-    return weather_service.request_settings(sites).join(deciding, key, "left").select(
+    return hot_key_join(weather_service.request_settings(sites), deciding, key, None, ["site_id"], "left").select(
         "site_id",
         *weather_service.REQUEST_DEFAULTS,
         F.when(F.isnotnull("missing"), CONFIG_ERROR).when(answered, FETCHED).otherwise(FETCH_FAILED).alias("outcome"),

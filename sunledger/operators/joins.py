@@ -41,15 +41,21 @@ def salted_join(
 
 
 def hot_key_join(
-    rows: DataFrame, register: DataFrame, on: Sequence[str], load: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    register: DataFrame,
+    on: Sequence[str],
+    load: str | None,
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """An inner, left, semi or anti join with a register of any size, splitting only the heaviest keys.
 
-    The register has one row per key, whose column ``load`` says how many ``rows`` have that key. It is
-    read twice, so it should be stored or an aggregate. Each hot key is split in proportion to its load.
+    Each hot key is split in proportion to how many ``rows`` have it. A register with one row per key may know
+    that in its column ``load``; otherwise the rows are counted. Whichever side tells it is read twice.
     """
-    heaviest = register.where(F.col(load) > ROWS_PER_SALT).orderBy(F.desc(load), *on).limit(MAX_HOT_KEYS)
-    wanted = F.least(F.ceil(F.col(load) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    loads = register.select(*on, F.col(load).alias("count")) if load else rows.groupBy(*on).count()
+    heaviest = loads.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *on).limit(MAX_HOT_KEYS)
+    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot = F.broadcast(heaviest.select(*on, wanted.cast("int").alias("_salt")))
     salts = F.coalesce("_salt", F.lit(1))
     spread = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
@@ -92,15 +98,28 @@ def asof_join(
     events meet their span by key and time ``bucket``. The events, by far the larger side, are thus
     never gathered by key alone.
     """
+    return join_spans(events, steady_spans(series, on, time, values, tolerance, bucket), on, time, values, bucket)
+
+
+def steady_spans(
+    series: DataFrame,
+    on: Sequence[str],
+    time: str,
+    values: Sequence[str],
+    tolerance: timedelta,
+    bucket: timedelta = HOUR,
+) -> DataFrame:
+    """The first half of ``asof_join``. Keys that share a series can be given its spans, and not each a copy of it."""
     at = F.col(time)
     expires_at = plus(at, tolerance)
     # A row near the end of a week is copied into the next, so that weeks can be scanned apart.
     by_week = series.withColumn("week", _each_period(at, expires_at, WEEK))
     timeline = Window.partitionBy(*on, "week").orderBy(time)
     readings = {
-        name: F.when(F.isnotnull(name), F.struct(at.alias("at"), F.col(name).alias("value"))) for name in values
+        name: F.when(F.isnotnull(name), F.struct(at.alias("at"), F.col(name).alias("value"), expires_at.alias("until")))
+        for name in values
     }
-    spans = by_week.select(
+    return by_week.select(
         *on,
         "week",
         at.alias("span_start"),
@@ -108,12 +127,18 @@ def asof_join(
         *(F.last(reading, ignorenulls=True).over(timeline).alias(name) for name, reading in readings.items()),
     ).withColumn("bucket", _each_period("span_start", "span_end", bucket))
 
+
+def join_spans(
+    events: DataFrame, spans: DataFrame, on: Sequence[str], time: str, values: Sequence[str], bucket: timedelta = HOUR
+) -> DataFrame:
+    """The second half of ``asof_join``."""
+    at = F.col(time)
     located = events.withColumns({"week": period_number(at, WEEK), "bucket": period_number(at, bucket)})
     same_bucket = [F.col(f"event.{name}") == F.col(f"span.{name}") for name in (*on, "week", "bucket")]
     joined = located.alias("event").join(
         spans.alias("span"), [*same_bucket, at.between(F.col("span_start"), F.col("span_end"))], "left"
     )
-    found = {name: F.when(plus(f"span.{name}.at", tolerance) >= at, F.col(f"span.{name}")) for name in values}
+    found = {name: F.when(F.col(f"span.{name}.until") >= at, F.col(f"span.{name}")) for name in values}
     return joined.select(
         *(f"event.{name}" for name in events.columns),
         *(reading["value"].alias(name) for name, reading in found.items()),

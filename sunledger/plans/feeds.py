@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, MINUTE, SECOND, elapsed, floor_time, plus, utc_day
 from sunledger.functions.geo import PLACE
+from sunledger.operators.joins import hot_key_join
 from sunledger.operators.sequences import Series, consecutive_runs
 from sunledger.plans.telemetry import HAS_KEY, keyed_rows
 from sunledger.sources.tables import BRONZE_TELEMETRY
@@ -24,8 +25,8 @@ def freshness(sites: DataFrame, feed: DataFrame, bronze: DataFrame, max_silence:
         F.expr("max(timestamp_utc) FILTER (WHERE value IS NOT NULL) AS weather_until"),
     )
     return (
-        sites.join(last_samples, "site_id", "left")
-        .join(last_weather, list(PLACE), "left")
+        hot_key_join(sites, last_weather, PLACE, None, ["site_id"], "left")
+        .join(last_samples, "site_id", "left")
         .select(
             "site_id",
             "last_sample_at",

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import is_daytime
+from sunledger.functions.geo import PLACE
 from sunledger.functions.measures import EPSILON, ratio_to_positive
 from sunledger.operators.huber import huber_line
-from sunledger.operators.joins import asof_join
+from sunledger.operators.joins import join_spans, steady_spans
 from sunledger.plans.production import SITE_DAY, SITE_HOUR, energy_kwh, hourly_actuals, rated_device_days
 from sunledger.plans.telemetry import DEVICE
 from sunledger.plans.weather import CLOUD_COVER, DAILY_FEATURES, RADIATION, at_sites, hourly_weather
@@ -48,9 +49,9 @@ def samples_with_weather(
     power: DataFrame, bronze: DataFrame, sites: DataFrame, max_age: timedelta = timedelta(hours=3)
 ) -> DataFrame:
     """Every power sample with the most recent radiation and cloud cover at its site."""
-    weather = at_sites(hourly_weather(bronze, [RADIATION, CLOUD_COVER]), sites, "timestamp_utc")
     metrics = ["shortwave_radiation_wm2", "cloud_cover_pct"]
-    return asof_join(power, weather, ["site_id"], "timestamp_utc", metrics, max_age).selectExpr(
+    spans = steady_spans(hourly_weather(bronze, [RADIATION, CLOUD_COVER]), PLACE, "timestamp_utc", metrics, max_age)
+    return join_spans(power, at_sites(spans, sites, "span_start"), ["site_id"], "timestamp_utc", metrics).selectExpr(
         *DEVICE, "timestamp_utc", "value AS power_w", "shortwave_radiation_wm2_at AS radiation_at", *metrics
     )
 

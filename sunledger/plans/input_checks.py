@@ -1,6 +1,8 @@
 """The rules declared for the input tables, and listings of what breaks them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,17 +71,20 @@ def unregistered_ids(tables: Tables, checks: Sequence[Relationship] = REGISTERED
 
 
 def missing_values(tables: Tables, checks: Sequence[NotNull] = REQUIRED_VALUES) -> DataFrame:
-    """Each ``row_id`` with a null in a required column, and how many rows carry that id."""
-
-    def listing(check: NotNull) -> DataFrame:
-        rows = (
-            check.violations(tables)
-            .groupBy(F.col(ROW_ID[check.table]).alias("row_id"))
+    """Each ``row_id`` with a null in a required column, and how many rows carry it. A table is scanned once."""
+
+    def listing(table: str) -> DataFrame:
+        own = [check for check in checks if check.table == table]
+        broken = F.array_compact(F.array(*(F.when(check.is_broken(), check.column) for check in own)))
+        return (
+            tables[table]
+            .where(reduce(or_, (check.is_broken() for check in own)))
+            .select(F.explode(broken).alias("column_name"), F.col(ROW_ID[table]).alias("row_id"))
+            .groupBy(F.lit(table).alias("table_name"), "column_name", "row_id")
             .agg(F.count("*").alias("n_rows"))
         )
-        return rows.select(*check.labels(), "row_id", "n_rows")
 
-    return union_all(map(listing, checks))
+    return union_all(map(listing, dict.fromkeys(check.table for check in checks)))
 
 
 def out_of_range(bronze: DataFrame, variables: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.geo import PLACE
-from sunledger.operators.joins import salted_join
+from sunledger.operators.joins import hot_key_join
 from sunledger.operators.spatial import ORIGIN, linked_regions, nearest_places, with_peer_median
 
 
@@ -20,14 +20,14 @@ def weather_locations(bronze: DataFrame) -> DataFrame:
 def nearest_locations(sites: DataFrame, locations: DataFrame, k: int = 3, radius_km: float = 50.0) -> DataFrame:
     """Each site's nearest weather locations, its own included, as stand-ins when its weather is missing."""
     nearest = nearest_places(_located(sites), locations, k, radius_km)
-    return salted_join(_located(sites).toDF("site_id", *ORIGIN), nearest, ORIGIN, ["site_id"]).drop(*ORIGIN)
+    return hot_key_join(_located(sites).toDF("site_id", *ORIGIN), nearest, ORIGIN, None, ["site_id"]).drop(*ORIGIN)
 
 
 def regions(locations: DataFrame, link_km: float = 10.0) -> DataFrame:
     """Locations chained by short distances. A region is named by its southernmost, then westernmost, member."""
     members = linked_regions(locations, link_km)
     summaries = members.groupBy("region").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n_locations"))
-    return salted_join(members, summaries, ["region"], PLACE).selectExpr(
+    return hot_key_join(members, summaries, ["region"], "n_locations", PLACE).selectExpr(
         *PLACE, "first.latitude AS region_latitude", "first.longitude AS region_longitude", "n_locations"
     )
 

@@ -12,7 +12,7 @@ from sunledger.functions.clock import HOUR
 from sunledger.operators.checks import AcceptedValues, Between, NotNull, Relationship, Unique, check_report
 from sunledger.operators.components import connected_components
 from sunledger.operators.huber import huber_line
-from sunledger.operators.joins import asof_join, lookup_join
+from sunledger.operators.joins import asof_join, hot_key_join, lookup_join
 from sunledger.operators.sequences import (
     Series,
     consecutive_runs,
@@ -219,3 +219,12 @@ def test_each_kind_of_check_counts_its_planted_faults(spark):
         check_report(checks, tables),
         [(check.table, check.column, check.name, n, n == 0) for check, n in zip(checks, failures)],
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_only_hot_keys_changes_no_result(spark, how):
+    rows = frame(spark, "key int, id int", [(0 if number % 3 else number or None, number) for number in range(3000)])
+    register = rows.where("key % 2 = 0").groupBy("key").count()
+    expected = tuples(rows.join(register, "key", how))
+    for load in ("count", None):
+        assert_rows(hot_key_join(rows, register, ["key"], load, ["id"], how), expected)
