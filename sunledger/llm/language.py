@@ -17,7 +17,7 @@ from sunledger.llm.frames import Columns, map_slices, stored, with_measures
 from sunledger.llm.texts import characters
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1024
+MAX_LANGUAGES = 256
 _LETTERS = "LM"
 _HASHES = 2
 
