@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import texts as tx
 from sunledger.llm.count_tree import spanning_links
-from sunledger.llm.frames import Columns, content_key, numbered, stored, unused_name, with_measures
+from sunledger.llm.frames import Columns, content_key, stored, unused_name, with_measures
 from sunledger.llm.ragged import Ragged, offsets_of, ranges, scramble
 from sunledger.operators.components import connected_components
 from sunledger.operators.joins import broadcast_if_small, hot_key_join
@@ -30,7 +30,7 @@ TILE_SETS = 256
 # A set with more shingles than this takes the room of several in a tile.
 _SHINGLES_PER_PLACE = 4096
 # Beyond the part in which one shared shingle must lie, one in so many more is tested for being shared.
-_EXTRA_TESTED = 20
+_EXTRA_TESTED = 10
 _FINGERPRINT = ["n_shingles", "sum_a", "sum_b"]
 
 
@@ -57,18 +57,21 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets:
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.where("doc_id IS NOT NULL").select(content_key("text").alias("doc"), "text")
-    sketches = _sketch(texts, width, percent)
-    version = F.max(F.struct(*_FINGERPRINT, "doc", "row")).alias("version")
-    documents = stored(sketches.groupBy("doc.doc_id").agg(version).select("doc_id", "version.*"))
+    version = F.max(F.struct(*_FINGERPRINT, "doc", "max_own")).alias("version")
+    documents = _sketch(texts, width, percent).groupBy("doc.doc_id").agg(version)
+    documents = stored(documents.select("doc_id", "version.*"))
     copies = documents.where("n_shingles > 0").groupBy(*_FINGERPRINT)
     copies = stored(copies.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")).where("copies > 1"))
     documents = hot_key_join(documents, copies, _FINGERPRINT, "copies", ["doc_id"], "left")
-    documents = stored(documents.selectExpr("doc_id", "n_shingles", "nvl(copy_of, doc_id) AS copy_of", "doc", "row"))
+    documents = stored(documents.withColumn("copy_of", F.coalesce("copy_of", "doc_id")))
 
     def shingles(batch: pa.Array) -> Columns:
         return {"shingles": shingle_sets(batch, width).to_lists()}
 
-    hopeful = documents.where("n_shingles > 0 AND doc_id = copy_of").join(_loners(sketches), "row", "left_anti")
+    # Sketching again is cheaper than storing the sketches, which are half the size of the compressed texts.
+    distinct = documents.where("n_shingles > 0 AND doc_id = copy_of")
+    hopeful = distinct.join(_own_shingles(_sketch(texts, width, percent)), ["sum_a", "sum_b"], "left")
+    hopeful = hopeful.where("nvl(n_own, 0) <= max_own")
     texts = texts.join(broadcast_if_small(stored(hopeful.select("doc"))), "doc", "left_semi").dropDuplicates(["doc"])
     sets = with_measures(texts, shingles, "shingles array<long>")
     links, components = _connect(stored(sets.select("doc.doc_id", "shingles")), percent, tile_sets)
@@ -101,7 +104,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 
 def _sketch(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per ``row`` a fingerprint of its set, and its ``lowest`` shingles.
+    """Per text a fingerprint of its set, and its ``lowest`` shingles.
 
     The lowest shingles that two similar sets have in common are among the ``lowest`` of both. So a set has no
     partner if more than ``max_own`` of these are among the lowest of no other.
@@ -121,14 +124,16 @@ def _sketch(texts: DataFrame, width: int, percent: int) -> DataFrame:
         }
 
     schema = "n_shingles long, sum_a long, sum_b long, lowest array<long>, max_own long"
-    return numbered(with_measures(texts, measure, schema).drop("text"), "row")
+    return with_measures(texts, measure, schema)
 
 
-def _loners(sketches: DataFrame) -> DataFrame:
-    """The rows whose sketch proves that they have no partner."""
-    holders = sketches.select("row", F.explode("lowest").alias("shingle")).groupBy("shingle")
-    own = holders.agg(F.min("row").alias("row"), F.count("*").alias("holders")).where("holders = 1")
-    return own.groupBy("row").count().join(sketches.select("row", "max_own"), "row").where("count > max_own")
+def _own_shingles(sketches: DataFrame) -> DataFrame:
+    """Per distinct set, ``n_own``: how many of its lowest shingles are among the lowest of no other set."""
+    postings = sketches.select("sum_a", "sum_b", F.explode("lowest").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(
+        F.min("sum_a").alias("sum_a"), F.min("sum_b").alias("sum_b"), F.max("sum_a").alias("last_a")
+    )
+    return holders.where("sum_a = last_a").groupBy("sum_a", "sum_b").agg(F.count("*").alias("n_own"))
 
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
