@@ -6,6 +6,7 @@ discards whole cells by their bounding boxes. Only cells that the answer hinges
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,8 @@ LEAF_SIZE = 32
 
 _AXES = "xyz"
 _CANDIDATE_COLUMNS = (*ORIGIN, *_AXES, *PLACE, "root", "node", "is_place", "n_places", "distance_km")
-_SPLITS_PER_AXIS = 4
-# Cells of the last level are millimetres wide.
-_MAX_DEPTH = 12
+# A root that is halved this often is millimetres wide.
+_MAX_HALVINGS = 22
 # Boxes are padded by a millimetre, so that borderline cases are always settled place by place.
 _SLACK_KM = 1e-6
 # A crowded band of values is split into at least this many.
@@ -33,19 +33,20 @@ class CellTree:
     """Places sorted into nested cubes, held in tables.
 
     A node is a cube or a single place. Top cubes (roots) are ``root_km`` wide. A cube with more than
-    ``leaf_size`` places has smaller cubes as children; any other has its places. ``members`` has a row
-    for each place and each node that holds it, and ``depth`` is the number of levels of inner cubes.
+    ``leaf_size`` places has as children the cubes that ``halvings`` of its sides give; any other has its places.
+    ``members`` has a row for each place and each node that holds it, and ``depth`` is the number of levels of
+    inner cubes.
 
     Searches work on *candidates*: pairs of an origin and a node, with ``near_km`` and ``far_km``
     bounding the distance to all of the node's ``n_places`` places, and ``distance_km`` measured to
     the one at the candidate's ``latitude`` and ``longitude``.
     """
 
-    def __init__(self, places: DataFrame, root_km: float, leaf_size: int = LEAF_SIZE):
-        self._root_km = root_km
+    def __init__(self, places: DataFrame, root_km: float, leaf_size: int = LEAF_SIZE, halvings: int = 2):
+        self._root_km, self._splits = root_km, 2**halvings
         points = places.select(*PLACE).distinct().withColumns(cartesian_km(*PLACE))
         in_cubes = points.selectExpr(
-            *PLACE, f"explode(transform(sequence(0, {_MAX_DEPTH - 1}), n -> {self._cube('n')})) AS cube"
+            *PLACE, f"explode(transform(sequence(0, {_MAX_HALVINGS // halvings}), n -> {self._cube('n')})) AS cube"
         )
         crowded = in_cubes.groupBy("cube").count().where(F.col("count") > leaf_size)
         depths = (
@@ -110,7 +111,7 @@ class CellTree:
 
     def _cube(self, level: str) -> str:
         """SQL for the name of the cube that holds ``x``, ``y``, ``z`` at a level."""
-        steps = ", ".join(f"floor({axis} / {self._root_km}D * pow({_SPLITS_PER_AXIS}, {level}))" for axis in _AXES)
+        steps = ", ".join(f"floor({axis} / {self._root_km}D * pow({self._splits}, {level}))" for axis in _AXES)
         return f"concat_ws('/', {level}, {steps})"
 
 
@@ -164,23 +165,22 @@ def linked_regions(places: DataFrame, link_km: float, leaf_size: int = LEAF_SIZE
     return labelled.selectExpr(*PLACE, "coalesce(component, root) AS region")
 
 
-def with_peer_median(
-    rows: DataFrame, within: str, value: str, radius_km: float, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
+def with_peer_median(rows: DataFrame, within: str, value: str, radius_km: float, few: int = 64) -> DataFrame:
     """Add ``n_peers`` and the exact ``peer_median`` of ``value`` over each row's peers.
 
     Peers are the other rows with the same ``within`` (a day, say) at most the radius away. They are never
     listed. Each place adds up the histograms of the nodes that tile its disc, and splits the band that holds the
-    middle ranks again until at most ``leaf_size`` values are left in it. Rows whose discs hold the same nodes
+    middle ranks again until at most ``few`` values are left in it. Rows whose discs hold the same nodes
     share that work, and then take their own value out.
     """
     rows = checkpoint(rows)
-    tree = CellTree(rows, 2 * radius_km, leaf_size)
+    # Small steps and leaves take more levels than a search needs, but tile a disc with the fewest nodes.
+    tree = CellTree(rows, 2 * radius_km, leaf_size=min(few, 8), halvings=1)
     discs = checkpoint(_discs(tree, radius_km))
     in_nodes = salted_join(rows, tree.members.select(*PLACE, "node"), PLACE, [within, value])
     values = in_nodes.groupBy("node", F.col(within).alias("within"), F.col(value).alias("value")).count()
     tiles = discs.dropDuplicates(["disc"]).select("disc", F.explode("nodes").alias("node"))
-    middles = _middle_values(tiles, checkpoint(values), leaf_size).withColumnRenamed("within", within)
+    middles = _middle_values(tiles, checkpoint(values), few).withColumnRenamed("within", within)
 
     def among_peers(step: int) -> Column:
         """The value at a middle rank once the row's own has been taken out."""
@@ -201,6 +201,13 @@ def _middle_values(tiles: DataFrame, values: DataFrame, few: int) -> DataFrame:
     Whichever row is taken out, the median of the rest needs only those. Every pass joins a tile with one row,
     its node's histogram of the band at hand, so no join grows with the number of values that a node holds.
     """
+
+    def at_each_tile(wanted: DataFrame) -> DataFrame:
+        # A disc has three middle ranks, and so at most three bands.
+        together = F.collect_list(F.struct(*wanted.drop("disc", "within").columns)).alias("bands")
+        asked = wanted.groupBy("disc", "within").agg(together).join(tiles, "disc")
+        return asked.select("disc", "within", "node", F.inline("bands"))
+
     extent = [F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")]
     of_node, of_disc = ["node", "within", "band"], ["disc", "within", "band", "n_below", "n_all"]
     values = values.selectExpr("node", "within", "0D AS band", "count AS n", "value AS low", "value AS high")
@@ -209,11 +216,11 @@ def _middle_values(tiles: DataFrame, values: DataFrame, few: int) -> DataFrame:
     is_crowded = (F.col("n") > few) & (F.col("low") < F.col("high"))
     top_rank = F.col("n_below") + F.sum("n").over(Window.partitionBy(*of_disc).orderBy("low"))
 
-    ranked = []
-    while True:
+    settled, banded = [], []
+    for level in count():
         bands = checkpoint(bands)
-        singles = bands.where(~is_crowded).select(*of_disc).join(tiles, "disc").join(values, of_node)
-        ranked.append(singles.select(*of_disc, "n", "low"))
+        settled.append(bands.where(~is_crowded).select(*of_disc, F.lit(level).alias("level")))
+        banded.append(values.withColumn("level", F.lit(level)))
         widest = bands.where(is_crowded).agg(F.max(F.col("high") / _BANDS - F.col("low") / _BANDS)).first()[0]
         if widest is None:
             break
@@ -222,8 +229,7 @@ def _middle_values(tiles: DataFrame, values: DataFrame, few: int) -> DataFrame:
         histogram = F.collect_list(F.struct("part", "n", "low", "high")).alias("parts")
         histograms = values.groupBy(*of_node, part.alias("part")).agg(*extent).groupBy(*of_node).agg(histogram)
         bands = (
-            bands.where(is_crowded)
-            .join(tiles, "disc")
+            at_each_tile(bands.where(is_crowded).select(*of_disc))
             .join(histograms, of_node)
             .select(*of_disc, F.inline("parts"))
             .groupBy(*of_disc, "part")
@@ -233,7 +239,8 @@ def _middle_values(tiles: DataFrame, values: DataFrame, few: int) -> DataFrame:
         )
         values = values.withColumn("band", part)
 
-    past_middle = union_all(ranked).withColumn("past", top_rank - F.expr("n_all DIV 2"))
+    singles = at_each_tile(union_all(settled)).join(union_all(banded), [*of_node, "level"])
+    past_middle = singles.withColumn("past", top_rank - F.expr("n_all DIV 2"))
     middles = (F.min(F.when(F.col("past") >= step, F.col("low"))).alias(f"middle_{step}") for step in range(3))
     return past_middle.groupBy("disc", "within", "n_all").agg(*middles)
 
