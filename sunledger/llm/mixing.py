@@ -204,7 +204,7 @@ def _plan_sources(
 
 
 def _draw_slots(sources: DataFrame, quotas: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
-    """One row per slot: its ``shard``, its source, and which ``draw`` from that source it is.
+    """Each ``shard`` and ``slot``, source after source, and which ``draw`` from its source the slot is.
 
     Draws beyond a source's quota are void, and one closing shard supplies those that chance left out.
     """
@@ -222,15 +222,19 @@ def _draw_slots(sources: DataFrame, quotas: np.ndarray, shard_blocks: int, seed:
     shards = sources.sparkSession.range(n_shards + 1)
     counts = stored(shards.mapInArrow(source_counts, "shard long, source_index int, n long"))
     runs = with_total_before(counts, ["source_index"], ["shard"], F.col("n"), "first").join(sources, "source_index")
+    of_shard = Window.partitionBy("shard")
     return (
         runs.where("first < quota")
-        .repartition("shard")
-        .withColumn("draw", F.expr("explode(sequence(first, least(first + n, quota) - 1))"))
+        .withColumn("n", F.expr("least(n, quota - first)"))
+        .withColumn("shard_size", F.sum("n").over(of_shard))
+        .withColumn("run_end", F.sum("n").over(of_shard.orderBy("source_index")))
+        .withColumn("draw", F.expr("explode(sequence(first, first + n - 1))"))
+        .withColumn("slot", F.expr("run_end - n + draw - first"))
     )
 
 
 def _blocks_of_slots(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Give each slot its place in the shard, its ``block``, and the word at which it has to ``stop``.
+    """Shuffle the slots of each shard, and give each its ``block`` and the word at which it has to ``stop``.
 
     A source's last block may be short. It comes last in every pass, so the words before a draw are known
     and the final draw can be cut to meet the target.
@@ -245,9 +249,8 @@ def _blocks_of_slots(slots: DataFrame, block_words: int, seed: int) -> DataFrame
     key = F.xxhash64(F.lit(seed), "source", "epoch")
     slots = slots.withColumn("block", permuted("turn", F.expr(f"source_size DIV {block_words}"), key))
     words_left = F.expr(f"target_words - epoch * source_size - turn * {block_words}")
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(key, "draw"), "source_index", "draw")
     stop = F.col("block") * block_words + F.least(words_left, F.lit(block_words))
-    slot = F.row_number().over(shuffled) - 1
+    slot = permuted("slot", "shard_size", F.xxhash64(F.lit(seed), "shard"))
     return stored(slots.select("shard", slot.alias("slot"), "source_index", "epoch", "block", stop.alias("stop")))
 
 
