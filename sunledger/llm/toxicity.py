@@ -43,11 +43,12 @@ def train_toxicity(
     widths: tuple[int, ...] = (3, 5, 7, 9),
     max_training_rows: int = 20_000,
     max_features: int = 8192,
-    penalty: float = 1.0,
+    penalty: float = 4e-4,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_training_rows`` documents whose ``labels.toxic`` is 0 or 1.
 
-    The features are the ``max_features`` n-grams with most evidence. Null labels and ids are ignored, and an id
+    The features are the ``max_features`` n-grams with most evidence. The ridge ``penalty`` is per row, so a
+    larger sample does not learn faint n-grams that add up in long texts. Null labels and ids are ignored, and an id
     with both labels is toxic. Without examples of both kinds, every text gets the smoothed share of toxic ones.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -64,7 +65,7 @@ def train_toxicity(
     def gradient(parameters: np.ndarray) -> np.ndarray:
         errors = sigmoid(present.sum((parameters[1:] * ratios)[present.values]) + parameters[0] + base_rate) - toxic
         by_gram = np.bincount(present.values, errors[owners], len(grams))
-        return np.concatenate([[errors.sum()], by_gram * ratios]) + penalty * parameters
+        return np.concatenate([errors.sum() + parameters[:1], by_gram * ratios + penalty * len(toxic) * parameters[1:]])
 
     fitted = minimise(gradient, np.concatenate([[-np.inf], np.zeros(len(grams))]), steps=300, rate=0.05)
     return ToxicityModel(widths, grams, fitted[1:] * ratios, float(fitted[0] + base_rate))
