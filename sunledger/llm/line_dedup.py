@@ -24,22 +24,24 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     Every row is returned, with its other columns unchanged. A null text stays null, and a document that only
     repeats earlier ones is left with an empty text. An empty table gives no rows.
     """
-    doc, runs, lines = (unused_name(docs, name) for name in ("doc", "runs", "lines"))
+    doc, runs = unused_name(docs, "doc"), unused_name(docs, "runs")
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
     cuts = _later_copies(docs, min_lines, min_chars).groupBy(F.col("doc").alias(doc)).agg(in_order.alias(runs))
 
-    def between_runs(begin: Column, end: Column) -> Column:
-        return F.slice(lines, begin + 1, F.coalesce(end, F.size(lines)) - begin)
+    def without_runs(lines: Column) -> Column:
+        begins = F.array_prepend(F.transform(runs, lambda run: run.last_line + 1), 0)
+        ends = F.array_append(F.col(runs).first_line, F.size(lines))
+        kept = F.zip_with(begins, ends, lambda begin, end: F.slice(lines, begin + 1, end - begin))
+        return F.array_join(F.flatten(kept), "\n")
 
-    begins = F.array_prepend(F.transform(runs, lambda run: run.last_line + 1), 0)
-    remaining = F.array_join(F.flatten(F.zip_with(begins, F.col(runs).first_line, between_runs)), "\n")
+    # The one-element array lets the lines be sliced many times while the text is split once.
+    remaining = F.when(F.col(runs).isNotNull(), F.transform(F.array(F.split("text", "\n")), without_runs)[0])
     removed = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run.last_line - run.first_line + 1)
     return (
         docs.withColumns({doc: content_key("text"), "text": F.col("text").cast("string")})
         .join(stored(cuts).hint("shuffle_hash"), doc, "left")
-        .withColumn(lines, F.when(F.col(runs).isNotNull(), F.split("text", "\n")))
         .withColumns({"text": F.coalesce(remaining, "text"), "n_removed_lines": F.zeroifnull(removed)})
-        .drop(doc, runs, lines)
+        .drop(doc, runs)
     )
 
 
