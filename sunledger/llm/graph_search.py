@@ -5,6 +5,7 @@ yet expanded, until there are none. Queries walk in blocks. Each hop is a join t
 that its queries want, so the graph is never held in one place.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -21,6 +22,8 @@ from sunledger.operators.joins import union_all
 _HOPS_PER_BEAM = 4
 _MAX_BLOCK_QUERIES = 1024
 
+log = logging.getLogger(__name__)
+
 
 def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 256) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest nodes found for each query.
@@ -61,26 +64,43 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     return hits.selectExpr("query_id", "pos + 1 AS rank", "col.found AS vec_id", "col.scores AS score")
 
 
+def search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, min_recall: float = 0.92, beam: int = 256
+) -> DataFrame:
+    """``search_graph``, with the beam doubled until ``measure_recall`` shows at least ``min_recall``."""
+    while True:
+        found = search_graph(graph, queries, k, beam)
+        recall = measure_recall(graph, queries, found, k) if beam < graph.size else 1.0
+        log.info("a beam of %d finds %.3f of the true neighbours", beam, recall)
+        if recall >= min_recall:
+            return found
+        beam *= 2
+
+
 def measure_recall(
     graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 20, n_queries: int = 256
 ) -> float:
-    """The share of the true ``k`` nearest that ``found`` has, by brute force for a sample of ``n_queries``."""
-    sample = usable_vectors(queries).orderBy(F.xxhash64("node")).limit(n_queries).toArrow()
+    """The share of the true ``k`` nearest that ``found`` has, by brute force for a sample of ``n_queries``.
+
+    A neighbour that is as near as the ``k``-th true one counts as true.
+    """
+    sample = usable_vectors(queries).orderBy(F.hash("node"), "node").limit(n_queries).toArrow()
     ids, dimension = sample["node"].to_numpy(), graph.dimension
     probes = as_matrix(sample["vector"], dimension).astype(float)
 
     def nearest(batch: pa.RecordBatch) -> pa.RecordBatch:
-        batch = batch.sort_by("node")
         scores = probes @ as_matrix(batch["vector"], dimension).T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
+        best = np.argpartition(-scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
         pairs = {"query_id": ids.repeat(best.shape[1]), "vec_id": batch["node"].take(best.ravel())}
         return pa.record_batch(pairs | {"score": np.take_along_axis(scores, best, axis=1).ravel()})
 
     hits = graph.nodes.mapInArrow(lambda batches: map(nearest, batches), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     truth = hits.where("query_id <> vec_id").withColumn("rank", rank).where(F.col("rank") <= k)
-    marked = truth.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
-    return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+    bars = truth.groupBy("query_id").agg(F.count("*").alias("n_true"), F.min("score").alias("bar"))
+    n_found = F.count_if(F.expr("score >= bar - 1e-12 * abs(bar)")).alias("n_found")
+    tallies = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(n_found)
+    return tallies.agg(F.coalesce(F.sum("n_found") / F.sum("n_true"), F.lit(1.0))).first()[0]
 
 
 def _queries_per_block(graph: NeighbourGraph, beam: int, stride: int) -> int:

@@ -76,7 +76,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every one whose id is divisible by 20."""
     embeddings = EMBEDDINGS.load(spark, data_dir)
-    return graph_search.search_graph(nn_descent.build_graph(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+    return graph_search.search_to_recall(nn_descent.build_graph(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sunledger.llm.graph_search import measure_recall, search_graph
+from sunledger.llm.graph_search import measure_recall, search_graph, search_to_recall
 from sunledger.llm.nn_descent import build_graph
 from tests.llm.corpus import with_clashing_columns
 from tests.rows import assert_rows, tuples
@@ -37,6 +37,14 @@ def test_recall_with_clusters_uneven_lengths_and_a_crowd_of_copies(spark):
     assert measure_recall(graph, queries, found, k=10) == pytest.approx(hits / len(results), abs=0.02)
 
 
+def test_the_beam_widens_until_the_recall_is_met(spark):
+    table = embeddings(spark, range(600), list(np.random.default_rng(2).normal(size=(600, 24)).astype(np.float32)))
+    graph, queries = build_graph(table, k=8, settled_share=1), table.where("vec_id % 20 = 0")
+    narrow = measure_recall(graph, queries, search_graph(graph, queries, k=10, beam=24), k=10)
+    widened = search_to_recall(graph, queries, k=10, min_recall=narrow + 0.01, beam=24)
+    assert narrow < 0.95 and measure_recall(graph, queries, widened, k=10) > narrow
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 2]), (-5, [3, 0]), (7, [1, 1]), (7, [1, 0]), (8, [3]), (9, [-1, -1])]
     unusable = [(20, None), (40, [0, 0]), (60, [1, None]), (80, [np.nan, 1]), (100, [np.inf, 1]), (3, [])]
