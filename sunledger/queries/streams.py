@@ -17,7 +17,7 @@ def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze weather built from nothing by streaming the logged answers."""
     warehouse = Warehouse.scratch(spark)
     replay(partial(weather.keep_bronze_current, warehouse), by_arrival(Dataset(spark, data_dir).payloads, "landed_at"))
-    return warehouse.read(tables.BRONZE_WEATHER).drop("id")
+    return warehouse.read(tables.BRONZE_WEATHER).drop("id", "ingest_seq")
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
