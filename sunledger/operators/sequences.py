@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import period_number, plus
+from sunledger.session import checkpoint
 
 MAX_UNCUT_ROWS = 50_000
 
@@ -21,7 +22,8 @@ class Series:
     """How rows form series: by ``key``, ordered by ``time`` and then ``tiebreak``.
 
     The order must be total. ``stretch`` is the span scanned by one task; ``None`` leaves the series
-    uncut, for those whose length has been checked (see ``stretch_if_long``).
+    uncut, for those whose length has been checked (see ``stretch_if_long``). Where a ``tiebreak`` is
+    needed, a burst of any size may fall into one span, so such series are cut into even ranges of rows instead.
     """
 
     key: Sequence[str]
@@ -31,6 +33,10 @@ class Series:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their stretch."""
+        if self.stretch and self.tiebreak:
+            n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            ranged = rows.repartitionByRange(n_ranges, *self.key, self.time, *self.tiebreak)
+            return checkpoint(ranged.withColumn("stretch", F.spark_partition_id()))
         return rows.withColumn("stretch", period_number(self.time, self.stretch) if self.stretch else F.lit(0))
 
     def within_stretch(self) -> WindowSpec:
@@ -122,7 +128,7 @@ def consecutive_runs(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("n_rows").alias("n_rows"),
-            F.min_by("piece", "stretch").alias("piece"),
+            F.min(F.struct("stretch", "piece")).alias("piece"),
             _max_unless_null("next_at"),
             *measured,
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.geo import EARTH_RADIUS_KM, PLACE, arc_km, cartesian_km, distance_km
 from sunledger.operators.components import connected_components
-from sunledger.operators.joins import salted_join, union_all
+from sunledger.operators.joins import hot_key_join, salted_join, union_all
 from sunledger.session import checkpoint
 
 ORIGIN = ("from_latitude", "from_longitude")
@@ -188,11 +188,9 @@ def with_peer_median(rows: DataFrame, within: str, value: str, radius_km: float,
 
     n_peers = F.col("n_all") - 1
     median = F.when(n_peers % 2 == 1, among_peers(0)).when(n_peers > 0, (among_peers(0) + among_peers(1)) / 2)
-    return (
-        salted_join(rows, discs.drop("nodes"), PLACE, [within, value])
-        .join(middles, ["disc", within])
-        .select(*rows.columns, n_peers.alias("n_peers"), median.alias("peer_median"))
-    )
+    in_discs = salted_join(rows, discs.drop("nodes"), PLACE, [within, value])
+    compared = hot_key_join(in_discs, middles, ["disc", within], None, rows.columns)
+    return compared.select(*rows.columns, n_peers.alias("n_peers"), median.alias("peer_median"))
 
 
 def _middle_values(tiles: DataFrame, values: DataFrame, few: int) -> DataFrame:

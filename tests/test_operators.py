@@ -228,3 +228,11 @@ def test_salting_only_hot_keys_changes_no_result(spark, how):
     expected = tuples(rows.join(register, "key", how))
     for load in ("count", None):
         assert_rows(hot_key_join(rows, register, ["key"], load, ["id"], how), expected)
+
+
+def test_a_burst_at_one_instant_is_cut_into_stretches(spark):
+    burst = frame(spark, "key int, time timestamp, number int", [(1, at(0), number) for number in range(800)])
+    series = Series(["key"], "time", HOUR, ["number"])
+    assert max(size for _, size in tuples(series.cut(burst).groupBy("stretch").count())) <= 200
+    found = with_previous(burst, series, {"before": F.col("number")}).select("number", "before")
+    assert_rows(found, [(0, None), *((number, number - 1) for number in range(1, 800))])
