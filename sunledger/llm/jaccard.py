@@ -57,24 +57,16 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets:
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.where("doc_id IS NOT NULL").select(content_key("text").alias("doc"), "text")
-    version = F.max(F.struct(*_FINGERPRINT, "doc", "max_own")).alias("version")
-    documents = _sketch(texts, width, percent).groupBy("doc.doc_id").agg(version)
-    documents = stored(documents.select("doc_id", "version.*"))
-    copies = documents.where("n_shingles > 0").groupBy(*_FINGERPRINT)
-    copies = stored(copies.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")).where("copies > 1"))
-    documents = hot_key_join(documents, copies, _FINGERPRINT, "copies", ["doc_id"], "left")
-    documents = stored(documents.withColumn("copy_of", F.coalesce("copy_of", "doc_id")))
+    documents, copies = _group_copies(_sketch(texts, width, percent))
+    # Sketching again is cheaper than storing the sketches, which are half the size of the compressed texts.
+    hopeful = broadcast_if_small(stored(_may_have_partner(documents, _sketch(texts, width, percent))))
 
     def shingles(batch: pa.Array) -> Columns:
         return {"shingles": shingle_sets(batch, width).to_lists()}
 
-    # Sketching again is cheaper than storing the sketches, which are half the size of the compressed texts.
-    distinct = documents.where("n_shingles > 0 AND doc_id = copy_of")
-    hopeful = distinct.join(_own_shingles(_sketch(texts, width, percent)), ["sum_a", "sum_b"], "left")
-    hopeful = hopeful.where("nvl(n_own, 0) <= max_own")
-    texts = texts.join(broadcast_if_small(stored(hopeful.select("doc"))), "doc", "left_semi").dropDuplicates(["doc"])
-    sets = with_measures(texts, shingles, "shingles array<long>")
-    links, components = _connect(stored(sets.select("doc.doc_id", "shingles")), percent, tile_sets)
+    texts = texts.join(hopeful, "doc", "left_semi").dropDuplicates(["doc"])
+    sets = stored(with_measures(texts, shingles, "shingles array<long>").select("doc.doc_id", "shingles"))
+    links, components = _connect(sets, percent, tile_sets)
 
     labels = components.withColumnRenamed("node", "copy_of").join(copies.select("copy_of", "copies"), "copy_of", "left")
     groups = hot_key_join(documents, stored(labels), ["copy_of"], "copies", ["doc_id"], "left")
@@ -127,13 +119,27 @@ def _sketch(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return with_measures(texts, measure, schema)
 
 
-def _own_shingles(sketches: DataFrame) -> DataFrame:
-    """Per distinct set, ``n_own``: how many of its lowest shingles are among the lowest of no other set."""
-    postings = sketches.select("sum_a", "sum_b", F.explode("lowest").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(
-        F.min("sum_a").alias("sum_a"), F.min("sum_b").alias("sum_b"), F.max("sum_a").alias("last_a")
-    )
-    return holders.where("sum_a = last_a").groupBy("sum_a", "sum_b").agg(F.count("*").alias("n_own"))
+def _group_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One sketch per id with its ``copy_of``, and the number of ``copies`` of each set that has several."""
+    version = F.max(F.struct(*_FINGERPRINT, "doc", "max_own")).alias("version")
+    documents = sketches.groupBy("doc.doc_id").agg(version, F.count("*").alias("n_rows"))
+    documents = stored(documents.select("doc_id", "n_rows", "version.*"))
+    copies = documents.where("n_shingles > 0").groupBy(*_FINGERPRINT)
+    copies = stored(copies.agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")).where("copies > 1"))
+    documents = hot_key_join(documents, copies, _FINGERPRINT, "copies", ["doc_id"], "left")
+    documents = documents.withColumn("copy_of", F.coalesce("copy_of", "doc_id"))
+    return stored(documents.drop("copies", "sum_a", "sum_b")), copies
+
+
+def _may_have_partner(documents: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``doc`` of each distinct set, unless too many of its lowest shingles are among the lowest of no other."""
+    postings = sketches.select("doc.doc_id", "sum_a", "lowest").withColumn("shingle", F.explode("lowest"))
+    in_one_set = (F.min("sum_a") == F.max("sum_a")).alias("is_own")
+    own = postings.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), in_one_set).where("is_own")
+    distinct = documents.where("n_shingles > 0 AND doc_id = copy_of")
+    counted = distinct.join(own.groupBy("doc_id").count(), "doc_id", "left")
+    # The count of an id with several rows may be that of another text, and so proves nothing.
+    return counted.where("n_rows > 1 OR nvl(count, 0) <= max_own").select("doc")
 
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
