@@ -13,7 +13,7 @@ from sunledger.llm.ragged import Ragged
 KeysOf = Callable[[pa.Array], Ragged]
 
 
-def count_keys(docs: DataFrame, keys_of: KeysOf, slice_bytes: int = 1 << 22) -> DataFrame:
+def count_keys(docs: DataFrame, keys_of: KeysOf, slice_bytes: int = 1 << 21) -> DataFrame:
     """A stored table of every ``key`` in the texts and its count ``n``."""
 
     def partial_counts(batch: pa.RecordBatch) -> Columns:
