@@ -78,6 +78,10 @@ def _apply_due_hours(warehouse: Warehouse, lookback: timedelta) -> None:
     for hour in due_hours:
         if (step := [pending.version.number, hour]) > applied:
             upsert_readings(warehouse, pending.read().where(hour_of_row == hour))
-            update_fact(warehouse, lookback, cycle=hour, progress={_APPLIED: step})
+            refreshes = [partial(update_fact, warehouse, lookback, cycle=hour, progress={_APPLIED: step})]
+            if hour == due_hours[-1]:
+                refreshes.append(partial(update_dimensions, warehouse))
+            in_parallel(warehouse.spark, *refreshes)
+    # This only has work to do if a stop came between the fact and the dimensions.
     update_dimensions(warehouse)
     pending.replace(pending.read().where(hour_of_row > due_hours[-1]), {_DUE_HOURS: []})
