@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from sunledger.jobs import forecast
+from sunledger.jobs import forecast, production
 from sunledger.jobs.medallion import Feeds, run_flow
 from sunledger.plans import battery, star
 from sunledger.sources import inputs, tables
@@ -44,6 +44,13 @@ def test_a_later_run_forecasts_only_the_days_that_it_affects(spark, warehouse, m
     assert tuples(warehouse.read(tables.PRODUCTION_SCORES), "site_id") == [(2,)] * 40
 
 
+def test_quiet_and_busy_days_are_restated_alike(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(production, "MAX_BROADCAST_ROWS", 1)
+    production.load_production(warehouse, power_feed(spark, (1, 1, 4000.0, 2), (2, 25, 4000.0, 26)))
+    production.load_production(warehouse, power_feed(spark, (3, 2, 4000.0, 99), (4, 25, 12000.0, 99)))
+    assert sorted(tuples(warehouse.read(tables.DAILY_PRODUCTION), "actual_kwh", "n_samples")) == [(2.0, 2), (3.0, 1)]
+
+
 def test_a_battery_drains_overnight_and_fills_at_noon(spark):
     samples = [
         (10, at(12), "pv_power_w", 500.0),
