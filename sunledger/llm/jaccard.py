@@ -244,7 +244,8 @@ def _search(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.table(ends | {"n_common": n_common, "n_union": n_union, "least": labels[first]})
 
     schema = "doc_a long, doc_b long, n_common long, n_union long, least long"
-    return stored(cells.join(sets, "doc_id").groupBy("block", "cell").applyInArrow(links_of, schema))
+    filled = hot_key_join(cells, sets, ["doc_id"], None, ["block", "cell"])
+    return stored(filled.groupBy("block", "cell").applyInArrow(links_of, schema))
 
 
 def _components(links: DataFrame) -> DataFrame:
