@@ -61,35 +61,54 @@ class CountTree:
         return self.order[nodes]
 
 
+class SetIndex:
+    """Sets with a tree of their count vectors, which proposes partners, and their tokens, which verify them."""
+
+    def __init__(self, sets: Ragged, percent: int) -> None:
+        tokens, distinct = pd.factorize(sets.values)
+        # A token that only one set has counts towards that set's size, but can be in no overlap.
+        self.shared = sets.holding(tokens).where(np.bincount(tokens)[tokens] > 1)
+        self.sizes, self.percent = sets.sizes, percent
+        self._points = count_vectors(self.shared, int(np.clip(self.sizes.mean() // 2, MIN_GROUPS, MAX_GROUPS)))
+        self._tree = CountTree(self._points, self.sizes)
+        self._in_probe = np.zeros(len(distinct), bool)
+
+    def links(self, probe: int, among: np.ndarray) -> Iterator[Link]:
+        """The links from one set to those marked in ``among``."""
+        candidates = self._tree.search(self._points[probe], self.sizes[probe], self.percent)
+        candidates = candidates[among[candidates]]
+        theirs = self.shared.take(candidates)
+        self._in_probe[self.shared[probe]] = True
+        overlaps = theirs.count(self._in_probe[theirs.values])
+        self._in_probe[self.shared[probe]] = False
+        size_sums = self.sizes[probe] + self.sizes[candidates]
+        found = np.column_stack([candidates, overlaps, size_sums - overlaps])
+        return (Link(probe, *link) for link in found[reaches(overlaps, size_sums, self.percent)].tolist())
+
+
+def all_links(sets: Ragged, labels: np.ndarray, percent: int) -> Iterator[Link]:
+    """Every link between sets with different ``labels``, from the lesser label to the greater."""
+    index = SetIndex(sets, percent)
+    for probe in range(len(sets)):
+        yield from index.links(probe, labels > labels[probe])
+
+
 def spanning_links(sets: Ragged, labels: np.ndarray, percent: int) -> Iterator[Link]:
     """Verified links that connect all similar sets. Their ``labels`` are merged, in place, into the least.
 
     Sets with one label are known to be connected, so a link between them is not looked for.
     """
-    tokens, distinct = pd.factorize(sets.values)
-    # A token that only one set has counts towards that set's size, but can be in no overlap.
-    shared = sets.holding(tokens).where(np.bincount(tokens)[tokens] > 1)
-    sizes = sets.sizes
-    points = count_vectors(shared, int(np.clip(sizes.mean() // 2, MIN_GROUPS, MAX_GROUPS)))
-    tree = CountTree(points, sizes)
-    searched, in_probe = np.zeros(len(sets), bool), np.zeros(len(distinct), bool)
-    for probe in np.argsort(-shared.sizes / sizes, kind="stable").tolist():
+    index, searched = SetIndex(sets, percent), np.zeros(len(sets), bool)
+    for probe in np.argsort(-index.shared.sizes / index.sizes, kind="stable").tolist():
         searched[probe] = True
         undecided = ~searched & (labels != labels[probe])
         if not undecided.any():
             continue
-        candidates = tree.search(points[probe], sizes[probe], percent)
-        candidates = candidates[undecided[candidates]]
-        theirs = shared.take(candidates)
-        in_probe[shared[probe]] = True
-        overlaps = theirs.count(in_probe[theirs.values])
-        in_probe[shared[probe]] = False
-        similar = reaches(overlaps, sizes[probe] + sizes[candidates], percent)
-        for other, overlap in zip(candidates[similar].tolist(), overlaps[similar].tolist(), strict=True):
-            least, greatest = sorted((labels[probe], labels[other]))
+        for link in index.links(probe, undecided):
+            least, greatest = sorted((labels[probe], labels[link.second]))
             if least != greatest:
                 labels[labels == greatest] = least
-                yield Link(probe, other, overlap, int(sizes[probe] + sizes[other]) - overlap)
+                yield link
 
 
 def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ one. Each task then indexes a bounded tile of a block, searches the tree and ver
 No step can lose a link that would connect two groups. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm import texts as tx
-from sunledger.llm.count_tree import spanning_links
+from sunledger.llm.count_tree import Link, all_links, spanning_links
 from sunledger.llm.frames import Columns, content_key, stored, unused_name, with_measures
 from sunledger.llm.ragged import Ragged, offsets_of, ranges, scramble
 from sunledger.operators.components import connected_components
@@ -39,17 +40,21 @@ class JaccardJoin:
     """``groups`` has ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and
     ``copy_of`` (the least id with the very same set).
 
-    ``links`` has verified pairs ``doc_a``, ``doc_b`` of such least ids, with ``n_common`` and ``n_union``. They
-    span every group; pairs that are already connected through others are not listed.
+    ``links`` has verified pairs ``doc_a``, ``doc_b`` of such least ids, with ``n_common`` and ``n_union``.
     """
 
     groups: DataFrame
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = TILE_SETS) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = TILE_SETS, every_link: bool = False
+) -> JaccardJoin:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
+    The links span every group, which is all that deduplication needs. With ``every_link`` they also hold the
+    pairs of different sets that are connected through others; those grow with the square of a family.
+
     A to Z count as lower case. A text with fewer words is one shingle; a null or wordless text has none and
     links with nothing. Rows with one id are one document, for which the text with most shingles stands. Rows
     without an id take no part, other columns are ignored, and an empty table gives no rows.
@@ -66,7 +71,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets:
 
     texts = texts.join(hopeful, "doc", "left_semi").dropDuplicates(["doc"])
     sets = stored(with_measures(texts, shingles, "shingles array<long>").select("doc.doc_id", "shingles"))
-    links, components = _connect(sets, percent, tile_sets)
+    connect = _link_all if every_link else _connect
+    links, components = connect(_block_members(sets, percent, tile_sets), sets, percent, tile_sets)
 
     labels = components.withColumnRenamed("node", "copy_of").join(copies.select("copy_of", "copies"), "copy_of", "left")
     groups = hot_key_join(documents, stored(labels), ["copy_of"], "copies", ["doc_id"], "left")
@@ -74,6 +80,19 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets:
     return JaccardJoin(groups, links.drop("least").distinct())
 
 
+def with_link_counts(joined: JaccardJoin) -> DataFrame:
+    """The ``groups`` of a join with ``every_link``, and ``n_links``: how many other documents each one resembles.
+
+    Copies are counted without being paired.
+    """
+    copies = stored(joined.groups.groupBy("copy_of").agg(F.count("*").alias("copies")))
+    ends = joined.links.selectExpr("stack(2, doc_a, doc_b, doc_b, doc_a) AS (owner, copy_of)")
+    partners = hot_key_join(ends, copies, ["copy_of"], None, ["owner"]).select("owner", "copies")
+    totals = copies.union(partners).groupBy("copy_of").agg((F.sum("copies") - 1).alias("n_links"))
+    counted = hot_key_join(joined.groups, stored(totals.join(copies, "copy_of")), ["copy_of"], "copies", ["doc_id"])
+    return counted.select(*joined.groups.columns, "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose id is the least of its group in ``jaccard_join``, and those without an id.
 
@@ -165,8 +184,8 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _connect(sets: DataFrame, percent: int, tile_sets: int) -> tuple[DataFrame, DataFrame]:
-    """The spanning links between distinct sets, and the components that they form."""
+def _block_members(sets: DataFrame, percent: int, tile_sets: int) -> DataFrame:
+    """The members of the blocks that may hold a link, with each block's number of ``tiles`` and its ``hub``."""
     members = _blocks(sets, percent)
     blocks = members.groupBy("block").agg(
         F.count("*").alias("n_members"),
@@ -175,8 +194,19 @@ def _connect(sets: DataFrame, percent: int, tile_sets: int) -> tuple[DataFrame,
         F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub"),
     )
     blocks = stored(blocks.where("n_members > 1 AND may_link"))
-    members = stored(hot_key_join(members, blocks, ["block"], "n_members", ["doc_id"]))
+    return stored(hot_key_join(members, blocks, ["block"], "n_members", ["doc_id"]))
+
 
+def _link_all(members: DataFrame, sets: DataFrame, percent: int, tile_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Every link between distinct sets, and the components that they form."""
+    sides = [(F.col("may_be_smaller"), F.lit(True))]
+    cells = stored(_grid_cells(members.withColumn("label", F.col("doc_id")), sides, tile_sets).distinct())
+    links = _search(cells, sets, percent, all_links)
+    return links, _components(links)
+
+
+def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_sets: int) -> tuple[DataFrame, DataFrame]:
+    """The spanning links between distinct sets, and the components that they form."""
     # The set that shares most with its block sits in every tile, and so ties the tiles together.
     tiles = F.when(F.col("doc_id") == F.col("hub"), _all_tiles("tiles")).otherwise(F.array(_own_tile("tiles")))
     within = members.select("doc_id", F.col("doc_id").alias("label"), "block", F.explode(tiles).alias("cell"))
@@ -204,7 +234,11 @@ def _cells_across_tiles(members: DataFrame, components: DataFrame, tile_sets: in
     members = hot_key_join(members, stored(mains), ["block"], "n", ["doc_id"])
 
     stray, smaller = F.col("label") != F.col("main"), F.col("may_be_smaller")
-    rows_and_columns = [(stray & smaller, F.lit(True)), (stray & ~smaller, ~stray & smaller)]
+    return _grid_cells(members, [(stray & smaller, F.lit(True)), (stray & ~smaller, ~stray & smaller)], tile_sets)
+
+
+def _grid_cells(members: DataFrame, rows_and_columns: Sequence[tuple[Column, Column]], tile_sets: int) -> DataFrame:
+    """For each pair of conditions, bounded cells in which a block's members of the one meet those of the other."""
     held = [
         F.when(holds, F.struct(F.lit(grid).alias("grid"), F.lit(side == 0).alias("is_row")))
         for grid, sides in enumerate(rows_and_columns)
@@ -232,13 +266,15 @@ def _all_tiles(n_tiles: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_tiles) - 1)
 
 
-def _search(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _search(
+    cells: DataFrame, sets: DataFrame, percent: int, find_links: Callable[..., Iterator[Link]] = spanning_links
+) -> DataFrame:
     """Search a tree of the sets of each cell. A link also names the ``least`` id known to be connected to it."""
 
     def links_of(cell: pa.Table) -> pa.Table:
         ids, rows = np.unique(cell["doc_id"].to_numpy(), return_index=True)
         labels = cell["label"].to_numpy()[rows]
-        links = list(spanning_links(Ragged.of_lists(cell["shingles"]).take(rows), labels, percent))
+        links = list(find_links(Ragged.of_lists(cell["shingles"]).take(rows), labels, percent))
         first, second, n_common, n_union = np.array(links, np.int64).reshape(-1, 4).T
         ends = {"doc_a": ids[np.minimum(first, second)], "doc_b": ids[np.maximum(first, second)]}
         return pa.table(ends | {"n_common": n_common, "n_union": n_union, "least": labels[first]})

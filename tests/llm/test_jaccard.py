@@ -8,7 +8,7 @@ import pytest
 
 from sunledger.llm import jaccard
 from sunledger.llm.count_tree import CountTree, count_vectors
-from sunledger.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_sets
+from sunledger.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_sets, with_link_counts
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, sentence, with_clashing_columns
 from tests.rows import assert_rows, tuples
 
@@ -65,6 +65,17 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent, tile_sets):
         assert (n_common, n_union) == (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
 
+def test_every_link_between_different_sets_is_listed_once_and_counted(spark):
+    texts = families(Random(8))
+    sets = [shingles(text, 5) for text in texts]
+    joined = jaccard_join(with_clashing_columns(documents(spark, texts)), tile_sets=4, every_link=True)
+    similar = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b], 80)]
+    listed = [(a, b) for a, b in similar if (a, b) == (sets.index(sets[a]), sets.index(sets[b]))]
+    assert_rows(joined.links, [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in listed])
+    groups = [(*group, sum(group[0] in pair for pair in similar)) for group in all_pairs_groups(sets, 80)]
+    assert_rows(with_link_counts(joined), groups)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     def numbers(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
@@ -106,6 +117,7 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:]])
 
 
-def test_no_documents(spark):
-    joined = jaccard_join(documents(spark, []))
+@pytest.mark.parametrize("every_link", [False, True])
+def test_no_documents(spark, every_link):
+    joined = jaccard_join(documents(spark, []), every_link=every_link)
     assert joined.groups.collect() == joined.links.collect() == []
