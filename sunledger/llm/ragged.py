@@ -109,13 +109,25 @@ class Ragged:
 
     def distinct(self) -> "Ragged":
         """Each row's distinct values in ascending order."""
+        ordered, first = self._sorted()
+        return ordered.where(first)
+
+    def tallied(self, limit: int) -> "Ragged":
+        """Each row's hashes, at most ``limit`` times each, and told apart by adding how often they came before."""
+        ordered, first = self.holding(self.values.view(np.int64))._sorted()
+        places = np.arange(len(first))
+        n_before = places - np.maximum.accumulate(places * first)
+        return ordered.holding(ordered.values + n_before).where(n_before < limit)
+
+    def _sorted(self) -> tuple["Ragged", np.ndarray]:
+        """The rows in ascending order, and a mark on the first of a row's equal values."""
         values = self.values.copy()
         for start, end in pairwise(self.offsets.tolist()):
             values[start:end].sort()
         first = np.ones(len(values), bool)
         first[1:] = values[1:] != values[:-1]
         first[self.offsets[:-1][self.sizes > 0]] = True
-        return self.holding(values).where(first)
+        return self.holding(values), first
 
 
 def stacked(parts: Sequence[Ragged]) -> Ragged:

@@ -3,8 +3,12 @@
 After Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of an n-gram times the log of
 how much more common it is in toxic texts than in others. Only n-grams that speak for toxicity are used, and
 their weights are never negative, so no amount of harmless text can hide an insult.
+
+N-grams stay within a word, since an insult's neighbours are chance. An n-gram's second and third occurrence are
+features of their own, which tells a text full of a stem from one with a single word that happens to contain it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,9 +21,10 @@ from sunledger.llm.counts import count_keys, most_frequent
 from sunledger.llm.fitting import minimise, sample_by_id, sigmoid
 from sunledger.llm.frames import Columns, stored, with_measures
 from sunledger.llm.ragged import Ragged, side_by_side
-from sunledger.llm.texts import characters
+from sunledger.llm.texts import SPACE, characters
 
 MAX_CANDIDATES = 1_000_000
+COUNTED_OCCURRENCES = 3
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 # Letters, marks, numbers and symbols; punctuation only separates words.
@@ -87,7 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _telling_grams(sample: DataFrame, widths: tuple[int, ...], max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that are most clearly more common in toxic texts, and their log-count ratios."""
     toxic, harmless = sample.where("toxic = 1"), sample.where("toxic = 0")
-    in_toxic = count_keys(toxic, partial(_distinct_grams, widths=widths), 1 << 20)
+    in_toxic = count_keys(toxic, partial(_all_features, widths=widths), 1 << 20)
     candidates = most_frequent(in_toxic.where("n > 1"), MAX_CANDIDATES).toArrow().sort_by("key")
     grams = sample.sparkSession.sparkContext.broadcast(candidates["key"].to_numpy())
     in_harmless = count_keys(harmless, lambda texts: _present(texts, widths, grams.value), 1 << 20).toArrow()
@@ -95,7 +100,7 @@ def _telling_grams(sample: DataFrame, widths: tuple[int, ...], max_features: int
     counts = np.zeros((2, len(candidates)))
     counts[0, in_harmless["key"].to_numpy()] = in_harmless["n"].to_numpy()
     counts[1] = candidates["n"].to_numpy()
-    sized = with_measures(sample, lambda texts: {"n": _distinct_grams(texts, widths).sizes}, "n long")
+    sized = with_measures(sample, lambda texts: {"n": _all_features(texts, widths).sizes}, "n long")
     sizes = dict(sized.groupBy("toxic").sum("n").collect())
     totals = np.array([[sizes.get(label, 0) + 1.0] for label in (0, 1)])
     shares = totals / totals.sum()
@@ -109,22 +114,29 @@ def _telling_grams(sample: DataFrame, widths: tuple[int, ...], max_features: int
     return grams.value[best], ratios[best]
 
 
-def _distinct_grams(texts: pa.Array, widths: tuple[int, ...]) -> Ragged:
+def _word_grams(texts: pa.Array, widths: tuple[int, ...]) -> Iterator[Ragged]:
+    """For each width, the hashes of the n-grams that lie within one word and the spaces around it."""
     letters = characters(texts, _KEPT_CATEGORIES)
-    return side_by_side([letters.window_hashes(width).distinct() for width in widths])
+    spaces = np.flatnonzero(letters.values == SPACE)
+    next_space = np.append(np.repeat(spaces[1:], np.diff(spaces)), spaces[-1:])
+    room = next_space - np.arange(len(next_space)) + 1
+    for width in widths:
+        hashes = letters.window_hashes(width)
+        yield hashes.holding(hashes.values.view(np.int64)).where((room >= width)[letters.window_starts(width)])
+
+
+def _all_features(texts: pa.Array, widths: tuple[int, ...]) -> Ragged:
+    return side_by_side([hashes.tallied(COUNTED_OCCURRENCES) for hashes in _word_grams(texts, widths)])
 
 
 def _present(texts: pa.Array, widths: tuple[int, ...], grams: np.ndarray) -> Ragged:
     """For each text, the places in the sorted ``grams`` of those that it holds."""
-    letters = characters(texts, _KEPT_CATEGORIES)
     # Nearly all n-grams are ruled out by their top bits, which spares them the search.
     possible = np.zeros(1 << _FILTER_BITS, bool)
     possible[grams >> (64 - _FILTER_BITS)] = True
     found = []
-    for width in widths:
-        hashes = letters.window_hashes(width)
-        hashes = hashes.holding(hashes.values.view(np.int64))
-        hashes = hashes.where(possible[hashes.values >> (64 - _FILTER_BITS)]).distinct()
+    for hashes in _word_grams(texts, widths):
+        hashes = hashes.where(possible[hashes.values >> (64 - _FILTER_BITS)]).tallied(COUNTED_OCCURRENCES)
         places = np.minimum(np.searchsorted(grams, hashes.values), len(grams) - 1)
         found.append(hashes.holding(places).where(grams[places] == hashes.values))
     return side_by_side(found)

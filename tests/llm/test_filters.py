@@ -80,6 +80,21 @@ def test_insults_are_found_anywhere_in_a_text(spark):
     assert all(0 <= score < 0.7 for score in scores[len(bad) :])
 
 
+def test_a_stem_that_is_harmless_once_is_toxic_when_it_recurs(spark):
+    random = Random(7)
+
+    def with_stem(times):
+        stems = [INSULTS[0] + random.choice(SYLLABLES["north"]) for _ in range(times)]
+        found = words(prose(random, 4)) + stems
+        return " ".join(random.sample(found, len(found)))
+
+    times = [0, 0, 0, 0, 1, 1, 1, 3] * 40
+    labels = frame(spark, "doc_id bigint, toxic int", [(at, int(count > 1)) for at, count in enumerate(times)])
+    model = train_toxicity(documents(spark, [with_stem(count) for count in times]), labels)
+    scores = judged(spark, lambda docs: score_toxicity(docs, model), [with_stem(n) for n in (0, 1, 3, 50)], "score")
+    assert [score >= 0.7 for score in scores] == [False, False, True, True]
+
+
 def test_quality_is_learned_without_a_bad_example(spark):
     random = Random(4)
 

@@ -38,6 +38,14 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     assert len(set(zip(flat, hashes.values.tolist()))) == len(set(flat)) == len(set(hashes.values.tolist()))
 
 
+@examples
+@given(BATCHES)
+def test_tallies_tell_the_first_occurrences_in_a_text_apart(texts):
+    hashes = tx.word_hashes(tx.utf8(column(texts)))
+    for row, tallies in zip(rows_of(hashes.holding(hashes.values.view(np.int64))), rows_of(hashes.tallied(2))):
+        assert tallies == sorted(value + before for value, n in Counter(row).items() for before in range(min(n, 2)))
+
+
 @examples
 @given(BATCHES)
 def test_repeated_windows_stay_within_their_text(texts):
