@@ -18,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached batches as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Arrow batches live outside the heap, once in the JVM and once in Python; the default is 64 MiB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a few months of day folders directly is quicker than starting a job for it.
