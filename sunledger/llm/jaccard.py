@@ -100,8 +100,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     groups = jaccard_join(docs, width, percent).groups
     later = broadcast_if_small(stored(groups.where("doc_id <> component_id").select("doc_id")))
-    doc = unused_name(docs, "doc")
     kept = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    # The ids alone show whether rows can be equal, which usually spares shuffling and sorting every text.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    doc = unused_name(docs, "doc")
     return kept.withColumn(doc, content_key("text")).dropDuplicates([doc]).drop(doc)
 
 
