@@ -8,17 +8,21 @@ that array; the earliest stays and the others go.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.llm.frames import content_key, numbered, stored, unused_name
+from sunledger.llm.frames import WHITE_SPACE, content_key, numbered, stored, unused_name
 from sunledger.llm.suffix_array import POSITION, suffix_array, with_lcp_interval
 from sunledger.operators.joins import hot_key_join
 from sunledger.session import checkpoint
 
 MIN_LINES = 2
 MIN_CHARS = 30
+MIN_COPIES = 10
 _FINGERPRINT = ["hash", "checksum"]
+_SEVERAL_WORDS = f"[^{WHITE_SPACE}][{WHITE_SPACE}]+[^{WHITE_SPACE}]"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_copies: int = MIN_COPIES
+) -> DataFrame:
     """Delete from ``text`` the spans that ``repeated_runs`` finds, and add their size as ``n_removed_lines``.
 
     Every row is returned, with its other columns unchanged. A null text stays null, and a document that only
@@ -26,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     """
     doc, runs = unused_name(docs, "doc"), unused_name(docs, "runs")
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
-    cuts = _later_copies(docs, min_lines, min_chars).groupBy(F.col("doc").alias(doc)).agg(in_order.alias(runs))
+    spans = _later_copies(docs, min_lines, min_chars, min_copies)
+    cuts = spans.groupBy(F.col("doc").alias(doc)).agg(in_order.alias(runs))
 
     def without_runs(lines: Column) -> Column:
         begins = F.array_prepend(F.transform(runs, lambda run: run.last_line + 1), 0)
@@ -45,26 +50,31 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_copies: int = MIN_COPIES
+) -> DataFrame:
     """``doc_id``, ``first_line`` and ``last_line`` (from 0) of each maximal span made of later copies.
 
     A repeat is a run of at least ``min_lines`` lines, or a single line of at least ``min_chars`` characters,
-    that also begins earlier: in a document with a smaller id, or higher up in the same one. So a short line on
-    its own is never a repeat, and the first occurrence of every line always stays.
+    that also begins earlier: in a document with a smaller id, or higher up in the same one. A shorter line counts
+    on its own if it is boilerplate: it has several words and occurs at least ``min_copies`` times in the corpus.
+    Single words and rarer phrases also recur by chance, so they go only within a run. The first occurrence of
+    every line always stays.
 
     Lines end at a line feed and match exactly, by a 96-bit fingerprint. Blank lines are passed over, and go
     only from the inside of a span. Null ids come first. Rows equal in id and text count as one document; other
     rows with one id are ordered by a hash of the text.
     """
-    return _later_copies(docs, min_lines, min_chars).select("doc.doc_id", "first_line", "last_line")
+    return _later_copies(docs, min_lines, min_chars, min_copies).select("doc.doc_id", "first_line", "last_line")
 
 
-def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _later_copies(docs: DataFrame, min_lines: int, min_chars: int, min_copies: int) -> DataFrame:
     lines = _line_sequences(docs)
+    counts_alone = (F.col("chars") >= min_chars) | (F.col("is_phrase") & (F.col("copies") >= min_copies))
     # A repeat of any length is covered by those of the least length that begin at each of its lines.
-    depths = F.array_distinct(F.array(F.lit(min_lines), F.when(F.col("chars") >= min_chars, 1).otherwise(min_lines)))
+    depths = F.array_distinct(F.array(F.lit(min_lines), F.when(counts_alone, 1).otherwise(min_lines)))
     suffixes = suffix_array(lines).join(lines, POSITION).withColumn("depth", F.explode(depths))
-    suffixes = checkpoint(with_lcp_interval(checkpoint(suffixes.drop("symbol", "chars"))))
+    suffixes = checkpoint(with_lcp_interval(checkpoint(suffixes.drop("symbol", "chars", "is_phrase", "copies"))))
 
     interval, occurrence = ["depth", "interval"], F.struct("doc", "line")
     repeats = suffixes.groupBy(*interval).agg(F.min(occurrence).alias("earliest"), F.count("*").alias("copies"))
@@ -86,6 +96,7 @@ def _line_sequences(docs: DataFrame) -> DataFrame:
 
     def described(text: Column, number: Column) -> Column:
         fields = {"line": number, "hash": F.xxhash64(text), "checksum": F.hash(text), "chars": F.length(text)}
+        fields["is_phrase"] = text.rlike(_SEVERAL_WORDS)
         has_word = F.btrim(text, F.lit(" \t\x0b\x0c\r")) != ""
         return F.when(has_word, F.struct(*(value.alias(name) for name, value in fields.items())))
 
@@ -100,4 +111,4 @@ def _line_sequences(docs: DataFrame) -> DataFrame:
     along = Window.partitionBy("doc", "stretch").orderBy("pos")
     position = {"sequence": F.first("row").over(along), "place": F.row_number().over(along) - 1}
     repeated = repeated.withColumn("stretch", stretch).withColumns(position)
-    return stored(repeated.select(*POSITION, "symbol", "doc", "line", "chars"))
+    return stored(repeated.select(*POSITION, "symbol", "doc", "line", "chars", "is_phrase", "copies"))

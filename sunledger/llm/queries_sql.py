@@ -27,11 +27,14 @@ DEDUPLICATED_LINES = r"""
         SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
         FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
     worded AS (
-        SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY number) AS next_line
+        SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY number) AS next_line,
+            regexp_matches(line, '[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]')
+                AND count(*) OVER (PARTITION BY line) >= 10 AS is_boilerplate
         FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')),
     copies AS (
         SELECT *,
-            length(line) >= 30 AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS alone,
+            (length(line) >= 30 OR is_boilerplate)
+                AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS alone,
             next_line IS NOT NULL
                 AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1 AS with_next
         FROM worded),

@@ -1,5 +1,6 @@
 """The suffix array against sorting, and line dedup against comparing every two places."""
 
+from collections import Counter
 from os.path import commonprefix
 from random import Random
 
@@ -15,6 +16,8 @@ LONG = "A made-up line that is long enough to count on its own."
 
 
 def without_later_copies(texts, min_lines, min_chars):
+    copies = Counter(line for text in texts for line in (text or "").split("\n"))
+    boilerplate = {line for line, count in copies.items() if count >= 10 and len(words(line)) > 1}
     earlier, cleaned = [], []
     for text in texts:
         lines = (text or "").split("\n")
@@ -25,7 +28,7 @@ def without_later_copies(texts, min_lines, min_chars):
             longest = max((len(commonprefix([suffix, other])) for other in earlier), default=0)
             if longest >= min_lines:
                 copied.update(range(start, start + longest))
-            elif longest and len(suffix[0]) >= min_chars:
+            elif longest and (len(suffix[0]) >= min_chars or suffix[0] in boilerplate):
                 copied.add(start)
             earlier.append(suffix)
         gone = {n for at in copied for n in range(numbers[at], numbers[at + (at + 1 in copied)] + 1)}
@@ -75,5 +78,18 @@ def test_a_line_that_is_everywhere_and_a_long_stutter(spark):
     assert_rows(changed.select("doc_id", "text"), [(0, texts[0]), (2000, "again\n")])
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    # The footers are made up for the test.
+    boilerplate = ["All rights reserved."] * 40 + ["Read\tmore"] * 10
+    footers = boilerplate + ["Of course."] * 9 + ["Yes."] * 40 + [" No. \r"] * 40
+    texts = [f"own {number}\n{footer}" for number, footer in enumerate(footers)]
+    expected = [
+        (number, f"own {number}", 1) if footer in boilerplate[:number] else (number, texts[number], 0)
+        for number, footer in enumerate(footers)
+    ]
+    cleaned = remove_repeated_lines(documents(spark, [*texts, boilerplate[0]]))
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), [*expected, (len(texts), "", 1)])
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
