@@ -43,8 +43,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence of 2048 tokens."""
-    return queries.packing_plan(docs)
+    """Every piece of every row, repeats included, with its token ``ids`` and its place in a sequence of 2048."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

@@ -123,6 +123,13 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The rows of ``packing_plan`` with each piece's token ``ids``, ready for ``assemble_sequences``."""
+    placed = packing.pack_pieces(packing.cut_into_pieces(tokens.tokenize(docs)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+
+
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

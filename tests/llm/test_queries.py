@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from sunledger.llm import queries, queries_sql
+from sunledger.llm import packing, queries, queries_sql, tokens
 from sunledger.llm.frames import stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence, with_clashing_columns, words
 from tests.rows import assert_rows, tuples
@@ -83,6 +83,20 @@ def test_every_stage_takes_effect(spark):
     assert Counter(tuples(pieces, "doc_id")) == Counter((doc_id,) for doc_id, _ in mixed)
 
 
+def test_the_last_stage_holds_every_token_of_the_training_sequences(spark):
+    random = Random(2)
+    texts = [prose(random, size) for size in (1, 5, 40, 300)]
+    docs = documents(spark, texts * 2, [*range(len(texts))] * 2)
+    placed = stored(corpus_pipeline.STAGES[-1][1](spark, docs, ""))
+    sequences = dict(tuples(packing.assemble_sequences(placed), "sequence_id", "ids"))
+    whole, width = dict(tuples(tokens.tokenize(docs), "doc_id", "ids")), tokens.ID_BYTES
+    assert sum(map(len, sequences.values())) == 2 * sum(map(len, whole.values()))
+    for piece in placed.collect():
+        expected = whole[piece.doc_id][width * piece.start :][: width * piece.length]
+        assert sequences[piece.sequence_id][width * piece.offset :][: width * piece.length] == expected
+    assert_rows(placed.drop("ids"), tuples(queries.packing_plan(docs)))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows(spark, name, stage):
     ids = [None, *range(1, len(ODD_TEXTS))]
