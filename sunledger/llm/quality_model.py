@@ -6,8 +6,10 @@ the loss on the corpus less the good share times the loss on trusted text. That
 and others, "Mixture Proportion Estimation and PU Learning" (2021).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,7 @@ FEATURES = (
 SYMBOLS = b"!#$%&*+<=>@[\\]^_`{|}~"
 _PRIOR_REFITS = 3
 _PRIOR_CUTS = 100
+_STEPS_PER_PASS = 25
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn what sets the ``trusted`` ids apart from the bad part of ``docs``; no bad example is needed.
 
-    The fit uses at most ``max_training_rows`` trusted and as many unlabelled documents, picked by a hash of the
-    id. Unless given, the ``prior`` share of good text is estimated from the scores of all ``docs``. Rows without
-    an id count only there. With no trusted document to learn from, any text with words scores 0.5.
+    The fit uses at most ``max_training_rows`` trusted documents, picked by a hash of the id. Its unlabelled term
+    is summed over all ``docs``, also those without an id. Unless given, the ``prior`` share of good text is
+    estimated from all their scores. With no trusted document to learn from, any text with words scores 0.5.
     """
     texts, schema = docs.select("doc_id", "text"), ", ".join(f"{name} double" for name in FEATURES)
     examples = stored(sample_by_id(texts, trusted.select("doc_id"), max_training_rows))
@@ -84,10 +87,10 @@ def train_quality_model(
     if not len(positive):
         return QualityModel(np.zeros(len(FEATURES)), 0.0, prior or 0.5, vocabulary)
     corpus = stored(with_measures(texts, features, schema).drop("text"))
-    unlabelled = _matrix(sample_by_id(corpus, corpus.select("doc_id"), max_training_rows).toArrow().sort_by("doc_id"))
+    guide = _matrix(sample_by_id(corpus, corpus.select("doc_id"), max_training_rows).toArrow().sort_by("doc_id"))
 
     def fitted(share: float) -> QualityModel:
-        return QualityModel(*fit_non_negative_risk(positive, unlabelled, share, penalty), share, vocabulary)
+        return QualityModel(*fit_non_negative_risk(positive, corpus, guide, share, penalty), share, vocabulary)
 
     model = fitted(prior or 0.5)
     for _ in range(0 if prior else _PRIOR_REFITS):
@@ -109,7 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def fit_non_negative_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float
+    positive: np.ndarray, unlabelled: DataFrame, guide: np.ndarray, prior: float, penalty: float
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise, with a ridge ``penalty``::
 
@@ -117,23 +120,50 @@ def fit_non_negative_risk(
 
     The loss is the sigmoid of the wrong-signed margin. Where the second term would be negative, the model has
     begun to overfit, and the step goes back up that term.
+
+    Spark sums the loss and its slope over every ``unlabelled`` row once in a few steps. In between, those sums
+    are carried forward by their change on ``guide``, some of the same rows, as in Johnson and Zhang's
+    variance-reduced descent (2013). That change vanishes as the descent settles, which leaves the whole sums.
     """
-    centre, scale = positive.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
-    good, mixed = (np.column_stack([np.ones(len(rows)), (rows - centre) / scale]) for rows in (positive, unlabelled))
+    n_rows, *spread = unlabelled.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
+    centre, scale = positive.mean(axis=0), np.maximum(_steady(spread), 0.05)
+    good, mixed = (np.column_stack([np.ones(len(rows)), (rows - centre) / scale]) for rows in (positive, guide))
+    steps, loss_gap, slope_gap = count(), 0.0, 0.0
+
+    def unscaled(parameters: np.ndarray) -> tuple[np.ndarray, float]:
+        weights = parameters[1:] / scale
+        return weights, float(parameters[0] - centre @ weights)
 
     def loss_as_bad(rows: np.ndarray, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         scores = sigmoid(rows @ parameters)
         return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
+        nonlocal loss_gap, slope_gap
         (good_loss, good_slope), (mixed_loss, mixed_slope) = (loss_as_bad(rows, parameters) for rows in (good, mixed))
+        if len(guide) < n_rows and next(steps) % _STEPS_PER_PASS == 0:
+            loss, by_bias, *by_weights = _mean_loss_and_slopes(unlabelled, *unscaled(parameters))
+            loss_gap = loss - mixed_loss
+            slope_gap = np.append(by_bias, (by_weights - by_bias * centre) / scale) - mixed_slope
+        mixed_loss, mixed_slope = mixed_loss + loss_gap, mixed_slope + slope_gap
         bad_slope = mixed_slope - prior * good_slope
         slope = bad_slope - prior * good_slope if mixed_loss >= prior * good_loss else -bad_slope
         return slope + penalty * np.concatenate([[0], parameters[1:]])
 
-    fitted = minimise(gradient, np.full(good.shape[1], -np.inf), steps=400, rate=0.1)
-    weights = fitted[1:] / scale
-    return weights, float(fitted[0] - centre @ weights)
+    return unscaled(minimise(gradient, np.full(good.shape[1], -np.inf), steps=400, rate=0.1))
+
+
+def _mean_loss_and_slopes(rows: DataFrame, weights: np.ndarray, bias: float) -> np.ndarray:
+    """The mean loss of all ``rows`` as bad text, then its slope along the bias and along each weight."""
+    margin = " + ".join(f"{name} * {weight!r}D" for name, weight in zip(FEATURES, weights.tolist()))
+    scored = rows.selectExpr("*", f"0.5D + 0.5D * tanh(({margin} + {bias!r}D) / 2) AS loss")
+    slopes = (f"avg(loss * (1 - loss) * {factor})" for factor in ("1", *FEATURES))
+    return _steady(scored.selectExpr("avg(loss)", *slopes).first())
+
+
+def _steady(aggregates: Sequence[float]) -> np.ndarray:
+    """Without the last digits, which depend on the order in which Spark adds up."""
+    return np.round(aggregates, 9)
 
 
 def _estimate_prior(model: QualityModel, positive: np.ndarray, corpus: DataFrame) -> float:

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from sunledger.llm.frames import stored
 from sunledger.llm.language import LanguageFilters, identify_languages, train_language_filters
 from sunledger.llm.quality_model import score_quality, train_quality_model
 from sunledger.llm.quality_rules import clean_lines
@@ -114,6 +115,18 @@ def test_quality_is_learned_without_a_bad_example(spark):
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_quality_is_fitted_to_the_whole_corpus_however_few_rows_are_collected(spark):
+    random = Random(9)
+    texts = [prose(random, random.randint(3, 12)) for _ in range(1500)]
+    # The junk is made up for the test: one common kind and one rare kind.
+    texts += [" | ".join(words(prose(random, 6))) for _ in range(460)]
+    texts += [" ".join(words(prose(random, 1))[:3] * 25).upper() for _ in range(40)]
+    docs, trusted = stored(documents(spark, texts)), frame(spark, "doc_id bigint", [(at,) for at in range(200)])
+    bounded, whole = (train_quality_model(docs, trusted, 0.75, max_training_rows=rows) for rows in (200, 2000))
+    scores, expected = (dict(tuples(score_quality(docs, model), "doc_id", "score")) for model in (bounded, whole))
+    assert max(abs(scores[doc_id] - score) for doc_id, score in expected.items()) < 0.02
+
+
 def test_base_counts_of_the_rules(spark):
     random = Random(5)
     parts = ["a", "b", "A", "é", "#", "<|>", " ", " ", " ", "\n", "\r\n"]
