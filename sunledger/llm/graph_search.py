@@ -1,8 +1,8 @@
 """Greedy search of a neighbour graph for many queries at once.
 
 A query keeps a beam of the best nodes that it has met, and follows the links of the best ones that it has not
-yet expanded, until there are none. Queries walk in blocks. Each hop is a join that brings a block the nodes
-that its queries want, so the graph is never held in one place.
+yet expanded, until there are none. The queries travel to the shards of the graph in blocks. One task walks one
+shard for one block, from start to end, and the nearest finds of all shards are then ranked per query.
 """
 
 import logging
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import stored
-from sunledger.llm.nn_descent import TASK_VALUES, NeighbourGraph, as_matrix, block_of, least_blocks, usable_vectors
+from sunledger.llm.nn_descent import TASK_VALUES, NeighbourGraph, as_matrix, block_of, usable_vectors
 from sunledger.llm.ragged import Ragged
-from sunledger.operators.joins import union_all
 
 _HOPS_PER_BEAM = 4
-_MAX_BLOCK_QUERIES = 1024
+_MAX_BLOCK_QUERIES = 16_384
+_SAMPLE_QUERIES = 256
+_HITS = "query_id long, vec_id long, score double"
 
 log = logging.getLogger(__name__)
 
@@ -31,60 +32,51 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: i
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id.
     The queries are the ``usable_vectors`` among ``queries``. A node with a query's own id is a starting point
     but no result. A wider ``beam`` finds more of the true neighbours, and is exact if it holds the whole graph.
-    Without queries or nodes there are no rows.
+    The more shards share the true neighbours, the narrower is the beam in each. Without queries or nodes there
+    are no rows.
     """
-    beam = max(beam, k + 1)
-    stride = math.ceil(beam / _HOPS_PER_BEAM)
-    entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(beam).collect()]
-    walks = stored(usable_vectors(queries).withColumnRenamed("node", "query_id"))
-    n_blocks = max(math.ceil(walks.count() / _queries_per_block(graph, beam, stride)), least_blocks(walks))
-    walks = walks.withColumns(
-        {
-            "block": block_of("query_id", n_blocks),
-            "found": F.array().cast("array<long>"),
-            "scores": F.array().cast("array<double>"),
-            "wanted": F.array_union(F.lit(entries).cast("array<long>"), F.array("query_id")),
-        }
-    )
-    schema, dimension = ", ".join(f"{name} {kind}" for name, kind in walks.dtypes), graph.dimension
-
-    def advance(block: pa.Table, nodes: pa.Table) -> pa.Table:
-        return _advance(block, nodes, dimension, beam, stride)
-
-    finished = []
-    while not finished or not walks.isEmpty():
-        requests = walks.select(F.col("block").alias("destination"), F.explode("wanted").alias("node")).distinct()
-        nodes = requests.join(graph.nodes, "node").groupBy("destination")
-        walks = stored(walks.groupBy("block").cogroup(nodes).applyInArrow(advance, schema))
-        finished.append(walks.where("size(wanted) = 0"))
-        walks = walks.where("size(wanted) > 0")
-
-    others = F.filter(F.arrays_zip("found", "scores"), lambda hit: hit.found != F.col("query_id"))
-    hits = union_all(finished).select("query_id", F.posexplode(F.slice(others, 1, k)))
-    return hits.selectExpr("query_id", "pos + 1 AS rank", "col.found AS vec_id", "col.scores AS score")
+    n_shards, dimension = graph.n_shards, graph.dimension
+    width = max(beam if beam >= graph.size else math.ceil(beam / math.sqrt(n_shards)), k + 1)
+    probes = stored(usable_vectors(queries).withColumnRenamed("node", "query_id"))
+    block_queries = min(_MAX_BLOCK_QUERIES, math.ceil(TASK_VALUES / (dimension + 3 * k + 1)))
+    n_blocks = max(math.ceil(probes.count() / block_queries), 1)
+    n_tiles = n_shards * n_blocks
+
+    first_tile = F.col("shard") * n_blocks
+    nodes = graph.nodes.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + (n_blocks - 1))))
+    nodes = nodes.withColumn("lot", F.xxhash64("node"))
+    query_tiles = F.sequence(block_of("query_id", n_blocks), F.lit(n_tiles - 1), F.lit(n_blocks))
+    probes = probes.withColumn("tile", F.explode(query_tiles))
+    blocks, shards = (rows.repartitionById(n_tiles, "tile").groupBy("tile") for rows in (probes, nodes))
+    hits = blocks.cogroup(shards).applyInArrow(lambda block, shard: _search(block, shard, dimension, k, width), _HITS)
+    return stored(_ranked(hits, k))
 
 
 def search_to_recall(
     graph: NeighbourGraph, queries: DataFrame, k: int = 20, min_recall: float = 0.92, beam: int = 256
 ) -> DataFrame:
-    """``search_graph``, with the beam doubled until ``measure_recall`` shows at least ``min_recall``."""
-    while True:
-        found = search_graph(graph, queries, k, beam)
-        recall = measure_recall(graph, queries, found, k) if beam < graph.size else 1.0
+    """``search_graph``, with the beam doubled until ``measure_recall`` shows at least ``min_recall``.
+
+    The beams are tried on the measured queries alone, so all the others are searched only once.
+    """
+    sample = stored(_sample(queries, _SAMPLE_QUERIES).selectExpr("node AS vec_id", "vector AS embedding"))
+    while beam < graph.size:
+        recall = measure_recall(graph, sample, search_graph(graph, sample, k, beam), k)
         log.info("a beam of %d finds %.3f of the true neighbours", beam, recall)
         if recall >= min_recall:
-            return found
+            break
         beam *= 2
+    return search_graph(graph, queries, k, beam)
 
 
 def measure_recall(
-    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 20, n_queries: int = 256
+    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 20, n_queries: int = _SAMPLE_QUERIES
 ) -> float:
     """The share of the true ``k`` nearest that ``found`` has, by brute force for a sample of ``n_queries``.
 
     A neighbour that is as near as the ``k``-th true one counts as true.
     """
-    sample = usable_vectors(queries).orderBy(F.hash("node"), "node").limit(n_queries).toArrow()
+    sample = _sample(queries, n_queries).toArrow()
     ids, dimension = sample["node"].to_numpy(), graph.dimension
     probes = as_matrix(sample["vector"], dimension).astype(float)
 
@@ -94,48 +86,65 @@ def measure_recall(
         pairs = {"query_id": ids.repeat(best.shape[1]), "vec_id": batch["node"].take(best.ravel())}
         return pa.record_batch(pairs | {"score": np.take_along_axis(scores, best, axis=1).ravel()})
 
-    hits = graph.nodes.mapInArrow(lambda batches: map(nearest, batches), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    truth = hits.where("query_id <> vec_id").withColumn("rank", rank).where(F.col("rank") <= k)
+    hits = graph.nodes.select("node", "vector").mapInArrow(lambda batches: map(nearest, batches), _HITS)
+    truth = _ranked(hits, k)
     bars = truth.groupBy("query_id").agg(F.count("*").alias("n_true"), F.min("score").alias("bar"))
     n_found = F.count_if(F.expr("score >= bar - 1e-12 * abs(bar)")).alias("n_found")
     tallies = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(n_found)
     return tallies.agg(F.coalesce(F.sum("n_found") / F.sum("n_true"), F.lit(1.0))).first()[0]
 
 
-def _queries_per_block(graph: NeighbourGraph, beam: int, stride: int) -> int:
-    """As many queries as cannot want more nodes in one hop than a task may hold."""
-    room = TASK_VALUES // max(graph.dimension + 2 * graph.degree, 1)
-    return _MAX_BLOCK_QUERIES if graph.size <= room else max(1, room // (beam + stride * graph.degree))
+def _sample(queries: DataFrame, n_queries: int) -> DataFrame:
+    return usable_vectors(queries).orderBy(F.hash("node"), "node").limit(n_queries)
 
 
-def _advance(block: pa.Table, nodes: pa.Table, dimension: int, beam: int, stride: int) -> pa.Table:
-    """Take each walk of a block as many hops further as the nodes at hand allow.
-
-    ``found`` holds a beam's expanded nodes, best first. Its other nodes are ``wanted`` again, for their links.
-    """
-    index = pd.Index(nodes["node"].to_numpy())
-    vectors, links = as_matrix(nodes["vector"], dimension), Ragged.of_lists(nodes["links"])
-
-    def walk(query: np.ndarray, found: np.ndarray, scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        rows = index.get_indexer(wanted)
-        wanted, rows = wanted[rows >= 0], rows[rows >= 0]
-        while len(rows) and rows.min() >= 0:
-            met = np.concatenate([wanted, found])
-            scores = np.concatenate([(vectors[rows] * query).sum(axis=1), scores])
-            best = np.lexsort((met, -scores))[:beam]
-            unexpanded = best < len(wanted)
-            waiting = unexpanded & (np.cumsum(unexpanded) > stride)
-            onward = links.take(rows[best[unexpanded & ~waiting]]).values
-            found, scores = met[best[~waiting]], scores[best[~waiting]]
-            wanted = pd.unique(np.concatenate([found, met[best[waiting]], onward]))[len(found) :]
-            rows = index.get_indexer(wanted)
-        return found, scores, wanted
-
-    state = ["found", "scores", "wanted"]
-    before = [Ragged.of_lists(block[name]) for name in state]
-    probes = as_matrix(block["vector"], dimension).astype(float)
-    after = [walk(query, *(column[row] for column in before)) for row, query in enumerate(probes)]
-    for name, column in zip(state, zip(*after, strict=True), strict=True):
-        block = block.set_column(block.column_names.index(name), name, pa.array(column))
-    return block
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest hits other than itself."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    others = hits.where("query_id <> vec_id").select("query_id", rank.alias("rank"), "vec_id", "score")
+    return others.where(F.col("rank") <= k)
+
+
+def _search(block: pa.Table, shard: pa.Table, dimension: int, k: int, beam: int) -> pa.Table:
+    """The ``k + 1`` nearest nodes that each query of a block finds in a shard, with their exact scores."""
+    if not len(block) or not len(shard):
+        return pa.table({"query_id": block["query_id"][:0], "vec_id": shard["node"][:0], "score": np.zeros(0)})
+    shard = shard.sort_by("node")
+    index, query_ids = pd.Index(shard["node"].to_numpy()), block["query_id"].to_numpy()
+    vectors, linked = as_matrix(shard["vector"], dimension), Ragged.of_lists(shard["links"])
+    # A node with fewer links than others fills its row with links to itself.
+    links = np.arange(len(shard))[:, None].repeat(linked.sizes.max(), axis=1)
+    links[np.arange(links.shape[1]) < linked.sizes[:, None]] = index.get_indexer(linked.values)
+    entries = np.argsort(shard["lot"].to_numpy())[:beam]
+
+    rows, scores = [], []
+    for query, own in zip(as_matrix(block["vector"], dimension).astype(float), index.get_indexer(query_ids)):
+        found = _walk(vectors, links, query, entries if own < 0 else np.append(entries, own), beam)
+        exact = (vectors[found] * query).sum(axis=1)
+        best = np.lexsort((found, -exact))[: k + 1]
+        rows.append(found[best])
+        scores.append(exact[best])
+    pairs = {"query_id": query_ids.repeat(list(map(len, rows))), "vec_id": shard["node"].take(np.concatenate(rows))}
+    return pa.table(pairs | {"score": np.concatenate(scores)})
+
+
+def _walk(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, onward: np.ndarray, beam: int) -> np.ndarray:
+    """The rows in the beam once all of them are expanded, for a walk that begins at the rows ``onward``."""
+    # The way is found in the vectors' own precision; with a query this short no sum can overflow.
+    probe = (query / (2 * np.abs(query).sum() or 1)).astype(vectors.dtype)
+    stride = math.ceil(beam / _HOPS_PER_BEAM)
+    reached, scored, expanded = np.zeros((3, len(vectors)), bool)
+    found, scores = onward[:0], probe[:0]
+    while onward.size:
+        reached[onward] = True
+        new = (reached ^ scored).nonzero()[0]
+        scored[:] = reached
+        new_scores = np.einsum("ij,j->i", vectors.take(new, axis=0), probe)
+        good = new_scores >= (scores[-1] if len(found) == beam else -np.inf)
+        found, scores = np.concatenate([found, new[good]]), np.concatenate([scores, new_scores[good]])
+        best = np.lexsort((found, -scores))[:beam]
+        found, scores = found[best], scores[best]
+        step = found[~expanded[found]][:stride]
+        expanded[step] = True
+        onward = links.take(step, axis=0).ravel()
+    return found

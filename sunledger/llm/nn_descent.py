@@ -1,42 +1,46 @@
 """A neighbour graph of embeddings by NN-descent, for the largest inner product.
 
 After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures"
-(2011). A neighbour's neighbour is likely to be a neighbour too. So every pass joins each node's *circle*, its
-neighbours and the nodes that chose it, with their vectors, and introduces the members to each other.
+(2011). A neighbour's neighbour is likely to be a neighbour too. So every pass takes each node's *circle*, its
+neighbours and the nodes that chose it, and introduces the members to each other.
 
-Circles are handled in blocks of bounded size. A vector travels once per block that needs it, so even a node
-that everyone chose makes no large group.
+The vectors are dealt by hash into *shards* of bounded size, and links stay within a shard. So a vector is
+shuffled once for all passes, and a search never has to fetch a node from another task.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm.frames import stored
-from sunledger.llm.ragged import Ragged, ranges
-
-# How many numbers of other nodes' vectors and links one task may have to hold.
-TASK_VALUES = 1 << 24
-_EDGES = "node long, neighbour long, score float, fresh boolean"
+from sunledger.llm.ragged import Ragged, offsets_of, ranges
+
+# How many numbers of vectors and links one task may have to hold.
+TASK_VALUES = 1 << 23
+# A table that would fill only a few shards gets smaller ones, to keep several cores busy.
+_WANTED_SHARDS = 8
+_SMALL_SHARD = 4096
+# Both ends of an edge are row numbers in a shard that is sorted by id.
+_EDGE = np.dtype([("node", "i4"), ("neighbour", "i4"), ("score", "f4"), ("fresh", "?")], align=True)
 _RANDOM_CIRCLES = 2
 _INTRODUCTIONS = 3
 _LONG_LINKS = 4
-_CIRCLES_AT_ONCE = 256
+_CIRCLES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has a row per indexed vector: ``node`` (its id), ``vector``, and at most ``degree`` ``links``."""
+    """``nodes`` has a row per indexed vector: ``shard``, ``node`` (its id), ``vector``, up to ``degree`` ``links``."""
 
     nodes: DataFrame
     size: int
     dimension: int
     degree: int
+    n_shards: int
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -51,53 +55,32 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("node")).agg(F.max(vector).alias("vector"))
 
 
-def build_graph(embeddings: DataFrame, k: int = 32, settled_share: float = 0.15) -> NeighbourGraph:
+def build_graph(
+    embeddings: DataFrame, k: int = 32, settled_share: float = 0.15, shard_size: int | None = None
+) -> NeighbourGraph:
     """Index all ``usable_vectors``, passing until fewer than ``settled_share`` of the ``k`` neighbours are new.
 
     Every pass can only improve a node's neighbours, so this ends. Besides its circle, a node keeps a few
     links from the random start, which lead from one cluster to another. Shorter vectors end in zeros.
+    A shard has about ``shard_size`` nodes, by default no more than a task may hold.
     """
     points = stored(usable_vectors(embeddings))
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    size, dimension, scale = points.agg(F.count("*"), F.max(F.size("vector")), F.max(largest)).first()
-    if not size:
-        return NeighbourGraph(points.withColumn("links", F.array().cast("array<long>")), 0, 0, 0)
-    n_blocks = max(math.ceil(size * 2 * k * max(dimension, 2 * k) / TASK_VALUES), least_blocks(points))
-
-    def improved(edges: DataFrame | None, circles: DataFrame, floors: DataFrame, introductions: int) -> DataFrame:
-        circles = circles.withColumn("block", block_of("centre", n_blocks))
-        members = circles.selectExpr("block AS destination", "member AS node").distinct().join(floors, "node")
-        introduce = partial(_introduce, k=k, introductions=introductions, dimension=dimension, scale=scale)
-        offers = circles.groupBy("block").cogroup(members.groupBy("destination"))
-        offers = offers.applyInArrow(lambda block, vectors: introduce(block, vectors), _EDGES)
-        if edges is not None:
-            offers = offers.unionByName(edges.selectExpr("node", "neighbour", "score", "false AS fresh"))
-        by_block = offers.groupBy(block_of("node", n_blocks))
-        return stored(by_block.applyInArrow(lambda block: _best_edges(block, k), f"{_EDGES}, rank long"))
-
-    n_circles = F.lit(math.ceil(size / (2 * k)))
-    lots = [F.pmod(F.xxhash64("node", F.lit(draw)), n_circles) + draw * n_circles for draw in range(_RANDOM_CIRCLES)]
-    by_lot = points.select(F.explode(F.array(*lots)).alias("centre"), F.col("node").alias("member"))
-    start = edges = improved(None, by_lot.withColumn("fresh", F.lit(True)), points.withColumn("floor", _no_floor()), k)
-    while edges.where("fresh").count() > settled_share * size * k:
-        worst = edges.where(F.col("rank") == k - 1).select("node", "score")
-        floors = points.join(worst, "node", "left").select("node", "vector", F.nvl("score", _no_floor()).alias("floor"))
-        edges = improved(edges, _circles(edges, k), floors, _INTRODUCTIONS)
-
-    far = start.where(F.col("rank") >= k - _LONG_LINKS).select("node", "neighbour")
-    links = far.union(_circles(edges, k).select("centre", "member"))
-    links = links.groupBy("node").agg(F.collect_set("neighbour").alias("links"))
-    nodes = points.join(links, "node", "left").withColumn("links", F.coalesce(F.sort_array("links"), F.array()))
-    return NeighbourGraph(stored(nodes), size, dimension, 2 * k + _LONG_LINKS)
-
-
-def least_blocks(rows: DataFrame) -> int:
-    """Enough blocks to keep all cores busy. Their number never changes a result."""
-    return 2 * rows.sparkSession.sparkContext.defaultParallelism
+    size, dimension = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    degree = 2 * k + _LONG_LINKS
+    room = math.ceil(TASK_VALUES / (dimension + 2 * degree))
+    shard_size = shard_size or min(room, max(math.ceil(size / _WANTED_SHARDS), _SMALL_SHARD))
+    n_shards = max(math.ceil(size / shard_size), 1)
+
+    lots = F.array(*(F.xxhash64("node", F.lit(draw)) for draw in range(_RANDOM_CIRCLES)))
+    points = points.select(block_of("node", n_shards).alias("shard"), "node", "vector", lots.alias("lots"))
+    schema = f"shard int, node long, vector {dict(points.dtypes)['vector']}, links array<long>"
+    shards = points.repartitionById(n_shards, "shard").groupBy("shard")
+    nodes = shards.applyInArrow(lambda shard: _descend(shard, k, settled_share, dimension), schema)
+    return NeighbourGraph(stored(nodes), size, dimension, degree, n_shards)
 
 
 def block_of(column: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(n_blocks))
+    return F.pmod(F.xxhash64(column), F.lit(n_blocks)).cast("int")
 
 
 def as_matrix(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -110,57 +93,91 @@ def as_matrix(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _no_floor() -> Column:
-    return F.lit(float("-inf")).cast("float")
+def _descend(shard: pa.Table, k: int, settled_share: float, dimension: int) -> pa.Table:
+    """One shard's nodes with their ``links``. Their ``lots`` seat them in the random circles of the start."""
+    shard, size = shard.sort_by("node"), len(shard)
+    vectors = as_matrix(shard["vector"], dimension)
+    vectors = (vectors / np.abs(vectors).max()).astype(np.float32)
+    n_circles = math.ceil(size / (2 * k))
+    centres = as_matrix(shard["lots"], _RANDOM_CIRCLES) % n_circles + np.arange(_RANDOM_CIRCLES) * n_circles
+    by_lot = _edges(centres.ravel(), np.arange(size).repeat(_RANDOM_CIRCLES), 0, True)
+    start = edges = _improved(by_lot[:0], _distinct(by_lot), vectors, k, k)
+    while edges["fresh"].sum() > settled_share * size * k:
+        edges = _improved(edges, _circles(edges, k), vectors, k, _INTRODUCTIONS)
+
+    links = _distinct(start[_ranks(start) >= k - _LONG_LINKS], _circles(edges, k))
+    offsets = offsets_of(np.bincount(links["node"], minlength=size))
+    linked_ids = Ragged(shard["node"].to_numpy()[links["neighbour"]], offsets)
+    return shard.drop_columns("lots").append_column("links", linked_ids.to_lists())
+
 
+def _circles(edges: np.ndarray, k: int) -> np.ndarray:
+    """An edge from each node to every member: its neighbours, and the ``k`` nearest of the nodes that chose it."""
+    admirers = _nearest(_edges(edges["neighbour"], edges["node"], edges["score"], edges["fresh"]), k)
+    members = np.concatenate([edges, admirers])
+    return _distinct(members[members["fresh"]], members[~members["fresh"]])
 
-def _circles(edges: DataFrame, k: int) -> DataFrame:
-    """Each ``centre`` with a row per ``member``: its neighbours, and the ``k`` nearest of the nodes that chose it."""
-    nearest_first = Window.partitionBy("neighbour").orderBy(F.desc("score"), "node")
-    admirers = edges.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
-    chosen = edges.selectExpr("node AS centre", "neighbour AS member", "fresh")
-    return chosen.union(admirers.select("neighbour", "node", "fresh"))
+
+def _improved(edges: np.ndarray, circles: np.ndarray, vectors: np.ndarray, k: int, introductions: int) -> np.ndarray:
+    """Each node's ``k`` best neighbours after one pass. An edge that it already had is not fresh."""
+    _, sizes = np.unique(circles["node"], return_counts=True)
+    seated = np.arange(max(sizes.max(), 2 * k)) < sizes[:, None]
+    seats, fresh = np.zeros(seated.shape, np.int32), np.zeros(seated.shape, bool)
+    seats[seated], fresh[seated] = circles["neighbour"], circles["fresh"]
+
+    edges = _edges(edges["node"], edges["neighbour"], edges["score"], False)
+    floors, first = np.full(len(vectors), -np.inf, np.float32), 0
+    while first < len(seats):
+        worst = edges[_ranks(edges) == k - 1]
+        floors[worst["node"]] = worst["score"]
+        # Offers are taken up once they outnumber the edges, which bounds their memory and raises the floors.
+        offers, n_offers = [], 0
+        while first < len(seats) and n_offers <= len(vectors) * k:
+            who, there, new = (table[first : first + _CIRCLES_AT_ONCE] for table in (seats, seated, fresh))
+            offers.append(_introduce(who, there, new, vectors[who], floors[who], introductions))
+            first, n_offers = first + _CIRCLES_AT_ONCE, n_offers + len(offers[-1])
+        edges = _nearest(_distinct(edges, *offers), k)
+    return edges
 
 
 def _introduce(
-    circles: pa.Table, members: pa.Table, k: int, introductions: int, dimension: int, scale: float
-) -> pa.Table:
-    """Offer each member the nearest others in each of its circles, if they reach its worst neighbour's score.
+    who: np.ndarray, there: np.ndarray, new: np.ndarray, vectors: np.ndarray, floors: np.ndarray, introductions: int
+) -> np.ndarray:
+    """Offer each member of some circles the nearest others there, if they reach its worst neighbour's score.
 
     Two members are only compared if one of them is new to the circle; the others have met before.
     """
-    members = members.sort_by("node")
-    ids, floors = members["node"].to_numpy(), members["floor"].to_numpy()
-    vectors = (as_matrix(members["vector"], dimension) / scale).astype(np.float32)
-    circles = circles.group_by(["centre", "member"], use_threads=False).aggregate([("fresh", "any")])
-    circles = circles.sort_by([("centre", "ascending"), ("member", "ascending")])
-    _, sizes = np.unique(circles["centre"].to_numpy(), return_counts=True)
-    seated = np.arange(max(sizes.max(), 2 * k)) < sizes[:, None]
-    seats, fresh = np.zeros(seated.shape, np.int64), np.zeros(seated.shape, bool)
-    seats[seated], fresh[seated] = np.searchsorted(ids, circles["member"].to_numpy()), circles["fresh_any"].to_numpy()
-
+    meet = there[:, :, None] & there[:, None, :] & (new[:, :, None] | new[:, None, :])
+    scores = np.where(meet & ~np.eye(who.shape[1], dtype=bool), vectors @ vectors.transpose(0, 2, 1).copy(), -np.inf)
     offers = []
-    for first in range(0, len(seats), _CIRCLES_AT_ONCE):
-        who, there, new = (table[first : first + _CIRCLES_AT_ONCE] for table in (seats, seated, fresh))
-        scores = vectors[who] @ vectors[who].transpose(0, 2, 1)
-        meet = there[:, :, None] & there[:, None, :] & (new[:, :, None] | new[:, None, :])
-        scores[~meet | np.eye(who.shape[1], dtype=bool)] = -np.inf
-        for _ in range(introductions):
-            best = scores.argmax(axis=2, keepdims=True)
-            score = np.take_along_axis(scores, best, axis=2)[:, :, 0]
-            np.put_along_axis(scores, best, -np.inf, axis=2)
-            wanted = np.isfinite(score) & (score >= floors[who])
-            offers.append((who[wanted], np.take_along_axis(who, best[:, :, 0], axis=1)[wanted], score[wanted]))
-    node, neighbour, score = map(np.concatenate, zip(*offers, strict=True))
-    edges = {"node": ids[node], "neighbour": ids[neighbour], "score": score, "fresh": np.ones(len(node), bool)}
-    return _best_edges(pa.table(edges), k).drop_columns("rank")
-
-
-def _best_edges(edges: pa.Table, k: int) -> pa.Table:
-    """Each node's ``k`` best distinct neighbours with their ``rank``. An edge that it already had is not fresh."""
-    pairs = edges.group_by(["node", "neighbour"], use_threads=False).aggregate([("score", "max"), ("fresh", "all")])
-    pairs = pairs.rename_columns({"score_max": "score", "fresh_all": "fresh"})
-    pairs = pairs.sort_by([("node", "ascending"), ("score", "descending"), ("neighbour", "ascending")])
-    _, sizes = np.unique(pairs["node"].to_numpy(), return_counts=True)
-    rank = ranges(np.zeros_like(sizes), sizes)
-    return pairs.append_column("rank", pa.array(rank)).filter(rank < k)
+    for _ in range(introductions):
+        best = scores.argmax(axis=2, keepdims=True)
+        score = np.take_along_axis(scores, best, axis=2)[:, :, 0]
+        np.put_along_axis(scores, best, -np.inf, axis=2)
+        wanted = np.isfinite(score) & (score >= floors)
+        offers.append(_edges(who[wanted], np.take_along_axis(who, best[:, :, 0], axis=1)[wanted], score[wanted], True))
+    return np.concatenate(offers)
+
+
+def _edges(node: np.ndarray, neighbour: np.ndarray, score: np.ndarray | float, fresh: np.ndarray | bool) -> np.ndarray:
+    edges = np.empty(len(node), _EDGE)
+    edges["node"], edges["neighbour"], edges["score"], edges["fresh"] = node, neighbour, score, fresh
+    return edges
+
+
+def _distinct(*lists: np.ndarray) -> np.ndarray:
+    """The first edge of each pair, in the order of node and neighbour."""
+    edges = np.concatenate(lists)
+    return edges.take(np.unique(edges["node"].astype(np.int64) << 32 | edges["neighbour"], return_index=True)[1])
+
+
+def _nearest(edges: np.ndarray, k: int) -> np.ndarray:
+    """Each node's ``k`` best edges, best first. Ties keep their order."""
+    edges = edges.take(np.lexsort((-edges["score"], edges["node"])))
+    return edges[_ranks(edges) < k]
+
+
+def _ranks(edges: np.ndarray) -> np.ndarray:
+    """The place of each edge among those of its node, for edges in the order of their nodes."""
+    sizes = np.bincount(edges["node"])
+    return ranges(np.zeros_like(sizes), sizes)

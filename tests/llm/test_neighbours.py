@@ -45,6 +45,24 @@ def test_the_beam_widens_until_the_recall_is_met(spark):
     assert narrow < 0.95 and measure_recall(graph, queries, widened, k=10) > narrow
 
 
+def test_the_finds_of_all_shards_and_query_blocks_are_merged(spark, monkeypatch):
+    monkeypatch.setattr("sunledger.llm.graph_search._MAX_BLOCK_QUERIES", 40)
+    vectors = np.random.default_rng(3).normal(size=(2000, 24)).astype(np.float32)
+    table = embeddings(spark, range(2000), list(vectors))
+    graph, queries = build_graph(table, k=8, shard_size=400), table.where("vec_id % 20 = 0")
+    shard_of = dict(tuples(graph.nodes, "node", "shard"))
+    assert (len(shard_of), len(set(shard_of.values()))) == (2000, 5)
+    assert all(shard_of[link] == shard for shard, links in tuples(graph.nodes, "shard", "links") for link in links)
+
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    nearest = {query: np.argsort(-exact[query])[:10].tolist() for query in range(0, 2000, 20)}
+    found = tuples(search_to_recall(graph, queries, k=10, beam=16), "query_id", "vec_id")
+    assert len(set(found)) == 1000 and sum(other in nearest[query] for query, other in found) >= 920
+    truth = [(query, rank, other) for query, others in nearest.items() for rank, other in enumerate(others, start=1)]
+    assert_rows(search_graph(graph, queries, k=10, beam=2000).drop("score"), truth)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 2]), (-5, [3, 0]), (7, [1, 1]), (7, [1, 0]), (8, [3]), (9, [-1, -1])]
     unusable = [(20, None), (40, [0, 0]), (60, [1, None]), (80, [np.nan, 1]), (100, [np.inf, 1]), (3, [])]
