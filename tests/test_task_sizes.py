@@ -1,8 +1,35 @@
 """Tasks stay small, and rows are not shuffled more often than their job needs."""
 
+import re
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sunledger.functions.clock import utc_day
+from sunledger.jobs import ingest
+from sunledger.operators.spread import TASK, DaySpread
 from sunledger.session import configure
+from sunledger.sources import tables
+from tests.rows import assert_rows, at, frame, power_feed, tuples
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The physical plan of each table's last write, by the table's name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans[path.split("/")[-2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def shuffles(plan):
+    return re.findall(r"\bExchange (\w+)", plan)
 
 
 def test_scans_and_shuffles_get_more_tasks_as_rows_grow_even_without_spare_cores(spark, tmp_path):
@@ -13,3 +40,25 @@ def test_scans_and_shuffles_get_more_tasks_as_rows_grow_even_without_spare_cores
     ids = session.read.parquet(f"{tmp_path}/ids")
     for rows in (ids, ids.distinct()):
         assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2_000_000
+
+
+def test_days_share_even_tasks_and_a_crowded_series_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 1000)
+    values = [(key, at(hour)) for hour in (0, 1, 2, 24, 48) for key in range(2000 if hour < 24 else 100)]
+    rows = frame(spark, "key int, time timestamp", values)
+    spread = DaySpread.of(rows, utc_day("time"), ["key"])
+    assert spread.rows_per_day == {at().date() + timedelta(day): n for day, n in enumerate([6000, 100, 100])}
+    dealt = spread.deal(rows)
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1200
+    assert dealt.select(TASK, "key", utc_day("time")).distinct().count() == 2200
+
+    uncounted = [(1, at(-24)), (None, None)]
+    assert_rows(spread.deal(frame(spark, "key int, time timestamp", uncounted)).drop(TASK), uncounted)
+    crowded = frame(spark, "key int, time timestamp", values + values[:1] * 2000)
+    assert DaySpread.of(crowded, utc_day("time"), ["key"]).deal(crowded) is crowded
+
+
+def test_telemetry_is_shuffled_once_on_its_way_into_bronze(spark, warehouse, write_plans):
+    ingest.ingest_telemetry(warehouse, power_feed(spark, (1, 0, 5.0, 1), (2, 0, 7.0, 2), (3, 30, 9.0, 31)))
+    assert len(shuffles(write_plans[tables.BRONZE_TELEMETRY.name])) == 1
+    assert_rows(warehouse.read(tables.BRONZE_TELEMETRY).select("value"), [(7.0,), (9.0,)])
