@@ -12,7 +12,7 @@ from sunledger.jobs import ingest
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.session import configure
 from sunledger.sources import tables
-from tests.rows import assert_rows, at, frame, power_feed, tuples
+from tests.rows import assert_rows, at, batch, frame, power_feed, tuples
 
 
 @pytest.fixture
@@ -62,3 +62,12 @@ def test_telemetry_is_shuffled_once_on_its_way_into_bronze(spark, warehouse, wri
     ingest.ingest_telemetry(warehouse, power_feed(spark, (1, 0, 5.0, 1), (2, 0, 7.0, 2), (3, 30, 9.0, 31)))
     assert len(shuffles(write_plans[tables.BRONZE_TELEMETRY.name])) == 1
     assert_rows(warehouse.read(tables.BRONZE_TELEMETRY).select("value"), [(7.0,), (9.0,)])
+
+
+def test_merged_weather_is_written_by_the_tasks_that_join_it(spark, warehouse, write_plans, monkeypatch):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 2)
+    ingest.ingest_readings(warehouse, batch(spark, 1, (0, "cloud_cover", 1.0), (24, "cloud_cover", 2.0)))
+    ingest.ingest_readings(warehouse, batch(spark, 2, (24, "cloud_cover", 3.0), (48, "cloud_cover", 4.0)))
+    after_the_join, _ = write_plans[tables.BRONZE_WEATHER.name].split("FullOuter")
+    assert not shuffles(after_the_join)
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("value"), [(1.0,), (3.0,), (4.0,)])
