@@ -12,7 +12,7 @@ from sunledger.jobs import ingest
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.session import configure
 from sunledger.sources import tables
-from tests.rows import assert_rows, at, batch, frame, power_feed, tuples
+from tests.rows import answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 
 
 @pytest.fixture
@@ -71,3 +71,10 @@ def test_merged_weather_is_written_by_the_tasks_that_join_it(spark, warehouse, w
     after_the_join, _ = write_plans[tables.BRONZE_WEATHER.name].split("FullOuter")
     assert not shuffles(after_the_join)
     assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("value"), [(1.0,), (3.0,), (4.0,)])
+
+
+def test_the_readings_of_an_answer_are_not_scattered_by_key(spark, warehouse, write_plans):
+    landed = calls(spark, (1, 1, answer([0, 1], cloud_cover=[1, 2])), (2, 2, answer([1, 24], cloud_cover=[3, 4])))
+    ingest.ingest_payloads(warehouse, landed)
+    assert "hashpartitioning(timestamp_utc" not in write_plans[tables.BRONZE_WEATHER.name]
+    assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("value"), [(1.0,), (3.0,), (4.0,)])
