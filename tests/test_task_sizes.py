@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
-from sunledger.jobs import ingest
+from sunledger.jobs import ingest, transform
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.session import configure
 from sunledger.sources import tables
@@ -78,3 +78,11 @@ def test_the_readings_of_an_answer_are_not_scattered_by_key(spark, warehouse, wr
     ingest.ingest_payloads(warehouse, landed)
     assert "hashpartitioning(timestamp_utc" not in write_plans[tables.BRONZE_WEATHER.name]
     assert_rows(warehouse.read(tables.BRONZE_WEATHER).select("value"), [(1.0,), (3.0,), (4.0,)])
+
+
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_the_keys_of_a_new_fact_are_not_shuffled(spark, warehouse, write_plans, full_refresh):
+    ingest.ingest_readings(warehouse, batch(spark, 1, (0, "cloud_cover", 1.0)))
+    transform.build_models(warehouse, [tables.FACT_WEATHER.name], full_refresh)
+    after_shuffles, shuffled = write_plans[tables.FACT_WEATHER.name].split("Exchange", 1)
+    assert (after_shuffles.count("md5("), shuffled.count("md5(")) == (3, 0)
