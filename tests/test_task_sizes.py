@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
-from sunledger.jobs import ingest, transform
+from sunledger.jobs import ingest, production, transform
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.session import configure
 from sunledger.sources import tables
@@ -86,3 +86,11 @@ def test_the_keys_of_a_new_fact_are_not_shuffled(spark, warehouse, write_plans,
     transform.build_models(warehouse, [tables.FACT_WEATHER.name], full_refresh)
     after_shuffles, shuffled = write_plans[tables.FACT_WEATHER.name].split("Exchange", 1)
     assert (after_shuffles.count("md5("), shuffled.count("md5(")) == (3, 0)
+
+
+def test_quarter_hours_take_one_shuffle_of_the_samples(spark, warehouse, write_plans, monkeypatch):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 2)
+    feed = power_feed(spark, (1, 0, 5.0, 1), (2, 0.1, 7.0, 2), (3, 30, 9.0, 31))
+    production.load_production(warehouse, feed, [tables.SITE_QUARTER_HOURS])
+    assert not re.search(r"hashpartitioning\([^)]*slot_start|REBALANCE", write_plans[tables.SITE_QUARTER_HOURS.name])
+    assert sorted(tuples(warehouse.read(tables.SITE_QUARTER_HOURS), "pv_power_w")) == [(9.0,), (12.0,)]
