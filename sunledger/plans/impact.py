@@ -4,6 +4,7 @@ Telemetry is reduced to hours or days before it meets the weather. From there on
 hundred or thousand rows a year however many devices it has, which is what makes per-site windows safe.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,8 @@ from sunledger.functions.geo import PLACE
 from sunledger.functions.measures import EPSILON, ratio_to_positive
 from sunledger.operators.huber import huber_line
 from sunledger.operators.joins import join_spans, steady_spans
-from sunledger.plans.production import SITE_DAY, SITE_HOUR, energy_kwh, hourly_actuals, rated_device_days
+from sunledger.operators.spread import task_key
+from sunledger.plans.production import SITE_DAY, SITE_HOUR, energy_kwh, hourly_actuals, rated_device_days, with_hour
 from sunledger.plans.telemetry import DEVICE
 from sunledger.plans.weather import CLOUD_COVER, DAILY_FEATURES, RADIATION, at_sites, hourly_weather
 
@@ -56,10 +58,15 @@ def samples_with_weather(
     )
 
 
-def hours_with_weather(power: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each site's hourly production with the wide ``weather`` row at exactly the hour's start."""
-    site_hours = at_sites(weather.withColumnRenamed("timestamp_utc", "hour_start"), sites, "hour_start")
-    return hourly_actuals(power).join(site_hours, SITE_HOUR)
+def hours_with_weather(
+    power: DataFrame, weather: DataFrame, sites: DataFrame, deal: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Each site's hourly production with the wide ``weather`` row at exactly the hour's start.
+
+    With the ``deal`` of a spread of sites, the sum and the join share one shuffle.
+    """
+    site_hours = deal(at_sites(weather.withColumnRenamed("timestamp_utc", "hour_start"), sites, "hour_start"))
+    return hourly_actuals(deal(with_hour(power))).join(site_hours, task_key(site_hours, SITE_HOUR))
 
 
 def output_by_cloud_cover(power: DataFrame, bronze: DataFrame, sites: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from sunledger.functions.clock import utc_day
 from sunledger.jobs import ingest, production, transform
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.session import configure
-from sunledger.sources import tables
-from tests.rows import answer, assert_rows, at, batch, calls, frame, power_feed, tuples
+from sunledger.sources import inputs, tables
+from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 
 
 @pytest.fixture
@@ -94,3 +94,14 @@ def test_quarter_hours_take_one_shuffle_of_the_samples(spark, warehouse, write_p
     production.load_production(warehouse, feed, [tables.SITE_QUARTER_HOURS])
     assert not re.search(r"hashpartitioning\([^)]*slot_start|REBALANCE", write_plans[tables.SITE_QUARTER_HOURS.name])
     assert sorted(tuples(warehouse.read(tables.SITE_QUARTER_HOURS), "pv_power_w")) == [(9.0,), (12.0,)]
+
+
+def test_production_meets_the_weather_in_the_tasks_that_write_them(spark, warehouse, write_plans):
+    feed, landed = power_feed(spark, (1, 12, 4000.0, 13)), calls(spark, (1, 1, answer([12], shortwave_radiation=[5])))
+    ingest.ingest_telemetry(warehouse, feed)
+    sites = frame(spark, inputs.SITES.schema, [(1, "", *HERE, "UTC", 24, 24)])
+    days = ingest.ingest_payloads(warehouse, landed).days
+    production.refresh_production_weather(warehouse, sites, feed, landed, days)
+    plan = write_plans[tables.PRODUCTION_WEATHER.name]
+    assert not re.search(r"hashpartitioning\(site_id[^)]*hour_start|REBALANCE", plan)
+    assert_rows(warehouse.read(tables.PRODUCTION_WEATHER), [(1, at(12), 1.0, 1, 5.0, None)])
