@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import DAY, EPOCH, day_start, plus, utc_day
 from sunledger.functions.geo import PLACE
 from sunledger.operators.joins import union_all
+from sunledger.operators.spread import DaySpread, task_key
 from sunledger.plans import payloads, telemetry
 from sunledger.plans.accuracy import DASHBOARD_DAYS
 from sunledger.plans.forecast import DEFAULT_HISTORY_DAYS, trailing_days, with_forecast
@@ -67,8 +68,9 @@ class _DailyIssues:
         stored = stored.withColumns(dict.fromkeys(["fetched_at", "landed_at"], F.col("ingested_at")))
         fetched = payloads.flatten(payloads.decode(arrivals.payloads), [RADIATION], carry=["landed_at"])
         weather = stored.unionByName(fetched, allowMissingColumns=True)
-        radiation = self._known_totals(weather, PLACE, PLACE, payloads.FETCH_ORDER, "landed_at")
-        power = telemetry.keyed_rows(arrivals.feed, [telemetry.PV_POWER])
+        radiation = self._known_totals(self._in_reach(weather), PLACE, PLACE, payloads.FETCH_ORDER, "landed_at")
+        power = self._in_reach(telemetry.keyed_rows(arrivals.feed, [telemetry.PV_POWER]))
+        power = DaySpread.of(power, utc_day("timestamp_utc"), telemetry.DEVICE).deal(power)
         power = self._known_totals(power, telemetry.DEVICE, ["site_id"], FEED_ORDER, "ingested_at")
 
         version = [*SITE_DAY, "issue_day"]
@@ -79,13 +81,17 @@ class _DailyIssues:
             *SITE_DAY, plus(day_start("issue_day"), self.clock).alias("issued_at"), "forecast_kwh", "n_pairs", "method"
         )
 
+    def _in_reach(self, rows: DataFrame) -> DataFrame:
+        """The rows of the days that some issue uses."""
+        first, last = min(self.days), max(self.days)
+        return telemetry.measured_between(rows, first, 1 - self.history_days, (last - first).days + 1)
+
     def _known_totals(
         self, rows: DataFrame, series: Sequence[str], owner: Sequence[str], order: Sequence[str], arrived_at: str
     ) -> DataFrame:
         """Per ``owner``, ``issue_day`` and ``date_day`` that the issue uses, the ``total`` of the values known then."""
         first, last = min(self.days), max(self.days)
-        rows = telemetry.measured_between(rows, first, 1 - self.history_days, (last - first).days + 1)
-        key = [*series, "timestamp_utc"]
+        key = task_key(rows, [*series, "timestamp_utc"])
         known_from = F.date_add(utc_day(plus(arrived_at, -self.clock)), 1).alias("known_from")
         by_arrival = Window.partitionBy(*key).orderBy("known_from")
         current = (

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
-from sunledger.jobs import ingest, production, transform
+from sunledger.jobs import ingest, issues, production, transform
 from sunledger.operators.spread import TASK, DaySpread
+from sunledger.plans.issues import Arrivals
 from sunledger.session import configure
 from sunledger.sources import inputs, tables
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
@@ -105,3 +106,12 @@ def test_production_meets_the_weather_in_the_tasks_that_write_them(spark, wareho
     plan = write_plans[tables.PRODUCTION_WEATHER.name]
     assert not re.search(r"hashpartitioning\(site_id[^)]*hour_start|REBALANCE", plan)
     assert_rows(warehouse.read(tables.PRODUCTION_WEATHER), [(1, at(12), 1.0, 1, 5.0, None)])
+
+
+def test_replayed_issues_shuffle_the_samples_once(spark, warehouse, write_plans):
+    landed = calls(spark, (1, 1, answer([12, 36], shortwave_radiation=[5, 5])))
+    arrivals = Arrivals(power_feed(spark, (1, 12, 4000.0, 13)), frame(spark, inputs.STORED_WEATHER.schema, []), landed)
+    sites = frame(spark, inputs.SITES.schema, [(1, "", *HERE, "UTC", 24, 24)])
+    issues.issue_forecasts(warehouse, at(23), arrivals, sites)
+    assert not re.search(r"hashpartitioning\([^)]*device_id", write_plans[tables.FORECAST_ISSUES.name])
+    assert tuples(warehouse.read(tables.FORECAST_ISSUES), "site_id", "n_pairs") == [(1, 1)]
