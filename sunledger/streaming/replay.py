@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import HOUR, period_number
-from sunledger.session import scratch_folder
+from sunledger.session import DENSE_CODEC, scratch_folder
 
 DELIVERIES = 3
 
@@ -39,7 +39,7 @@ def replay(start_stream: Callable[..., StreamingQuery], *feeds: Sequence[DataFra
     for number, deliveries in enumerate(zip_longest(*feeds)):
         for folder, rows in zip(folders, deliveries):
             if rows is not None:
-                rows.write.parquet(f"{folder}/delivery-{number}")
+                rows.write.parquet(f"{folder}/delivery-{number}", compression=DENSE_CODEC)
         start_stream(*folders).awaitTermination()
 
 

@@ -13,6 +13,8 @@ from sunledger.operators.spread import TASK, DaySpread
 from sunledger.plans.issues import Arrivals
 from sunledger.session import configure
 from sunledger.sources import inputs, tables
+from sunledger.streaming.replay import replay
+from sunledger.streaming.telemetry import keep_telemetry_current
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 
 
@@ -115,3 +117,15 @@ def test_replayed_issues_shuffle_the_samples_once(spark, warehouse, write_plans)
     issues.issue_forecasts(warehouse, at(23), arrivals, sites)
     assert not re.search(r"hashpartitioning\([^)]*device_id", write_plans[tables.FORECAST_ISSUES.name])
     assert tuples(warehouse.read(tables.FORECAST_ISSUES), "site_id", "n_pairs") == [(1, 1)]
+
+
+def test_a_replayed_feed_is_landed_and_stored_densely(spark, warehouse):
+    files = []
+
+    def start(folder):
+        files.extend(inputs.TELEMETRY.read(spark, folder).inputFiles())
+        return keep_telemetry_current(warehouse, folder, derived=[tables.DAILY_PRODUCTION])
+
+    replay(start, [power_feed(spark, (1, 12, 4000.0, 13))])
+    assert all(name.endswith(".zstd.parquet") for name in files + warehouse.read(tables.BRONZE_TELEMETRY).inputFiles())
+    assert tuples(warehouse.read(tables.DAILY_PRODUCTION), "actual_kwh") == [(1.0,)]
