@@ -16,6 +16,7 @@ from sunledger.llm.frames import numbered, unused_name
 from sunledger.llm.ragged import Ragged, offsets_of
 from sunledger.llm.tokens import ID_BYTES
 from sunledger.operators.joins import MAX_HOT_KEYS
+from sunledger.session import DENSE_CODEC
 
 SEQUENCE_TOKENS = 2048
 
@@ -46,7 +47,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_size: i
     """
     pieces = pieces.drop("sequence_id", "offset")
     row = unused_name(pieces, "row")
-    pieces = numbered(pieces, row)
+    pieces = numbered(pieces, row, DENSE_CODEC)
     pools = max(1, math.ceil(pieces.count() / pool_size))
     items = pieces.selectExpr(f"{row} AS row", "xxhash64(doc_id, piece) AS name", "doc_id", "piece", "length")
     # Only the row number can spread pieces that share their name with a whole pool's worth of others.

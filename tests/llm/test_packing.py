@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -90,5 +91,12 @@ def test_reruns_agree_however_the_input_is_split(spark):
     assert_rows(packing_plan(docs), tuples(packing_plan(docs.coalesce(1))))
 
 
+def test_waiting_token_ids_take_little_disk(spark):
+    ids = np.random.default_rng(4).integers(50_000, size=(200, 2000)).astype("<u4")
+    tokens = spark.createDataFrame([(n, row.tobytes()) for n, row in enumerate(ids)], "doc_id long, ids binary")
+    files = pack_pieces(cut_into_pieces(tokens.coalesce(1))).inputFiles()
+    assert 0 < sum(Path(urlparse(name).path).stat().st_size for name in files) < 0.7 * ids.nbytes
+
+
 def test_nothing_to_pack(spark):
     assert packing_plan(documents(spark, [])).collect() == []
