@@ -42,7 +42,8 @@ def replay_log(log: DataFrame, token: str | None = "replay") -> ReplayClient:
     in_order = Window.partitionBy(*REQUEST_KEY).orderBy("fetched_at", "call_id")
     answer = F.struct("fetched_at", F.col("call_id").alias("fetch_id"), "http_status", "payload")
     recordings = (
-        log.dropDuplicates(["call_id"])
+        log.repartition(*REQUEST_KEY)
+        .dropDuplicates([*REQUEST_KEY, "call_id"])
         .withColumn("turn", F.row_number().over(in_order))
         .where(F.col("turn") <= MAX_ATTEMPTS)
         .groupBy(*REQUEST_KEY)

@@ -12,7 +12,8 @@ from sunledger.jobs import ingest, issues, production, transform
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.plans.issues import Arrivals
 from sunledger.session import configure
-from sunledger.sources import inputs, tables
+from sunledger.sources import inputs, plant_service, tables
+from sunledger.sources.web import fetch_and_land
 from sunledger.streaming.replay import replay
 from sunledger.streaming.telemetry import keep_telemetry_current
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
@@ -31,6 +32,10 @@ def write_plans(monkeypatch):
     return plans
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def shuffles(plan):
     return re.findall(r"\bExchange (\w+)", plan)
 
@@ -129,3 +134,32 @@ def test_a_replayed_feed_is_landed_and_stored_densely(spark, warehouse):
     replay(start, [power_feed(spark, (1, 12, 4000.0, 13))])
     assert all(name.endswith(".zstd.parquet") for name in files + warehouse.read(tables.BRONZE_TELEMETRY).inputFiles())
     assert tuples(warehouse.read(tables.DAILY_PRODUCTION), "actual_kwh") == [(1.0,)]
+
+
+def test_a_batch_nearly_as_large_as_its_day_leaves_readers_nothing_to_resolve(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sunledger.sources.warehouse.MIN_TASK_ROWS", 1)
+    first_day = (1, 0, 5.0, 1), (2, 1, 6.0, 9), (3, 2, 7.0, 3), (4, 3, 8.0, 4)
+    second_day = (5, 30, 1.0, 31), (6, 31, 2.0, 32), (7, 32, 3.0, 33)
+    ingest.ingest_telemetry(warehouse, power_feed(spark, *first_day, *second_day))
+    untouched = set(warehouse.read(tables.BRONZE_TELEMETRY, [at(24).date()]).inputFiles())
+    withdrawn, outdated, rewritten, late = (8, 0, None, 2), (9, 1, 0.0, 2), (3, 2, 4.0, 3), (10, 30, 9.0, 40)
+    assert ingest.ingest_telemetry(warehouse, power_feed(spark, withdrawn, outdated, rewritten, late)).n_accepted == 4
+
+    bronze = warehouse.table(tables.BRONZE_TELEMETRY)
+    assert not shuffles(plan_of(bronze.read([at().date()])))
+    assert untouched < set(bronze.read([at(24).date()]).inputFiles())
+    current = [(8, None), (2, 6.0), (3, 4.0), (4, 8.0), (10, 9.0), (6, 2.0), (7, 3.0)]
+    for rows in (bronze.read(), spark.table(bronze.name)):
+        assert_rows(rows.select("ingest_seq", "value"), current)
+
+
+def test_logged_answers_are_gathered_once_and_landed_densely(spark, tmp_path):
+    # The calls are made up for the test.
+    failed, answered = (1, 1, 1, at().date(), at(1), 500, "busy"), (2, 1, 1, at().date(), at(2), 200, "{}")
+    log = frame(spark, inputs.PLANT_LOG.schema, [failed] * 3 + [answered])
+    client, key = plant_service.replay_log(log), plant_service.REQUEST_KEY
+    requests = log.where("call_id = 2").selectExpr(*key, "map('day', string(date_day)) AS params")
+    assert "hashpartitioning(call_id" not in plan_of(client.prepare(requests))
+    landed = fetch_and_land(requests, key, client, f"{tmp_path}/landing")
+    assert_rows(landed.select("attempt", "payload"), [(1, "busy"), (2, "{}")])
+    assert all(name.endswith(".zstd.parquet") for name in landed.inputFiles())
