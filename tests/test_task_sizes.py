@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import utc_day
 from sunledger.jobs import ingest, issues, production, transform
 from sunledger.operators.spread import TASK, DaySpread
+from sunledger.operators.upsert import with_serial
+from sunledger.plans import payloads
 from sunledger.plans.issues import Arrivals
 from sunledger.session import configure
 from sunledger.sources import inputs, plant_service, tables
@@ -163,3 +165,27 @@ def test_logged_answers_are_gathered_once_and_landed_densely(spark, tmp_path):
     landed = fetch_and_land(requests, key, client, f"{tmp_path}/landing")
     assert_rows(landed.select("attempt", "payload"), [(1, "busy"), (2, "{}")])
     assert all(name.endswith(".zstd.parquet") for name in landed.inputFiles())
+
+
+def test_answers_split_by_day_give_the_same_latest_readings(spark):
+    uneven = answer([25, 0, 25, 1, 49, 0], cloud_cover=[1, 2, 3, None, 5, 6], direct_radiation=[7, 8])
+    decoded = payloads.decode(calls(spark, (1, 1, uneven), (2, 2, "{}"), (3, 3, answer([1], cloud_cover=[]))))
+    pieces = payloads.split_by_day(decoded)
+    assert_rows(pieces.select("timestamp_utc", F.size("times")), [(at(0), 3), (at(25), 2), (at(49), 1)])
+    whole, split = (payloads.latest_readings(payloads.flatten(rows), "value", "unit") for rows in (decoded, pieces))
+    assert sorted(split.drop("position").collect()) == sorted(whole.drop("position").collect())
+
+
+def test_only_the_keys_of_readings_travel_to_draw_their_ids(spark, warehouse, monkeypatch):
+    travelled, key = [], tables.BRONZE_WEATHER.key
+
+    def recording(rows, *args, **options):
+        travelled.extend(rows.columns)
+        return with_serial(rows, *args, **options)
+
+    monkeypatch.setattr(ingest, "with_serial", recording)
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 2)
+    ingest.ingest_payloads(warehouse, calls(spark, (1, 1, answer([0, 24, 48], cloud_cover=[1, 2, 3]))))
+    assert travelled == list(key)
+    stored = with_serial(warehouse.read(tables.BRONZE_WEATHER), "serial", key, after=0)
+    assert_rows(stored.selectExpr("value", "id = serial"), [(1.0, True), (2.0, True), (3.0, True)])
