@@ -189,3 +189,25 @@ def test_only_the_keys_of_readings_travel_to_draw_their_ids(spark, warehouse, mo
     assert travelled == list(key)
     stored = with_serial(warehouse.read(tables.BRONZE_WEATHER), "serial", key, after=0)
     assert_rows(stored.selectExpr("value", "id = serial"), [(1.0, True), (2.0, True), (3.0, True)])
+
+
+@pytest.mark.parametrize(("n_days", "task_rows", "n_shuffles"), [(2, 10_000, 0), (20, 10_000, 1), (2, 9_999, 1)])
+def test_a_backup_is_shuffled_only_to_avoid_tiny_files_or_huge_tasks(
+    spark, warehouse, write_plans, monkeypatch, n_days, task_rows, n_shuffles
+):
+    monkeypatch.setattr("sunledger.sources.warehouse.MAX_COPY_TASK_ROWS", task_rows)
+    backup = spark.range(0, 20_000, 1, 2).selectExpr(
+        "id",
+        f"timestamp_seconds(id % {n_days} * 86400) AS timestamp_utc",
+        "id / 1000 AS latitude",
+        "0D AS longitude",
+        "'cloud_cover' AS variable_name",
+        "1D AS value",
+        "'%' AS unit",
+        "timestamp_seconds(id) AS ingested_at",
+    )
+    ingest.restore_weather(warehouse, backup)
+    assert len(shuffles(write_plans[tables.BRONZE_WEATHER.name])) == n_shuffles
+    bronze = warehouse.table(tables.BRONZE_WEATHER)
+    assert len(bronze.partitions) == n_days
+    assert sorted(bronze.read().select(*backup.columns).collect()) == backup.collect()
