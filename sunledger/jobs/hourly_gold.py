@@ -26,6 +26,8 @@ from sunledger.sources.warehouse import Warehouse
 _DELIVERY, _DUE_HOURS = "delivery", "due_hours"
 # A note of the fact: the version of the waiting table and the hour that it took last.
 _APPLIED = "applied"
+# So many consecutive readings are shuffled together.
+_RUN_LENGTH = 1024
 
 
 def receive_readings(
@@ -36,7 +38,7 @@ def receive_readings(
     pending = warehouse.table(PENDING_READINGS)
     if pending.version.notes.get(_DELIVERY) == number:
         return
-    waiting = pending.read().unionByName(delivery).distinct()
+    waiting = _each_once(pending.read().unionByName(delivery))
     with cached(with_reason(waiting, warehouse.read(READING_QUARANTINE))) as judged:
         accepted, rejected = split_by_reason(judged)
         set_aside = partial(quarantine, warehouse, READING_QUARANTINE, rejected)
@@ -54,6 +56,12 @@ def flush_readings(warehouse: Warehouse, lookback: timedelta = DEFAULT_LOOKBACK)
         _apply_due_hours(warehouse, lookback)
 
 
+def _each_once(readings: DataFrame) -> DataFrame:
+    """The distinct readings. Those that arrived together stay together, which compresses far better."""
+    runs = readings.withColumn("run", F.expr(f"ingest_seq DIV {_RUN_LENGTH}"))
+    return runs.repartition("run").distinct().drop("run")
+
+
 def _hours(readings: DataFrame) -> list[int]:
     return sorted(readings.agg(F.collect_set(period_number("ingested_at", HOUR))).first()[0])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
-from sunledger.jobs import ingest, issues, production, transform
+from sunledger.jobs import hourly_gold, ingest, issues, production, transform
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.operators.upsert import with_serial
 from sunledger.plans import payloads
@@ -211,3 +211,20 @@ def test_a_backup_is_shuffled_only_to_avoid_tiny_files_or_huge_tasks(
     bronze = warehouse.table(tables.BRONZE_WEATHER)
     assert len(bronze.partitions) == n_days
     assert sorted(bronze.read().select(*backup.columns).collect()) == backup.collect()
+
+
+def test_readings_reach_bronze_and_a_new_fact_without_being_scattered_by_key(spark, warehouse, write_plans):
+    values = (0, "cloud_cover", 1.0), (0, "cloud_cover", 2.0), (0, "direct_radiation", 3.0), (24, "cloud_cover", 4.0)
+    ingest.ingest_readings(warehouse, batch(spark, 1, *values))
+    transform.build_models(warehouse)
+    assert "hashpartitioning(timestamp_utc" not in write_plans[tables.BRONZE_WEATHER.name]
+    assert len(shuffles(write_plans[tables.FACT_WEATHER.name])) == 1
+    fact = warehouse.read(tables.FACT_WEATHER)
+    assert_rows(fact.select("cloud_cover_pct", "direct_radiation_wm2"), [(2.0, 3.0), (4.0, None)])
+
+
+def test_waiting_readings_are_kept_once_without_being_scattered(spark, warehouse, write_plans):
+    delivery = batch(spark, 1, (0, "cloud_cover", 1.0), (0, "cloud_cover", 1.0), (1, "cloud_cover", None))
+    hourly_gold.receive_readings(warehouse, delivery.union(delivery), 0)
+    assert not re.search(r"hashpartitioning\(.*variable_name", write_plans[tables.PENDING_READINGS.name])
+    assert_rows(warehouse.read(tables.PENDING_READINGS).select("value"), [(1.0,), (1.0,), (None,)])
