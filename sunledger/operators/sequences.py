@@ -5,13 +5,14 @@ are scanned in parallel, and only a row or two per stretch meet to carry state a
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import period_number, plus
+from sunledger.operators.spread import TASK, even_task_count
 from sunledger.session import checkpoint
 
 MAX_UNCUT_ROWS = 50_000
@@ -39,6 +40,16 @@ class Series:
             return checkpoint(ranged.withColumn("stretch", F.spark_partition_id()))
         return rows.withColumn("stretch", period_number(self.time, self.stretch) if self.stretch else F.lit(0))
 
+    def in_even_tasks(self, rows: DataFrame) -> tuple[DataFrame, "Series"]:
+        """``rows`` in tasks of bounded size that hold whole series, and how to scan them there, uncut.
+
+        If the rows are few, or a series is too long for a task, both stay as they are.
+        """
+        if not (n_tasks := even_task_count(rows, self.key)):
+            return rows, self
+        placed = rows.withColumn(TASK, F.pmod(F.xxhash64(*self.key), F.lit(n_tasks)).cast("int"))
+        return placed.repartitionById(n_tasks, TASK), replace(self, key=(TASK, *self.key), stretch=None)
+
     def within_stretch(self) -> WindowSpec:
         """The rows of one stretch, in order."""
         return Window.partitionBy(*self.key, "stretch").orderBy(self.time, *self.tiebreak)

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
 from sunledger.jobs import hourly_gold, ingest, issues, production, transform
+from sunledger.operators.sequences import Series
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.operators.upsert import with_serial
 from sunledger.plans import payloads
 from sunledger.plans.issues import Arrivals
+from sunledger.queries.index import QUERIES
 from sunledger.session import configure
 from sunledger.sources import inputs, plant_service, tables
 from sunledger.sources.web import fetch_and_land
 from sunledger.streaming.replay import replay
 from sunledger.streaming.telemetry import keep_telemetry_current
+from tests.compare import assert_matches, statement_of
 from tests.rows import HERE, answer, assert_rows, at, batch, calls, frame, power_feed, tuples
 
 
@@ -228,3 +231,23 @@ def test_waiting_readings_are_kept_once_without_being_scattered(spark, warehouse
     hourly_gold.receive_readings(warehouse, delivery.union(delivery), 0)
     assert not re.search(r"hashpartitioning\(.*variable_name", write_plans[tables.PENDING_READINGS.name])
     assert_rows(warehouse.read(tables.PENDING_READINGS).select("value"), [(1.0,), (1.0,), (None,)])
+
+
+def test_series_get_more_tasks_as_they_grow_in_number_and_a_long_one_stays_cut(spark, monkeypatch):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 1000)
+    series = Series(["key"], "time", timedelta(hours=1))
+    for n_rows in (20_000, 60_000):
+        rows = spark.range(n_rows).selectExpr("double(id DIV 5) AS key", "timestamp_seconds(id) AS time")
+        dealt, uncut = series.in_even_tasks(rows)
+        assert uncut.stretch is None
+        assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1300
+    one_long = rows.withColumn("key", F.greatest("key", F.lit(1000.0)))
+    assert series.in_even_tasks(one_long) == (one_long, series)
+
+
+@pytest.mark.parametrize("name", ["weather_gaps", "weather_backfill_plan"])
+def test_holes_are_found_in_counted_tasks(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 3000)
+    holes = QUERIES[name](spark, small_dir)
+    assert not re.search(r"hashpartitioning\(.*variable_name", plan_of(holes))
+    assert assert_matches(holes, statement_of(name), small_dir) > 0
