@@ -251,3 +251,10 @@ def test_holes_are_found_in_counted_tasks(spark, small_dir, monkeypatch, name):
     holes = QUERIES[name](spark, small_dir)
     assert not re.search(r"hashpartitioning\(.*variable_name", plan_of(holes))
     assert assert_matches(holes, statement_of(name), small_dir) > 0
+
+
+def test_holes_are_filled_in_counted_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 3000)
+    filled = QUERIES["weather_gap_fill"](spark, small_dir)
+    assert shuffles(plan_of(filled)) == ["shufflepartitionidpassthrough"]
+    assert assert_matches(filled, statement_of("weather_gap_fill"), small_dir) > 0
