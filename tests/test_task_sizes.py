@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import utc_day
 from sunledger.jobs import hourly_gold, ingest, issues, production, transform
+from sunledger.operators.checks import Unique
 from sunledger.operators.sequences import Series
 from sunledger.operators.spread import TASK, DaySpread
 from sunledger.operators.upsert import with_serial
@@ -258,3 +259,16 @@ def test_holes_are_filled_in_counted_tasks(spark, small_dir, monkeypatch):
     filled = QUERIES["weather_gap_fill"](spark, small_dir)
     assert shuffles(plan_of(filled)) == ["shufflepartitionidpassthrough"]
     assert assert_matches(filled, statement_of("weather_gap_fill"), small_dir) > 0
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+@pytest.mark.parametrize("n_copies", [2, 5000])
+def test_a_large_column_is_checked_in_counted_tasks_unless_a_value_is_hot(spark, monkeypatch, kind, n_copies):
+    for module in ("spread", "checks"):
+        monkeypatch.setattr(f"sunledger.operators.{module}.MAX_TASK_ROWS", 1000)
+    copies = spark.range(n_copies).selectExpr("explode(array(7L, NULL))")
+    ids = spark.range(20_000).union(copies).select(F.col("id").cast(kind))
+    repeated = Unique("ids", "id").violations({"ids": ids})
+    assert ("REPARTITION_BY_NUM" in plan_of(repeated)) == (kind == "bigint" and n_copies == 2)
+    assert ("LeftSemi" in plan_of(repeated)) == (kind == "string")
+    assert_rows(repeated.selectExpr("bigint(value)", "n_rows"), [(7, n_copies + 1)])
