@@ -272,3 +272,13 @@ def test_a_large_column_is_checked_in_counted_tasks_unless_a_value_is_hot(spark,
     assert ("REPARTITION_BY_NUM" in plan_of(repeated)) == (kind == "bigint" and n_copies == 2)
     assert ("LeftSemi" in plan_of(repeated)) == (kind == "string")
     assert_rows(repeated.selectExpr("bigint(value)", "n_rows"), [(7, n_copies + 1)])
+
+
+@pytest.mark.parametrize("name", ["stuck_sensor_runs", "low_battery_episodes", "daily_production"])
+def test_samples_are_resolved_and_scanned_in_counted_tasks(spark, medium_dir, monkeypatch, name):
+    monkeypatch.setattr("sunledger.operators.spread.MAX_TASK_ROWS", 8000)
+    result = QUERIES[name](spark, medium_dir)
+    assert "REPARTITION_BY_NUM" in plan_of(result)
+    assert "hashpartitioning(timestamp_utc" not in plan_of(result)
+    assert name != "stuck_sensor_runs" or len(shuffles(plan_of(result))) == 1
+    assert assert_matches(result, statement_of(name), medium_dir) > 0
